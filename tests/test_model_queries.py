@@ -1,0 +1,31 @@
+import pytest
+
+from tallyboard.models import queries
+from tallyboard.plain_sql import statement
+from tests.support import assert_matches_sql
+
+QUERIES = [
+    queries.stg_users,
+    queries.stg_boards,
+    queries.stg_memberships,
+    queries.stg_entries,
+    queries.stg_subscriptions,
+    queries.stg_announcements,
+    queries.stg_announcement_reactions,
+    queries.stg_usage_events,
+    queries.stg_support_requests,
+    queries.int_board_team_size,
+    queries.int_entries_enriched,
+    queries.int_subscriptions_current,
+    queries.dim_managers,
+    queries.dim_teams,
+    queries.fct_entries,
+    queries.fct_subscriptions,
+    queries.mart_manager_health,
+    queries.scd_users,
+]
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_model_matches_plain_sql(spark, source_dir, query):
+    assert_matches_sql(query(spark, source_dir), statement(query.__name__), source_dir)
