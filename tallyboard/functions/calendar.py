@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -60,6 +60,17 @@ def period_start(day: Column | str, grain: str) -> Column:
     return F.trunc(day, grain)
 
 
+def first_day(day: date, grain: str) -> date:
+    """`period_start` for a date that is known before the query runs."""
+    if grain in ("day", "week"):
+        return day - timedelta(day.weekday() if grain == "week" else 0)
+    length = {"month": 1, "quarter": 3, "year": 12, "fiscal_year": 12}[grain]
+    offset = FISCAL_OFFSET_MONTHS if grain == "fiscal_year" else 0
+    months = day.year * 12 + day.month - 1
+    year, month = divmod(months - (months - offset) % length, 12)
+    return date(year, month + 1, 1)
+
+
 def fiscal_year(day: Column | str) -> Column:
     """The calendar year in which the financial year of `day` starts."""
     return F.year(F.add_months(day, -FISCAL_OFFSET_MONTHS))

@@ -1,4 +1,4 @@
-"""Money and ratios."""
+"""Money, ratios and estimated counts."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 
+# 2^14 registers per sketch give a standard error of 0.8%.
+SKETCH_BITS = 14
+
 
 def money_total(amount: str, where: str = "true") -> Column:
     """Aggregate: the sum of `amount` over the rows that satisfy `where`; 0.00 if there is none."""
@@ -16,3 +19,9 @@ def money_total(amount: str, where: str = "true") -> Column:
 def ratio(numerator: str, denominator: str) -> Column:
     """The quotient of two SQL expressions as a double; null for a zero or null denominator."""
     return F.expr(f"try_divide(double({numerator}), double({denominator}))")
+
+
+def distinct_sketch(value: str) -> Column:
+    """Aggregate: a mergeable HyperLogLog sketch of the non-null values of a SQL expression."""
+    # The sketch skips empty text, so it is given a hash of each value.
+    return F.expr(f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {SKETCH_BITS})")

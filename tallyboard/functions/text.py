@@ -22,6 +22,13 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str | None) -> str:
+    """A string, or a null one, as a Spark SQL literal."""
+    if text is None:
+        return "string(NULL)"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def as_text(name: str, data_type: T.DataType) -> Column:
     """A column of any type in its raw text form. Null stays null; zoneless times count as UTC."""
     value = F.col(quoted(name))

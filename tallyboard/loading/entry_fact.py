@@ -1,0 +1,77 @@
+"""Keeping the stored entry fact current from changed entries, without rebuilding it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyboard.loading.incremental import quarantine_malformed
+from tallyboard.models.entries import (
+    FACT_COLUMNS,
+    IS_PUBLISHED,
+    first_entries,
+    with_first_flag,
+    with_manager,
+)
+from tallyboard.models.staging import typed_without_malformed
+from tallyboard.operators.keys import lookup, stack
+from tallyboard.sources.changes import latest_changes
+from tallyboard.sources.tables import ENTRIES
+from tallyboard.storage.scratch import Scratch
+from tallyboard.storage.table import Table
+from tallyboard.storage.warehouse import MARTS, Warehouse
+
+# created_at is stored beside the fact's columns because it breaks ties for an employee's first entry.
+STORED_COLUMNS = (*FACT_COLUMNS, "created_at")
+
+
+def fact_table(warehouse: Warehouse) -> Table:
+    """The incrementally kept entry fact."""
+    return warehouse.table(MARTS, "fct_entries_incremental")
+
+
+def build_fact(warehouse: Warehouse, enriched: DataFrame) -> int:
+    """Build the fact in full, from int_entries_enriched. Only the first run needs this."""
+    return fact_table(warehouse).replace(enriched.select(*STORED_COLUMNS))
+
+
+def update_fact(warehouse: Warehouse, changes: DataFrame, boards: DataFrame) -> int:
+    """Apply raw entry extracts with the result of a full rebuild, and return the rows written.
+
+    Those are the changed entries, and any unchanged ones that gain or lose the first-entry flag.
+    A board that changes hands is not an entry change and calls for a full build.
+    """
+    quarantine_malformed(warehouse, changes)
+    fact = fact_table(warehouse)
+    latest = latest_changes(typed_without_malformed(changes, ENTRIES, "extract_date"), "entry_id")
+    unflagged = [name for name in STORED_COLUMNS if name != "is_first_entry"]
+
+    with Scratch(warehouse.spark) as scratch:
+        changed = scratch.keep(with_manager(latest, boards).select(*unflagged))
+        stored = fact.read().withColumnRenamed("is_first_entry", "was_first")
+        contenders = scratch.keep(stack([_unchanged_contenders(stored, changed), changed]))
+        flagged = with_first_flag(contenders, first_entries(contenders))
+        due = flagged.where("NOT is_first_entry <=> was_first")
+        return fact.upsert(due.select(*STORED_COLUMNS), ["entry_id"])
+
+
+def _unchanged_contenders(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The unchanged entries whose first-entry flag the changes can affect.
+
+    A newly published entry competes only with its employee's present first one. All of an
+    employee's published entries compete only if that first one has itself changed.
+    """
+    changed_ids = changed.select("entry_id")
+    dethroned = stored.where("was_first").join(changed_ids, "entry_id", "left_semi")
+    employees = (
+        dethroned.selectExpr("employee_id", "true AS reopened")
+        .unionByName(changed.where(IS_PUBLISHED).selectExpr("employee_id", "false AS reopened"))
+        .groupBy("employee_id")
+        .agg(F.expr("bool_or(reopened) AS reopened"))
+    )
+    return (
+        lookup(stored.where(IS_PUBLISHED), employees, "employee_id", how="inner", match_null=True)
+        .where("was_first OR reopened")
+        .join(changed_ids, "entry_id", "left_anti")
+        .drop("reopened")
+    )

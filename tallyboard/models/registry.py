@@ -196,13 +196,13 @@ class Models:
         return cls(spark, ParquetSource(spark, source_dir), clock)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.get(name)[0]
+        return self.several(name)[name]
 
     def __setitem__(self, name: str, rows: DataFrame) -> None:
         self._frames[name] = rows
 
-    def get(self, *names: str) -> list[DataFrame]:
-        """Several models. Opening a source table takes a Spark job, so they are opened together."""
+    def several(self, *names: str) -> dict[str, DataFrame]:
+        """Models by name. Opening a source table takes a Spark job, so they are opened together."""
         needed = set(names)
         for model in reversed(MODELS.values()):
             if model.name in needed and model.name not in self._frames:
@@ -210,7 +210,17 @@ class Models:
         for wave in WAVES:
             due = [m.name for m in wave if m.name in needed and m.name not in self._frames]
             self._frames.update(side_by_side(self.spark, self._derive, due))
-        return [self._frames[name] for name in names]
+        return {name: self._frames[name] for name in names}
+
+    def manager_profiles(self) -> DataFrame:
+        """dim_managers without `entry_count`, for reports that run straight from the extracts.
+
+        A repeated entry changes no other column, so this spares the entries their only shuffle.
+        """
+        inputs = ("stg_users", "int_board_team_size", "stg_entries", "stg_boards", "int_subscriptions_current")
+        users, team_sizes, staged_entries, boards, current = self.several(*inputs).values()
+        with_repeats = entries.with_manager(staged_entries, boards)
+        return managers.dim_managers(users, team_sizes, with_repeats, current).drop("entry_count")
 
     def store(self, name: str, warehouse: Warehouse) -> DataFrame:
         """Write a model to its table, and from now on read it from there."""
@@ -223,3 +233,8 @@ class Models:
     def _derive(self, name: str) -> DataFrame:
         model = MODELS[name]
         return model.derive(self, *(self._frames[parent] for parent in model.parents))
+
+
+def read_models(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
+    """The named models over a folder of Parquet extracts, in the order asked for."""
+    return list(Models.over(spark, source_dir).several(*names).values())

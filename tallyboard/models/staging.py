@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.clock import Clock
-from tallyboard.functions.text import is_malformed, parse_or_fail
+from tallyboard.functions.text import is_malformed, parse_or_fail, parse_or_null
 from tallyboard.sources.tables import TEXT, SourceTable
 
 LOADED_AT = "_loaded_at"
@@ -19,18 +20,24 @@ class MissingColumnsError(ValueError):
     """A raw table lacks columns that staging needs."""
 
 
+def _rename_and_parse(
+    raw: DataFrame, table: SourceTable, parse: Callable[[str, str], Column], extra: Sequence[Column | str]
+) -> DataFrame:
+    missing = [name for name in table.columns if name not in raw.columns]
+    if missing:
+        raise MissingColumnsError(f"raw {table.name} lacks {', '.join(missing)}")
+    values = [name if kind == TEXT else parse(name, kind) for name, kind in table.columns.items()]
+    selected = raw.select(*values, *extra)
+    return selected.toDF(*map(table.staged_name, table.columns), *selected.columns[len(values) :])
+
+
 def typed(raw: DataFrame, table: SourceTable, *extra: Column | str) -> DataFrame:
     """The table's declared columns, renamed and parsed, followed by `extra`.
 
     Other raw columns are ignored. A missing column is an error now, and a malformed value is one
     when it is read; neither ever becomes a null.
     """
-    missing = [name for name in table.columns if name not in raw.columns]
-    if missing:
-        raise MissingColumnsError(f"raw {table.name} lacks {', '.join(missing)}")
-    values = (name if kind == TEXT else parse_or_fail(name, kind) for name, kind in table.columns.items())
-    selected = raw.select(*values, *extra)
-    return selected.toDF(*map(table.staged_name, table.columns), *selected.columns[len(table.columns) :])
+    return _rename_and_parse(raw, table, parse_or_fail, extra)
 
 
 def stage(raw: DataFrame, table: SourceTable, clock: Clock) -> DataFrame:
@@ -41,3 +48,9 @@ def stage(raw: DataFrame, table: SourceTable, clock: Clock) -> DataFrame:
 def malformed(table: SourceTable) -> Column:
     """Whether a raw row holds a value that staging would refuse."""
     return reduce(or_, (is_malformed(name, kind) for name, kind in table.typed_columns.items()))
+
+
+def typed_without_malformed(raw: DataFrame, table: SourceTable, *extra: Column | str) -> DataFrame:
+    """Like `typed`, for a load that quarantines the malformed rows and goes on with the others."""
+    # Spark may evaluate a later filter before this one, so the parsing must not be able to fail.
+    return _rename_and_parse(raw.where(~malformed(table)), table, parse_or_null, extra)

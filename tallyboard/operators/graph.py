@@ -22,7 +22,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     point at the hubs collapse in the first pass.
     """
     merges = []
-    remaining = scratch.write(links.select("src", "dst").distinct())
+    remaining = scratch.write(links.select("src", "dst"))
     while True:
         merges.append(_pick_neighbours(remaining.rows, seed=len(merges)))
         remaining = scratch.write(_contract(remaining.rows, merges[-1], seed=len(merges)))
@@ -62,13 +62,12 @@ def nearest_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For every `node` with an outgoing link, the nearest `root` and the `depth` in links to it.
 
     A root has no outgoing link; the smallest id wins among equally near ones. Both columns are
-    null for a node that reaches only cycles.
+    null for a node that reaches only cycles. `links` is read several times, so store it first.
 
     Only nodes that something points at take part in the passes; the rest are resolved by one
     last join. A route that leads to a node with a single way onward skips that node, so the
     distance covered along a chain doubles with each pass.
     """
-    links = scratch.keep(links.select("src", "dst").distinct())
     inner_nodes = links.selectExpr("src AS dst", "true AS leads_on").distinct()
     routes = lookup(links, inner_nodes, "dst").selectExpr(
         "src AS node",

@@ -5,10 +5,10 @@ The two merges return only the versions to write, to be upserted on (key, valid_
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyboard.operators.keys import first_per_key, lookup, stack
+from tallyboard.operators.keys import drop_copies, first_per_key, lookup, stack
 from tallyboard.operators.timeline import with_next_instant
 
 
@@ -22,6 +22,10 @@ def open_versions(snapshot: DataFrame, key: str, changed_at: str) -> DataFrame:
     )
 
 
+def _is_later(instant: str, other: str) -> str:
+    return f"coalesce({instant} > {other}, {instant} IS NOT NULL)"
+
+
 def advance_history(history: DataFrame, snapshot: DataFrame, key: str) -> DataFrame:
     """The versions that a snapshot, with one open version per key, opens and closes.
 
@@ -32,15 +36,36 @@ def advance_history(history: DataFrame, snapshot: DataFrame, key: str) -> DataFr
     row = F.struct(*history.columns)
     offered = snapshot.select(key, row.alias("new"))
     current = history.where("valid_to IS NULL").select(key, row.alias("old"))
-    later = "coalesce(new.valid_from > old.valid_from, new.valid_from IS NOT NULL)"
     closed = F.col("old").withField("valid_to", F.col("new.valid_from"))
     return (
         offered.join(current, key, "left")
-        .where(f"old IS NULL OR {later}")
+        .where(f"old IS NULL OR {_is_later('new.valid_from', 'old.valid_from')}")
         .select(F.inline(F.array_compact(F.array("new", closed))))
     )
 
 
+def replay_history(states: DataFrame, key: str, changed_at: str, seen_on: str) -> DataFrame:
+    """The whole history that `advance_history` reaches over the snapshots in `seen_on` order.
+
+    It takes one pass, for backfills. A key has at most one row per snapshot, which bounds the window.
+    """
+    in_order = Window.partitionBy(key).orderBy(F.asc_nulls_first(seen_on))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        open_versions(drop_copies(states, key, seen_on), key, changed_at)
+        .withColumns({"_earlier": F.count("*").over(earlier), "_latest": F.max("valid_from").over(earlier)})
+        .where(f"_earlier = 0 OR {_is_later('valid_from', '_latest')}")
+        .withColumn("valid_to", F.lead("valid_from").over(in_order))
+        .drop("_earlier", "_latest", seen_on)
+    )
+
+
+def version_at(rows: DataFrame, history: DataFrame, key: str, instant: str) -> DataFrame:
+    """Add to each row the columns of its key's version at `instant`. A null bound is open."""
+    covers = f"{instant} >= coalesce(valid_from, {instant}) AND ({instant} >= valid_to) IS NOT TRUE"
+    return lookup(rows, history, key, also=covers)
+
+
 def slot_versions(history: DataFrame, versions: DataFrame, key: str, seen_on: str) -> DataFrame:
     """The versions that change when `versions`, which may be late, are put in their place in time.
 

@@ -37,8 +37,11 @@ def lookup(
     *keys: str,
     how: str = "left",
     match_null: bool = False,
+    also: str = "true",
 ) -> DataFrame:
-    """Join `rows` to a `dimension` that has one row per key. Null matches only with `match_null`.
+    """Join each of `rows` to the row of `dimension` with its key that `also` meets a SQL condition.
+
+    A null key matches only with `match_null`.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle and the
     next step does not rely on the join's partitioning. A dimension that was just grouped by its
@@ -49,7 +52,7 @@ def lookup(
         dimension = dimension.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
     renamed = {key: f"_lookup_{index}" for index, key in enumerate(keys)}
     condition = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items())
-    joined = rows.join(dimension.withColumnsRenamed(renamed), F.expr(condition), how)
+    joined = rows.join(dimension.withColumnsRenamed(renamed), F.expr(f"{condition} AND ({also})"), how)
     return joined.drop(*renamed.values())
 
 

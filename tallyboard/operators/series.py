@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyboard.functions.calendar import period_start, periods
+from tallyboard.functions.calendar import first_day, period_start, periods
 
 CALENDAR_START = date(2020, 1, 1)
 CALENDAR_END = date(2030, 12, 31)
@@ -33,7 +33,7 @@ def fill_gaps(
     if keys:
         # The list holds at most one point per period of the range.
         calendar = periods(start, end, grain)
-        in_range = F.col(period).between(period_start(F.lit(start), grain), end)
+        in_range = F.col(period).between(first_day(start, grain), end)
         points = F.collect_list(F.when(in_range, F.struct(period, *values))).alias("_points")
         blanks = F.transform(
             F.array_except(calendar, f"_points.{period}"),
@@ -50,3 +50,11 @@ def to_date(value: str, keys: Sequence[str], day: str, grain: str) -> Column:
     """The running total of a daily series, restarting with each period of `grain`."""
     period = Window.partitionBy(*keys, period_start(day, grain)).orderBy(day)
     return F.sum(value).over(period.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def roll_up(daily: DataFrame, day: str, grains: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Combine a daily series into one row per `grain` and `period_start`, without rereading details."""
+    buckets = (
+        F.struct(F.lit(grain).alias("grain"), period_start(day, grain).alias("period_start")) for grain in grains
+    )
+    return daily.select("*", F.inline(F.array(*buckets))).groupBy("grain", "period_start").agg(*aggregates)

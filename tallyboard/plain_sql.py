@@ -1,15 +1,16 @@
 """Plain SQL statements of what the queries return, for checking them on another engine.
 
 Each package keeps them in its sql/ folder, in DuckDB's dialect and over the source tables. A file
-may start with "-- uses: a, b" to read other statements by name.
+may start with lines of "-- uses: a, b" to read other statements by name.
 """
 
 from __future__ import annotations
 
+import re
 from functools import cache
 from pathlib import Path
 
-USES = "-- uses:"
+USES = re.compile(r"^-- uses:(.*)$", re.MULTILINE)
 
 
 @cache
@@ -27,16 +28,21 @@ def self_contained(sql: str) -> str:
     used: dict[str, str] = {}
 
     def gather(text: str) -> None:
-        header = text.lstrip().partition("\n")[0]
-        names = header.removeprefix(USES).replace(",", " ").split() if header.startswith(USES) else []
-        for name in names:
+        for name in re.findall(r"\w+", " ".join(USES.findall(text))):
             if name not in used:
                 body = _files()[name].read_text()
                 gather(body)
-                used[name] = body
+                used[name] = USES.sub("", body).lstrip()
 
     gather(sql)
     if not used:
         return sql
     definitions = ",\n".join(f"{name} AS (\n{body})" for name, body in used.items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{sql})"
+    return f"WITH {definitions}\nSELECT * FROM (\n{USES.sub('', sql).lstrip()})"
+
+
+def over(sql: str, **tables: str) -> str:
+    """A self-contained statement, reading the given statements in place of those source tables."""
+    outer = ",\n".join(f"other_{name} AS (\n{body})" for name, body in tables.items())
+    inner = ", ".join(f"{name} AS (SELECT * FROM other_{name})" for name in tables)
+    return f"WITH {outer}\nSELECT * FROM (WITH {inner}\nSELECT * FROM (\n{sql}))"

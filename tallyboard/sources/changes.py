@@ -16,11 +16,6 @@ def daily_extracts(changes: DataFrame) -> dict[date, DataFrame]:
     return {day: changes.where(F.col("extract_date") == day) for day in days}
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """Each id's row from the latest extract that has it."""
-    return first_per_key(changes, ["id"], [F.desc("extract_date")]).drop("extract_date")
-
-
-def apply_changes(extract: DataFrame, changes: DataFrame) -> DataFrame:
-    """A full extract brought up to date: the latest change of each id replaces or adds its row."""
-    return extract.join(changes.select("id"), "id", "anti").unionByName(latest_changes(changes))
+def latest_changes(changes: DataFrame, key: str = "id") -> DataFrame:
+    """Each key's row from the latest extract that has it. Undated rows are the full extract's."""
+    return first_per_key(changes, [key], [F.desc_nulls_last("extract_date")]).drop("extract_date")

@@ -27,6 +27,7 @@ class Version:
     number: int = 0
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
+    folder_rows: int = 0
     upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
@@ -44,7 +45,8 @@ class Table:
     A table has one writer at a time.
 
     Each change may record `notes`, such as a high-water mark, which become visible together with
-    its rows. A note given as an aggregate Column is measured on the rows while they are written.
+    its rows. A note given as an aggregate Column is measured on the rows while they are written;
+    if it comes out null, as it does without rows, the note keeps its value.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -65,6 +67,13 @@ class Table:
         """The latest value of every note."""
         return self.version().notes
 
+    def row_count(self) -> int | None:
+        """The number of live rows, or None without a table. Only pending upserts make it a scan."""
+        live = self.version()
+        if not live.number:
+            return None
+        return self.read().count() if live.upserts else live.folder_rows
+
     def read(self) -> DataFrame:
         """The live rows. The frame keeps showing this version after later changes."""
         live = self.version()
@@ -108,8 +117,8 @@ class Table:
         live = self.version()
         name, written, notes = self._write(live, rows, notes)
         if accept(written.count):
-            schema = rows.schema.jsonValue()
-            self._publish(live, schema=schema, folders=[name], upserts=[], key=[], notes=notes)
+            contents = {"folders": [name], "folder_rows": written.count, "upserts": [], "key": []}
+            self._publish(live, schema=rows.schema.jsonValue(), notes=notes, **contents)
         return written.count
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> int:
@@ -119,8 +128,13 @@ class Table:
             raise ValueError(f"compact {self.path} before appending: it has pending upserts")
         rows = self._conform(rows, live)
         name, written, notes = self._write(live, rows, notes)
-        folders = [*live.folders, name] if written.count else live.folders
-        self._publish(live, schema=rows.schema.jsonValue(), folders=folders, notes=notes)
+        self._publish(
+            live,
+            schema=live.schema or rows.schema.jsonValue(),
+            folders=[*live.folders, name] if written.count else live.folders,
+            folder_rows=live.folder_rows + written.count,
+            notes=notes,
+        )
         return written.count
 
     def upsert(self, rows: DataFrame, key: Sequence[str], notes: Notes | None = None) -> int:
@@ -137,7 +151,7 @@ class Table:
         stamped = self._conform(rows, live).selectExpr("*", f"{live.number + 1}L AS _version")
         name, written, notes = self._write(live, stamped, notes)
         upserts = [*live.upserts, name] if written.count else live.upserts
-        self._publish(live, upserts=upserts, key=list(key), notes=notes)
+        self._publish(live, upserts=upserts, key=list(key) if upserts else [], notes=notes)
         if len(upserts) >= MAX_PENDING_UPSERTS:
             self.compact()
         return written.count
@@ -176,7 +190,8 @@ class Table:
         name = self._folder.new_subfolder("data")
         measures = {note: value for note, value in notes.items() if isinstance(value, Column)}
         written = write_parquet(rows, self._folder / name, measures)
-        return name, written, {**live.notes, **notes, **written.measures}
+        known = {note: value for note, value in {**notes, **written.measures}.items() if value is not None}
+        return name, written, {**live.notes, **known}
 
     def _publish(self, live: Version, **changes: Any) -> None:
         if replace(live, **changes) == live:
