@@ -96,11 +96,11 @@ def entry_employee_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     versions = replay_history(states, "user_id", "updated_at", "extract_date").selectExpr(
         "user_id AS employee_id", "true AS matched", *attributes, "valid_to"
     )
-    changes = entry_changes.select(
-        F.expr("id AS entry_id"),
+    changes = entry_changes.selectExpr(
+        "id AS entry_id",
         "extract_date",
-        F.expr("employeeId AS employee_id"),
-        parse_or_null("updatedAt", INSTANT).alias("changed_at"),
+        "employeeId AS employee_id",
+        f"{parse_or_null('updatedAt', INSTANT)} AS changed_at",
     )
     matched = version_at(drop_copies(changes, "entry_id", "extract_date"), versions, "employee_id", "changed_at")
     return matched.selectExpr(*changes.columns, "matched IS NOT NULL AS matched", *attributes)

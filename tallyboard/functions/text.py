@@ -57,23 +57,19 @@ def _zoneless_text(value: Column) -> Column:
     return F.concat(whole_seconds, F.lit("."), fraction, F.lit("+00:00"))
 
 
-def _parsed(name: str, kind: str) -> str:
+def parse_or_null(name: str, kind: str) -> str:
+    """SQL for a raw column as a date, timestamp or boolean; null where it is malformed."""
     text = quoted(name)
     return rf"if({text} RLIKE r'\A{RAW_FORMS[kind]}\z', try_cast({text} AS {kind}), NULL)"
 
 
-def parse_or_null(name: str, kind: str) -> Column:
-    """A raw column as a date, timestamp or boolean; null where it is malformed."""
-    return F.expr(_parsed(name, kind))
-
-
-def parse_or_fail(name: str, kind: str) -> Column:
-    """A raw column as a date, timestamp or boolean; a malformed value fails the query."""
+def parse_or_fail(name: str, kind: str) -> str:
+    """SQL for a raw column as a date, timestamp or boolean; a malformed value fails the query."""
     text = quoted(name)
-    failure = f"raise_error(concat('{name} holds an unreadable {kind}: ', {text}))"
-    return F.expr(f"if({text} IS NULL, NULL, coalesce({_parsed(name, kind)}, {failure}))")
+    failure = f"raise_error(concat({sql_text(f'{name} holds an unreadable {kind}: ')}, {text}))"
+    return f"if({text} IS NULL, NULL, coalesce({parse_or_null(name, kind)}, {failure}))"
 
 
-def is_malformed(name: str, kind: str) -> Column:
-    """Whether a raw value is one that `parse_or_fail` refuses. Null is not malformed."""
-    return F.expr(f"{quoted(name)} IS NOT NULL AND {_parsed(name, kind)} IS NULL")
+def is_malformed(name: str, kind: str) -> str:
+    """SQL for whether a raw value is one that `parse_or_fail` refuses. Null is not malformed."""
+    return f"({quoted(name)} IS NOT NULL AND {parse_or_null(name, kind)} IS NULL)"

@@ -49,13 +49,13 @@ def update_fact(warehouse: Warehouse, changes: DataFrame, boards: DataFrame) ->
     with Scratch(warehouse.spark) as scratch:
         changed = scratch.keep(with_manager(latest, boards).select(*unflagged))
         stored = fact.read().withColumnRenamed("is_first_entry", "was_first")
-        contenders = scratch.keep(stack([_unchanged_contenders(stored, changed), changed]))
+        contenders = scratch.keep(stack([_unchanged_contenders(stored, changed, scratch), changed]))
         flagged = with_first_flag(contenders, first_entries(contenders))
         due = flagged.where("NOT is_first_entry <=> was_first")
         return fact.upsert(due.select(*STORED_COLUMNS), ["entry_id"])
 
 
-def _unchanged_contenders(stored: DataFrame, changed: DataFrame) -> DataFrame:
+def _unchanged_contenders(stored: DataFrame, changed: DataFrame, scratch: Scratch) -> DataFrame:
     """The unchanged entries whose first-entry flag the changes can affect.
 
     A newly published entry competes only with its employee's present first one. All of an
@@ -63,7 +63,7 @@ def _unchanged_contenders(stored: DataFrame, changed: DataFrame) -> DataFrame:
     """
     changed_ids = changed.select("entry_id")
     dethroned = stored.where("was_first").join(changed_ids, "entry_id", "left_semi")
-    employees = (
+    employees = scratch.keep(
         dethroned.selectExpr("employee_id", "true AS reopened")
         .unionByName(changed.where(IS_PUBLISHED).selectExpr("employee_id", "false AS reopened"))
         .groupBy("employee_id")

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyboard.functions.text import parse_or_null
-from tallyboard.models.staging import malformed, typed, typed_without_malformed
+from tallyboard.models.staging import malformed, typed
 from tallyboard.operators.compare import differences
 from tallyboard.operators.keys import drop_copies
+from tallyboard.sources.changes import daily_extracts
 from tallyboard.sources.tables import ENTRIES, INSTANT
 from tallyboard.storage.files import literal_rows
 from tallyboard.storage.table import Table
@@ -41,28 +40,31 @@ def quarantine_malformed(warehouse: Warehouse, changes: DataFrame) -> int:
     return warehouse.table(QUARANTINE, "entry_changes").upsert(rejected, ["id", "extract_date"])
 
 
-def load_entry_changes(warehouse: Warehouse, extract: DataFrame, extract_date: date) -> dict[str, int]:
-    """Merge the rows of one daily extract that were updated after the mark, and count the outcomes.
+def load_entry_changes(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Run once per daily extract, oldest first, and record each run's counts in the audit trail.
 
-    Any other row is passed over, even for a new entry. Malformed rows go to the quarantine and
-    never move the mark.
+    A run merges the rows updated after the mark and passes over the others, even for a new entry.
+    Malformed rows go to the quarantine and never move the mark.
     """
-    table = entries_table(warehouse)
+    quarantine_malformed(warehouse, changes)
+    runs = []
+    try:
+        for extract_date, extract in daily_extracts(changes).items():
+            runs.append({"extract_date": extract_date, **_merge_past_mark(entries_table(warehouse), extract)})
+    finally:
+        warehouse.table(AUDIT, "entry_loads").append(literal_rows(warehouse.spark, runs, RUN_SCHEMA))
+
+
+def _merge_past_mark(table: Table, extract: DataFrame) -> dict[str, int]:
     mark = table.notes().get("mark_micros")
-    updated = F.unix_micros(parse_or_null(ENTRIES.changed_at, INSTANT))
+    updated = F.expr(f"unix_micros({parse_or_null(ENTRIES.changed_at, INSTANT)})")
     is_new = updated.isNotNull() if mark is None else updated > mark
     outcome = F.when(malformed(ENTRIES), "quarantined").when(is_new, "taken").otherwise("passed_over")
 
     counts = Observation()
     judged = drop_copies(extract, "id").withColumn("_outcome", outcome)
     counted = judged.observe(counts, *(F.expr(f"count_if(_outcome = '{name}') AS {name}") for name in OUTCOMES))
-    taken = typed_without_malformed(counted.where("_outcome = 'taken'"), ENTRIES)
-    table.upsert(taken, ["entry_id"], _new_mark())
-
-    if counts.get["quarantined"]:
-        quarantine_malformed(warehouse, extract)
-    run = literal_rows(warehouse.spark, [{"extract_date": extract_date, **counts.get}], RUN_SCHEMA)
-    warehouse.table(AUDIT, "entry_loads").append(run)
+    table.upsert(typed(counted.where("_outcome = 'taken'"), ENTRIES), ["entry_id"], _new_mark())
     return counts.get
 
 

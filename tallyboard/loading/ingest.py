@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.clock import Clock
 from tallyboard.functions.text import quoted
-from tallyboard.loading.landing import land, refresh
+from tallyboard.loading.landing import load_raw
 from tallyboard.models.staging import LOADED_AT
 from tallyboard.operators.summaries import summarise_tables
 from tallyboard.session import side_by_side
@@ -43,11 +43,9 @@ def ingest(warehouse: Warehouse, source: Source, clock: Clock, resume: bool = Fa
     audit.annotate({"run_no": run_no, "load_no": load_no})
 
     def load(name: str) -> str:
-        table = warehouse.table(RAW, name)
-        if resume and table.notes().get("load_no") == load_no:
+        if resume and warehouse.table(RAW, name).notes().get("load_no") == load_no:
             return "kept"
-        rows = land(source.read(name), clock.now)
-        return refresh(table, rows, source.row_count(name), {"load_no": load_no})
+        return load_raw(warehouse, source, name, clock.now, {"load_no": load_no})
 
     statuses = dict.fromkeys(SOURCE_TABLES, "not_run")
     try:

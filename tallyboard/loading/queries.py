@@ -54,8 +54,7 @@ def upsert_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
 def _load_entries_daily(spark: SparkSession, source: ParquetSource) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     load_entries(warehouse, source.read("entries"))
-    for extract_date, extract in daily_extracts(source.read("entry_changes")).items():
-        load_entry_changes(warehouse, extract, extract_date)
+    load_entry_changes(warehouse, source.read("entry_changes"))
     return warehouse
 
 

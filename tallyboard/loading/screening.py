@@ -13,6 +13,7 @@ from tallyboard.quality.suite import of_kind
 from tallyboard.session import side_by_side
 from tallyboard.sources.base import FrameSource, Source
 from tallyboard.sources.tables import SOURCE_TABLES, SourceTable
+from tallyboard.storage.scratch import Scratch
 from tallyboard.storage.warehouse import QUARANTINE, Warehouse
 
 SCREENED = "screened"
@@ -57,12 +58,12 @@ def screen(warehouse: Warehouse, source: Source) -> Source:
         raw = source.read(name)
         columns = [quoted(column) for column in raw.columns]
         quarantine, screened = warehouse.table(QUARANTINE, name), warehouse.table(SCREENED, name)
-        quarantine.replace(
-            lookup(raw, _rejected_ids(raw, SOURCE_TABLES[name], kept), "id", how="inner")
-            .groupBy(*columns, "reason")
-            .count()
-            .selectExpr(*columns, "reason", "count - int(reason = 'repeated_row') AS rows_quarantined")
-        )
+        with Scratch(warehouse.spark) as scratch:
+            # Once stored, the ids have a known size: if they are few, no whole row is shuffled.
+            reasons = scratch.keep(_rejected_ids(raw, SOURCE_TABLES[name], kept))
+            copies = lookup(raw, reasons, "id", how="inner").groupBy(*columns, "reason").count()
+            removed = "count - int(reason = 'repeated_row') AS rows_quarantined"
+            quarantine.replace(copies.selectExpr(*columns, "reason", removed))
         rejected = quarantine.read()
         sound = lookup(raw, rejected.select("id"), "id", how="anti")
         screened.replace(sound.unionByName(rejected.where("reason = 'repeated_row'").select(*columns)))

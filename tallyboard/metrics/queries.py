@@ -59,6 +59,12 @@ def manager_metrics_by_dimension(spark: SparkSession, source_dir: str) -> DataFr
     return from_extracts(spark, source_dir, request)
 
 
+def metrics_by_activation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conversion and team activity of activated managers beside those of the others."""
+    metrics = ["total_managers", "conversion_rate", "team_entries", "entries_per_manager"]
+    return from_extracts(spark, source_dir, Request(metrics, by=["is_activated"]))
+
+
 def entry_metrics_by_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Entry volume and adoption by category and status."""
     return from_extracts(spark, source_dir, Request(ENTRY_METRICS, by=["category", "status"]))

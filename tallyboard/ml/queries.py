@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyboard.clock import DEFAULT_CLOCK, Clock
 from tallyboard.ml import churn, conversion, segments, triage
-from tallyboard.models.managers import managers, with_recent_entries
+from tallyboard.models.entries import team_entries
+from tallyboard.models.managers import managers
 from tallyboard.models.registry import Models, read_models
 from tallyboard.operators.keys import drop_copies
 from tallyboard.storage.scratch import Scratch
@@ -39,8 +40,9 @@ def conversion_propensity(
 
 def manager_segments(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Each manager's engagement segment, by team size, entry volume and recent activity."""
-    dimension, entries = read_models(spark, source_dir, "dim_managers", "int_entries_enriched")
-    measured = with_recent_entries(dimension, entries, clock.today).select("manager_id", *segments.MEASURES)
+    names = ("stg_users", "int_board_team_size", "stg_entries", "stg_boards")
+    users, team_sizes, entries, boards = read_models(spark, source_dir, *names)
+    measured = segments.engagement_measures(managers(users), team_sizes, team_entries(entries, boards), clock.today)
     centres = Warehouse.scratch(spark).table(ML, "segment_centres")
     return segments.segment_managers(Scratch(spark).keep(measured), centres)
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyboard.models.managers import is_recent, manager_team_sizes
 from tallyboard.storage.files import literal_rows
 from tallyboard.storage.table import Table
 
@@ -20,6 +23,17 @@ SEEDS = (1, 2, 3, 4, 5)
 CENTRE_SCHEMA = "segment int, managers bigint, mean_entry_count double, centre array<double>"
 
 
+def engagement_measures(
+    managers: DataFrame, team_sizes: DataFrame, team_entries: DataFrame, run_date: date
+) -> DataFrame:
+    """Each manager's `MEASURES`, as the marts have them, from a single pass over the entries."""
+    activity = team_entries.groupBy("manager_id").agg(
+        F.expr("count(*) AS entry_count"), F.count_if(is_recent(F.lit(run_date))).alias("entries_30d")
+    )
+    sized = managers.select("manager_id").join(manager_team_sizes(team_sizes), "manager_id", "left")
+    return sized.join(activity, "manager_id", "left").fillna(0)
+
+
 def segment_managers(managers: DataFrame, centres: Table, segments: int = SEGMENTS) -> DataFrame:
     """Add each manager's `segment`, numbered by rising mean entry count, and store the centres.
 

@@ -93,15 +93,11 @@ def with_health(activity: DataFrame, on: Column) -> DataFrame:
     )
 
 
-def with_recent_entries(dimension: DataFrame, entries: DataFrame, run_date: date) -> DataFrame:
-    """Add `entries_30d` to each manager: the number of their team's recent entries, of any status."""
-    recent = entries.where("NOT is_self_entry").where(is_recent(F.lit(run_date)))
-    counts = recent.groupBy("manager_id").agg(F.expr("count(*) AS entries_30d"))
-    return dimension.join(counts, "manager_id", "left").fillna(0, ["entries_30d"])
-
-
 def mart_manager_health(dimension: DataFrame, entries: DataFrame, run_date: date) -> DataFrame:
     """The churn warning: one row per manager, rated by how recently their team logged work."""
-    activity = with_recent_entries(dimension, entries, run_date)
-    columns = ["manager_id", "last_entry_at", "entries_30d", "team_size", "current_plan"]
-    return with_health(activity.select(*columns), F.lit(run_date))
+    today = F.lit(run_date)
+    recent = entries.where("NOT is_self_entry").where(is_recent(today)).groupBy("manager_id").count()
+    activity = dimension.join(recent, "manager_id", "left").selectExpr(
+        "manager_id", "last_entry_at", "coalesce(count, 0) AS entries_30d", "team_size", "current_plan"
+    )
+    return with_health(activity, today)

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,18 +19,23 @@ class MissingColumnsError(ValueError):
 
 
 def _rename_and_parse(
-    raw: DataFrame, table: SourceTable, parse: Callable[[str, str], Column], extra: Sequence[Column | str]
+    raw: DataFrame, table: SourceTable, parse: Callable[[str, str], str], extra: Sequence[str]
 ) -> DataFrame:
-    missing = [name for name in table.columns if name not in raw.columns]
+    present = set(raw.columns)
+    missing = [name for name in table.columns if name not in present]
     if missing:
         raise MissingColumnsError(f"raw {table.name} lacks {', '.join(missing)}")
-    values = [name if kind == TEXT else parse(name, kind) for name, kind in table.columns.items()]
-    selected = raw.select(*values, *extra)
-    return selected.toDF(*map(table.staged_name, table.columns), *selected.columns[len(values) :])
 
+    def staged(name: str, kind: str) -> str:
+        value, staged_name = name if kind == TEXT else parse(name, kind), table.staged_name(name)
+        # A needless alias can keep Spark from reusing a shuffle that two branches share.
+        return value if value == staged_name else f"{value} AS {staged_name}"
 
-def typed(raw: DataFrame, table: SourceTable, *extra: Column | str) -> DataFrame:
-    """The table's declared columns, renamed and parsed, followed by `extra`.
+    return raw.selectExpr(*(staged(name, kind) for name, kind in table.columns.items()), *extra)
+
+
+def typed(raw: DataFrame, table: SourceTable, *extra: str) -> DataFrame:
+    """The table's declared columns, renamed and parsed, followed by the SQL expressions `extra`.
 
     Other raw columns are ignored. A missing column is an error now, and a malformed value is one
     when it is read; neither ever becomes a null.
@@ -42,15 +45,15 @@ def typed(raw: DataFrame, table: SourceTable, *extra: Column | str) -> DataFrame
 
 def stage(raw: DataFrame, table: SourceTable, clock: Clock) -> DataFrame:
     """The staging model of a table: its typed rows, repeats included, stamped with the clock."""
-    return typed(raw, table, F.lit(clock.now).alias(LOADED_AT))
+    return typed(raw, table, f"TIMESTAMP '{clock.now.isoformat()}' AS {LOADED_AT}")
 
 
 def malformed(table: SourceTable) -> Column:
     """Whether a raw row holds a value that staging would refuse."""
-    return reduce(or_, (is_malformed(name, kind) for name, kind in table.typed_columns.items()))
+    return F.expr(" OR ".join(is_malformed(name, kind) for name, kind in table.typed_columns.items()))
 
 
-def typed_without_malformed(raw: DataFrame, table: SourceTable, *extra: Column | str) -> DataFrame:
+def typed_without_malformed(raw: DataFrame, table: SourceTable, *extra: str) -> DataFrame:
     """Like `typed`, for a load that quarantines the malformed rows and goes on with the others."""
     # Spark may evaluate a later filter before this one, so the parsing must not be able to fail.
     return _rename_and_parse(raw.where(~malformed(table)), table, parse_or_null, extra)

@@ -11,8 +11,8 @@ from tallyboard.storage.table import Table
 
 
 def user_snapshot(users: DataFrame) -> DataFrame:
-    """Each staged user once, as an open version that starts at `updated_at`."""
-    return open_versions(drop_copies(users.drop(LOADED_AT), "user_id"), "user_id", "updated_at")
+    """Each staged row as an open version that starts at `updated_at`."""
+    return open_versions(users.drop(LOADED_AT), "user_id", "updated_at")
 
 
 def merge_snapshot(history: Table, snapshot: DataFrame) -> int:
@@ -21,6 +21,6 @@ def merge_snapshot(history: Table, snapshot: DataFrame) -> int:
     Only the versions that open or close are written, and replaying a snapshot writes none.
     """
     if not history.exists():
-        return history.replace(snapshot)
-    changed = advance_history(history.read(), snapshot, "user_id")
+        return history.replace(drop_copies(snapshot, "user_id"))
+    changed = advance_history(history.read_matching(snapshot.select("user_id")), snapshot, "user_id")
     return history.upsert(changed, ["user_id", "valid_from"])

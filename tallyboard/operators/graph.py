@@ -16,18 +16,15 @@ from tallyboard.storage.scratch import Scratch
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Label every linked `node` with a `component`, which is the id of one of its nodes.
 
-    A pass merges every node into a neighbour picked by hash and keeps only the links between
-    different merged nodes. The graph shrinks by a steady share per pass, so even a long chain
-    takes a logarithmic number of passes. Direction does not change the result, but links that
-    point at the hubs collapse in the first pass.
+    A pass merges every node into one nearby, picked by hash, and keeps only the links between
+    different merged nodes. A star collapses in one pass and a chain shrinks to about a third, so
+    the number of passes is logarithmic. Direction is ignored.
     """
     merges = []
     remaining = scratch.write(links.select("src", "dst"))
-    while True:
-        merges.append(_pick_neighbours(remaining.rows, seed=len(merges)))
-        remaining = scratch.write(_contract(remaining.rows, merges[-1], seed=len(merges)))
-        if remaining.count == 0:
-            break
+    while remaining.count or not merges:
+        merges.append(scratch.keep(_merge_neighbours(remaining.rows, seed=len(merges))))
+        remaining = scratch.write(_contract(remaining.rows, merges[-1]))
 
     components = merges.pop()
     for merge in reversed(merges):
@@ -38,24 +35,25 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     return components
 
 
-def _pick_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the `dst` with the lowest hash among the links that touch it."""
-    return (
-        links.selectExpr("explode(array(src, dst)) AS node", "dst")
+def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """Each node's pick is its neighbour of lowest hash. It joins the lower of that and its pick's pick."""
+
+    def ranked(name: str) -> str:
+        return f"named_struct('rank', xxhash64({name}, {seed}), 'id', {name})"
+
+    picks = (
+        links.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
         .groupBy("node")
-        .agg(F.expr(f"min(struct(xxhash64(dst, {seed}), dst)).dst AS component"))
+        .agg(F.expr(f"min({ranked('neighbour')}).id AS pick"))
+    )
+    return lookup(picks, picks.toDF("pick", "next_pick"), "pick").selectExpr(
+        "node", f"least({ranked('pick')}, {ranked('next_pick')}).id AS component"
     )
 
 
-def _contract(links: DataFrame, merge: DataFrame, seed: int) -> DataFrame:
-    """The links between merged nodes, each pointing at its end with the lower hash."""
+def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
     ends = lookup(lookup(links, merge.toDF("src", "a"), "src"), merge.toDF("dst", "b"), "dst")
-    a, b = (f"named_struct('rank', xxhash64({end}, {seed}), 'node', {end})" for end in "ab")
-    return (
-        ends.where("a != b")
-        .selectExpr(f"greatest({a}, {b}).node AS src", f"least({a}, {b}).node AS dst")
-        .distinct()
-    )
+    return ends.where("a != b").selectExpr("greatest(a, b) AS src", "least(a, b) AS dst").distinct()
 
 
 def nearest_roots(links: DataFrame, scratch: Scratch) -> DataFrame:

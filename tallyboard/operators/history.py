@@ -1,6 +1,7 @@
 """Type 2 history: one row per version of a record, valid over [valid_from, valid_to).
 
-The two merges return only the versions to write, to be upserted on (key, valid_from).
+The two merges need only the history of the keys in the batch, and return only the versions to write,
+which are to be upserted on (key, valid_from).
 """
 
 from __future__ import annotations
@@ -27,20 +28,28 @@ def _is_later(instant: str, other: str) -> str:
 
 
 def advance_history(history: DataFrame, snapshot: DataFrame, key: str) -> DataFrame:
-    """The versions that a snapshot, with one open version per key, opens and closes.
+    """The versions that a snapshot of `open_versions`, in which rows may repeat, opens and closes.
 
     A new key opens a version. A strictly later `valid_from` closes the open version at that
     instant and opens another; null is earlier than any instant. Other rows change nothing, and
     keys missing from the snapshot stay open.
     """
-    row = F.struct(*history.columns)
-    offered = snapshot.select(key, row.alias("new"))
-    current = history.where("valid_to IS NULL").select(key, row.alias("old"))
-    closed = F.col("old").withField("valid_to", F.col("new.valid_from"))
+    held = history.where("valid_to IS NULL")
+    both = stack([held.selectExpr("*", "false AS _offered"), snapshot.selectExpr("*", "true AS _offered")])
+    in_turn = f"OVER (PARTITION BY {key} ORDER BY _offered)"
+    opens = f"_place = 1 OR {_is_later('valid_from', '_before')}"
+    closes = _is_later("_after", "valid_from")
     return (
-        offered.join(current, key, "left")
-        .where(f"old IS NULL OR {_is_later('new.valid_from', 'old.valid_from')}")
-        .select(F.inline(F.array_compact(F.array("new", closed))))
+        first_per_key(both, [key], ["_offered"], count=2)
+        .selectExpr(
+            "*",
+            f"row_number() {in_turn} AS _place",
+            f"lag(valid_from) {in_turn} AS _before",
+            f"lead(valid_from) {in_turn} AS _after",
+        )
+        .where(f"if(_offered, {opens}, {closes})")
+        .withColumn("valid_to", F.expr("if(_offered, NULL, _after)"))
+        .selectExpr(*history.columns)
     )
 
 
@@ -72,8 +81,7 @@ def slot_versions(history: DataFrame, versions: DataFrame, key: str, seen_on: st
     Of several rows for one key and `valid_from`, the one with the earliest `seen_on` wins, null
     being the earliest. So the history is the same in whatever order the versions arrive.
     """
-    touched = lookup(history, versions.select(key).distinct(), key, how="left_semi")
-    known = touched.withColumnRenamed("valid_to", "_stored_to").withColumn("_stored", F.lit(True))
+    known = history.withColumnRenamed("valid_to", "_stored_to").withColumn("_stored", F.lit(True))
     precedence = [F.asc_nulls_first(seen_on), F.asc_nulls_last("_stored")]
     winners = first_per_key(stack([known, versions]), [key, "valid_from"], precedence)
     return (

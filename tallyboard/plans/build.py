@@ -67,6 +67,12 @@ def open_models(warehouse: Warehouse, source: Source, clock: Clock, rebuilt: Col
     return models
 
 
+def attach(warehouse: Warehouse, source: Source, clock: Clock, select: Iterable[str] = tuple(MODELS)) -> list[str]:
+    """Let this session's SQL read the published models, and return the names of the views."""
+    frames = open_models(warehouse, source, clock).several(*sorted(select_models(select)))
+    return [warehouse.publish_view(MODELS[name].layer, name, rows) for name, rows in frames.items()]
+
+
 def build(
     warehouse: Warehouse,
     source: Source,

@@ -33,7 +33,7 @@ def freshness(
 
     def stamps(name: str, rows: DataFrame) -> DataFrame:
         changed_at = parse_or_fail(SOURCE_TABLES[name].changed_at, INSTANT)
-        return rows.select(LOADED_AT if LOADED_AT in rows.columns else changed_at).toDF("stamp")
+        return rows.selectExpr(LOADED_AT if LOADED_AT in rows.columns else changed_at).toDF("stamp")
 
     age = F.col("age_hours")
     status = F.when(age <= warn_after_hours, "pass").when(age <= error_after_hours, "warn").otherwise("error")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.numbers import distinct_sketch
@@ -18,23 +18,11 @@ NULL_WORDS = ("None", "nan", "NaT", "NULL")
 
 def unreadable_values(raw: DataFrame, table: SourceTable, *row_key: str) -> DataFrame:
     """One row per `row_key` and column whose `raw_value` staging would refuse."""
-    findings = (
-        F.when(is_malformed(name, kind), F.expr(f"struct('{name}' AS column_name, {name} AS raw_value)"))
+    findings = ", ".join(
+        f"if({is_malformed(name, kind)}, struct('{name}' AS column_name, {name} AS raw_value), NULL)"
         for name, kind in table.typed_columns.items()
     )
-    return raw.select(*row_key, F.inline(F.array(*findings))).where("column_name IS NOT NULL").distinct()
-
-
-def _column_profile(name: str) -> Column:
-    text = quoted(name)
-    exact = f"""struct(
-        {sql_text(name)} AS column_name,
-        count(*) AS row_count,
-        count_if({text} IS NULL) AS null_count,
-        count_if(trim({text}) = '') AS blank_count,
-        count_if({text} IN {NULL_WORDS}) AS null_word_count,
-        bigint(max(length({text}))) AS max_length)"""
-    return F.expr(exact).withField("distinct_estimate", F.hll_sketch_estimate(distinct_sketch(text)))
+    return raw.selectExpr(*row_key, f"inline(array({findings}))").where("column_name IS NOT NULL").distinct()
 
 
 def profile_columns(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -43,10 +31,26 @@ def profile_columns(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     Each table is read once and only fixed-size summaries are shuffled. `distinct_estimate` is the
     one figure that is not exact.
     """
-
-    def profile(name: str, rows: DataFrame) -> DataFrame:
-        profiles = (_column_profile(column) for column, kind in rows.dtypes if kind == "string")
-        summary = rows.agg(F.array(*profiles).alias("profiles"))
-        return summary.selectExpr(f"{sql_text(name)} AS table_name", "inline(profiles)")
-
-    return stack(profile(name, rows) for name, rows in raw_tables.items())
+    labels, cells = [], []
+    for table, rows in raw_tables.items():
+        names = [name for name, kind in rows.dtypes if kind == "string"]
+        values = rows.selectExpr(f"posexplode(array({', '.join(map(quoted, names))})) AS (position, text)")
+        cells.append(values.selectExpr(f"{len(labels)} + position AS place", "1L AS cells", "text"))
+        labels += [f"struct({sql_text(table)} AS table_name, {sql_text(name)} AS column_name)" for name in names]
+
+    every_column = cells[0].sparkSession.range(0, len(labels), numPartitions=1)
+    measures = {
+        "row_count": F.expr("sum(cells)"),
+        "null_count": F.expr("sum(cells) - count(text)"),
+        "blank_count": F.expr("count_if(trim(text) = '')"),
+        "null_word_count": F.expr(f"count_if(text IN {NULL_WORDS})"),
+        "max_length": F.expr("bigint(max(length(text)))"),
+        "distinct_estimate": F.hll_sketch_estimate(distinct_sketch("text")),
+    }
+    return (
+        stack([*cells, every_column.selectExpr("int(id) AS place", "0L AS cells")])
+        .groupBy("place")
+        .agg(*(value.alias(name) for name, value in measures.items()))
+        .withColumn("label", F.expr(f"array({', '.join(labels)})[place]"))
+        .select("label.*", *measures)
+    )

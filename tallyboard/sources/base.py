@@ -23,6 +23,10 @@ class Source(ABC):
         """The source's own count of the table, if it can give one without being read."""
         return None
 
+    def broken_lines(self, table: str) -> DataFrame | None:
+        """What `read` has to leave out, if the source's format can be damaged line by line."""
+        return None
+
 
 @dataclass(frozen=True)
 class ParquetSource(Source):
@@ -48,6 +52,13 @@ class FrameSource(Source):
     fallback: Source | None = None
 
     def read(self, table: str) -> DataFrame:
-        if table in self.frames or self.fallback is None:
-            return self.frames[table]
-        return self.fallback.read(table)
+        return self.fallback.read(table) if self._passes_on(table) else self.frames[table]
+
+    def row_count(self, table: str) -> int | None:
+        return self.fallback.row_count(table) if self._passes_on(table) else None
+
+    def broken_lines(self, table: str) -> DataFrame | None:
+        return self.fallback.broken_lines(table) if self._passes_on(table) else None
+
+    def _passes_on(self, table: str) -> bool:
+        return self.fallback is not None and table not in self.frames

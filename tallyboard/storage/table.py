@@ -8,10 +8,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyboard.functions.text import quoted
-from tallyboard.operators.keys import first_per_key, lookup
+from tallyboard.operators.keys import first_per_key, lookup, stack
 from tallyboard.storage.files import Folder, Written, literal_rows, write_parquet
 
 # Upserts are folded into the table once this many wait to be applied by its readers.
@@ -37,6 +37,10 @@ class Version:
         return self.folders + self.upserts
 
 
+def _latest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    return first_per_key(versions, key, [F.desc_nulls_last("_version")]).drop("_version")
+
+
 class Table:
     """A folder of Parquet subfolders, and numbered JSON files that say which of them are live.
 
@@ -76,19 +80,21 @@ class Table:
 
     def read(self) -> DataFrame:
         """The live rows. The frame keeps showing this version after later changes."""
-        live = self.version()
-        if not live.number:
-            raise FileNotFoundError(f"no table has been published at {self.path}")
-        schema = StructType.fromJson(live.schema)
-        if not live.folders:
-            return literal_rows(self.spark, [], schema).limit(0)
-        rows = self._scan(live.folders, schema)
-        if not live.upserts:
+        rows, upserts, key = self._parts()
+        if upserts is None:
             return rows
-        upserts = self._scan(live.upserts, schema.add("_version", "long"))
-        unchanged = lookup(rows, upserts.select(*live.key), *live.key, how="anti", match_null=True)
-        latest = first_per_key(upserts, live.key, [F.desc("_version")]).drop("_version")
-        return unchanged.unionByName(latest)
+        unchanged = lookup(rows, upserts.select(*key), *key, how="anti", match_null=True)
+        return unchanged.unionByName(_latest(upserts, key))
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The live rows that match a row of `keys`, whose columns must all be part of the table's key.
+
+        The files are filtered before upserts are applied, so few keys never shuffle the table.
+        """
+        rows, upserts, key = self._parts()
+        versions = rows if upserts is None else stack([rows, upserts])
+        matching = lookup(versions, keys.distinct(), *keys.columns, how="left_semi", match_null=True)
+        return matching if upserts is None else _latest(matching, key)
 
     def create(self, schema: StructType | str) -> Table:
         """Publish an empty table, unless the table exists."""
@@ -173,8 +179,20 @@ class Table:
         in_use = self.version().in_use
         return [self._folder / name for name in self._folder.names("data-*") if name not in in_use]
 
-    def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(self._folder / name for name in names))
+    def _parts(self) -> tuple[DataFrame, DataFrame | None, list[str]]:
+        """The live version's rows, its pending upserts if it has any, and their key."""
+        live = self.version()
+        if not live.number:
+            raise FileNotFoundError(f"no table has been published at {self.path}")
+
+        def scan(names: Sequence[str], *extra: StructField) -> DataFrame:
+            schema = StructType([*StructType.fromJson(live.schema), *extra])
+            if not names:
+                return literal_rows(self.spark, [], schema).limit(0)
+            return self.spark.read.schema(schema).parquet(*(self._folder / name for name in names))
+
+        upserts = scan(live.upserts, StructField("_version", LongType())) if live.upserts else None
+        return scan(live.folders), upserts, live.key
 
     def _conform(self, rows: DataFrame, live: Version) -> DataFrame:
         """`rows` in the table's column order; an error unless names and types are the same."""

@@ -36,7 +36,7 @@ def merge_entry_changes(
     """
     table = current_entries_table(warehouse)
     if not table.exists():
-        table.replace(drop_copies(typed(raw_entries, ENTRIES, F.expr(FROM_FULL_EXTRACT)), "entry_id"))
+        table.replace(drop_copies(typed(raw_entries, ENTRIES, FROM_FULL_EXTRACT), "entry_id"))
 
     # In a struct, null compares as lower than any value.
     recency = F.struct("updated_at", "extract_date")
@@ -44,9 +44,10 @@ def merge_entry_changes(
     def apply(changes: DataFrame, batch_id: int) -> None:
         quarantine_malformed(warehouse, changes)
         offered = typed_without_malformed(changes, ENTRIES, "extract_date")
+        held = table.read_matching(changes.selectExpr("id AS entry_id"))
         newer = (
             first_per_key(offered, ["entry_id"], [recency.desc()])
-            .join(table.read().select("entry_id", recency.alias("stored")), "entry_id", "left")
+            .join(held.select("entry_id", recency.alias("stored")), "entry_id", "left")
             .where(F.isnull("stored") | (recency > F.col("stored")))
         )
         table.upsert(newer.drop("stored"), ["entry_id"])
@@ -77,6 +78,7 @@ def track_user_history(
         table.replace(first_versions.selectExpr("*", "timestamp(NULL) AS valid_to"))
 
     def apply(changes: DataFrame, batch_id: int) -> None:
-        table.upsert(slot_versions(table.read(), changes, "user_id", "extract_date"), ["user_id", "valid_from"])
+        held = table.read_matching(changes.select("user_id"))
+        table.upsert(slot_versions(held, changes, "user_id", "extract_date"), ["user_id", "valid_from"])
 
     return for_each_batch(_versions(raw_changes), apply, warehouse, "user_history", schedule)

@@ -46,7 +46,7 @@ def track_current_mrr(
     totals = plan_totals_table(warehouse)
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
-        held = current.read().join(arrived.select("user_id").distinct(), "user_id", "left_semi")
+        held = current.read_matching(arrived.select("user_id"))
         current.upsert(current_records(arrived.unionByName(held)), ["user_id"])
         totals.replace(
             describe_current(current.read(), pricing)

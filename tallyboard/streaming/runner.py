@@ -19,12 +19,13 @@ LIVE = "live"
 PROGRESS = "progress"
 
 # The ids seen so far grow with the data, so they are kept on the executors' disks and not their
-# heaps, and each batch saves only what it changed.
+# heaps, each batch saves only what it changed, and adding an id does not look it up a second time.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

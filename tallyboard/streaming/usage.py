@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyboard.analytics.usage import DEFAULT_QUOTA, quota_quarter
 from tallyboard.functions.calendar import utc_day
 from tallyboard.models.staging import typed
-from tallyboard.operators.keys import first_per_key
+from tallyboard.operators.keys import first_per_key, stack
 from tallyboard.sources.tables import USAGE_EVENTS
 from tallyboard.storage.table import Table
 from tallyboard.storage.warehouse import Warehouse
@@ -91,13 +91,12 @@ def alert_on_quota(
     )
 
     def apply(events: DataFrame, batch_id: int) -> None:
-        def touched_meters() -> DataFrame:
-            return meters.read().join(events.select(*METER_KEY).distinct(), METER_KEY, "left_semi")
-
+        touched = events.select(*METER_KEY)
         if not has_batch(meters, batch_id):
-            meters.upsert(_advance_meters(touched_meters(), events, quota), METER_KEY, batch_note(batch_id))
+            advanced = _advance_meters(meters.read_matching(touched), events, quota)
+            meters.upsert(advanced, METER_KEY, batch_note(batch_id))
         breaches = (
-            touched_meters()
+            meters.read_matching(touched)
             .where(f"used > {quota}")
             .selectExpr(
                 *METER_KEY,
@@ -119,9 +118,9 @@ def alert_on_quota(
 def _advance_meters(meters: DataFrame, new_events: DataFrame, quota: int) -> DataFrame:
     counts = new_events.groupBy(*METER_KEY).agg(F.expr("count(*) AS used"))
     earliest = first_per_key(new_events, METER_KEY, ["created_at", "usage_event_id"], quota + 1)
+    candidates = earliest.selectExpr(*METER_KEY, "array(struct(created_at, usage_event_id)) AS earliest")
     return (
-        meters.unionByName(counts, allowMissingColumns=True)
-        .unionByName(earliest.selectExpr(*METER_KEY, "0L AS used", "array(struct(created_at, usage_event_id)) AS earliest"))
+        stack([meters, counts, candidates])
         .groupBy(*METER_KEY)
         .agg(
             F.expr("sum(used) AS used"),
