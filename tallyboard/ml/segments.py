@@ -42,9 +42,8 @@ def segment_managers(managers: DataFrame, centres: Table, segments: int = SEGMEN
     """
     moments = (f"struct(avg(log1p({name})), stddev_pop(log1p({name}))) AS {name}" for name in MEASURES)
     overall = managers.selectExpr(f"count(DISTINCT {', '.join(MEASURES)}) AS points", *moments).first()
-    if not overall.points:
-        centres.replace(literal_rows(managers.sparkSession, [], CENTRE_SCHEMA))
-        return managers.withColumn("segment", F.lit(0))
+    if overall.points < 2:
+        return _single_segment(managers, centres)
 
     def scaled(name: str) -> str:
         # The last digits depend on the order in which partitions were added up.
@@ -80,6 +79,14 @@ def segment_managers(managers: DataFrame, centres: Table, segments: int = SEGMEN
     return assigned.selectExpr(*managers.columns, f"int(array_position(array({order}), prediction) - 1) AS segment")
 
 
+def _single_segment(managers: DataFrame, centres: Table) -> DataFrame:
+    """For managers who are all alike, which k-means cannot be fitted to."""
+    alike = managers.withColumn("segment", F.lit(0))
+    sizes = alike.groupBy("segment").agg(F.expr("count(*) AS managers"), F.expr("avg(entry_count) AS mean_entry_count"))
+    centres.replace(sizes.withColumn("centre", F.lit([0.0] * len(MEASURES))))
+    return alike
+
+
 def _fit(points: DataFrame, segments: int, reachable: int) -> KMeansModel:
     """The model of the first seed that leaves no cluster empty, or else of the last seed."""
     for seed in SEEDS:

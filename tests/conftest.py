@@ -8,6 +8,9 @@ from tallyboard.session import build_session
 from tallyboard.storage.warehouse import Warehouse
 from tests.messy import write_messy_tables
 
+# The tests run many tiny queries, for which the optimising compiler costs more than it saves.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,7 +25,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
+            "spark.driver.extraJavaOptions": f"{QUICK_JIT} -Dderby.stream.error.file={folder / 'derby.log'}",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -48,9 +51,3 @@ def small_dir(data_root):
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory):
     return write_messy_tables(tmp_path_factory.mktemp("messy"), seed=7)
-
-
-@pytest.fixture(scope="session", params=["realistic", "messy"])
-def source_dir(request, data_root, messy_dir):
-    """Each folder of extracts on which the queries are compared with their plain SQL."""
-    return f"{data_root}/sf0.01" if request.param == "realistic" else messy_dir

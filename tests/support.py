@@ -44,6 +44,11 @@ def prices(spark: SparkSession) -> DataFrame:
     return frame(spark, PRICE_LIST_SCHEMA, ("free", 0, 0), ("pro", 10, 100), ("pro_plus", 15, 150))
 
 
+def breaking(rows: DataFrame) -> DataFrame:
+    """The same frame, except that computing its rows fails."""
+    return rows.where("raise_error('broken on purpose') IS NULL")
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     def plain(value):
         if isinstance(value, datetime):
