@@ -17,7 +17,7 @@ def _staged(spark: SparkSession, source_dir: str) -> DataFrame:
     return Models.over(spark, source_dir)["stg_subscriptions"]
 
 
-def _with_prices(spark: SparkSession, source_dir: str) -> list[DataFrame]:
+def _records_and_prices(spark: SparkSession, source_dir: str) -> list[DataFrame]:
     return read_models(spark, source_dir, "stg_subscriptions", PRICE_LIST)
 
 
@@ -35,28 +35,28 @@ def complimentary_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def record_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """The list prices of each record's plan; null for a plan that has none."""
-    records, pricing = _with_prices(spark, source_dir)
-    priced = records.select("subscription_id", "plan").distinct().join(pricing, "plan", "left")
+    records, pricing = _records_and_prices(spark, source_dir)
+    priced = subscriptions.with_prices(records.select("subscription_id", "plan").distinct(), pricing)
     return priced.select("subscription_id", "plan", "monthly_price", "annual_price")
 
 
 def record_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly revenue of each record, with the fields that decide it."""
-    records, pricing = _with_prices(spark, source_dir)
+    records, pricing = _records_and_prices(spark, source_dir)
     priced = subscriptions.with_mrr(drop_copies(records, "subscription_id"), pricing)
     return priced.select("subscription_id", "plan", "billing_cycle", "status", "is_complimentary", "mrr_amount")
 
 
 def previous_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each record's plan and status beside those of the user's record before it."""
-    return subscriptions.subscription_history(*_with_prices(spark, source_dir)).selectExpr(
+    return subscriptions.subscription_history(*_records_and_prices(spark, source_dir)).selectExpr(
         "subscription_id", "plan", "status", "previous.plan AS previous_plan", "previous.status AS previous_status"
     )
 
 
 def plan_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """When each user subscribed, upgraded, downgraded and churned."""
-    history = subscriptions.subscription_history(*_with_prices(spark, source_dir))
+    history = subscriptions.subscription_history(*_records_and_prices(spark, source_dir))
     changes = history.where("transition_type != 'unchanged'")
     return changes.select("subscription_id", "user_id", "created_at", "transition_type")
 

@@ -12,7 +12,7 @@ FROM (
            count(*) FILTER (signup_date BETWEEN '2024-06-01' AND '2024-06-30') AS new_managers_mtd,
            count(*) FILTER (is_activated) AS active_managers,
            count(*) FILTER (is_paying) AS paying_managers,
-           sum(team_size)::BIGINT AS total_team_size_metric
+           ifnull(sum(team_size), 0)::BIGINT AS total_team_size_metric
     FROM dim_managers
 ) POSITIONAL JOIN (
     SELECT count(*) AS total_entry_count,

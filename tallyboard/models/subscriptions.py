@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.numbers import MONEY
-from tallyboard.operators.keys import drop_copies, first_per_key
+from tallyboard.operators.keys import broadcast_if_small, drop_copies, first_per_key
 from tallyboard.operators.timeline import with_previous
 
 # The plans on sale, from the lowest rank to the highest.
@@ -27,6 +27,11 @@ IS_BILLED = "status = 'active' AND NOT is_complimentary"
 IS_PAYING = f"{IS_BILLED} AND plan IN {PAID_PLANS}"
 
 
+def with_prices(subscriptions: DataFrame, pricing: DataFrame) -> DataFrame:
+    """Add the plan's `monthly_price` and `annual_price`, which are null if it has none."""
+    return subscriptions.join(broadcast_if_small(pricing), "plan", "left")
+
+
 def with_mrr(subscriptions: DataFrame, pricing: DataFrame) -> DataFrame:
     """Add `mrr_amount`. This is the only place that turns prices into revenue.
 
@@ -35,7 +40,7 @@ def with_mrr(subscriptions: DataFrame, pricing: DataFrame) -> DataFrame:
     whose plan has no price brings null, so that the quality checks see it.
     """
     price = "if(billing_cycle = 'annual', annual_price / 12, monthly_price)"
-    return subscriptions.join(pricing, "plan", "left").selectExpr(
+    return with_prices(subscriptions, pricing).selectExpr(
         *subscriptions.columns, f"cast(if({IS_BILLED}, {price}, 0) AS {MONEY}) AS mrr_amount"
     )
 

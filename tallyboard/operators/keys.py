@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.text import quoted
 
+BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1
@@ -56,6 +58,12 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Have `rows` broadcast in a join if their files are within the limit; otherwise they are shuffled."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, matched by column name; a column that one lacks is null."""
     return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), frames)

@@ -26,7 +26,8 @@ def _dated(raw_events: DataFrame) -> DataFrame:
 
 def stored_events(warehouse: Warehouse) -> DataFrame:
     """The events that `append_events` has committed."""
-    return warehouse.spark.read.parquet(warehouse.path(LIVE, "usage_events"))
+    schema = "usage_event_id string, user_id string, feature string, created_at timestamp, event_date date"
+    return warehouse.spark.read.schema(schema).parquet(warehouse.path(LIVE, "usage_events"))
 
 
 def append_events(raw_events: DataFrame, warehouse: Warehouse, schedule: Schedule = Schedule()) -> StreamingQuery:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from datetime import UTC, datetime
-from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -79,8 +78,8 @@ def by_key(result: DataFrame, key: str, *columns: str) -> dict:
     return found
 
 
-@cache
 def database(source_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB connection with a view for each table of the folder."""
     connection = duckdb.connect()
     for path in Path(source_dir).glob("*.parquet"):
         connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
@@ -89,7 +88,8 @@ def database(source_dir: str) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> None:
     """The result has the names, types and rows that DuckDB gets from `sql`."""
-    relation = database(source_dir).sql(sql)
+    connection = database(source_dir)
+    relation = connection.sql(sql)
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
     assert result.dtypes == list(zip(relation.columns, types))
 
