@@ -138,5 +138,5 @@ def approx_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_logging_delay(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How late work gets logged per category, to judge when a period's figures have settled."""
+    """How late work gets logged per category, to tell when a period's figures have settled."""
     return sketches.logging_delay(Models.over(spark, source_dir)["stg_entries"])

@@ -25,7 +25,7 @@ from tallyboard.quality.assertions import evaluate, models_of
 from tallyboard.quality.freshness import freshness
 from tallyboard.quality.suite import SUITE
 from tallyboard.session import build_session
-from tallyboard.sources.base import FrameSource, ParquetSource, Source
+from tallyboard.sources.base import ParquetSource, Source
 from tallyboard.sources.jdbc import JdbcSource
 from tallyboard.sources.json_export import JsonExportSource
 from tallyboard.sources.landed import LandedSource
@@ -56,9 +56,8 @@ def _refresh(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
     source = _source(warehouse.spark, args)
     if args.prices:
         load_price_list(warehouse, args.prices)
-    if args.prices or not args.parquet:
-        source = FrameSource({PRICE_LIST: LandedSource(warehouse).read(PRICE_LIST)}, fallback=source)
-    _report(run_daily(warehouse, source, clock, args.resume), args)
+    prices = source.read(PRICE_LIST) if args.parquet and not args.prices else None
+    _report(run_daily(warehouse, source, clock, prices, args.resume), args)
     return True
 
 
@@ -134,6 +133,7 @@ def _parser() -> ArgumentParser:
         sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         sub.add_argument("--warehouse", required=True, help="root folder of the stored tables")
         sub.add_argument("--target", default=PRODUCTION, help="any other than prod gets schemas of its own")
+        sub.add_argument("--catalog", action="store_true", help="keep a catalog view over each table written")
         sub.add_argument("--run-date", type=date.fromisoformat, help="the day to treat as today")
         sub.add_argument("--output", help="write the whole result to this new folder instead of showing it")
         sub.set_defaults(run=run)
@@ -183,7 +183,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyboard").setLevel(logging.INFO)
     clock = Clock.on(args.run_date) if args.run_date else Clock.system()
-    warehouse = Warehouse(spark or build_session(), args.warehouse, args.target)
+    warehouse = Warehouse(spark or build_session(), args.warehouse, args.target, in_catalog=args.catalog)
     try:
         return 0 if args.run(warehouse, clock, args) else 1
     except RequestError as error:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -114,7 +115,7 @@ def build(
             test([name for name in MODELS if name in selected])
 
     run = _record(warehouse, {name: outcomes[name] for name in MODELS if name in selected}, results)
-    log.info("build %d %s", run.run_no, "passed" if run.passed else "failed")
+    log.info("build %d: models by status %s", run.run_no, dict(Counter(each.status for each in outcomes.values())))
     return run
 
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tallyboard.clock import Clock
 from tallyboard.functions.numbers import MONEY
 from tallyboard.loading.ingest import ingest, load_audit
+from tallyboard.loading.landing import refresh
 from tallyboard.operators.summaries import summarise_tables
 from tallyboard.plans.build import build, model_runs
-from tallyboard.sources.base import FrameSource, Source
+from tallyboard.sources.base import Source
 from tallyboard.sources.landed import LandedSource
 from tallyboard.sources.tables import PRICE_LIST
-from tallyboard.storage.warehouse import MARTS, RAW, Warehouse
+from tallyboard.storage.warehouse import MARTS, RAW, SEEDS, Warehouse
 
 # The column of each mart whose sum is reported, so that two runs can be compared at a glance.
 CONTROL_TOTALS = {
@@ -25,16 +26,19 @@ CONTROL_TOTALS = {
 }
 
 
-def run_daily(warehouse: Warehouse, source: Source, clock: Clock, resume: bool = False) -> DataFrame:
+def run_daily(
+    warehouse: Warehouse, source: Source, clock: Clock, prices: DataFrame | None = None, resume: bool = False
+) -> DataFrame:
     """Land the source tables, rebuild every model from them and evaluate every assertion.
 
     Returns one row per published relation. A load error stops the run before any model is built;
-    a failed assertion is reported and stops nothing. Running again doubles nothing. `source` must
-    also offer the price list.
+    a failed assertion is reported and stops nothing. Running again doubles nothing. Without
+    `prices`, the price list that was last loaded applies.
     """
     load_no = ingest(warehouse, source, clock, resume)
-    landed = FrameSource({PRICE_LIST: source.read(PRICE_LIST)}, fallback=LandedSource(warehouse))
-    build_no = build(warehouse, landed, clock, gated=False).run_no
+    if prices is not None:
+        refresh(warehouse.table(SEEDS, PRICE_LIST), prices)
+    build_no = build(warehouse, LandedSource(warehouse), clock, gated=False).run_no
     warehouse.discard_replaced()
 
     raw = load_audit(warehouse).read().where(f"run_no = {load_no}")

@@ -14,7 +14,7 @@ from tallyboard.plans.daily import run_daily
 from tallyboard.quality.suite import of_kind
 from tallyboard.sources.base import FrameSource, ParquetSource
 from tallyboard.sources.changes import latest_changes
-from tallyboard.sources.tables import ENTRIES
+from tallyboard.sources.tables import ENTRIES, PRICE_LIST
 from tallyboard.storage.warehouse import MARTS, PRODUCTION, RAW, Warehouse
 
 
@@ -27,7 +27,8 @@ def daily_refresh(
 ) -> DataFrame:
     """The daily run into `destination`, or into a new warehouse in the cluster's shared folder."""
     warehouse = Warehouse(spark, destination, target) if destination else Warehouse.scratch(spark, target)
-    return run_daily(warehouse, ParquetSource(spark, source_dir), clock)
+    source = ParquetSource(spark, source_dir)
+    return run_daily(warehouse, source, clock, source.read(PRICE_LIST))
 
 
 def selective_build(

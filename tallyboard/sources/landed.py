@@ -8,14 +8,20 @@ from pyspark.sql import DataFrame
 
 from tallyboard.sources.base import Source
 from tallyboard.sources.tables import PRICE_LIST
-from tallyboard.storage.warehouse import RAW, STAGING, Warehouse
+from tallyboard.storage.warehouse import RAW, SEEDS, Warehouse
 
 
 @dataclass(frozen=True)
 class LandedSource(Source):
-    """The raw tables and the price list as they were last loaded."""
+    """The raw tables and the price list as they were last loaded.
+
+    A target reads production's copy of any that it has not loaded itself, so a trial build needs no load.
+    """
 
     warehouse: Warehouse
 
     def read(self, table: str) -> DataFrame:
-        return self.warehouse.table(STAGING if table == PRICE_LIST else RAW, table).read()
+        layer = SEEDS if table == PRICE_LIST else RAW
+        own = self.warehouse.table(layer, table)
+        production = Warehouse(self.warehouse.spark, self.warehouse.root)
+        return (own if own.exists() else production.table(layer, table)).read()

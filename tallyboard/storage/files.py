@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -15,12 +15,11 @@ from pyspark.sql.types import ArrayType, StructType
 
 
 class Folder:
-    """A folder on a Hadoop file system that can remove only the subfolders it handed out."""
+    """A folder on a Hadoop file system. It can remove only what it has made itself."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._glob_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._fs = self._hadoop_path(self.path).getFileSystem(settings)
         self._made: set[str] = set()
@@ -34,19 +33,23 @@ class Folder:
         self._made.add(name)
         return name
 
-    def remove_own_subfolders(self, keep: Iterable[str] = ()) -> None:
-        """Remove the subfolders that this object handed out, except those in `keep`."""
+    def remove_own(self, keep: Iterable[str] = ()) -> None:
+        """Remove the subfolders and files that this object made, except those in `keep`."""
         for name in self._made - set(keep):
             self._fs.delete(self._hadoop_path(self / name), True)
             self._made.discard(name)
 
     def names(self, pattern: str) -> list[str]:
-        """The sorted names in this folder that match a glob pattern."""
-        folder = self._hadoop_path(self.path)
-        if not self._fs.exists(folder):
-            return []
-        matches = self._fs.listStatus(folder, self._glob_filter(pattern))
-        return sorted(status.getPath().getName() for status in matches)
+        """The names in this folder that match a glob pattern, which Hadoop gives in sorted order."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of `names`, without fetching the others from the JVM."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
+
+    def _matches(self, pattern: str) -> Sequence[Any]:
+        return self._fs.globStatus(self._hadoop_path(self / pattern)) or []
 
     def read_json(self, name: str) -> Any:
         """The contents of a small JSON file."""
@@ -68,6 +71,7 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             self._fs.delete(draft, False)
             raise FileExistsError(self / name)
+        self._made.add(name)
 
 
 @dataclass(frozen=True)

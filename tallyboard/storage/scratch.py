@@ -35,7 +35,7 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._folder.remove_own_subfolders()
+        self._folder.remove_own()
 
     def new_path(self) -> str:
         """The path of a folder that does not exist yet."""

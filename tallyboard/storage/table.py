@@ -14,8 +14,13 @@ from tallyboard.functions.text import quoted
 from tallyboard.operators.keys import first_per_key, lookup, stack
 from tallyboard.storage.files import Folder, Written, literal_rows, write_parquet
 
-# Upserts are folded into the table once this many wait to be applied by its readers.
+# Once this many upserts wait to be applied by readers, they are merged into one. If by then they
+# hold this share of the table's rows, the whole table is rewritten instead.
 MAX_PENDING_UPSERTS = 24
+REWRITE_SHARE = 0.2
+
+# A long run, such as a stream, keeps only this many of the version files that it wrote.
+VERSION_FILES_KEPT = 50
 
 Notes = Mapping[str, Any]
 
@@ -29,6 +34,7 @@ class Version:
     folders: list[str] = field(default_factory=list)
     folder_rows: int = 0
     upserts: list[str] = field(default_factory=list)
+    upsert_rows: int = 0
     key: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
@@ -36,6 +42,17 @@ class Version:
     def in_use(self) -> list[str]:
         return self.folders + self.upserts
 
+    def but(self, **changes: Any) -> Version:
+        return replace(self, **changes)
+
+
+def _version_file(number: int) -> str:
+    return f"version-{number:010d}.json"
+
+
+def _stamped(rows: DataFrame, live: Version) -> DataFrame:
+    return rows.selectExpr("*", f"{live.number + 1}L AS _version")
+
 
 def _latest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     return first_per_key(versions, key, [F.desc_nulls_last("_version")]).drop("_version")
@@ -53,15 +70,16 @@ class Table:
     if it comes out null, as it does without rows, the note keeps its value.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, on_change: Callable[[Table], None] | None = None) -> None:
         self.spark = spark
         self.path = path
+        self._on_change = on_change
         self._folder = Folder(spark, path)
 
     def version(self) -> Version:
         """The live version."""
-        published = self._folder.names("version-*.json")
-        return Version(**self._folder.read_json(published[-1])) if published else Version()
+        newest = self._folder.last_name("version-*.json")
+        return Version(**self._folder.read_json(newest)) if newest else Version()
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -101,13 +119,13 @@ class Table:
         live = self.version()
         if not live.number:
             row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._publish(live, schema=row_type.jsonValue())
+            self._publish(live, Version(schema=row_type.jsonValue()))
         return self
 
     def annotate(self, notes: Notes) -> None:
         """Record notes without changing any row."""
         live = self.version()
-        self._publish(live, notes={**live.notes, **notes})
+        self._publish(live, live.but(notes={**live.notes, **notes}))
 
     def replace(
         self,
@@ -123,8 +141,7 @@ class Table:
         live = self.version()
         name, written, notes = self._write(live, rows, notes)
         if accept(written.count):
-            contents = {"folders": [name], "folder_rows": written.count, "upserts": [], "key": []}
-            self._publish(live, schema=rows.schema.jsonValue(), notes=notes, **contents)
+            self._publish(live, Version(live.number, rows.schema.jsonValue(), [name], written.count, notes=notes))
         return written.count
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> int:
@@ -134,13 +151,13 @@ class Table:
             raise ValueError(f"compact {self.path} before appending: it has pending upserts")
         rows = self._conform(rows, live)
         name, written, notes = self._write(live, rows, notes)
-        self._publish(
-            live,
+        longer = live.but(
             schema=live.schema or rows.schema.jsonValue(),
             folders=[*live.folders, name] if written.count else live.folders,
             folder_rows=live.folder_rows + written.count,
             notes=notes,
         )
+        self._publish(live, longer)
         return written.count
 
     def upsert(self, rows: DataFrame, key: Sequence[str], notes: Notes | None = None) -> int:
@@ -154,16 +171,16 @@ class Table:
             return self.append(rows, notes)
         if live.upserts and live.key != list(key):
             raise ValueError(f"{self.path} is keyed by {live.key}, not by {list(key)}")
-        stamped = self._conform(rows, live).selectExpr("*", f"{live.number + 1}L AS _version")
-        name, written, notes = self._write(live, stamped, notes)
-        upserts = [*live.upserts, name] if written.count else live.upserts
-        self._publish(live, upserts=upserts, key=list(key) if upserts else [], notes=notes)
-        if len(upserts) >= MAX_PENDING_UPSERTS:
-            self.compact()
+        name, written, notes = self._write(live, _stamped(self._conform(rows, live), live), notes)
+        upserts = [*live.upserts, name]
+        pending = live.but(upserts=upserts, upsert_rows=live.upsert_rows + written.count, key=list(key))
+        self._publish(live, (pending if written.count else live).but(notes=notes))
+        if written.count and len(upserts) >= MAX_PENDING_UPSERTS:
+            self._fold_upserts()
         return written.count
 
     def compact(self) -> None:
-        """Rewrite the live rows as one folder, which makes them cheaper to read."""
+        """Rewrite the live rows as one folder, which pays after a large upsert if many reads follow."""
         self.replace(self.read())
 
     def discard_replaced(self) -> None:
@@ -172,10 +189,10 @@ class Table:
         Each change also does this, but spares the version that it replaces, which may still have
         readers. Data from earlier runs is never removed; see `superseded`.
         """
-        self._folder.remove_own_subfolders(keep=self.version().in_use)
+        self._tidy(self.version())
 
     def superseded(self) -> list[str]:
-        """The paths of the data folders that are not live, for a retention job to expire."""
+        """The data folders that are not live, for a retention job to expire while nothing writes."""
         in_use = self.version().in_use
         return [self._folder / name for name in self._folder.names("data-*") if name not in in_use]
 
@@ -211,9 +228,23 @@ class Table:
         known = {note: value for note, value in {**notes, **written.measures}.items() if value is not None}
         return name, written, {**live.notes, **known}
 
-    def _publish(self, live: Version, **changes: Any) -> None:
-        if replace(live, **changes) == live:
+    def _fold_upserts(self) -> None:
+        live = self.version()
+        if live.upsert_rows >= REWRITE_SHARE * live.folder_rows:
+            self.compact()
             return
-        new = replace(live, number=live.number + 1, **changes)
-        self._folder.create_json(f"version-{new.number:010d}.json", asdict(new))
-        self._folder.remove_own_subfolders(keep=new.in_use + live.in_use)
+        _, upserts, key = self._parts()
+        name, written, _ = self._write(live, _stamped(_latest(upserts, key), live), None)
+        self._publish(live, live.but(upserts=[name], upsert_rows=written.count))
+
+    def _publish(self, live: Version, changed: Version) -> None:
+        if changed != live:
+            new = changed.but(number=live.number + 1)
+            self._folder.create_json(_version_file(new.number), asdict(new))
+            if self._on_change:
+                self._on_change(self)
+            self._tidy(new, spared=live.in_use)
+
+    def _tidy(self, live: Version, spared: Sequence[str] = ()) -> None:
+        recent = (_version_file(live.number - age) for age in range(VERSION_FILES_KEPT))
+        self._folder.remove_own(keep=[*live.in_use, *spared, *recent])

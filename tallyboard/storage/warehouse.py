@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyboard.storage.catalog import register
 from tallyboard.storage.scratch import Scratch
 from tallyboard.storage.table import Table
 
 PRODUCTION = "prod"
 
 RAW = "raw"
+SEEDS = "seeds"
 STAGING = "staging"
 INTERMEDIATE = "intermediate"
 MARTS = "marts"
@@ -30,15 +33,22 @@ class Warehouse:
     """Tables at <root>/<schema>/<name>. Schemas are created with their first table.
 
     Targets can share a root: each has schemas of its own, so a trial build cannot touch production.
+    With `in_catalog`, every change to a table also updates the catalog view <schema>.<name>.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, target: str = PRODUCTION, default_schema: str = "default"
+        self,
+        spark: SparkSession,
+        root: str,
+        target: str = PRODUCTION,
+        default_schema: str = "default",
+        in_catalog: bool = False,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.target = _identifier(target)
         self.default_schema = _identifier(default_schema)
+        self.in_catalog = in_catalog
         self._tables: dict[str, Table] = {}
 
     @classmethod
@@ -59,7 +69,10 @@ class Warehouse:
     def table(self, layer: str | None, name: str) -> Table:
         """A table of this target, whether or not it exists yet."""
         path = self.path(layer, name)
-        return self._tables.get(path) or self._tables.setdefault(path, Table(self.spark, path))
+        if path not in self._tables:
+            on_change = partial(register, self.schema(layer), name) if self.in_catalog else None
+            self._tables.setdefault(path, Table(self.spark, path, on_change))
+        return self._tables[path]
 
     def publish_view(self, layer: str | None, name: str, rows: DataFrame) -> str:
         """Let this session's SQL read `rows` as <schema>__<name>, and return that name."""

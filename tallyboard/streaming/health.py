@@ -17,6 +17,9 @@ from tallyboard.storage.table import Table
 from tallyboard.storage.warehouse import Warehouse
 from tallyboard.streaming.runner import LIVE, Schedule, batch_note, for_each_batch, has_batch
 
+# Each batch appends its own counts. They are added together once there are this many sets of them.
+MAX_APPENDED_BATCHES = 24
+
 
 def health_table(warehouse: Warehouse) -> Table:
     """One row per manager, with the same ratings as the daily health mart."""
@@ -45,6 +48,8 @@ def track_manager_health(
         by_teams = with_manager(entries, boards).where("manager_id IS NOT NULL AND NOT is_self_entry")
         if not has_batch(daily, batch_id):
             daily.append(by_teams.groupBy("manager_id", "entry_date").count(), batch_note(batch_id))
+        if len(daily.version().folders) >= MAX_APPENDED_BATCHES:
+            daily.replace(daily.read().groupBy("manager_id", "entry_date").agg(F.expr("sum(count) AS count")))
         touched = manager_ids.join(by_teams.select("manager_id").distinct(), "manager_id")
         their_days = lookup(daily.read(), touched, "manager_id", how="left_semi")
         health.upsert(_rate(touched, their_days, run_date), ["manager_id"])

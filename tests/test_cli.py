@@ -43,10 +43,17 @@ def test_sql_sees_tables_and_views(run):
     assert rows_of(run("sql", query)[1]) == [(8,)]
 
 
-def test_build_and_check_succeed_on_clean_data(run):
-    code, outcomes = run("build", "--select", "revenue")
-    assert (code, rows_of(outcomes, "status")) == (0, [("passed",)] * 4)
-    assert run("check")[0] == 0
+def test_check_succeeds_on_clean_data(run):
+    code, results = run("check")
+    assert (code, results.count()) == (0, 95)
+
+
+def test_a_trial_target_builds_from_productions_raw_tables_with_its_own_prices(run, tmp_path):
+    (tmp_path / "trial.csv").write_text("plan,monthly_price,annual_price\nfree,0,0\npro,1,12\npro_plus,2,24\n")
+    assert run("prices", str(tmp_path / "trial.csv"), "--target", "dev")[0] == 0
+    assert run("build", "--select", "revenue", "--target", "dev")[0] == 0
+    totals = [rows_of(run("metrics", "mrr", "--target", target)[1]) for target in ("dev", "prod")]
+    assert totals == [[(4,)], [(Decimal("30.83"),)]]
 
 
 def test_freshness_fails_once_two_loads_are_missed(run):

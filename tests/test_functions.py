@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.calendar import GRAINS, first_day, fiscal_quarter, fiscal_year, period_start, utc_day
 from tallyboard.functions.text import is_malformed, parse_or_fail, sql_text
 from tallyboard.loading.landing import land
-from tests.support import by_key, frame, rows_of, utc
+from tests.support import by_key, frame, rows_of
 
 
 def test_the_day_of_an_instant_is_the_utc_one(spark):

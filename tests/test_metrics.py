@@ -66,7 +66,8 @@ def test_marts_are_lined_up_by_a_manager_dimension_without_multiplying_each_othe
 
 
 def test_own_and_manager_dimensions_combine_with_filters_and_a_range(ask):
-    found = ask("team_entries", by=["status"], where={"is_paying": [True]}, start=date(2024, 4, 1), end=date(2024, 6, 15))
+    dates = {"start": date(2024, 4, 1), "end": date(2024, 6, 15)}
+    found = ask("team_entries", by=["status"], where={"is_paying": [True]}, **dates)
     assert found == [("pending_approval", 1), ("published", 1)]
 
 

@@ -22,9 +22,10 @@ def area_under_curve(outcomes, scores):
 
 def altered_copy(source_dir, folder, **statements):
     """The tables of `source_dir`, some of them replaced by the result of a statement."""
+    connection = database(source_dir)
     for path in Path(source_dir).glob("*.parquet"):
         sql = statements.get(path.stem, f"FROM {path.stem}")
-        database(source_dir).execute(f"COPY ({sql}) TO '{folder / path.name}'")
+        connection.execute(f"COPY ({sql}) TO '{folder / path.name}'")
     return str(folder)
 
 
@@ -37,7 +38,8 @@ def test_churn_risk_ranks_the_following_month(spark, large_dir):
 
 
 def test_churn_risk_ignores_entries_created_after_the_cutoff(spark, messy_dir, tmp_path):
-    known = altered_copy(messy_dir, tmp_path, entries="FROM entries WHERE createdAt::TIMESTAMPTZ < '2024-05-31 00:00:00Z'")
+    by_cutoff = "FROM entries WHERE createdAt::TIMESTAMPTZ < '2024-05-31 00:00:00Z'"
+    known = altered_copy(messy_dir, tmp_path, entries=by_cutoff)
     full, cut = (by_key(queries.churn_risk_model(spark, folder), "manager_id", "risk") for folder in (messy_dir, known))
     assert full and cut == pytest.approx(full, abs=1e-6)
 
@@ -52,18 +54,23 @@ def test_conversion_propensity_ranks_later_sign_ups(spark, large_dir):
 
 def test_conversion_propensity_ignores_later_activity_and_own_subscriptions(spark, messy_dir, tmp_path):
     def onboarding(manager, instant):
-        deadline = "timezone('UTC', u.createdAt::TIMESTAMPTZ)::DATE + 30"
-        return f"EXISTS (FROM users u WHERE u.id = {manager} AND timezone('UTC', {instant}::TIMESTAMPTZ)::DATE <= {deadline})"
+        day, signup = (f"timezone('UTC', {text}::TIMESTAMPTZ)::DATE" for text in (instant, "u.createdAt"))
+        return f"EXISTS (FROM users u WHERE u.id = {manager} AND {day} <= {signup} + 30)"
 
+    on_early_board = f"EXISTS (FROM boards b WHERE b.id = boardId AND {onboarding('managerId', 'e.createdAt')})"
+    trained_on = "SELECT id FROM users WHERE createdAt::TIMESTAMPTZ < '2024-01-01 00:00:00Z'"
     early = altered_copy(
         messy_dir,
         tmp_path,
         boards=f"FROM boards b WHERE {onboarding('b.managerId', 'b.createdAt')}",
-        entries=f"FROM entries e WHERE EXISTS (FROM boards b WHERE b.id = boardId AND {onboarding('managerId', 'e.createdAt')})",
+        entries=f"FROM entries e WHERE {on_early_board}",
         usage_events=f"FROM usage_events WHERE {onboarding('user_id', 'created_at')}",
-        subscriptions="FROM subscriptions WHERE user_id IN (SELECT id FROM users WHERE createdAt::TIMESTAMPTZ < '2024-01-01 00:00:00Z')",
+        subscriptions=f"FROM subscriptions WHERE user_id IN ({trained_on})",
+    )
+    full, cut = (
+        by_key(queries.conversion_propensity(spark, folder), "manager_id", "propensity")
+        for folder in (messy_dir, early)
     )
-    full, cut = (by_key(queries.conversion_propensity(spark, d), "manager_id", "propensity") for d in (messy_dir, early))
     assert full and cut == pytest.approx(full, abs=1e-6)
 
 
@@ -94,7 +101,9 @@ def test_segments_are_tight_ordered_and_stored(spark, warehouse, large_dir):
     assert by_key(centres.read(), "segment", "managers") == managers.segment.value_counts().to_dict()
 
 
-@pytest.mark.parametrize(("entry_counts", "expected"), [([], []), ([7, 7], [0, 0]), ([0, 0, 0, 900, 901, 902], [0, 0, 0, 1, 2, 3])])
+@pytest.mark.parametrize(
+    ("entry_counts", "expected"), [([], []), ([7, 7], [0, 0]), ([0, 0, 0, 900, 901, 902], [0, 0, 0, 1, 2, 3])]
+)
 def test_few_distinct_points_get_a_segment_each(spark, warehouse, entry_counts, expected):
     managers = frame(spark, "team_size long, entry_count long, entries_30d long", *[(2, n, 0) for n in entry_counts])
     found = segments.segment_managers(managers, warehouse.table("ml", "centres"))

@@ -12,7 +12,7 @@ from tallyboard.models.subscriptions import fct_subscriptions
 from tallyboard.models.user_history import merge_snapshot, user_snapshot
 from tallyboard.sources.tables import ENTRIES, SUBSCRIPTIONS, USERS
 from tallyboard.storage.warehouse import SNAPSHOTS
-from tests.company import company
+from tests.company import company, midnight
 from tests.support import by_key, prices, raw, rows_of, staged, utc
 
 
@@ -61,9 +61,10 @@ def test_revenue_and_transition_of_each_record(models):
 
 
 def test_only_a_billed_record_on_an_unpriced_plan_has_unknown_revenue(spark):
-    record = {"plan": "starter", "status": "active"}
-    records = staged(spark, SUBSCRIPTIONS, record | {"id": "billed", "is_complimentary": "False"}, record | {"id": "unsure"})
-    assert by_key(fct_subscriptions(records, prices(spark)), "subscription_id", "mrr_amount") == {"billed": None, "unsure": 0}
+    unsure = {"id": "unsure", "plan": "starter", "status": "active"}
+    billed = unsure | {"id": "billed", "is_complimentary": "False"}
+    fact = fct_subscriptions(staged(spark, SUBSCRIPTIONS, billed, unsure), prices(spark))
+    assert by_key(fact, "subscription_id", "mrr_amount") == {"billed": None, "unsure": 0}
 
 
 def test_an_active_record_is_current_even_if_a_later_one_ended(models):
@@ -100,7 +101,7 @@ def test_an_earlier_run_date_hides_no_entries(spark):
 
 def test_user_history_opens_versions_only_for_later_updates_and_new_users(spark, warehouse):
     def snapshot(name, **updated):
-        rows = [{"id": key, "fullName": name, "updatedAt": day and f"{day}T00:00:00+00:00"} for key, day in updated.items()]
+        rows = [{"id": key, "fullName": name, "updatedAt": midnight(day)} for key, day in updated.items()]
         return user_snapshot(staged(spark, USERS, *rows, *rows))
 
     may, june = "2024-05-01", "2024-06-01"

@@ -17,6 +17,7 @@ from tallyboard.operators.timeline import aggregate_earlier, as_of_join, with_pr
 from tallyboard.storage.scratch import Scratch
 from tests.support import by_key, frame, rows_of, utc
 
+LINKS = "src string, dst string"
 INSTANTS = [utc("1969-12-31T22:00") + timedelta(minutes=25 * step) for step in range(14)]
 
 
@@ -130,7 +131,7 @@ def test_connected_components_match_a_flood_fill_in_few_passes(spark):
         groups.update(dict.fromkeys(merged := groups[src] | groups[dst], merged))
 
     with CountingScratch(spark) as scratch:
-        labels = by_key(connected_components(frame(spark, "src string, dst string", *links), scratch), "node", "component")
+        labels = by_key(connected_components(frame(spark, LINKS, *links), scratch), "node", "component")
     found = defaultdict(set)
     for node, component in labels.items():
         found[component].add(node)
@@ -148,7 +149,7 @@ def test_nearest_roots_match_a_breadth_first_search_in_few_passes(spark):
             placed[node] = (root, depth + 1)
 
     with CountingScratch(spark) as scratch:
-        found = by_key(nearest_roots(frame(spark, "src string, dst string", *links), scratch), "node", "root", "depth")
+        found = by_key(nearest_roots(frame(spark, LINKS, *links), scratch), "node", "root", "depth")
     assert found == {node: placed.get(node, (None, None)) for node in inner}
     assert scratch.writes <= 12
 
@@ -156,4 +157,4 @@ def test_nearest_roots_match_a_breadth_first_search_in_few_passes(spark):
 @pytest.mark.parametrize("operator", [connected_components, nearest_roots])
 def test_a_graph_without_links_gives_no_rows(spark, operator):
     with Scratch(spark) as scratch:
-        assert operator(frame(spark, "src string, dst string"), scratch).count() == 0
+        assert operator(frame(spark, LINKS), scratch).count() == 0

@@ -8,7 +8,15 @@ from tallyboard.clock import DEFAULT_CLOCK
 from tallyboard.loading.landing import land
 from tallyboard.models.registry import Models
 from tallyboard.plain_sql import statement
-from tallyboard.quality.assertions import accepted_values, evaluate, models_of, not_null, relationship, unique, violations
+from tallyboard.quality.assertions import (
+    accepted_values,
+    evaluate,
+    models_of,
+    not_null,
+    relationship,
+    unique,
+    violations,
+)
 from tallyboard.quality.consistency import active_against_total, negative_mrr
 from tallyboard.quality.freshness import freshness
 from tallyboard.quality.queries import raw_column_profile
@@ -54,7 +62,7 @@ def test_each_kind_of_assertion_counts_failures_its_own_way(spark):
 
 
 def test_a_negative_price_is_found_on_each_billed_record(spark):
-    wrong = prices(spark).selectExpr("plan", "monthly_price", "if(plan = 'pro', -annual_price, annual_price) AS annual_price")
+    wrong = prices(spark).replace(100, -100, "annual_price")
     models = Models(spark, FrameSource({PRICE_LIST: wrong}, company(spark)))
     assert rows_of(negative_mrr(models["fct_subscriptions"])) == [("s3", Decimal("-8.33"))]
     assert rows_of(evaluate(models, [MRR_NEVER_NEGATIVE]), "failures") == [(1,)]

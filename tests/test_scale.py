@@ -112,7 +112,8 @@ def test_plans_stay_in_the_jvm_without_cross_joins_or_global_windows(spark, smal
 
 
 def test_picking_one_row_per_key_starts_before_the_shuffle(spark, small_dir):
-    assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", planned(models.int_subscriptions_current(spark, small_dir)))
+    plan = planned(models.int_subscriptions_current(spark, small_dir))
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan)
 
 
 def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, small_dir):

@@ -1,3 +1,4 @@
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -32,11 +33,11 @@ def test_a_table_does_not_exist_until_a_write_succeeds(table, pairs):
         table.read()
 
 
-@pytest.mark.parametrize("change", [Table.replace, Table.append, lambda table, rows, notes: table.upsert(rows, ["key"], notes)])
+@pytest.mark.parametrize("change", [Table.replace, Table.append, partial(Table.upsert, key=["key"])])
 def test_a_failed_change_leaves_rows_and_notes_as_they_were(table, pairs, change):
     table.replace(pairs(("a", 1)), {"mark": 1})
     with pytest.raises(Exception, match="broken on purpose"):
-        change(table, pairs(("a", 2)).union(breaking(pairs(("b", 2)))), {"mark": 2})
+        change(table, pairs(("a", 2)).union(breaking(pairs(("b", 2)))), notes={"mark": 2})
     assert (rows_of(table.read()), table.notes()) == ([("a", 1)], {"mark": 1})
 
 
@@ -86,13 +87,26 @@ def test_upserts_replace_whole_rows_and_treat_null_as_a_key(spark, table, pairs)
         table.upsert(pairs(("a", 1)), ["value"])
 
 
-def test_pending_upserts_are_folded_in(table, pairs, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 2)
-    table.replace(pairs(("a", 0), ("b", 0)), {"kept": True})
-    for value in (1, 2):
-        table.upsert(pairs(("a", value)), ["key"])
-    assert table.version().upserts == []
-    assert (rows_of(table.read()), table.notes()) == ([("a", 2), ("b", 0)], {"kept": True})
+@pytest.mark.parametrize(("other_rows", "is_rewritten"), [(1, True), (50, False)])
+def test_many_upserts_are_merged_and_rewrite_only_a_table_they_are_a_large_share_of(
+    table, pairs, monkeypatch, other_rows, is_rewritten
+):
+    monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 3)
+    others = [(f"other{n:02d}", 0) for n in range(other_rows)]
+    table.replace(pairs(("a", 0), *others), {"kept": True})
+    base = table.version().folders
+    for row in (("a", 1), ("b", 1), ("a", 2), ("b", 2)):
+        table.upsert(pairs(row), ["key"])
+    assert (table.version().folders != base, len(table.version().upserts)) == (is_rewritten, 1 if is_rewritten else 2)
+    assert (rows_of(table.read()), table.notes()) == ([("a", 2), ("b", 2), *others], {"kept": True})
+
+
+def test_a_long_run_does_not_pile_up_version_files(table):
+    table.create("key string")
+    for batch in range(2 * table_module.VERSION_FILES_KEPT):
+        table.annotate({"batch": batch})
+    assert len(list(Path(table.path).glob("version-*"))) == table_module.VERSION_FILES_KEPT
+    assert table.notes() == {"batch": batch}
 
 
 def test_a_measured_note_survives_an_empty_batch(table, pairs):
@@ -117,6 +131,22 @@ def test_schemas_are_prefixed_for_every_target_but_production(spark):
         prod.path(MARTS, "../elsewhere")
 
 
+def test_a_catalog_view_follows_every_change(spark, tmp_path, pairs):
+    table = Warehouse(spark, str(tmp_path), "listed", in_catalog=True).table(MARTS, "pairs")
+    changes = [
+        lambda: table.create("key string, value int"),
+        lambda: table.append(pairs(("a", 1), (None, 1))),
+        lambda: table.append(pairs(("b", 1))),
+        lambda: table.upsert(pairs(("a", 2), (None, 2)), ["key"]),
+        lambda: table.upsert(pairs(("a", 3)), ["key"]),
+        lambda: table.replace(spark.range(2)),
+    ]
+    for change in changes:
+        change()
+        view = spark.newSession().table("listed_marts.pairs")
+        assert (view.dtypes, rows_of(view)) == (table.read().dtypes, rows_of(table.read()))
+
+
 def test_scratch_uses_the_shared_folder_and_removes_only_its_own_files(spark):
     others = Scratch(spark).write(spark.range(1))
     with Scratch(spark) as scratch:

@@ -115,7 +115,8 @@ def test_late_user_versions_take_their_place_in_time(spark, feed, warehouse, mes
     assert_matches_sql(history, statement("user_versions_in_time"), messy_dir)
 
 
-def test_streamed_health_equals_the_mart(spark, feed, warehouse, messy_dir):
+def test_streamed_health_equals_the_mart(spark, feed, warehouse, messy_dir, monkeypatch):
+    monkeypatch.setattr(health, "MAX_APPENDED_BATCHES", 2)
     users, boards = read_models(spark, messy_dir, "stg_users", "stg_boards")
 
     def job(rows, to):
