@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tallyboard.functions.text import quoted
-from tallyboard.operators.keys import lookup, stack
+from tallyboard.operators.keys import broadcast_if_small, lookup, stack
 from tallyboard.quality.assertions import Assertion
 from tallyboard.quality.suite import of_kind
 from tallyboard.session import side_by_side
@@ -60,12 +60,12 @@ def screen(warehouse: Warehouse, source: Source) -> Source:
         quarantine, screened = warehouse.table(QUARANTINE, name), warehouse.table(SCREENED, name)
         with Scratch(warehouse.spark) as scratch:
             # Once stored, the ids have a known size: if they are few, no whole row is shuffled.
-            reasons = scratch.keep(_rejected_ids(raw, SOURCE_TABLES[name], kept))
+            reasons = broadcast_if_small(scratch.keep(_rejected_ids(raw, SOURCE_TABLES[name], kept)))
             copies = lookup(raw, reasons, "id", how="inner").groupBy(*columns, "reason").count()
             removed = "count - int(reason = 'repeated_row') AS rows_quarantined"
             quarantine.replace(copies.selectExpr(*columns, "reason", removed))
         rejected = quarantine.read()
-        sound = lookup(raw, rejected.select("id"), "id", how="anti")
+        sound = lookup(raw, broadcast_if_small(rejected.select("id")), "id", how="anti")
         screened.replace(sound.unionByName(rejected.where("reason = 'repeated_row'").select(*columns)))
         return screened.read()
 

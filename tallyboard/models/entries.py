@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.models.teams import board_managers
-from tallyboard.operators.keys import drop_copies, first_per_key, lookup
+from tallyboard.models.teams import with_board_manager
+from tallyboard.operators.keys import drop_copies, first_per_key
 
 IS_PUBLISHED = "status = 'published'"
 
@@ -30,7 +30,7 @@ def with_manager(entries: DataFrame, boards: DataFrame) -> DataFrame:
     An entry on an unknown board stays, without a manager.
     """
     is_self = F.expr("coalesce(employee_id = manager_id, false)")
-    return lookup(entries, board_managers(boards), "board_id").withColumn("is_self_entry", is_self)
+    return with_board_manager(entries, boards).withColumn("is_self_entry", is_self)
 
 
 def first_entries(entries: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.text import quoted
 
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+# Of compressed files. In an executor's memory the rows take about five times as much.
+BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 
 def first_per_key(
@@ -59,7 +60,10 @@ def lookup(
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Have `rows` broadcast in a join if their files are within the limit; otherwise they are shuffled."""
+    """Have `rows` broadcast in a join if their estimated size is within the limit.
+
+    The other side then stays where it is, however skewed. Beyond the limit both sides are shuffled.
+    """
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
 
