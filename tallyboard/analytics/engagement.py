@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.calendar import first_day, months_apart, period_start, periods, utc_day
 from tallyboard.functions.numbers import ratio
+from tallyboard.models.codes import REACTIONS
 from tallyboard.models.entries import IS_PUBLISHED, with_manager
 from tallyboard.models.managers import is_recent, with_health
 from tallyboard.models.teams import team_members
 from tallyboard.operators.keys import drop_copies, lookup, stack
-from tallyboard.quality.suite import REACTIONS
 
 # A manager reaches a stage by meeting its condition and those of all stages before it.
 FUNNEL_STAGES = {

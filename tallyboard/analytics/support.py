@@ -66,7 +66,7 @@ def _steps(requests: DataFrame, lookback_days: int) -> DataFrame:
     """
     sent = (
         requests.select("support_request_id", "user_id", "request_type", "created_at")
-        .dropna(subset=["user_id", "created_at"])
+        .where("user_id IS NOT NULL AND created_at IS NOT NULL")
         .distinct()
         .groupBy("user_id", "created_at")
         .agg(F.expr("count(*) AS sent"), F.expr("count_if(request_type = 'bug') AS bugs"))

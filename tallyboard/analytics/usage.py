@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.calendar import period_start, utc_day
-from tallyboard.models.subscriptions import DEFAULT_PLAN, HISTORY_ORDER
+from tallyboard.models.codes import DEFAULT_PLAN
+from tallyboard.models.subscriptions import HISTORY_ORDER
 from tallyboard.operators.timeline import as_of_join
 
 # Uses of one feature that a user is allowed per quarter.
 DEFAULT_QUOTA = 5
 
+IS_PLACED = "user_id IS NOT NULL AND created_at IS NOT NULL"
+
 
 def quota_quarter() -> Column:
     """`quarter_start`: the first day of the UTC calendar quarter that an event counts towards."""
@@ -21,7 +24,7 @@ def quota_quarter() -> Column:
 def quota_usage(events: DataFrame, quota: int = DEFAULT_QUOTA) -> DataFrame:
     """Per user, feature and quarter: the number of uses, the first and last, and the excess."""
     return (
-        events.dropna(subset=["user_id", "feature", "created_at"])
+        events.where(f"{IS_PLACED} AND feature IS NOT NULL")
         .groupBy("user_id", "feature", quota_quarter())
         .agg(
             F.expr("count(DISTINCT usage_event_id) AS used"),
@@ -34,11 +37,10 @@ def quota_usage(events: DataFrame, quota: int = DEFAULT_QUOTA) -> DataFrame:
 
 def usage_by_plan(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Events and users per month, feature and the plan that the user had at the moment of use."""
-    placed = ["user_id", "created_at"]
     created_at, *tie_breaks = HISTORY_ORDER
     attributed = as_of_join(
-        events.select("usage_event_id", "feature", *placed).dropna(subset=placed).distinct(),
-        subscriptions.select("user_id", "plan", *HISTORY_ORDER).dropna(subset=placed).distinct(),
+        events.where(IS_PLACED).select("usage_event_id", "user_id", "feature", "created_at").distinct(),
+        subscriptions.where(IS_PLACED).select("user_id", "plan", *HISTORY_ORDER).distinct(),
         key="user_id",
         event_time="created_at",
         version_time=created_at,

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyboard.clock import DEFAULT_CLOCK, Clock
 from tallyboard.functions.calendar import utc_day
 from tallyboard.models import entries, managers
+from tallyboard.models.codes import ENTRY_STATUSES
 from tallyboard.models.registry import Models, read_models
 from tallyboard.operators.keys import drop_copies, lookup
-from tallyboard.quality.suite import ENTRY_STATUSES
 
 
 def _staged(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyboard.clock import DEFAULT_CLOCK, Clock
 from tallyboard.functions.calendar import utc_day
 from tallyboard.models import subscriptions
+from tallyboard.models.codes import DEFAULT_PLAN, ENDED_STATUSES, PAID_PLANS
 from tallyboard.models.registry import Models, read_models
 from tallyboard.operators.keys import drop_copies
 from tallyboard.sources.tables import PRICE_LIST
@@ -23,7 +24,7 @@ def _records_and_prices(spark: SparkSession, source_dir: str) -> list[DataFrame]
 
 def open_paid_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """The records on a paid plan whose status is known not to end the subscription."""
-    is_open = f"plan IN {subscriptions.PAID_PLANS} AND status NOT IN {subscriptions.ENDED_STATUSES}"
+    is_open = f"plan IN {PAID_PLANS} AND status NOT IN {ENDED_STATUSES}"
     return _staged(spark, source_dir).where(is_open).select("subscription_id", "user_id", "plan", "status").distinct()
 
 
@@ -74,7 +75,7 @@ def user_plans(spark: SparkSession, source_dir: str) -> DataFrame:
         users.select("user_id")
         .distinct()
         .join(current.select("user_id", "current_plan", "is_paying"), "user_id", "left")
-        .fillna({"current_plan": subscriptions.DEFAULT_PLAN, "is_paying": False})
+        .fillna({"current_plan": DEFAULT_PLAN, "is_paying": False})
     )
 
 

@@ -25,8 +25,9 @@ GRAINS = {
 
 
 def _whole_units(instant: str, micros_per_unit: int) -> str:
-    micros = f"unix_micros({instant})"
-    return f"({micros} - pmod({micros}, {micros_per_unit})) div {micros_per_unit}"
+    # div cuts towards zero, so the count starts long before any real instant and is then shifted back.
+    head_start = 10_000_000 * MICROS_PER_DAY
+    return f"(unix_micros({instant}) + {head_start}) div {micros_per_unit} - {head_start // micros_per_unit}"
 
 
 def utc_day(instant: str) -> Column:

@@ -67,7 +67,10 @@ def parse_or_fail(name: str, kind: str) -> str:
     """SQL for a raw column as a date, timestamp or boolean; a malformed value fails the query."""
     text = quoted(name)
     failure = f"raise_error(concat({sql_text(f'{name} holds an unreadable {kind}: ')}, {text}))"
-    return f"if({text} IS NULL, NULL, coalesce({parse_or_null(name, kind)}, {failure}))"
+    # The last value is never reached. It shows Spark that only null text gives null, so that a
+    # null test goes to the scan instead of parsing every value a second time.
+    unreached = "false" if kind == "boolean" else f"{kind} '1970-01-01'"
+    return f"if({text} IS NULL, NULL, coalesce({parse_or_null(name, kind)}, {failure}, {unreached}))"
 
 
 def is_malformed(name: str, kind: str) -> str:

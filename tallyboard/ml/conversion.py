@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.calendar import utc_day
 from tallyboard.ml import logistic
 from tallyboard.models.entries import IS_PUBLISHED
-from tallyboard.operators.keys import drop_copies, lookup, stack
+from tallyboard.operators.keys import broadcast_if_small, lookup, stack
 from tallyboard.storage.scratch import Scratch
 
 ONBOARDING_DAYS = 30
@@ -20,38 +20,42 @@ FEATURES = ("boards", "members", "published_entries", "unpublished_entries", "ow
 
 
 def onboarding_counts(
-    managers: DataFrame, boards: DataFrame, memberships: DataFrame, entries: DataFrame, usage_events: DataFrame
+    managers: DataFrame,
+    boards: DataFrame,
+    memberships: DataFrame,
+    entries: DataFrame,
+    usage_events: DataFrame,
+    scratch: Scratch,
 ) -> DataFrame:
     """Per manager: their actions up to `ONBOARDING_DAYS` after sign-up, by kind.
 
     An action on a board counts only if the board, too, existed by then. Undated ones never count.
+    Most actions come later, so they are filtered out before the copies are.
     """
-    opened = drop_copies(boards, "board_id").select("board_id", "manager_id", utc_day("created_at").alias("opened_on"))
 
-    def on_boards(rows: DataFrame, kind: str, *days: str) -> DataFrame:
-        placed = lookup(rows, opened, "board_id", how="inner").dropna(subset=["opened_on", *days])
-        return placed.select("manager_id", F.greatest("opened_on", *days).alias("day"), F.expr(f"{kind} AS kind"))
+    def in_time(rows: DataFrame, deadlines: DataFrame, key: str, instant: str) -> DataFrame:
+        placed = lookup(rows, broadcast_if_small(deadlines), key, how="inner")
+        return placed.where(utc_day(instant) <= F.col("deadline"))
+
+    by_manager = managers.selectExpr("manager_id", f"date_add(signup_date, {ONBOARDING_DAYS}) AS deadline")
+    opened = in_time(boards, by_manager, "manager_id", "created_at")
+    by_board = scratch.keep(opened.select("board_id", "manager_id", "deadline").distinct())
+    joined = in_time(memberships, by_board, "board_id", "joined_at").where("user_id != manager_id")
+    logged = in_time(entries, by_board, "board_id", "created_at").where("entry_date <= deadline")
+    used = in_time(usage_events.withColumnRenamed("user_id", "manager_id"), by_manager, "manager_id", "created_at")
 
     entry_kind = f"""
         CASE WHEN employee_id = manager_id THEN 'own_entries'
              WHEN {IS_PUBLISHED} THEN 'published_entries'
              ELSE 'unpublished_entries' END"""
-    joins = drop_copies(memberships, "membership_id").withColumn("joined_on", utc_day("joined_at"))
-    logged = drop_copies(entries, "entry_id").withColumn("logged_on", utc_day("created_at"))
-    uses = drop_copies(usage_events, "usage_event_id").withColumn("day", utc_day("created_at"))
     actions = [
-        opened.selectExpr("manager_id", "opened_on AS day", "'boards' AS kind"),
-        on_boards(joins, "if(user_id != manager_id, 'members', NULL)", "joined_on"),
-        on_boards(logged, entry_kind, "logged_on", "entry_date"),
-        uses.selectExpr("user_id AS manager_id", "day", "'feature_uses' AS kind"),
+        by_board.selectExpr("manager_id", "board_id AS id", "'boards' AS kind"),
+        joined.selectExpr("manager_id", "user_id AS id", "'members' AS kind"),
+        logged.selectExpr("manager_id", "entry_id AS id", f"{entry_kind} AS kind"),
+        used.selectExpr("manager_id", "usage_event_id AS id", "'feature_uses' AS kind"),
     ]
-    daily = stack(actions).groupBy("manager_id", "day", "kind").count()
-    return (
-        lookup(daily, managers.select("manager_id", "signup_date"), "manager_id", how="inner")
-        .where(f"datediff(day, signup_date) <= {ONBOARDING_DAYS}")
-        .groupBy("manager_id")
-        .agg(*(F.expr(f"sum(if(kind = '{kind}', count, 0)) AS {kind}") for kind in FEATURES))
-    )
+    counts = (F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in FEATURES)
+    return stack(actions).distinct().groupBy("manager_id").agg(*counts)
 
 
 def conversion_propensity(

@@ -33,9 +33,9 @@ def conversion_propensity(
     """Each recent manager's likelihood of paying, judged by their first 30 days, beside the fact."""
     names = ("stg_users", "stg_boards", "stg_memberships", "stg_entries", "stg_usage_events", "dim_managers")
     users, *activity, dim_managers = read_models(spark, source_dir, *names)
-    counts = conversion.onboarding_counts(managers(users), *activity)
-    model_path = Warehouse.scratch(spark).path(ML, "conversion_propensity")
-    return conversion.conversion_propensity(dim_managers, counts, scored_from, clock.today, model_path, Scratch(spark))
+    scratch, model_path = Scratch(spark), Warehouse.scratch(spark).path(ML, "conversion_propensity")
+    counts = conversion.onboarding_counts(managers(users), *activity, scratch)
+    return conversion.conversion_propensity(dim_managers, counts, scored_from, clock.today, model_path, scratch)
 
 
 def manager_segments(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The types that a sender can pick.
-REQUEST_TYPES = ("bug", "feature", "support")
+from tallyboard.models.codes import REQUEST_TYPES
 
 # Terms are hashed, so the model has this size however large the vocabulary grows.
 HASH_BUCKETS = 1 << 16

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.calendar import utc_day
+from tallyboard.models.codes import DEFAULT_PLAN
 from tallyboard.models.entries import IS_PUBLISHED
-from tallyboard.models.subscriptions import DEFAULT_PLAN
 from tallyboard.operators.keys import drop_copies
 
 IS_MANAGER = "role = 'manager'"

@@ -6,18 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.numbers import MONEY
+from tallyboard.models.codes import ENDED_STATUSES, PAID_PLANS, PLANS
 from tallyboard.operators.keys import broadcast_if_small, drop_copies, first_per_key
 from tallyboard.operators.timeline import with_previous
 
-# The plans on sale, from the lowest rank to the highest.
-PLANS = ("free", "pro", "pro_plus")
-DEFAULT_PLAN = PLANS[0]
-PAID_PLANS = PLANS[1:]
-
-# The statuses that a subscription can have, and those that end it.
-SUBSCRIPTION_STATUSES = ("active", "canceled", "past_due", "expired", "complimentary")
-ENDED_STATUSES = ("canceled", "expired")
-
 TRANSITIONS = ("new", "upgrade", "downgrade", "churn", "unchanged")
 
 # The order of a subscriber's records; a null sorts last.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.calendar import utc_day
-from tallyboard.models.subscriptions import DEFAULT_PLAN
+from tallyboard.models.codes import DEFAULT_PLAN
 from tallyboard.operators.keys import broadcast_if_small, drop_copies, lookup
 
 

@@ -46,7 +46,8 @@ def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.expr(f"min({ranked('neighbour')}).id AS pick"))
     )
-    return lookup(picks, picks.toDF("pick", "next_pick"), "pick").selectExpr(
+    # No id is null. Leaving out the filter for that lets both sides share one shuffle.
+    return lookup(picks, picks.toDF("pick", "next_pick"), "pick", match_null=True).selectExpr(
         "node", f"least({ranked('pick')}, {ranked('next_pick')}).id AS component"
     )
 

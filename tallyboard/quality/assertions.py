@@ -89,10 +89,12 @@ def _counts(models: Mapping[str, DataFrame], assertions: Sequence[Assertion]) ->
     def marked_rows(name: str) -> DataFrame:
         mark_type = "struct<assertion: int, value: string, is_parent: boolean>"
         options = (f"if({when}, cast(struct({mark}) AS {mark_type}), NULL)" for when, mark in marks[name])
+        # Built before it is exploded, so that Spark drops the tests that a column's type rules out.
         return (
             models[name]
             .where(" OR ".join(f"({when})" for when, _ in marks[name]))
-            .selectExpr(f"inline(array({', '.join(options)}))")
+            .selectExpr(f"array({', '.join(options)}) AS marks")
+            .selectExpr("inline_outer(marks)")
             .where("assertion IS NOT NULL")
         )
 

@@ -4,16 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from tallyboard.models.codes import ENTRY_STATUSES, PLANS, REACTIONS, ROLES, SUBSCRIPTION_STATUSES, VISIBILITIES
 from tallyboard.models.managers import HEALTH_STATUSES
-from tallyboard.models.subscriptions import PLANS, SUBSCRIPTION_STATUSES, TRANSITIONS
+from tallyboard.models.subscriptions import TRANSITIONS
 from tallyboard.quality.assertions import Assertion, accepted_values, not_null, relationship, unique
 
-# The values that the product writes to its coded columns.
-ROLES = ("manager", "reportee")
-VISIBILITIES = ("shared", "manager_private")
-ENTRY_STATUSES = ("draft", "pending_approval", "published")
-REACTIONS = ("thumbs_up", "heart", "tada", "eyes")
-
 A_USER = ("stg_users", "user_id")
 A_BOARD = ("stg_boards", "board_id")
 A_MANAGER = ("dim_managers", "manager_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyboard.analytics.usage import DEFAULT_QUOTA, quota_quarter
+from tallyboard.analytics.usage import DEFAULT_QUOTA, IS_PLACED, quota_quarter
 from tallyboard.functions.calendar import utc_day
 from tallyboard.models.staging import typed
 from tallyboard.operators.keys import first_per_key, stack
@@ -109,7 +109,8 @@ def alert_on_quota(
         alerts.upsert(breaches, METER_KEY)
 
     metered = (
-        typed(raw_events.where(F.col("feature") == feature).dropna(subset=["user_id", "created_at"]), USAGE_EVENTS)
+        typed(raw_events.where(F.col("feature") == feature), USAGE_EVENTS)
+        .where(IS_PLACED)
         .select("usage_event_id", "user_id", "created_at", quota_quarter())
         .dropDuplicates(["usage_event_id"])
     )

@@ -116,6 +116,11 @@ def test_picking_one_row_per_key_starts_before_the_shuffle(spark, small_dir):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan)
 
 
+def test_a_null_test_on_a_parsed_column_reaches_the_scan(spark, small_dir):
+    dated = models.stg_usage_events(spark, small_dir).where("created_at IS NOT NULL")
+    assert "PushedFilters: [IsNotNull(created_at)]" in planned(dated)
+
+
 def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, small_dir):
     with settings_applied(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         health = planned(Models.over(spark, small_dir)["mart_manager_health"])
