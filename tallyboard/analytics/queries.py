@@ -1,4 +1,4 @@
-"""The analyses over a folder of Parquet extracts."""
+"""The analyses as saved queries."""
 
 from __future__ import annotations
 
@@ -10,87 +10,85 @@ from tallyboard.clock import DEFAULT_CLOCK, Clock
 from tallyboard.functions.text import parse_or_null
 from tallyboard.models.entries import team_entries
 from tallyboard.models.managers import managers, with_health
-from tallyboard.models.registry import Models, read_models
+from tallyboard.models.registry import Inputs, Models, read_models
 from tallyboard.models.staging import typed
 from tallyboard.models.subscriptions import subscription_history, with_mrr
 from tallyboard.models.teams import team_members
 from tallyboard.operators.history import replay_history, version_at
 from tallyboard.operators.keys import drop_copies, stack
-from tallyboard.session import side_by_side
-from tallyboard.sources.base import ParquetSource
 from tallyboard.sources.tables import INSTANT, PRICE_LIST, USERS
 from tallyboard.storage.scratch import Scratch
 from tallyboard.storage.warehouse import MARTS, Warehouse
 
 
-def mrr_movements(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def mrr_movements(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Month-end revenue, bridged by new, returning, expanding, shrinking and lost subscribers."""
-    priced = with_mrr(*read_models(spark, source_dir, "stg_subscriptions", PRICE_LIST))
+    priced = with_mrr(*read_models(spark, inputs, "stg_subscriptions", PRICE_LIST))
     return revenue.mrr_movements(priced, clock.today)
 
 
-def revenue_cohort_retention(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def revenue_cohort_retention(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Subscriber and revenue retention by first paying month."""
-    priced = with_mrr(*read_models(spark, source_dir, "stg_subscriptions", PRICE_LIST))
+    priced = with_mrr(*read_models(spark, inputs, "stg_subscriptions", PRICE_LIST))
     return revenue.cohort_retention(priced, clock.today)
 
 
-def plan_transition_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+def plan_transition_matrix(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How subscribers move between plans, and what each kind of move does to revenue."""
-    history = subscription_history(*read_models(spark, source_dir, "stg_subscriptions", PRICE_LIST))
+    history = subscription_history(*read_models(spark, inputs, "stg_subscriptions", PRICE_LIST))
     return revenue.plan_transitions(history)
 
 
-def revenue_at_risk(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def revenue_at_risk(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Current revenue by account health, and how much of it comes up for renewal soon."""
-    models = Models.over(spark, source_dir, clock)
+    models = Models.over(spark, inputs, clock)
     health = with_health(models.manager_profiles(), F.lit(clock.today))
     return revenue.revenue_at_risk(health, models["int_subscriptions_current"], clock.today)
 
 
-def activation_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+def activation_funnel(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each month's new managers, from sign-up through board, team and first entry to payment."""
-    models = Models.over(spark, source_dir)
+    models = Models.over(spark, inputs)
     return engagement.activation_funnel(models.manager_profiles(), models["stg_entries"], models["stg_boards"])
 
 
-def engagement_cohort_retention(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def engagement_cohort_retention(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """The share of each month's first-time publishers who publish in each later month."""
-    return engagement.publishing_retention(Models.over(spark, source_dir)["stg_entries"], clock.today)
+    return engagement.publishing_retention(Models.over(spark, inputs)["stg_entries"], clock.today)
 
 
-def health_history(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def health_history(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Each manager's health at every past month end, which the health mart does not keep."""
-    users, entries, boards = read_models(spark, source_dir, "stg_users", "stg_entries", "stg_boards")
+    users, entries, boards = read_models(spark, inputs, "stg_users", "stg_entries", "stg_boards")
     return engagement.health_history(managers(users), team_entries(entries, boards), clock.today)
 
 
-def team_participation(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def team_participation(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """The share of each team that published lately, and who published most."""
-    inputs = read_models(spark, source_dir, "stg_boards", "stg_memberships", "stg_entries")
-    return engagement.team_participation(*inputs, clock.today)
+    staged = read_models(spark, inputs, "stg_boards", "stg_memberships", "stg_entries")
+    return engagement.team_participation(*staged, clock.today)
 
 
-def announcement_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+def announcement_engagement(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Reactions to each announcement and the share of the team that reacted."""
     names = ("stg_announcements", "stg_announcement_reactions", "stg_boards", "stg_memberships")
-    return engagement.announcement_engagement(*read_models(spark, source_dir, *names))
+    return engagement.announcement_engagement(*read_models(spark, inputs, *names))
 
 
-def usage_quota_by_quarter(spark: SparkSession, source_dir: str, quota: int = usage.DEFAULT_QUOTA) -> DataFrame:
+def usage_quota_by_quarter(spark: SparkSession, inputs: Inputs, quota: int = usage.DEFAULT_QUOTA) -> DataFrame:
     """Each user's use of each feature per calendar quarter, against a quota."""
-    return usage.quota_usage(Models.over(spark, source_dir)["stg_usage_events"], quota)
+    return usage.quota_usage(Models.over(spark, inputs)["stg_usage_events"], quota)
 
 
-def usage_by_plan_in_force(spark: SparkSession, source_dir: str) -> DataFrame:
+def usage_by_plan_in_force(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Feature usage by the plan that its user had at that moment."""
-    return usage.usage_by_plan(*read_models(spark, source_dir, "stg_usage_events", "stg_subscriptions"))
+    return usage.usage_by_plan(*read_models(spark, inputs, "stg_usage_events", "stg_subscriptions"))
 
 
-def entry_employee_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+def entry_employee_as_of(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each entry change with the role, organisation and job title that its employee had then."""
     names = ("users", "user_changes", "entry_changes")
-    users, user_changes, entry_changes = side_by_side(spark, ParquetSource(spark, source_dir).read, names).values()
+    users, user_changes, entry_changes = Models.over(spark, inputs).raw_tables(names).values()
     states = typed(stack([user_changes, users]), USERS, "extract_date")
     attributes = ["role", "org_name", "job_title", "valid_from"]
     versions = replay_history(states, "user_id", "updated_at", "extract_date").selectExpr(
@@ -106,37 +104,37 @@ def entry_employee_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return matched.selectExpr(*changes.columns, "matched IS NOT NULL AS matched", *attributes)
 
 
-def support_before_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+def support_before_churn(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For each churn event, the requests that the subscriber and their team sent in the 90 days before."""
     subscriptions, pricing, requests, boards, memberships = read_models(
-        spark, source_dir, "stg_subscriptions", PRICE_LIST, "stg_support_requests", "stg_boards", "stg_memberships"
+        spark, inputs, "stg_subscriptions", PRICE_LIST, "stg_support_requests", "stg_boards", "stg_memberships"
     )
     history = subscription_history(subscriptions, pricing)
     return support.support_before_churn(history, requests, team_members(boards, memberships), Scratch(spark))
 
 
-def reporting_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+def reporting_chain(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each user's place in the hierarchy that arises when managers are on other managers' boards."""
-    users, boards, memberships = read_models(spark, source_dir, "stg_users", "stg_boards", "stg_memberships")
+    users, boards, memberships = read_models(spark, inputs, "stg_users", "stg_boards", "stg_memberships")
     return organisation.reporting_chain(users, team_members(boards, memberships), Scratch(spark))
 
 
-def account_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+def account_clusters(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Users grouped into customer accounts by the boards that link them, with size and revenue."""
     users, boards, memberships, current = read_models(
-        spark, source_dir, "stg_users", "stg_boards", "stg_memberships", "int_subscriptions_current"
+        spark, inputs, "stg_users", "stg_boards", "stg_memberships", "int_subscriptions_current"
     )
     return organisation.account_clusters(users, team_members(boards, memberships), current, Scratch(spark))
 
 
-def approx_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_active_users(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Daily, weekly and monthly active users, from one stored summary per day."""
-    activity = read_models(spark, source_dir, "stg_entries", "stg_usage_events", "stg_announcement_reactions")
+    activity = read_models(spark, inputs, "stg_entries", "stg_usage_events", "stg_announcement_reactions")
     summaries = Warehouse.scratch(spark).table(MARTS, "daily_activity")
     summaries.replace(sketches.daily_activity(*activity))
     return sketches.active_users(summaries.read())
 
 
-def approx_logging_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_logging_delay(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How late work gets logged per category, to tell when a period's figures have settled."""
-    return sketches.logging_delay(Models.over(spark, source_dir)["stg_entries"])
+    return sketches.logging_delay(Models.over(spark, inputs)["stg_entries"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 import logging
 from argparse import ArgumentParser, Namespace
@@ -19,18 +20,22 @@ from tallyboard.loading.landing import load_price_list
 from tallyboard.loading.purge import DEMO_EMAIL_PATTERN, purge_accounts
 from tallyboard.metrics.definitions import METRICS
 from tallyboard.metrics.request import Request, RequestError, answer
+from tallyboard.models.registry import Models
 from tallyboard.plans.build import attach, build, model_runs, open_models
 from tallyboard.plans.daily import run_daily
 from tallyboard.quality.assertions import evaluate, models_of
 from tallyboard.quality.freshness import freshness
 from tallyboard.quality.suite import SUITE
+from tallyboard.reports import REPORTS
 from tallyboard.session import build_session
 from tallyboard.sources.base import ParquetSource, Source
 from tallyboard.sources.jdbc import JdbcSource
 from tallyboard.sources.json_export import JsonExportSource
 from tallyboard.sources.landed import LandedSource
-from tallyboard.sources.tables import PRICE_LIST, SOURCE_TABLES
+from tallyboard.sources.tables import PRICE_LIST
 from tallyboard.storage.warehouse import AUDIT, MARTS, PRODUCTION, Warehouse
+from tallyboard.streaming.jobs import STREAMS
+from tallyboard.streaming.runner import Schedule, read_arrivals
 
 SHOWN_ROWS = 100
 
@@ -44,7 +49,7 @@ def _source(spark: SparkSession, args: Namespace) -> Source:
     return JsonExportSource(spark, args.json_export) if args.json_export else ParquetSource(spark, args.parquet)
 
 
-def _report(rows: DataFrame, args: Namespace) -> None:
+def _emit(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -57,27 +62,27 @@ def _refresh(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
     if args.prices:
         load_price_list(warehouse, args.prices)
     prices = source.read(PRICE_LIST) if args.parquet and not args.prices else None
-    _report(run_daily(warehouse, source, clock, prices, args.resume), args)
+    _emit(run_daily(warehouse, source, clock, prices, args.resume), args)
     return True
 
 
 def _ingest(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
     """Refresh the raw tables only."""
     run_no = ingest(warehouse, _source(warehouse.spark, args), clock, args.resume)
-    _report(load_audit(warehouse).read().where(f"run_no = {run_no}"), args)
+    _emit(load_audit(warehouse).read().where(f"run_no = {run_no}"), args)
     return True
 
 
 def _prices(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
     """Replace the price list from a CSV file."""
-    _report(load_price_list(warehouse, args.csv).read(), args)
+    _emit(load_price_list(warehouse, args.csv).read(), args)
     return True
 
 
 def _build(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
     """Build and test models from the raw tables, skipping those below a failed one."""
     run = build(warehouse, LandedSource(warehouse), clock, args.select, gated=not args.ungated)
-    _report(model_runs(warehouse).read().where(f"run_no = {run.run_no}"), args)
+    _emit(model_runs(warehouse).read().where(f"run_no = {run.run_no}"), args)
     return run.passed
 
 
@@ -86,16 +91,16 @@ def _check(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
     models = open_models(warehouse, LandedSource(warehouse), clock).several(*models_of(SUITE))
     results = warehouse.table(AUDIT, "last_check")
     results.replace(evaluate(models, SUITE))
-    _report(results.read().orderBy("passed", "model"), args)
+    _emit(results.read().orderBy("passed", "model"), args)
     return results.read().where("NOT passed").isEmpty()
 
 
 def _freshness(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
     """Check how long ago each raw table was loaded."""
-    raw_tables = {name: LandedSource(warehouse).read(name) for name in SOURCE_TABLES}
+    raw_tables = Models(warehouse.spark, LandedSource(warehouse)).raw_tables()
     results = warehouse.table(AUDIT, "last_freshness")
     results.replace(freshness(raw_tables, [clock.now]))
-    _report(results.read(), args)
+    _emit(results.read(), args)
     return results.read().where("status = 'error'").isEmpty()
 
 
@@ -108,20 +113,37 @@ def _metrics(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
     request = Request(args.names, args.by, args.grain, args.start, args.end, where, args.fill_gaps)
     marts = {name: warehouse.table(MARTS, name).read() for name in request.tables}
     result = answer(marts, request, clock.today)
-    _report(result.orderBy(*result.columns), args)
+    _emit(result.orderBy(*result.columns), args)
+    return True
+
+
+def _report(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
+    """Run a saved query on the published models."""
+    query = REPORTS[args.name]
+    dated = {"clock": clock} if "clock" in inspect.signature(query).parameters else {}
+    _emit(query(warehouse.spark, open_models(warehouse, LandedSource(warehouse), clock), **dated), args)
+    return True
+
+
+def _stream(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
+    """Keep a live table current from Parquet files of raw rows that arrive in a folder."""
+    schema, start = STREAMS[args.name]
+    arrivals = read_arrivals(warehouse.spark, args.arrivals, schema, args.files_per_batch)
+    models = Models(warehouse.spark, LandedSource(warehouse), clock)
+    start(arrivals, models, warehouse=warehouse, schedule=Schedule(args.every)).awaitTermination()
     return True
 
 
 def _sql(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
     """Run a SQL query over the models, which are named <schema>__<model>."""
     attach(warehouse, LandedSource(warehouse), clock)
-    _report(warehouse.spark.sql(args.query), args)
+    _emit(warehouse.spark.sql(args.query), args)
     return True
 
 
 def _purge(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
     """Delete accounts and everything that hangs on them from the raw tables."""
-    _report(purge_accounts(warehouse, args.email_pattern).read(), args)
+    _emit(purge_accounts(warehouse, args.email_pattern).read(), args)
     return True
 
 
@@ -171,6 +193,13 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--where", nargs="+", default=[], metavar="DIMENSION=VALUE")
     sub.add_argument("--fill-gaps", action="store_true", help="give periods without data a row of zeros")
 
+    sub = command(_stream)
+    sub.add_argument("name", choices=STREAMS)
+    sub.add_argument("--arrivals", required=True, help="the folder to watch")
+    sub.add_argument("--files-per-batch", type=int)
+    sub.add_argument("--every", help="an interval such as '1 minute'; without it, take what has arrived and stop")
+
+    command(_report).add_argument("name", choices=REPORTS, metavar="name", help=", ".join(sorted(REPORTS)))
     command(_sql).add_argument("query")
     command(_purge).add_argument("--email-pattern", default=DEMO_EMAIL_PATTERN, help="a SQL LIKE pattern")
     return parser

@@ -9,74 +9,73 @@ from tallyboard.clock import DEFAULT_CLOCK, Clock
 from tallyboard.functions.calendar import hours_between, utc_day
 from tallyboard.loading.purge import DEMO_EMAIL_PATTERN, boards_managed_by, matching_accounts
 from tallyboard.models import managers, teams
-from tallyboard.models.registry import Models, read_models
+from tallyboard.models.registry import Inputs, Models, read_models
 from tallyboard.models.staging import LOADED_AT
 from tallyboard.operators.keys import drop_copies
 from tallyboard.operators.summaries import summarise_tables
 from tallyboard.quality import consistency
-from tallyboard.sources.base import ParquetSource
 
 
-def source_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def source_row_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The number of rows in each source table, repeats included."""
-    return summarise_tables(ParquetSource(spark, source_dir).read_all())
+    return summarise_tables(Models.over(spark, inputs).raw_tables())
 
 
-def manager_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+def manager_accounts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The users who count as managers."""
-    return managers.managers(Models.over(spark, source_dir)["stg_users"])
+    return managers.managers(Models.over(spark, inputs)["stg_users"])
 
 
-def manager_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def manager_profiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each manager with their plan, team size and activation, and defaults where they have none."""
-    return Models.over(spark, source_dir).manager_profiles()
+    return Models.over(spark, inputs).manager_profiles()
 
 
-def active_against_total(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def active_against_total(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """The two counts that the health mart's fan-out check compares."""
-    marts = Models.over(spark, source_dir, clock).several("mart_manager_health", "dim_managers")
+    marts = Models.over(spark, inputs, clock).several("mart_manager_health", "dim_managers")
     return consistency.active_against_total(*marts.values())
 
 
-def account_edits(spark: SparkSession, source_dir: str) -> DataFrame:
+def account_edits(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The instants at which each account was created and last edited, and the hours between them."""
-    users = drop_copies(Models.over(spark, source_dir)["stg_users"], "user_id")
+    users = drop_copies(Models.over(spark, inputs)["stg_users"], "user_id")
     return users.select("user_id", "created_at", "updated_at", hours_between("created_at", "updated_at").alias("hours"))
 
 
-def account_ages(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def account_ages(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Each account's age in days on the run date, with the run's load stamp."""
-    users = drop_copies(Models.over(spark, source_dir, clock)["stg_users"], "user_id")
+    users = drop_copies(Models.over(spark, inputs, clock)["stg_users"], "user_id")
     return users.select("user_id", F.datediff(F.lit(clock.today), utc_day("created_at")).alias("age_days"), LOADED_AT)
 
 
-def demo_accounts(spark: SparkSession, source_dir: str, email_pattern: str = DEMO_EMAIL_PATTERN) -> DataFrame:
+def demo_accounts(spark: SparkSession, inputs: Inputs, email_pattern: str = DEMO_EMAIL_PATTERN) -> DataFrame:
     """The users whom a purge would delete."""
-    users = ParquetSource(spark, source_dir).read("users")
+    users = Models.over(spark, inputs).source.read("users")
     return matching_accounts(users, email_pattern).selectExpr("id AS user_id", "email", "role").distinct()
 
 
-def demo_boards(spark: SparkSession, source_dir: str, email_pattern: str = DEMO_EMAIL_PATTERN) -> DataFrame:
+def demo_boards(spark: SparkSession, inputs: Inputs, email_pattern: str = DEMO_EMAIL_PATTERN) -> DataFrame:
     """The boards that a purge would delete."""
-    source = ParquetSource(spark, source_dir)
+    source = Models.over(spark, inputs).source
     boards = boards_managed_by(source.read("boards"), matching_accounts(source.read("users"), email_pattern))
     return boards.selectExpr("id AS board_id", "managerId AS manager_id", "name").distinct()
 
 
-def board_headcounts(spark: SparkSession, source_dir: str) -> DataFrame:
+def board_headcounts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Distinct memberships and distinct people per board; they differ where someone joined twice."""
     return (
-        Models.over(spark, source_dir)["stg_memberships"]
+        Models.over(spark, inputs)["stg_memberships"]
         .groupBy("board_id")
         .agg(F.expr("count(DISTINCT membership_id) AS memberships"), F.expr("count(DISTINCT user_id) AS people"))
     )
 
 
-def team_members(spark: SparkSession, source_dir: str) -> DataFrame:
+def team_members(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The people who count towards each board's team size."""
-    return teams.team_members(*read_models(spark, source_dir, "stg_boards", "stg_memberships"))
+    return teams.team_members(*read_models(spark, inputs, "stg_boards", "stg_memberships"))
 
 
-def manager_team_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+def manager_team_sizes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Team size per board owner, whether or not they have the manager role."""
-    return managers.manager_team_sizes(Models.over(spark, source_dir)["int_board_team_size"])
+    return managers.manager_team_sizes(Models.over(spark, inputs)["int_board_team_size"])

@@ -9,79 +9,79 @@ from tallyboard.clock import DEFAULT_CLOCK, Clock
 from tallyboard.functions.calendar import utc_day
 from tallyboard.models import entries, managers
 from tallyboard.models.codes import ENTRY_STATUSES
-from tallyboard.models.registry import Models, read_models
+from tallyboard.models.registry import Inputs, Models, read_models
 from tallyboard.operators.keys import drop_copies, lookup
 
 
-def _staged(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Models.over(spark, source_dir)["stg_entries"]
+def _staged(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return Models.over(spark, inputs)["stg_entries"]
 
 
-def _enriched(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Models.over(spark, source_dir)["int_entries_enriched"]
+def _enriched(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return Models.over(spark, inputs)["int_entries_enriched"]
 
 
-def recent_entries(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def recent_entries(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """The entries that count as recent on the run date, including any dated ahead of it."""
-    recent = _staged(spark, source_dir).where(managers.is_recent(F.lit(clock.today)))
+    recent = _staged(spark, inputs).where(managers.is_recent(F.lit(clock.today)))
     return recent.select("entry_id", "board_id", "employee_id", "entry_date").distinct()
 
 
-def entries_logged_for_others(spark: SparkSession, source_dir: str) -> DataFrame:
+def entries_logged_for_others(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The entries with a known author that are about someone else, or about nobody."""
     for_others = "created_by_user_id != employee_id OR (created_by_user_id IS NOT NULL AND employee_id IS NULL)"
-    logged = _staged(spark, source_dir).where(for_others)
+    logged = _staged(spark, inputs).where(for_others)
     return logged.select("entry_id", "created_by_user_id", "employee_id").distinct()
 
 
-def entry_days(spark: SparkSession, source_dir: str) -> DataFrame:
+def entry_days(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The day that each entry is about, and the UTC day on which it was logged."""
-    days = _staged(spark, source_dir).select("entry_id", "entry_date", utc_day("created_at").alias("logged_on"))
+    days = _staged(spark, inputs).select("entry_id", "entry_date", utc_day("created_at").alias("logged_on"))
     return drop_copies(days, "entry_id")
 
 
-def entry_managers(spark: SparkSession, source_dir: str) -> DataFrame:
+def entry_managers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The manager whom each entry counts towards; none for an entry on an unknown board."""
-    return _enriched(spark, source_dir).select("entry_id", "board_id", "manager_id", "is_self_entry")
+    return _enriched(spark, inputs).select("entry_id", "board_id", "manager_id", "is_self_entry")
 
 
-def orphan_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+def orphan_entries(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The entries whose board is not set or no longer exists."""
-    staged, boards = read_models(spark, source_dir, "stg_entries", "stg_boards")
+    staged, boards = read_models(spark, inputs, "stg_entries", "stg_boards")
     return lookup(staged.select("entry_id", "board_id"), boards.select("board_id"), "board_id", how="anti").distinct()
 
 
-def first_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+def first_entries(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each employee's first published entry."""
-    return entries.first_entries(_staged(spark, source_dir)).select("employee_id", "entry_id", "entry_date")
+    return entries.first_entries(_staged(spark, inputs)).select("employee_id", "entry_id", "entry_date")
 
 
-def first_entry_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+def first_entry_flags(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every entry with what it is ranked by, and whether it came out as its employee's first."""
     ranked_by = ["employee_id", "status", "entry_date", "created_at"]
-    return _enriched(spark, source_dir).select("entry_id", *ranked_by, "is_first_entry")
+    return _enriched(spark, inputs).select("entry_id", *ranked_by, "is_first_entry")
 
 
-def board_entry_statuses(spark: SparkSession, source_dir: str) -> DataFrame:
+def board_entry_statuses(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many of each board's entries are drafts, wait for approval and are published."""
     counts = (F.expr(f"count_if(status = '{status}') AS {status}") for status in ENTRY_STATUSES)
-    return drop_copies(_staged(spark, source_dir), "entry_id").groupBy("board_id").agg(*counts)
+    return drop_copies(_staged(spark, inputs), "entry_id").groupBy("board_id").agg(*counts)
 
 
-def team_entry_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def team_entry_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The number of team entries and the latest one's date, per board owner who has any."""
-    return managers.team_activity(_enriched(spark, source_dir)).drop("is_activated")
+    return managers.team_activity(_enriched(spark, inputs)).drop("is_activated")
 
 
-def team_activation(spark: SparkSession, source_dir: str) -> DataFrame:
+def team_activation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether any team entry is published, per board owner who has team entries."""
-    placed = entries.with_manager(*read_models(spark, source_dir, "stg_entries", "stg_boards"))
+    placed = entries.with_manager(*read_models(spark, inputs, "stg_entries", "stg_boards"))
     return managers.team_activity(placed).select("manager_id", "is_activated")
 
 
-def health_deadlines(spark: SparkSession, source_dir: str) -> DataFrame:
+def health_deadlines(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The days on which each active board owner turns at risk and churning, if no entry follows."""
-    placed = entries.with_manager(*read_models(spark, source_dir, "stg_entries", "stg_boards"))
+    placed = entries.with_manager(*read_models(spark, inputs, "stg_entries", "stg_boards"))
     return managers.team_activity(placed).selectExpr(
         "manager_id",
         f"date_add(last_entry_at, {managers.HEALTHY_DAYS + 1}) AS at_risk_on",

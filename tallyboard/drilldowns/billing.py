@@ -9,68 +9,68 @@ from tallyboard.clock import DEFAULT_CLOCK, Clock
 from tallyboard.functions.calendar import utc_day
 from tallyboard.models import subscriptions
 from tallyboard.models.codes import DEFAULT_PLAN, ENDED_STATUSES, PAID_PLANS
-from tallyboard.models.registry import Models, read_models
+from tallyboard.models.registry import Inputs, Models, read_models
 from tallyboard.operators.keys import drop_copies
 from tallyboard.sources.tables import PRICE_LIST
 
 
-def _staged(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Models.over(spark, source_dir)["stg_subscriptions"]
+def _staged(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return Models.over(spark, inputs)["stg_subscriptions"]
 
 
-def _records_and_prices(spark: SparkSession, source_dir: str) -> list[DataFrame]:
-    return read_models(spark, source_dir, "stg_subscriptions", PRICE_LIST)
+def _records_and_prices(spark: SparkSession, inputs: Inputs) -> list[DataFrame]:
+    return read_models(spark, inputs, "stg_subscriptions", PRICE_LIST)
 
 
-def open_paid_records(spark: SparkSession, source_dir: str) -> DataFrame:
+def open_paid_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The records on a paid plan whose status is known not to end the subscription."""
     is_open = f"plan IN {PAID_PLANS} AND status NOT IN {ENDED_STATUSES}"
-    return _staged(spark, source_dir).where(is_open).select("subscription_id", "user_id", "plan", "status").distinct()
+    return _staged(spark, inputs).where(is_open).select("subscription_id", "user_id", "plan", "status").distinct()
 
 
-def complimentary_records(spark: SparkSession, source_dir: str) -> DataFrame:
+def complimentary_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The records that are never billed because they are complimentary or do not say."""
-    unbilled = _staged(spark, source_dir).where("is_complimentary IS NOT FALSE")
+    unbilled = _staged(spark, inputs).where("is_complimentary IS NOT FALSE")
     return unbilled.select("subscription_id", "user_id", "plan", "is_complimentary").distinct()
 
 
-def record_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+def record_prices(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The list prices of each record's plan; null for a plan that has none."""
-    records, pricing = _records_and_prices(spark, source_dir)
+    records, pricing = _records_and_prices(spark, inputs)
     priced = subscriptions.with_prices(records.select("subscription_id", "plan").distinct(), pricing)
     return priced.select("subscription_id", "plan", "monthly_price", "annual_price")
 
 
-def record_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def record_revenue(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The monthly revenue of each record, with the fields that decide it."""
-    records, pricing = _records_and_prices(spark, source_dir)
+    records, pricing = _records_and_prices(spark, inputs)
     priced = subscriptions.with_mrr(drop_copies(records, "subscription_id"), pricing)
     return priced.select("subscription_id", "plan", "billing_cycle", "status", "is_complimentary", "mrr_amount")
 
 
-def previous_records(spark: SparkSession, source_dir: str) -> DataFrame:
+def previous_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each record's plan and status beside those of the user's record before it."""
-    return subscriptions.subscription_history(*_records_and_prices(spark, source_dir)).selectExpr(
+    return subscriptions.subscription_history(*_records_and_prices(spark, inputs)).selectExpr(
         "subscription_id", "plan", "status", "previous.plan AS previous_plan", "previous.status AS previous_status"
     )
 
 
-def plan_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def plan_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """When each user subscribed, upgraded, downgraded and churned."""
-    history = subscriptions.subscription_history(*_records_and_prices(spark, source_dir))
+    history = subscriptions.subscription_history(*_records_and_prices(spark, inputs))
     changes = history.where("transition_type != 'unchanged'")
     return changes.select("subscription_id", "user_id", "created_at", "transition_type")
 
 
-def current_records(spark: SparkSession, source_dir: str) -> DataFrame:
+def current_records(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The record that counts as each user's current one, with the fields that it was picked by."""
-    current = subscriptions.current_records(_staged(spark, source_dir))
+    current = subscriptions.current_records(_staged(spark, inputs))
     return current.select("user_id", "subscription_id", "status", "current_period_end", "updated_at")
 
 
-def user_plans(spark: SparkSession, source_dir: str) -> DataFrame:
+def user_plans(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every user's plan and whether they pay; someone without a record is on the free plan."""
-    users, current = read_models(spark, source_dir, "stg_users", "int_subscriptions_current")
+    users, current = read_models(spark, inputs, "stg_users", "int_subscriptions_current")
     return (
         users.select("user_id")
         .distinct()
@@ -79,8 +79,8 @@ def user_plans(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def days_to_renewal(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def days_to_renewal(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Days from the run date to the end of each paying user's period; negative if it is overdue."""
-    paying = Models.over(spark, source_dir)["int_subscriptions_current"].where("is_paying")
+    paying = Models.over(spark, inputs)["int_subscriptions_current"].where("is_paying")
     days = F.datediff(utc_day("current_period_end"), F.lit(clock.today))
     return paying.select("user_id", "mrr_amount", days.alias("days_left"))

@@ -1,92 +1,92 @@
-"""Each metric on its own as a monthly series, over a folder of Parquet extracts: one per dashboard tile."""
+"""Each metric on its own as a monthly series: one saved query per dashboard tile."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyboard.metrics.queries import from_extracts
+from tallyboard.metrics.queries import report
 from tallyboard.metrics.request import Request
 
 
-def _monthly(spark: SparkSession, source_dir: str, metric: str) -> DataFrame:
-    return from_extracts(spark, source_dir, Request([metric], grain="month"))
+def _monthly(spark: SparkSession, inputs: Inputs, metric: str) -> DataFrame:
+    return report(spark, inputs, Request([metric], grain="month"))
 
 
-def monthly_total_managers(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_total_managers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Manager sign-ups per month."""
-    return _monthly(spark, source_dir, "total_managers")
+    return _monthly(spark, inputs, "total_managers")
 
 
-def monthly_active_managers(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_active_managers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Managers whose team has published, by the month they signed up."""
-    return _monthly(spark, source_dir, "active_managers")
+    return _monthly(spark, inputs, "active_managers")
 
 
-def monthly_paying_managers(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_paying_managers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Managers who pay now, by the month they signed up."""
-    return _monthly(spark, source_dir, "paying_managers")
+    return _monthly(spark, inputs, "paying_managers")
 
 
-def monthly_total_team_size_metric(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_total_team_size_metric(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Team members, by the month their manager signed up."""
-    return _monthly(spark, source_dir, "total_team_size_metric")
+    return _monthly(spark, inputs, "total_team_size_metric")
 
 
-def monthly_avg_team_size(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_avg_team_size(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Team members per manager, by the month the manager signed up."""
-    return _monthly(spark, source_dir, "avg_team_size")
+    return _monthly(spark, inputs, "avg_team_size")
 
 
-def monthly_conversion_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_conversion_rate(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The share of each month's sign-ups who pay now."""
-    return _monthly(spark, source_dir, "conversion_rate")
+    return _monthly(spark, inputs, "conversion_rate")
 
 
-def monthly_total_entry_count(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_total_entry_count(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """All entries per month."""
-    return _monthly(spark, source_dir, "total_entry_count")
+    return _monthly(spark, inputs, "total_entry_count")
 
 
-def monthly_team_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_team_entries(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Entries per month, without managers' entries about themselves."""
-    return _monthly(spark, source_dir, "team_entries")
+    return _monthly(spark, inputs, "team_entries")
 
 
-def monthly_published_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_published_entries(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Published team entries per month."""
-    return _monthly(spark, source_dir, "published_entries")
+    return _monthly(spark, inputs, "published_entries")
 
 
-def monthly_feature_adoption(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_feature_adoption(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """People who published their first entry, per month."""
-    return _monthly(spark, source_dir, "feature_adoption")
+    return _monthly(spark, inputs, "feature_adoption")
 
 
-def monthly_entries_per_manager(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_entries_per_manager(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each month's team entries over that month's sign-ups."""
-    return _monthly(spark, source_dir, "entries_per_manager")
+    return _monthly(spark, inputs, "entries_per_manager")
 
 
-def monthly_team_adoption_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_team_adoption_rate(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each month's published team entries over that month's sign-ups."""
-    return _monthly(spark, source_dir, "team_adoption_rate")
+    return _monthly(spark, inputs, "team_adoption_rate")
 
 
-def monthly_mrr(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_mrr(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Recurring revenue by the month in which the billing period ends."""
-    return _monthly(spark, source_dir, "mrr")
+    return _monthly(spark, inputs, "mrr")
 
 
-def monthly_new_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_new_subscriptions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Subscribers' first records, by the month in which their billing period ends."""
-    return _monthly(spark, source_dir, "new_subscriptions")
+    return _monthly(spark, inputs, "new_subscriptions")
 
 
-def monthly_churn_count_metric(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_churn_count_metric(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Churn events, by the month in which their billing period ends."""
-    return _monthly(spark, source_dir, "churn_count_metric")
+    return _monthly(spark, inputs, "churn_count_metric")
 
 
-def monthly_churn_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_churn_rate(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Churn events per new subscription, by the month in which the billing period ends."""
-    return _monthly(spark, source_dir, "churn_rate")
+    return _monthly(spark, inputs, "churn_rate")

@@ -1,4 +1,4 @@
-"""Saved metric reports over a folder of Parquet extracts."""
+"""The standing metric reports as saved queries."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from tallyboard.metrics.request import METRIC_TIME, Request, answer
 from tallyboard.metrics.trends import last_full_weeks, monthly_comparison, running_counts_by_category, weekly_trend
 from tallyboard.models.entries import IS_PUBLISHED, team_entries, with_manager
 from tallyboard.models.managers import managers
-from tallyboard.models.registry import Models, read_models
+from tallyboard.models.registry import Inputs, Models, read_models
 from tallyboard.operators.keys import drop_copies
 from tallyboard.operators.series import roll_up
 from tallyboard.session import side_by_side
@@ -30,104 +30,105 @@ PLAN_OVERVIEW = Request(
 )
 
 
-def from_extracts(spark: SparkSession, source_dir: str, request: Request, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def report(spark: SparkSession, inputs: Inputs, request: Request, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Answer a request without storing any mart. Spark computes only the columns that it needs."""
-    models = Models.over(spark, source_dir, clock)
+    models = Models.over(spark, inputs, clock)
     if "dim_managers" in request.tables:
         models["dim_managers"] = models.manager_profiles()
     return answer(models.several(*request.tables), request, clock.today)
 
 
 def metric_query(
-    spark: SparkSession, source_dir: str, request: Request = PLAN_OVERVIEW, clock: Clock = DEFAULT_CLOCK
+    spark: SparkSession, inputs: Inputs, request: Request = PLAN_OVERVIEW, clock: Clock = DEFAULT_CLOCK
 ) -> DataFrame:
-    """Store the marts that a request needs and answer it from them."""
-    models, warehouse = Models.over(spark, source_dir, clock), Warehouse.scratch(spark)
-    stored = side_by_side(spark, lambda name: models.store(name, warehouse), models.several(*request.tables))
-    return answer(stored, request, clock.today)
+    """Answer any request from stored marts, first storing those that it needs if they are not."""
+    models, warehouse = Models.over(spark, inputs, clock), Warehouse.scratch(spark)
+    unstored = [name for name in models.several(*request.tables) if name not in models.computed]
+    side_by_side(spark, lambda name: models.store(name, warehouse), unstored)
+    return answer(models.computed, request, clock.today)
 
 
-def metrics_summary(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def metrics_summary(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Every metric, in one row."""
-    return from_extracts(spark, source_dir, Request(list(METRICS)), clock)
+    return report(spark, inputs, Request(list(METRICS)), clock)
 
 
-def manager_metrics_by_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+def manager_metrics_by_dimension(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Manager counts, team size and conversion by plan and activation."""
     counts = ["total_managers", "active_managers", "paying_managers", "total_team_size_metric"]
     request = Request([*counts, "avg_team_size", "conversion_rate"], by=["current_plan", "is_activated"])
-    return from_extracts(spark, source_dir, request)
+    return report(spark, inputs, request)
 
 
-def metrics_by_activation(spark: SparkSession, source_dir: str) -> DataFrame:
+def metrics_by_activation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Conversion and team activity of activated managers beside those of the others."""
     metrics = ["total_managers", "conversion_rate", "team_entries", "entries_per_manager"]
-    return from_extracts(spark, source_dir, Request(metrics, by=["is_activated"]))
+    return report(spark, inputs, Request(metrics, by=["is_activated"]))
 
 
-def entry_metrics_by_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+def entry_metrics_by_dimension(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Entry volume and adoption by category and status."""
-    return from_extracts(spark, source_dir, Request(ENTRY_METRICS, by=["category", "status"]))
+    return report(spark, inputs, Request(ENTRY_METRICS, by=["category", "status"]))
 
 
-def subscription_metrics_by_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+def subscription_metrics_by_dimension(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Recurring revenue, new subscriptions and churn by plan and billing cycle."""
-    return from_extracts(spark, source_dir, Request(SUBSCRIPTION_METRICS, by=["plan", "billing_cycle"]))
+    return report(spark, inputs, Request(SUBSCRIPTION_METRICS, by=["plan", "billing_cycle"]))
 
 
-def mrr_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def mrr_by_month(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Recurring revenue and churn by the month in which the billing period ends."""
-    monthly = from_extracts(spark, source_dir, Request(SUBSCRIPTION_METRICS, grain="month"))
+    monthly = report(spark, inputs, Request(SUBSCRIPTION_METRICS, grain="month"))
     return monthly.withColumnRenamed(METRIC_TIME, "month_start")
 
 
-def active_managers_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
+def active_managers_by_week(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Activated and paying managers by the week in which they signed up."""
     request = Request(["total_managers", "active_managers", "paying_managers", "conversion_rate"], grain="week")
-    return from_extracts(spark, source_dir, request).withColumnRenamed(METRIC_TIME, "week_start")
+    return report(spark, inputs, request).withColumnRenamed(METRIC_TIME, "week_start")
 
 
-def metrics_by_time_grain(spark: SparkSession, source_dir: str) -> DataFrame:
+def metrics_by_time_grain(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The entry metrics at every calendar grain from day to year."""
-    daily = from_extracts(spark, source_dir, Request(ENTRY_METRICS, grain="day"))
+    daily = report(spark, inputs, Request(ENTRY_METRICS, grain="day"))
     sums = (F.sum(name).alias(name) for name in ENTRY_METRICS)
     return roll_up(daily, METRIC_TIME, ["day", "week", "month", "quarter", "year"], *sums)
 
 
-def metrics_by_entity(spark: SparkSession, source_dir: str) -> DataFrame:
+def metrics_by_entity(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Entry and subscription metrics by the plan of the manager they belong to."""
     entry_metrics = ["team_entries", "published_entries", "feature_adoption"]
     metrics = [*entry_metrics, "mrr", "new_subscriptions", "churn_count_metric"]
-    return from_extracts(spark, source_dir, Request(metrics, by=["current_plan", "is_paying"]))
+    return report(spark, inputs, Request(metrics, by=["current_plan", "is_paying"]))
 
 
-def metrics_cross_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def metrics_cross_model(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each month's entries over that month's sign-ups, by the manager's plan."""
     metrics = ["team_entries", "published_entries", "total_managers", "entries_per_manager", "team_adoption_rate"]
-    monthly = from_extracts(spark, source_dir, Request(metrics, by=["current_plan"], grain="month"))
+    monthly = report(spark, inputs, Request(metrics, by=["current_plan"], grain="month"))
     return monthly.withColumnRenamed(METRIC_TIME, "month_start")
 
 
-def metrics_by_fiscal_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+def metrics_by_fiscal_quarter(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The headline metrics by quarter of the April to March financial year."""
     metrics = ["total_managers", "conversion_rate", "team_entries", "feature_adoption", "mrr", "churn_rate"]
-    return from_extracts(spark, source_dir, Request(metrics, grain="quarter")).select(
+    return report(spark, inputs, Request(metrics, grain="quarter")).select(
         fiscal_year(METRIC_TIME).alias("fiscal_year"), fiscal_quarter(METRIC_TIME).alias("fiscal_quarter"), *metrics
     )
 
 
 def new_managers_mtd(
-    spark: SparkSession, source_dir: str, start: date = date(2022, 10, 15), end: date = DEFAULT_CLOCK.today
+    spark: SparkSession, inputs: Inputs, start: date = date(2022, 10, 15), clock: Clock = DEFAULT_CLOCK
 ) -> DataFrame:
-    """Manager sign-ups on each day of a range, and from the first of the month to that day."""
-    signups = {"dim_managers": managers(Models.over(spark, source_dir)["stg_users"])}
-    request = Request(["total_managers", "new_managers_mtd"], grain="day", start=start, end=end)
-    return answer(signups, request, end).fillna(0).toDF("date_day", "new_managers", "new_managers_mtd")
+    """Manager sign-ups on each day from `start` through the run date, and from the first of the month to that day."""
+    signups = {"dim_managers": managers(Models.over(spark, inputs)["stg_users"])}
+    request = Request(["total_managers", "new_managers_mtd"], grain="day", start=start, end=clock.today)
+    return answer(signups, request, clock.today).fillna(0).toDF("date_day", "new_managers", "new_managers_mtd")
 
 
-def metrics_gap_fill(spark: SparkSession, source_dir: str) -> DataFrame:
+def metrics_gap_fill(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Sign-ups, entries and revenue for every day of the calendar, with zeros on empty days."""
-    models = Models.over(spark, source_dir)
+    models = Models.over(spark, inputs)
     marts = models.several("stg_users", "fct_entries", "fct_subscriptions")
     marts["dim_managers"] = managers(marts["stg_users"])
     request = Request(["total_managers", "team_entries", "mrr", "entries_per_manager"], grain="day", fill_gaps=True)
@@ -135,24 +136,24 @@ def metrics_gap_fill(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def metrics_grain_to_date(
-    spark: SparkSession, source_dir: str, start: date = date(2022, 10, 1), end: date = DEFAULT_CLOCK.today
+    spark: SparkSession, inputs: Inputs, start: date = date(2022, 10, 1), clock: Clock = DEFAULT_CLOCK
 ) -> DataFrame:
     """Running counts of published team entries and of their employees, per day and category."""
-    entries, boards = read_models(spark, source_dir, "stg_entries", "stg_boards")
+    entries, boards = read_models(spark, inputs, "stg_entries", "stg_boards")
     published = with_manager(drop_copies(entries.where(IS_PUBLISHED), "entry_id"), boards)
-    return running_counts_by_category(published.where("NOT is_self_entry"), start, end)
+    return running_counts_by_category(published.where("NOT is_self_entry"), start, clock.today)
 
 
-def metrics_compare_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+def metrics_compare_periods(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each manager's monthly team activity against the month before and the year before."""
-    return monthly_comparison(team_entries(*read_models(spark, source_dir, "stg_entries", "stg_boards")))
+    return monthly_comparison(team_entries(*read_models(spark, inputs, "stg_entries", "stg_boards")))
 
 
 def metrics_trend_by_manager(
-    spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK, weeks: int = 13
+    spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK, weeks: int = 13
 ) -> DataFrame:
     """Whether each manager's team activity rose or fell over the last full weeks."""
-    users, entries, boards = read_models(spark, source_dir, "stg_users", "stg_entries", "stg_boards")
+    users, entries, boards = read_models(spark, inputs, "stg_users", "stg_entries", "stg_boards")
     first_monday, last_sunday = last_full_weeks(clock.today, weeks)
     in_range = entries.where(F.col("entry_date").between(first_monday, last_sunday))
     return weekly_trend(managers(users), team_entries(in_range, boards), first_monday, weeks)

@@ -1,4 +1,4 @@
-"""Training and scoring over a folder of Parquet extracts. Models are saved in the shared folder."""
+"""Training and scoring as saved queries. Models are saved in the shared folder."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from tallyboard.clock import DEFAULT_CLOCK, Clock
 from tallyboard.ml import churn, conversion, segments, triage
 from tallyboard.models.entries import team_entries
 from tallyboard.models.managers import managers
-from tallyboard.models.registry import Models, read_models
+from tallyboard.models.registry import Inputs, Models, read_models
 from tallyboard.operators.keys import drop_copies
 from tallyboard.storage.scratch import Scratch
 from tallyboard.storage.warehouse import Warehouse
@@ -19,39 +19,39 @@ from tallyboard.storage.warehouse import Warehouse
 ML = "ml"
 
 
-def churn_risk_model(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def churn_risk_model(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Each active manager's risk of going quiet as scored a month ago, beside what then happened."""
-    users, entries, boards = read_models(spark, source_dir, "stg_users", "stg_entries", "stg_boards")
+    users, entries, boards = read_models(spark, inputs, "stg_users", "stg_entries", "stg_boards")
     cutoff = clock.today - timedelta(churn.MONTH_DAYS)
     model_path = Warehouse.scratch(spark).path(ML, "churn_risk")
     return churn.churn_risk(managers(users), entries, boards, cutoff, model_path, Scratch(spark))
 
 
 def conversion_propensity(
-    spark: SparkSession, source_dir: str, scored_from: date = date(2024, 1, 1), clock: Clock = DEFAULT_CLOCK
+    spark: SparkSession, inputs: Inputs, scored_from: date = date(2024, 1, 1), clock: Clock = DEFAULT_CLOCK
 ) -> DataFrame:
     """Each recent manager's likelihood of paying, judged by their first 30 days, beside the fact."""
     names = ("stg_users", "stg_boards", "stg_memberships", "stg_entries", "stg_usage_events", "dim_managers")
-    users, *activity, dim_managers = read_models(spark, source_dir, *names)
+    users, *activity, dim_managers = read_models(spark, inputs, *names)
     scratch, model_path = Scratch(spark), Warehouse.scratch(spark).path(ML, "conversion_propensity")
     counts = conversion.onboarding_counts(managers(users), *activity, scratch)
     return conversion.conversion_propensity(dim_managers, counts, scored_from, clock.today, model_path, scratch)
 
 
-def manager_segments(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def manager_segments(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Each manager's engagement segment, by team size, entry volume and recent activity."""
     names = ("stg_users", "int_board_team_size", "stg_entries", "stg_boards")
-    users, team_sizes, entries, boards = read_models(spark, source_dir, *names)
+    users, team_sizes, entries, boards = read_models(spark, inputs, *names)
     measured = segments.engagement_measures(managers(users), team_sizes, team_entries(entries, boards), clock.today)
     centres = Warehouse.scratch(spark).table(ML, "segment_centres")
     return segments.segment_managers(Scratch(spark).keep(measured), centres)
 
 
 def support_request_triage(
-    spark: SparkSession, source_dir: str, trained_before: datetime = datetime(2024, 4, 1, tzinfo=UTC)
+    spark: SparkSession, inputs: Inputs, trained_before: datetime = datetime(2024, 4, 1, tzinfo=UTC)
 ) -> DataFrame:
     """A suggested type for each new or undated support request, learned from the earlier ones."""
-    requests = Models.over(spark, source_dir)["stg_support_requests"]
+    requests = Models.over(spark, inputs)["stg_support_requests"]
     is_earlier = (F.col("created_at") < trained_before).eqNullSafe(True)
     model_path = Warehouse.scratch(spark).path(ML, "support_triage")
     triage.fit_triage(drop_copies(requests.where(is_earlier), "support_request_id"), model_path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -181,25 +181,38 @@ def select_models(selectors: Iterable[str]) -> set[str]:
 class Models:
     """Every model as a lazy DataFrame over one source, derived when it is first asked for.
 
-    Assigning to a name, such as the rows of a stored table, makes later models read those instead.
+    A model that is among `computed`, or is assigned to, is read from there instead of being derived.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, clock: Clock = DEFAULT_CLOCK) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        clock: Clock = DEFAULT_CLOCK,
+        computed: Mapping[str, DataFrame] | None = None,
+    ) -> None:
         self.spark = spark
         self.source = source
         self.clock = clock
-        self._frames: dict[str, DataFrame] = {}
+        self.computed = dict(computed or {})
+        self._frames = dict(self.computed)
 
     @classmethod
-    def over(cls, spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> Models:
-        """The models over a folder of Parquet extracts."""
-        return cls(spark, ParquetSource(spark, source_dir), clock)
+    def over(cls, spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> Models:
+        """The models for one saved query."""
+        if isinstance(inputs, Models):
+            return cls(spark, inputs.source, clock, inputs.computed)
+        return cls(spark, ParquetSource(spark, inputs), clock)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.several(name)[name]
 
     def __setitem__(self, name: str, rows: DataFrame) -> None:
-        self._frames[name] = rows
+        self._frames[name] = self.computed[name] = rows
+
+    def raw_tables(self, names: Iterable[str] = tuple(SOURCE_TABLES)) -> dict[str, DataFrame]:
+        """Tables of the source by name, as they are."""
+        return side_by_side(self.spark, self.source.read, names)
 
     def several(self, *names: str) -> dict[str, DataFrame]:
         """Models by name. Opening a source table takes a Spark job, so they are opened together."""
@@ -213,10 +226,12 @@ class Models:
         return {name: self._frames[name] for name in names}
 
     def manager_profiles(self) -> DataFrame:
-        """dim_managers without `entry_count`, for reports that run straight from the extracts.
+        """dim_managers without `entry_count`.
 
-        A repeated entry changes no other column, so this spares the entries their only shuffle.
+        A repeated entry changes no other column, so deriving this spares the entries their only shuffle.
         """
+        if "dim_managers" in self.computed:
+            return self["dim_managers"].drop("entry_count")
         inputs = ("stg_users", "int_board_team_size", "stg_entries", "stg_boards", "int_subscriptions_current")
         users, team_sizes, staged_entries, boards, current = self.several(*inputs).values()
         with_repeats = entries.with_manager(staged_entries, boards)
@@ -235,6 +250,10 @@ class Models:
         return model.derive(self, *(self._frames[parent] for parent in model.parents))
 
 
-def read_models(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
-    """The named models over a folder of Parquet extracts, in the order asked for."""
-    return list(Models.over(spark, source_dir).several(*names).values())
+# What a saved query reads: a folder of Parquet extracts, or the models of a warehouse.
+Inputs = str | Models
+
+
+def read_models(spark: SparkSession, inputs: Inputs, *names: str) -> list[DataFrame]:
+    """The named models, in the order asked for."""
+    return list(Models.over(spark, inputs).several(*names).values())

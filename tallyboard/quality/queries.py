@@ -1,88 +1,82 @@
-"""The quality checks over a folder of Parquet extracts."""
+"""The quality checks as saved queries."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import UTC, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard.clock import DEFAULT_CLOCK, Clock
-from tallyboard.models.registry import Models, read_models
+from tallyboard.models.registry import Inputs, Models, read_models
 from tallyboard.quality.assertions import evaluate, models_of, violations
 from tallyboard.quality.consistency import overstated_mrr
 from tallyboard.quality.freshness import freshness
 from tallyboard.quality.raw import profile_columns, unreadable_values
 from tallyboard.quality.suite import SUITE, of_kind
-from tallyboard.sources.base import ParquetSource
 from tallyboard.sources.tables import ENTRIES
 from tallyboard.storage.warehouse import AUDIT, Warehouse
 
-# Noon on the run date and on the two days after it, as if no further load came.
-FRESHNESS_CHECK_TIMES = tuple(
-    datetime.combine(DEFAULT_CLOCK.today + timedelta(days), time(12), UTC) for days in range(3)
-)
 
-
-def _violations(spark: SparkSession, source_dir: str, clock: Clock, check: str) -> DataFrame:
+def _violations(spark: SparkSession, inputs: Inputs, clock: Clock, check: str) -> DataFrame:
     assertions = of_kind(check)
-    return violations(Models.over(spark, source_dir, clock).several(*models_of(assertions)), assertions)
+    return violations(Models.over(spark, inputs, clock).several(*models_of(assertions)), assertions)
 
 
-def check_unique(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def check_unique(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """The values that repeat in the key of any model."""
-    return _violations(spark, source_dir, clock, "unique").selectExpr(
+    return _violations(spark, inputs, clock, "unique").selectExpr(
         "model", "column_name", "value AS key_value", "rows AS occurrences"
     )
 
 
-def check_not_null(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def check_not_null(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """The keys of the rows that lack a required value in any model."""
-    return _violations(spark, source_dir, clock, "not_null").selectExpr(
+    return _violations(spark, inputs, clock, "not_null").selectExpr(
         "model", "column_name", "value AS row_key", "rows AS null_rows"
     )
 
 
-def check_accepted_values(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def check_accepted_values(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """The values of coded columns that are outside their declared lists."""
-    return _violations(spark, source_dir, clock, "accepted_values").selectExpr(
+    return _violations(spark, inputs, clock, "accepted_values").selectExpr(
         "model", "column_name", "value AS bad_value", "rows AS occurrences"
     )
 
 
-def check_relationships(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def check_relationships(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """The foreign keys whose parent row does not exist."""
-    return _violations(spark, source_dir, clock, "relationships").selectExpr(
+    return _violations(spark, inputs, clock, "relationships").selectExpr(
         "model", "column_name", "parent_model", "value AS missing_value", "rows AS orphan_rows"
     )
 
 
-def check_suite(spark: SparkSession, source_dir: str, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+def check_suite(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """The outcome of every declared assertion, as stored in a report table."""
-    models = Models.over(spark, source_dir, clock).several(*models_of(SUITE))
+    models = Models.over(spark, inputs, clock).several(*models_of(SUITE))
     report = Warehouse.scratch(spark).table(AUDIT, "assertion_results")
     report.replace(evaluate(models, SUITE))
     return report.read()
 
 
 def check_source_freshness(
-    spark: SparkSession, source_dir: str, checked_at: Sequence[datetime] = FRESHNESS_CHECK_TIMES
+    spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK, days: int = 3
 ) -> DataFrame:
-    """How long each source table has gone without new data, at each of the given instants."""
-    return freshness(ParquetSource(spark, source_dir).read_all(), checked_at)
+    """Each source table's age at noon UTC on `days` days from the run date, if no further load comes."""
+    noons = [datetime.combine(clock.today + timedelta(ahead), time(12), UTC) for ahead in range(days)]
+    return freshness(Models.over(spark, inputs).raw_tables(), noons)
 
 
-def check_castable(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_castable(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The dates and times in the daily entry extracts that would break strict staging."""
-    changes = ParquetSource(spark, source_dir).read("entry_changes")
+    changes = Models.over(spark, inputs).source.read("entry_changes")
     return unreadable_values(changes, ENTRIES, "id", "extract_date")
 
 
-def check_mrr_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_mrr_consistency(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The users who make revenue over subscription history differ from current revenue."""
-    return overstated_mrr(*read_models(spark, source_dir, "fct_subscriptions", "int_subscriptions_current"))
+    return overstated_mrr(*read_models(spark, inputs, "fct_subscriptions", "int_subscriptions_current"))
 
 
-def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def raw_column_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Null, blank and distinct counts and the longest value of every source column."""
-    return profile_columns(ParquetSource(spark, source_dir).read_all())
+    return profile_columns(Models.over(spark, inputs).raw_tables())

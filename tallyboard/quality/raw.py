@@ -16,6 +16,11 @@ from tallyboard.sources.tables import SourceTable
 NULL_WORDS = ("None", "nan", "NaT", "NULL")
 
 
+def copies_per_id(raw: DataFrame) -> DataFrame:
+    """How many times each record is in a raw table."""
+    return raw.groupBy("id").agg(F.expr("count(*) AS copies"))
+
+
 def unreadable_values(raw: DataFrame, table: SourceTable, *row_key: str) -> DataFrame:
     """One row per `row_key` and column whose `raw_value` staging would refuse."""
     findings = ", ".join(

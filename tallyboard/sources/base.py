@@ -8,9 +8,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyboard.session import side_by_side
-from tallyboard.sources.tables import SOURCE_TABLES
-
 
 class Source(ABC):
     """A set of tables that can be read by name."""
@@ -39,10 +36,6 @@ class ParquetSource(Source):
         # The schema comes from the files: a declared one would turn a missing column into nulls.
         return self.spark.read.parquet(f"{self.folder}/{table}.parquet")
 
-    def read_all(self) -> dict[str, DataFrame]:
-        """The nine operational tables by name, in load order."""
-        return side_by_side(self.spark, self.read, SOURCE_TABLES)
-
 
 @dataclass(frozen=True)
 class FrameSource(Source):

@@ -4,14 +4,20 @@ from decimal import Decimal
 import pytest
 
 from tallyboard.cli import main
+from tallyboard.storage.files import literal_rows
+from tallyboard.streaming.jobs import STREAMS
 from tests.company import company_rows
 from tests.support import rows_of
 
 
 @pytest.fixture(scope="module")
-def run(spark, tmp_path_factory):
+def folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("cli")
+
+
+@pytest.fixture(scope="module")
+def run(spark, folder, tmp_path_factory):
     """Runs a command against a warehouse that was refreshed from a JSON export on 2024-06-30."""
-    folder = tmp_path_factory.mktemp("cli")
     for name, rows in company_rows().items():
         (folder / "export" / name).mkdir(parents=True)
         (folder / "export" / name / "page.json").write_text("\n".join(map(json.dumps, rows)))
@@ -43,6 +49,21 @@ def test_sql_sees_tables_and_views(run):
     assert rows_of(run("sql", query)[1]) == [(8,)]
 
 
+def test_a_report_runs_on_the_warehouse_as_of_the_run_date(run):
+    code, summary = run("report", "metrics_summary", run_date="2024-02-29")
+    assert (code, rows_of(summary, "total_managers", "new_managers_mtd")) == (0, [(5, 2)])
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_takes_what_has_arrived_and_stops(spark, run, folder, tmp_path, name):
+    schema, _ = STREAMS[name]
+    literal_rows(spark, [{"id": "new", "extract_date": "2024-07-01"}], schema).write.parquet(str(tmp_path / "in"))
+    arguments = ["--arrivals", str(tmp_path / "in"), "--warehouse", str(folder / "warehouse")]
+    assert main(["stream", name, *arguments], spark) == 0
+    assert (folder / "warehouse" / "live" / name).is_dir()
+    assert (folder / "warehouse" / "progress" / name / "commits" / "0").exists()
+
+
 def test_check_succeeds_on_clean_data(run):
     code, results = run("check")
     assert (code, results.count()) == (0, 95)

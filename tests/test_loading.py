@@ -7,7 +7,7 @@ from tallyboard.loading.drift import drift_audit, load_reporting_drift
 from tallyboard.loading.entry_fact import build_fact, fact_table, update_fact
 from tallyboard.loading.incremental import entries_table, load_entries, load_entry_changes, reconcile
 from tallyboard.loading.ingest import ingest, load_audit
-from tallyboard.loading.landing import refresh
+from tallyboard.loading.landing import audited_refresh, refresh
 from tallyboard.loading.paging import page
 from tallyboard.loading.purge import purge_accounts
 from tallyboard.loading.queries import raw_landing
@@ -32,6 +32,15 @@ def test_an_empty_extract_creates_a_table_but_never_empties_one(spark, warehouse
     assert steps == [("skipped", 0), ("loaded", 1), ("skipped", 1)]
 
 
+def test_an_audited_refresh_records_failures_and_what_readers_see(spark, warehouse):
+    table, audit, rows = warehouse.table(RAW, "numbers"), warehouse.table(AUDIT, "refreshes"), spark.range(3)
+    for _ in range(2):
+        with pytest.raises(Exception, match="broken on purpose"):
+            audited_refresh(table, breaking(rows), audit, "count(*) AS live_rows")
+        audited_refresh(table, rows, audit, "count(*) AS live_rows")
+    assert rows_of(audit.read()) == [(1, "failed", 0), (2, "loaded", 3), (3, "failed", 3), (4, "loaded", 3)]
+
+
 def test_landed_events_read_back_as_the_originals(spark, small_dir):
     landed = raw_landing(spark, small_dir)
     assert {kind for _, kind in landed.dtypes} == {"string"}
