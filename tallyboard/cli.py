@@ -18,10 +18,12 @@ from tallyboard.functions.calendar import GRAINS
 from tallyboard.loading.ingest import ingest, load_audit
 from tallyboard.loading.landing import load_price_list
 from tallyboard.loading.purge import DEMO_EMAIL_PATTERN, purge_accounts
+from tallyboard.loading.screening import screen
 from tallyboard.metrics.definitions import METRICS
 from tallyboard.metrics.request import Request, RequestError, answer
 from tallyboard.models.registry import Models
 from tallyboard.plans.build import attach, build, model_runs, open_models
+from tallyboard.plans.catch_up import catch_up_entries, catch_up_users
 from tallyboard.plans.daily import run_daily
 from tallyboard.quality.assertions import evaluate, models_of
 from tallyboard.quality.freshness import freshness
@@ -73,6 +75,13 @@ def _ingest(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
     return True
 
 
+def _changes(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
+    """Apply daily extracts of changed entries or users, without a full refresh."""
+    catch_up = catch_up_entries if args.table == "entries" else catch_up_users
+    catch_up(warehouse, warehouse.spark.read.parquet(args.extracts))
+    return True
+
+
 def _prices(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
     """Replace the price list from a CSV file."""
     _emit(load_price_list(warehouse, args.csv).read(), args)
@@ -81,7 +90,8 @@ def _prices(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
 
 def _build(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
     """Build and test models from the raw tables, skipping those below a failed one."""
-    run = build(warehouse, LandedSource(warehouse), clock, args.select, gated=not args.ungated)
+    source = screen(warehouse, LandedSource(warehouse)) if args.screen else LandedSource(warehouse)
+    run = build(warehouse, source, clock, args.select, gated=not args.ungated)
     _emit(model_runs(warehouse).read().where(f"run_no = {run.run_no}"), args)
     return run.passed
 
@@ -176,8 +186,13 @@ def _parser() -> ArgumentParser:
     loading_command(_ingest)
     command(_prices).add_argument("csv")
 
+    sub = command(_changes)
+    sub.add_argument("table", choices=["entries", "users"])
+    sub.add_argument("extracts", help="Parquet file or folder with the table's columns and extract_date")
+
     sub = command(_build)
     sub.add_argument("--select", nargs="+", help="model names, layers or tags")
+    sub.add_argument("--screen", action="store_true", help="first quarantine rows that fail a staging assertion")
     sub.add_argument("--ungated", action="store_true", help="build below failed models too")
 
     command(_check)

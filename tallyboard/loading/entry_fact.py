@@ -26,8 +26,14 @@ STORED_COLUMNS = (*FACT_COLUMNS, "created_at")
 
 
 def fact_table(warehouse: Warehouse) -> Table:
-    """The incrementally kept entry fact."""
-    return warehouse.table(MARTS, "fct_entries_incremental")
+    """The entry fact that the metrics read."""
+    return warehouse.table(MARTS, "fct_entries")
+
+
+def is_updatable(warehouse: Warehouse) -> bool:
+    """Whether the fact was last built by `build_fact`. A model build leaves out `created_at`."""
+    fact = fact_table(warehouse)
+    return fact.exists() and tuple(fact.read().columns) == STORED_COLUMNS
 
 
 def build_fact(warehouse: Warehouse, enriched: DataFrame) -> int:
@@ -41,6 +47,8 @@ def update_fact(warehouse: Warehouse, changes: DataFrame, boards: DataFrame) ->
     Those are the changed entries, and any unchanged ones that gain or lose the first-entry flag.
     A board that changes hands is not an entry change and calls for a full build.
     """
+    if not is_updatable(warehouse):
+        raise ValueError("the entry fact must be built with build_fact before it can be updated")
     quarantine_malformed(warehouse, changes)
     fact = fact_table(warehouse)
     latest = latest_changes(typed_without_malformed(changes, ENTRIES, "extract_date"), "entry_id")

@@ -10,11 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard.clock import DEFAULT_CLOCK, Clock
 from tallyboard.models.registry import Models
-from tallyboard.models.staging import typed
-from tallyboard.models.user_history import merge_snapshot, user_snapshot
+from tallyboard.models.user_history import merge_extracts
 from tallyboard.sources.base import ParquetSource
 from tallyboard.sources.changes import daily_extracts
-from tallyboard.sources.tables import USERS
 from tallyboard.storage.warehouse import SNAPSHOTS, Warehouse
 
 
@@ -109,6 +107,5 @@ def scd_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """The history of user records after a snapshot of the full extract and one per daily extract."""
     source = ParquetSource(spark, source_dir)
     history = Warehouse.scratch(spark).table(SNAPSHOTS, "scd_users")
-    for extract in (source.read("users"), *daily_extracts(source.read("user_changes")).values()):
-        merge_snapshot(history, user_snapshot(typed(extract, USERS)))
+    merge_extracts(history, [source.read("users"), *daily_extracts(source.read("user_changes")).values()])
     return history.read()

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
-from tallyboard.models.staging import LOADED_AT
+from tallyboard.models.staging import LOADED_AT, typed
 from tallyboard.operators.history import advance_history, open_versions
 from tallyboard.operators.keys import drop_copies
+from tallyboard.sources.tables import USERS
 from tallyboard.storage.table import Table
 
 
@@ -24,3 +27,9 @@ def merge_snapshot(history: Table, snapshot: DataFrame) -> int:
         return history.replace(drop_copies(snapshot, "user_id"))
     changed = advance_history(history.read_matching(snapshot.select("user_id")), snapshot, "user_id")
     return history.upsert(changed, ["user_id", "valid_from"])
+
+
+def merge_extracts(history: Table, extracts: Iterable[DataFrame]) -> None:
+    """Merge raw extracts of users, full or daily, one after the other."""
+    for extract in extracts:
+        merge_snapshot(history, user_snapshot(typed(extract, USERS)))

@@ -4,10 +4,11 @@ from decimal import Decimal
 import pytest
 
 from tallyboard.cli import main
+from tallyboard.sources.tables import ENTRIES, USERS
 from tallyboard.storage.files import literal_rows
 from tallyboard.streaming.jobs import STREAMS
-from tests.company import company_rows
-from tests.support import rows_of
+from tests.company import company_rows, entry, midnight
+from tests.support import raw, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -72,10 +73,24 @@ def test_check_succeeds_on_clean_data(run):
 def test_a_trial_target_builds_from_productions_raw_tables_with_its_own_prices(run, tmp_path):
     (tmp_path / "trial.csv").write_text("plan,monthly_price,annual_price\nfree,0,0\npro,1,12\npro_plus,2,24\n")
     assert run("prices", str(tmp_path / "trial.csv"), "--target", "dev")[0] == 0
-    assert run("build", "--select", "revenue", "--target", "dev")[0] == 0
+    assert run("build", "--screen", "--select", "revenue", "--target", "dev")[0] == 0
     totals = [rows_of(run("metrics", "mrr", "--target", target)[1]) for target in ("dev", "prod")]
     assert totals == [[(4,)], [(Decimal("30.83"),)]]
 
 
+def test_changes_reach_the_metrics_and_the_history_without_a_refresh(spark, run, folder, tmp_path):
+    extracts = {
+        "entries": raw(spark, ENTRIES, entry("e9", "b6", "r1", "draft", "2024-07-01", extract_date="2024-07-01")),
+        "users": raw(spark, USERS, {"id": "r1", "updatedAt": midnight("2024-07-01"), "extract_date": "2024-07-01"}),
+    }
+    for name, rows in extracts.items():
+        rows.write.parquet(str(tmp_path / name))
+        arguments = [name, str(tmp_path / name), "--warehouse", str(folder / "warehouse"), "--target", "ahead"]
+        assert main(["changes", *arguments], spark) == 0
+    assert rows_of(run("metrics", "team_entries", "--target", "ahead")[1]) == [(8,)]
+    versions = run("sql", "SELECT count(*) FROM ahead_snapshots__scd_users", "--target", "ahead")[1]
+    assert rows_of(versions) == [(10,)]
+
+
 def test_freshness_fails_once_two_loads_are_missed(run):
     assert [run("freshness", run_date=day)[0] for day in ("2024-07-02", "2024-07-03")] == [0, 1]
