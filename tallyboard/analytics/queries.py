@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyboard.analytics import engagement, organisation, revenue, sketches, support, usage
 from tallyboard.clock import DEFAULT_CLOCK, Clock
 from tallyboard.functions.text import parse_or_null
 from tallyboard.models.entries import team_entries
-from tallyboard.models.managers import managers, with_health
+from tallyboard.models.managers import managers
 from tallyboard.models.registry import Inputs, Models, read_models
 from tallyboard.models.staging import typed
 from tallyboard.models.subscriptions import subscription_history, with_mrr
@@ -42,8 +41,7 @@ def plan_transition_matrix(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def revenue_at_risk(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """Current revenue by account health, and how much of it comes up for renewal soon."""
     models = Models.over(spark, inputs, clock)
-    health = with_health(models.manager_profiles(), F.lit(clock.today))
-    return revenue.revenue_at_risk(health, models["int_subscriptions_current"], clock.today)
+    return revenue.revenue_at_risk(models["mart_manager_health"], models["int_subscriptions_current"], clock.today)
 
 
 def activation_funnel(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyboard.clock import DEFAULT_CLOCK, Clock
 from tallyboard.models import entries, managers, subscriptions, teams
@@ -48,6 +49,15 @@ def _of_parents(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return lambda models, *parents: function(*parents)
 
 
+def _manager_health(models: Models, dimension: DataFrame, enriched: DataFrame) -> DataFrame:
+    today = models.clock.today
+    if "int_entries_enriched" not in models.computed:
+        # Copies matter only to the count of recent entries, so only those need to be shuffled.
+        recent = models["stg_entries"].where(managers.is_recent(F.lit(today)))
+        dimension, enriched = models.manager_profiles(), entries.team_entries(recent, models["stg_boards"])
+    return managers.mart_manager_health(dimension, enriched, today)
+
+
 def _replace_in_date_order(table: Table, rows: DataFrame) -> int:
     # Sorted files let a date filter skip most row groups and pages.
     return table.replace(rows.sortWithinPartitions("entry_date"))
@@ -158,7 +168,7 @@ WAVES: tuple[tuple[Model, ...], ...] = (
             MARTS,
             tags=("mart", "health"),
             parents=("dim_managers", "int_entries_enriched"),
-            derive=lambda models, *parents: managers.mart_manager_health(*parents, models.clock.today),
+            derive=_manager_health,
             store=Table.replace,
         ),
     ),

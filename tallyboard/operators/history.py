@@ -36,6 +36,7 @@ def advance_history(history: DataFrame, snapshot: DataFrame, key: str) -> DataFr
     """
     held = history.where("valid_to IS NULL")
     both = stack([held.selectExpr("*", "false AS _offered"), snapshot.selectExpr("*", "true AS _offered")])
+    # A key keeps two rows: its open version and the offered row, or else the offered row and a copy.
     in_turn = f"OVER (PARTITION BY {key} ORDER BY _offered)"
     opens = f"_place = 1 OR {_is_later('valid_from', '_before')}"
     closes = _is_later("_after", "valid_from")
@@ -70,7 +71,11 @@ def replay_history(states: DataFrame, key: str, changed_at: str, seen_on: str) -
 
 
 def version_at(rows: DataFrame, history: DataFrame, key: str, instant: str) -> DataFrame:
-    """Add to each row the columns of its key's version at `instant`. A null bound is open."""
+    """Add to each row the columns of its key's version at `instant`. A null bound is open.
+
+    A row is compared with each version of its key, which suits a history with one per snapshot at
+    most. For versions without such a bound, use `timeline.as_of_join`.
+    """
     covers = f"{instant} >= coalesce(valid_from, {instant}) AND ({instant} >= valid_to) IS NOT TRUE"
     return lookup(rows, history, key, also=covers)
 

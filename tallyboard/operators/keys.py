@@ -20,7 +20,8 @@ def first_per_key(
     """The first `count` rows of each key in `order`. Null is a key like any other.
 
     Spark applies a filter on row_number before the shuffle as well as after it, so each input
-    partition sends at most `count` rows of a key, however many it holds.
+    partition sends at most `count` rows of a key, however many it holds. That is so while `count`
+    is below spark.sql.optimizer.windowGroupLimitThreshold.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_position", position).where(f"_position <= {count}").drop("_position")
@@ -42,9 +43,9 @@ def lookup(
     match_null: bool = False,
     also: str = "true",
 ) -> DataFrame:
-    """Join each of `rows` to the row of `dimension` with its key that `also` meets a SQL condition.
+    """Join many `rows` to the one row of `dimension` that has their key, however hot the key.
 
-    A null key matches only with `match_null`.
+    A null key matches only with `match_null`. `also` is a further SQL condition on the pair.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle and the
     next step does not rely on the join's partitioning. A dimension that was just grouped by its
