@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tallyboard.functions.text import quoted
-from tallyboard.operators.keys import broadcast_if_small, lookup, stack
+from tallyboard.operators.keys import broadcast_or_salt, stack
 from tallyboard.quality.assertions import Assertion
 from tallyboard.quality.suite import of_kind
 from tallyboard.session import side_by_side
@@ -24,25 +24,27 @@ def _rules(table_name: str, check: str) -> list[Assertion]:
 
 
 def _rejected_ids(raw: DataFrame, table: SourceTable, kept: Mapping[str, DataFrame]) -> DataFrame:
-    """The `id` and first `reason` of each record that fails. Only checked columns are shuffled."""
+    """The `id` and first `reason` of each record that fails. Rows are judged before copies are counted."""
     required, links, coded = (_rules(table.name, c) for c in ("not_null", "relationships", "accepted_values"))
-    checked = sorted({assertion.column for assertion in (*required, *links, *coded)})
-    renamed = raw.selectExpr(*(f"{name} AS {table.staged_name(name)}" for name in table.columns))
-    records = renamed.groupBy(*checked).count()
-
+    rows = raw.selectExpr(*(f"{name} AS {table.staged_name(name)}" for name in table.columns))
     for link in links:
         parents = kept[link.parent.removeprefix("stg_")]
         found = parents.selectExpr(f"id AS {link.column}", f"true AS {link.column}_found")
-        records = lookup(records, found, link.column)
+        rows = broadcast_or_salt(rows, found, link.column, spread_by=[table.key])
 
-    reasons = {
+    faults = {
         "null_reference": [assertion.counted for assertion in required],
         "orphan": [f"{link.counted} AND {link.column}_found IS NULL" for link in links],
         "bad_value": [assertion.counted for assertion in coded],
-        "repeated_row": ["count > 1"],
     }
-    cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, tests in reasons.items() for test in tests)
-    return records.selectExpr(f"{table.key} AS id", f"CASE {cases} END AS reason").where("reason IS NOT NULL")
+    cases = " ".join(f"WHEN {test} THEN '{fault}'" for fault, tests in faults.items() for test in tests)
+    return (
+        rows.selectExpr(f"{table.key} AS id", f"CASE {cases} END AS fault")
+        .groupBy("id", "fault")
+        .count()
+        .where("fault IS NOT NULL OR count > 1")
+        .selectExpr("id", "coalesce(fault, 'repeated_row') AS reason")
+    )
 
 
 def screen(warehouse: Warehouse, source: Source) -> Source:
@@ -60,12 +62,12 @@ def screen(warehouse: Warehouse, source: Source) -> Source:
         quarantine, screened = warehouse.table(QUARANTINE, name), warehouse.table(SCREENED, name)
         with Scratch(warehouse.spark) as scratch:
             # Once stored, the ids have a known size: if they are few, no whole row is shuffled.
-            reasons = broadcast_if_small(scratch.keep(_rejected_ids(raw, SOURCE_TABLES[name], kept)))
-            copies = lookup(raw, reasons, "id", how="inner").groupBy(*columns, "reason").count()
+            reasons = scratch.keep(_rejected_ids(raw, SOURCE_TABLES[name], kept))
+            copies = broadcast_or_salt(raw, reasons, "id", how="inner").groupBy(*columns, "reason").count()
             removed = "count - int(reason = 'repeated_row') AS rows_quarantined"
             quarantine.replace(copies.selectExpr(*columns, "reason", removed))
         rejected = quarantine.read()
-        sound = lookup(raw, broadcast_if_small(rejected.select("id")), "id", how="anti")
+        sound = broadcast_or_salt(raw, rejected.select("id"), "id", how="anti")
         screened.replace(sound.unionByName(rejected.where("reason = 'repeated_row'").select(*columns)))
         return screened.read()
 

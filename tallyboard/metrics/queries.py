@@ -140,8 +140,8 @@ def metrics_grain_to_date(
 ) -> DataFrame:
     """Running counts of published team entries and of their employees, per day and category."""
     entries, boards = read_models(spark, inputs, "stg_entries", "stg_boards")
-    published = with_manager(drop_copies(entries.where(IS_PUBLISHED), "entry_id"), boards)
-    return running_counts_by_category(published.where("NOT is_self_entry"), start, clock.today)
+    published = with_manager(entries.where(IS_PUBLISHED), boards).where("NOT is_self_entry")
+    return running_counts_by_category(drop_copies(published, "entry_id"), start, clock.today)
 
 
 def metrics_compare_periods(spark: SparkSession, inputs: Inputs) -> DataFrame:

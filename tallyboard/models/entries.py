@@ -9,6 +9,7 @@ from tallyboard.models.teams import with_board_manager
 from tallyboard.operators.keys import drop_copies, first_per_key
 
 IS_PUBLISHED = "status = 'published'"
+IS_TEAM_ENTRY = "manager_id IS NOT NULL AND NOT is_self_entry"
 
 FACT_COLUMNS = (
     "entry_id",
@@ -30,7 +31,7 @@ def with_manager(entries: DataFrame, boards: DataFrame) -> DataFrame:
     An entry on an unknown board stays, without a manager.
     """
     is_self = F.expr("coalesce(employee_id = manager_id, false)")
-    return with_board_manager(entries, boards).withColumn("is_self_entry", is_self)
+    return with_board_manager(entries, boards, "employee_id").withColumn("is_self_entry", is_self)
 
 
 def first_entries(entries: DataFrame) -> DataFrame:
@@ -49,8 +50,8 @@ def with_first_flag(entries: DataFrame, firsts: DataFrame) -> DataFrame:
 
 def int_entries_enriched(entries: DataFrame, boards: DataFrame) -> DataFrame:
     """One row per entry, with its board's manager and the self-entry and first-entry flags."""
-    flagged = with_first_flag(drop_copies(entries, "entry_id"), first_entries(entries))
-    return with_manager(flagged, boards).select(
+    once = drop_copies(with_manager(entries, boards), "entry_id")
+    return with_first_flag(once, first_entries(entries)).select(
         "entry_id",
         "board_id",
         "employee_id",
@@ -76,5 +77,4 @@ def team_entries(entries: DataFrame, boards: DataFrame) -> DataFrame:
 
     For jobs that need only some entries: a filter on `entries` applies before any shuffle.
     """
-    managed = with_manager(drop_copies(entries, "entry_id"), boards)
-    return managed.where("manager_id IS NOT NULL AND NOT is_self_entry")
+    return drop_copies(with_manager(entries, boards).where(IS_TEAM_ENTRY), "entry_id")

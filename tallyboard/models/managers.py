@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.calendar import utc_day
 from tallyboard.models.codes import DEFAULT_PLAN
-from tallyboard.models.entries import IS_PUBLISHED
+from tallyboard.models.entries import IS_PUBLISHED, IS_TEAM_ENTRY
 from tallyboard.operators.keys import drop_copies
 
 IS_MANAGER = "role = 'manager'"
@@ -39,7 +39,7 @@ def manager_team_sizes(team_sizes: DataFrame) -> DataFrame:
 def team_activity(entries: DataFrame) -> DataFrame:
     """Per manager: how many entries their team logged, the latest, and whether any is published."""
     return (
-        entries.where("manager_id IS NOT NULL AND NOT is_self_entry")
+        entries.where(IS_TEAM_ENTRY)
         .groupBy("manager_id")
         .agg(
             F.expr("count(*) AS entry_count"),
@@ -96,7 +96,7 @@ def with_health(activity: DataFrame, on: Column) -> DataFrame:
 def mart_manager_health(dimension: DataFrame, entries: DataFrame, run_date: date) -> DataFrame:
     """The churn warning: one row per manager, rated by how recently their team logged work."""
     today = F.lit(run_date)
-    recent = entries.where("NOT is_self_entry").where(is_recent(today)).groupBy("manager_id").count()
+    recent = entries.where(IS_TEAM_ENTRY).where(is_recent(today)).groupBy("manager_id").count()
     activity = dimension.join(recent, "manager_id", "left").selectExpr(
         "manager_id", "last_entry_at", "coalesce(count, 0) AS entries_30d", "team_size", "current_plan"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.numbers import MONEY
 from tallyboard.models.codes import ENDED_STATUSES, PAID_PLANS, PLANS
-from tallyboard.operators.keys import broadcast_if_small, drop_copies, first_per_key
+from tallyboard.operators.keys import broadcast_or_salt, drop_copies, first_per_key
 from tallyboard.operators.timeline import with_previous
 
 TRANSITIONS = ("new", "upgrade", "downgrade", "churn", "unchanged")
@@ -21,7 +21,7 @@ IS_PAYING = f"{IS_BILLED} AND plan IN {PAID_PLANS}"
 
 def with_prices(subscriptions: DataFrame, pricing: DataFrame) -> DataFrame:
     """Add the plan's `monthly_price` and `annual_price`, which are null if it has none."""
-    return subscriptions.join(broadcast_if_small(pricing), "plan", "left")
+    return broadcast_or_salt(subscriptions, pricing, "plan")
 
 
 def with_mrr(subscriptions: DataFrame, pricing: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.calendar import utc_day
 from tallyboard.models.codes import DEFAULT_PLAN
-from tallyboard.operators.keys import broadcast_if_small, drop_copies, lookup
+from tallyboard.operators.keys import broadcast_or_salt, drop_copies, lookup
 
 
 def board_managers(boards: DataFrame) -> DataFrame:
@@ -15,15 +15,15 @@ def board_managers(boards: DataFrame) -> DataFrame:
     return drop_copies(boards.select("board_id", "manager_id"), "board_id")
 
 
-def with_board_manager(rows: DataFrame, boards: DataFrame) -> DataFrame:
-    """Add the `manager_id` of each row's board, which is null if the board is unknown."""
-    return lookup(rows, broadcast_if_small(board_managers(boards)), "board_id")
+def with_board_manager(rows: DataFrame, boards: DataFrame, person: str) -> DataFrame:
+    """Add the `manager_id` of each row's board, or null. A very large board is split by `person`."""
+    return broadcast_or_salt(rows, board_managers(boards), "board_id", spread_by=[person])
 
 
 def team_members(boards: DataFrame, memberships: DataFrame) -> DataFrame:
     """One row per known board and member other than its manager; none if it has no manager."""
     members = memberships.select("board_id", "user_id").distinct()
-    return with_board_manager(members, boards).where("user_id != manager_id")
+    return with_board_manager(members, boards, "user_id").where("user_id != manager_id")
 
 
 def int_board_team_size(boards: DataFrame, memberships: DataFrame) -> DataFrame:

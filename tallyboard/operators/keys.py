@@ -13,6 +13,13 @@ from tallyboard.functions.text import quoted
 # Of compressed files. In an executor's memory the rows take about five times as much.
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
+# A key gets one salt per this many of its rows.
+ROWS_PER_SALT = 500_000
+
+# This bounds the list of salted keys, which is broadcast. A key beyond it is joined as it is, and
+# holds less than one part in this many of the rows.
+SALTED_KEYS = 10_000
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1
@@ -43,7 +50,7 @@ def lookup(
     match_null: bool = False,
     also: str = "true",
 ) -> DataFrame:
-    """Join many `rows` to the one row of `dimension` that has their key, however hot the key.
+    """Join many `rows` to the one row of `dimension` that has their key.
 
     A null key matches only with `match_null`. `also` is a further SQL condition on the pair.
 
@@ -60,13 +67,30 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Have `rows` broadcast in a join if their estimated size is within the limit.
+def broadcast_or_salt(
+    rows: DataFrame, dimension: DataFrame, key: str, how: str = "left", spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """A `lookup` that stays balanced without adaptive execution, for `rows` that are cheap to read twice.
 
-    The other side then stays where it is, however skewed. Beyond the limit both sides are shuffled.
+    A dimension whose estimated size is within the limit is broadcast. Otherwise the hottest keys
+    are salted: their rows are spread by input partition and the columns `spread_by`, and their
+    dimension rows are repeated to match. This also splits a mass of exact copies, which compresses
+    too well to look skewed. A retried task gives each row the same salt again.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+    if dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_LIMIT_BYTES:
+        return lookup(rows, F.broadcast(dimension), key, how=how)
+
+    hot = rows.groupBy(key).count().where(f"count > {ROWS_PER_SALT}")
+    hottest = hot.orderBy(F.desc("count"), key).limit(SALTED_KEYS)
+    ways = F.broadcast(hottest.selectExpr(key, f"int(ceil(count / {ROWS_PER_SALT})) AS _ways"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        counted = lookup(side, ways, key, match_null=True).fillna(1, ["_ways"])
+        return counted.withColumn("_salt", F.expr(salt)).drop("_ways")
+
+    spread = salted(rows, f"pmod(hash({', '.join(['spark_partition_id()', *spread_by])}), _ways)")
+    repeated = salted(dimension, "explode(sequence(0, _ways - 1))")
+    return lookup(spread, repeated, key, "_salt", how=how).drop("_salt")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyboard.models.entries import with_manager
+from tallyboard.models.entries import IS_TEAM_ENTRY, with_manager
 from tallyboard.models.managers import is_recent, managers, with_health
 from tallyboard.models.staging import typed
 from tallyboard.operators.keys import lookup
@@ -45,7 +45,7 @@ def track_manager_health(
     health.replace(_rate(manager_ids, daily.read(), run_date))
 
     def apply(entries: DataFrame, batch_id: int) -> None:
-        by_teams = with_manager(entries, boards).where("manager_id IS NOT NULL AND NOT is_self_entry")
+        by_teams = with_manager(entries, boards).where(IS_TEAM_ENTRY)
         if not has_batch(daily, batch_id):
             daily.append(by_teams.groupBy("manager_id", "entry_date").count(), batch_note(batch_id))
         if len(daily.version().folders) >= MAX_APPENDED_BATCHES:

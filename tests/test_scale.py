@@ -6,15 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyboard.analytics import queries as analytics
+from tallyboard.loading import queries as loading
 from tallyboard.metrics import queries as metrics
 from tallyboard.models import queries as models
 from tallyboard.models.registry import Models
-from tallyboard.operators.keys import broadcast_if_small, lookup
+from tallyboard.operators import keys
+from tallyboard.operators.keys import broadcast_or_salt, lookup
 from tallyboard.operators.timeline import as_of_join, with_previous
+from tallyboard.plain_sql import statement
 from tallyboard.quality import queries as quality
 from tallyboard.session import settings_applied
 from tallyboard.storage.warehouse import RAW
-from tests.support import final_plan
+from tests.support import assert_matches_sql, final_plan
 
 ROWS = 60_000
 
@@ -74,11 +77,33 @@ def test_an_as_of_join_that_is_hot_on_both_sides_is_spread_and_pairs_nothing(ske
 
 
 def test_a_broadcast_needs_a_small_size(spark, skewed):
-    def joined_to(keys):
-        return planned(skewed.join(broadcast_if_small(spark.range(keys).selectExpr("string(id) AS key")), "key"))
+    def joined_to(size):
+        return planned(broadcast_or_salt(skewed, spark.range(size).selectExpr("string(id) AS key"), "key"))
 
-    assert "Broadcast" in joined_to(10)
-    assert "Broadcast" not in joined_to(10**9)
+    assert "SortMergeJoin" not in joined_to(10)
+    assert "SortMergeJoin" in joined_to(10**9)
+
+
+@pytest.mark.parametrize("hot_key", ["'hot'", "NULL"])
+def test_salting_spreads_a_hot_key_by_itself_and_changes_no_row(spark, skewed, monkeypatch, hot_key):
+    monkeypatch.setattr(keys, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(keys, "ROWS_PER_SALT", 1000)
+    monkeypatch.setattr(keys, "SALTED_KEYS", 10)
+    rows = skewed.withColumn("key", F.expr(f"if(key = 'hot', {hot_key}, key)"))
+    dimension = rows.where("key IS DISTINCT FROM '7'").groupBy("key").agg(F.max("instant").alias("latest"))
+    with settings_applied(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert busiest_share(broadcast_or_salt(rows, dimension, "key", spread_by=["id"])) < 0.1
+    for how in ("left", "inner", "left_semi", "anti"):
+        salted, plain = broadcast_or_salt(rows, dimension, "key", how), rows.join(dimension, "key", how)
+        fingerprint = [F.count("*"), F.sum(F.hash(*salted.columns))]
+        assert salted.agg(*fingerprint).first() == plain.agg(*fingerprint).first()
+
+
+@pytest.mark.parametrize("query", [models.dim_managers, models.fct_entries, loading.quarantine_load])
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, messy_dir, monkeypatch, query):
+    monkeypatch.setattr(keys, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(keys, "ROWS_PER_SALT", 2)
+    assert_matches_sql(query(spark, messy_dir), statement(query.__name__), messy_dir)
 
 
 def test_reading_a_few_keys_does_not_shuffle_the_table(spark, warehouse):
@@ -121,12 +146,23 @@ def test_a_null_test_on_a_parsed_column_reaches_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(created_at)]" in planned(dated)
 
 
+def test_salting_keeps_unread_columns_out_of_the_scan(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(keys, "BROADCAST_LIMIT_BYTES", 0)
+    with settings_applied(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = planned(models.int_entries_enriched(spark, small_dir).select("entry_id", "manager_id"))
+    assert set(re.findall(r"entries\.parquet.*ReadSchema: (.*)", plan)) == {
+        "struct<boardId:string>",
+        "struct<id:string,boardId:string,employeeId:string>",
+    }
+
+
 def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, small_dir):
     with settings_applied(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         health = planned(Models.over(spark, small_dir)["mart_manager_health"])
         plans = planned(Models.over(spark, small_dir)["dim_managers"].select("current_plan"))
     assert set(re.findall(r"entries\.parquet.*ReadSchema: (.*)", health)) == {
-        "struct<id:string,boardId:string,employeeId:string,entryDate:string>"
+        "struct<boardId:string,employeeId:string,entryDate:string>",
+        "struct<id:string,boardId:string,employeeId:string,entryDate:string>",
     }
     assert "EqualTo(role,manager)" in health
     assert set(re.findall(r"(\w+)\.parquet", plans)) == {"users", "subscriptions", "plan_pricing"}
