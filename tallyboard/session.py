@@ -42,6 +42,11 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a shuffle out to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a `with` block."""

@@ -60,12 +60,16 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, contents: Any) -> None:
-        """Create a small JSON file that appears whole or not at all. It must not exist yet."""
+        """Create a small JSON file."""
+        self.create(name, json.dumps(contents).encode())
+
+    def create(self, name: str, contents: bytes) -> None:
+        """Create a small file that appears whole or not at all. It must not exist yet."""
         draft = self._hadoop_path(self / f"_draft-{uuid4().hex}")
         final = self._hadoop_path(self / name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(contents).encode())
+            stream.write(contents)
         finally:
             stream.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
