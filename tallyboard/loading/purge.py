@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.models.managers import IS_MANAGER
-from tallyboard.operators.keys import broadcast_or_salt, lookup
+from tallyboard.operators.keys import BY_INPUT_PARTITION, broadcast_or_salt, lookup
 from tallyboard.operators.summaries import summarise_tables
 from tallyboard.session import side_by_side
 from tallyboard.sources.landed import LandedSource
@@ -63,7 +63,8 @@ def purge_accounts(warehouse: Warehouse, email_pattern: str = DEMO_EMAIL_PATTERN
 
         def rows(name: str, how: str) -> DataFrame:
             column, owner = RULES[name]
-            return broadcast_or_salt(before[name], doomed[owner].toDF(column), column, how)
+            ids = doomed[owner].toDF(column)
+            return broadcast_or_salt(before[name], ids, column, spread_by=["id", BY_INPUT_PARTITION], how=how)
 
         deleted = {name: rows(name, "left_semi").select("id") for name in RULES}
         summary = summarise_tables(deleted, F.expr("count(DISTINCT id) AS ids"))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tallyboard.functions.text import quoted
-from tallyboard.operators.keys import broadcast_or_salt, stack
+from tallyboard.operators.keys import BY_INPUT_PARTITION, broadcast_or_salt, stack
 from tallyboard.quality.assertions import Assertion
 from tallyboard.quality.suite import of_kind
 from tallyboard.session import side_by_side
@@ -30,7 +30,7 @@ def _rejected_ids(raw: DataFrame, table: SourceTable, kept: Mapping[str, DataFra
     for link in links:
         parents = kept[link.parent.removeprefix("stg_")]
         found = parents.selectExpr(f"id AS {link.column}", f"true AS {link.column}_found")
-        rows = broadcast_or_salt(rows, found, link.column, spread_by=[table.key])
+        rows = broadcast_or_salt(rows, found, link.column, spread_by=[table.key, BY_INPUT_PARTITION])
 
     faults = {
         "null_reference": [assertion.counted for assertion in required],
@@ -63,11 +63,11 @@ def screen(warehouse: Warehouse, source: Source) -> Source:
         with Scratch(warehouse.spark) as scratch:
             # Once stored, the ids have a known size: if they are few, no whole row is shuffled.
             reasons = scratch.keep(_rejected_ids(raw, SOURCE_TABLES[name], kept))
-            copies = broadcast_or_salt(raw, reasons, "id", how="inner").groupBy(*columns, "reason").count()
+            copies = broadcast_or_salt(raw, reasons, "id", spread_by=[BY_INPUT_PARTITION], how="inner").groupBy(*columns, "reason").count()
             removed = "count - int(reason = 'repeated_row') AS rows_quarantined"
             quarantine.replace(copies.selectExpr(*columns, "reason", removed))
         rejected = quarantine.read()
-        sound = broadcast_or_salt(raw, rejected.select("id"), "id", how="anti")
+        sound = broadcast_or_salt(raw, rejected.select("id"), "id", spread_by=[BY_INPUT_PARTITION], how="anti")
         screened.replace(sound.unionByName(rejected.where("reason = 'repeated_row'").select(*columns)))
         return screened.read()
 

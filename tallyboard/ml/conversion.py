@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.calendar import utc_day
 from tallyboard.ml import logistic
 from tallyboard.models.entries import IS_PUBLISHED
-from tallyboard.operators.keys import broadcast_or_salt, stack
+from tallyboard.operators.keys import BY_INPUT_PARTITION, broadcast_or_salt, stack
 from tallyboard.storage.scratch import Scratch
 
 ONBOARDING_DAYS = 30
@@ -34,7 +34,7 @@ def onboarding_counts(
     """
 
     def in_time(rows: DataFrame, deadlines: DataFrame, key: str, instant: str) -> DataFrame:
-        placed = broadcast_or_salt(rows, deadlines, key, how="inner")
+        placed = broadcast_or_salt(rows, deadlines, key, spread_by=[instant, BY_INPUT_PARTITION], how="inner")
         return placed.where(utc_day(instant) <= F.col("deadline"))
 
     by_manager = managers.selectExpr("manager_id", f"date_add(signup_date, {ONBOARDING_DAYS}) AS deadline")

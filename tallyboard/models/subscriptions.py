@@ -21,7 +21,7 @@ IS_PAYING = f"{IS_BILLED} AND plan IN {PAID_PLANS}"
 
 def with_prices(subscriptions: DataFrame, pricing: DataFrame) -> DataFrame:
     """Add the plan's `monthly_price` and `annual_price`, which are null if it has none."""
-    return broadcast_or_salt(subscriptions, pricing, "plan")
+    return broadcast_or_salt(subscriptions, pricing, "plan", spread_by=["subscription_id"])
 
 
 def with_mrr(subscriptions: DataFrame, pricing: DataFrame) -> DataFrame:

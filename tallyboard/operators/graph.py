@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.operators.keys import lookup
+from tallyboard.operators.keys import broadcast_or_salt, hot_keys
 from tallyboard.storage.scratch import Scratch
 
 
@@ -23,37 +23,35 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     merges = []
     remaining = scratch.write(links.select("src", "dst"))
     while remaining.count or not merges:
-        merges.append(scratch.keep(_merge_neighbours(remaining.rows, seed=len(merges))))
+        merges.append(_merge_neighbours(remaining.rows, len(merges), scratch))
         remaining = scratch.write(_contract(remaining.rows, merges[-1]))
 
     components = merges.pop()
     for merge in reversed(merges):
         later = components.toDF("component", "merged_into")
-        components = lookup(merge, later, "component").selectExpr(
-            "node", "coalesce(merged_into, component) AS component"
-        )
+        merged = broadcast_or_salt(merge, later, "component", spread_by=["node"])
+        components = scratch.keep(merged.selectExpr("node", "coalesce(merged_into, component) AS component"))
     return components
 
 
-def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
+def _merge_neighbours(links: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
     """Each node's pick is its neighbour of lowest hash. It joins the lower of that and its pick's pick."""
 
     def ranked(name: str) -> str:
         return f"named_struct('rank', xxhash64({name}, {seed}), 'id', {name})"
 
-    picks = (
+    picks = scratch.keep(
         links.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
         .groupBy("node")
         .agg(F.expr(f"min({ranked('neighbour')}).id AS pick"))
     )
-    # No id is null. Leaving out the filter for that lets both sides share one shuffle.
-    return lookup(picks, picks.toDF("pick", "next_pick"), "pick", match_null=True).selectExpr(
-        "node", f"least({ranked('pick')}, {ranked('next_pick')}).id AS component"
-    )
+    chained = broadcast_or_salt(picks, picks.toDF("pick", "next_pick"), "pick", spread_by=["node"])
+    return scratch.keep(chained.selectExpr("node", f"least({ranked('pick')}, {ranked('next_pick')}).id AS component"))
 
 
 def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
-    ends = lookup(lookup(links, merge.toDF("src", "a"), "src"), merge.toDF("dst", "b"), "dst")
+    ends = broadcast_or_salt(links, merge.toDF("src", "a"), "src", spread_by=["dst"])
+    ends = broadcast_or_salt(ends, merge.toDF("dst", "b"), "dst", spread_by=["src"], hot=lambda: hot_keys(links, "dst"))
     return ends.where("a != b").selectExpr("greatest(a, b) AS src", "least(a, b) AS dst").distinct()
 
 
@@ -68,14 +66,14 @@ def nearest_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     distance covered along a chain doubles with each pass.
     """
     inner_nodes = links.selectExpr("src AS dst", "true AS leads_on").distinct()
-    routes = lookup(links, inner_nodes, "dst").selectExpr(
+    routes = broadcast_or_salt(links, inner_nodes, "dst", spread_by=["src"]).selectExpr(
         "src AS node",
         "dst AS via",
         "1L AS hops",
         "if(leads_on, NULL, named_struct('depth', 1L, 'root', dst)) AS best",
     )
     pointed_at = links.selectExpr("dst AS node").distinct()
-    core = scratch.write(lookup(routes, pointed_at, "node", how="left_semi"))
+    core = scratch.write(broadcast_or_salt(routes, pointed_at, "node", spread_by=["via"], how="left_semi"))
 
     # No shortest path has more links than there are, so a longer route is going in circles.
     longest = core.count
@@ -101,7 +99,7 @@ def _follow(routes: DataFrame, known: DataFrame) -> DataFrame:
     )
     found = "named_struct('depth', hops + its_best.depth, 'root', its_best.root)"
     return (
-        lookup(routes, onward.withColumnRenamed("node", "via"), "via")
+        broadcast_or_salt(routes, onward.withColumnRenamed("node", "via"), "via", spread_by=["node"])
         .withColumn("found", F.expr(f"if(its_best IS NULL, NULL, {found})"))
         .selectExpr(
             "node",

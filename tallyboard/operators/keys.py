@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions.text import quoted
+from tallyboard.session import shuffle_partitions
 
 # Of compressed files. In an executor's memory the rows take about five times as much.
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
-# A key gets one salt per this many of its rows.
-ROWS_PER_SALT = 500_000
+# A key is hot if it holds more than one part in this many of an average shuffle partition.
+SLICES_PER_PARTITION = 4
 
-# This bounds the list of salted keys, which is broadcast. A key beyond it is joined as it is, and
-# holds less than one part in this many of the rows.
-SALTED_KEYS = 10_000
+# Spreads even exact copies, but no later filter can pass it on its way to the scan.
+BY_INPUT_PARTITION = "spark_partition_id()"
 
 
 def first_per_key(
@@ -67,30 +67,56 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's size estimate, which for stored rows is their files' size, is within the limit."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_LIMIT_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """One side of a join on keys that cannot be hot. Beyond the limit, the join shuffles."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def hot_keys(rows: DataFrame, *keys: str) -> DataFrame:
+    """The keys, null included, that would overload a task, and the number of `_ways` to split each.
+
+    Each holds more than a fixed share of the rows, so there are fewer than SLICES_PER_PARTITION per
+    shuffle partition, however large `rows` is. That makes the list safe to broadcast.
+    """
+    slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    ways = F.ceil(F.col("_rows") * slices / counts.agg(F.sum("_rows")).scalar())
+    return counts.select(*keys, ways.cast("int").alias("_ways")).where("_ways > 1")
+
+
 def broadcast_or_salt(
-    rows: DataFrame, dimension: DataFrame, key: str, how: str = "left", spread_by: Sequence[str] = ()
+    rows: DataFrame,
+    dimension: DataFrame,
+    *keys: str,
+    spread_by: Sequence[str],
+    how: str = "left",
+    also: str = "true",
+    hot: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
-    """A `lookup` that stays balanced without adaptive execution, for `rows` that are cheap to read twice.
+    """A `lookup` that stays balanced without adaptive execution.
 
-    A dimension whose estimated size is within the limit is broadcast. Otherwise the hottest keys
-    are salted: their rows are spread by input partition and the columns `spread_by`, and their
-    dimension rows are repeated to match. This also splits a mass of exact copies, which compresses
-    too well to look skewed. A retried task gives each row the same salt again.
+    A dimension whose estimated size is within the limit is broadcast. Otherwise the rows of each hot
+    key are spread by a hash of the expressions `spread_by`, and its dimension rows are repeated to
+    match. A hash of columns lets later filters through to the scan, and gives a retried task the
+    same salts. `hot` supplies the `hot_keys` if they are known; without it `rows` is read twice.
     """
-    if dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_LIMIT_BYTES:
-        return lookup(rows, F.broadcast(dimension), key, how=how)
+    if fits_broadcast(dimension):
+        return lookup(rows, F.broadcast(dimension), *keys, how=how, also=also)
 
-    hot = rows.groupBy(key).count().where(f"count > {ROWS_PER_SALT}")
-    hottest = hot.orderBy(F.desc("count"), key).limit(SALTED_KEYS)
-    ways = F.broadcast(hottest.selectExpr(key, f"int(ceil(count / {ROWS_PER_SALT})) AS _ways"))
+    ways = F.broadcast(hot() if hot else hot_keys(rows, *keys))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        counted = lookup(side, ways, key, match_null=True).fillna(1, ["_ways"])
+        counted = lookup(side, ways, *keys, match_null=True).fillna(1, ["_ways"])
         return counted.withColumn("_salt", F.expr(salt)).drop("_ways")
 
-    spread = salted(rows, f"pmod(hash({', '.join(['spark_partition_id()', *spread_by])}), _ways)")
+    spread = salted(rows, f"pmod(hash({', '.join(spread_by)}), _ways)")
     repeated = salted(dimension, "explode(sequence(0, _ways - 1))")
-    return lookup(spread, repeated, key, "_salt", how=how).drop("_salt")
+    return lookup(spread, repeated, *keys, "_salt", how=how, also=also).drop("_salt")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -78,7 +78,8 @@ def test_an_as_of_join_that_is_hot_on_both_sides_is_spread_and_pairs_nothing(ske
 
 def test_a_broadcast_needs_a_small_size(spark, skewed):
     def joined_to(size):
-        return planned(broadcast_or_salt(skewed, spark.range(size).selectExpr("string(id) AS key"), "key"))
+        dimension = spark.range(size).selectExpr("string(id) AS key")
+        return planned(broadcast_or_salt(skewed, dimension, "key", spread_by=["id"]))
 
     assert "SortMergeJoin" not in joined_to(10)
     assert "SortMergeJoin" in joined_to(10**9)
@@ -87,14 +88,13 @@ def test_a_broadcast_needs_a_small_size(spark, skewed):
 @pytest.mark.parametrize("hot_key", ["'hot'", "NULL"])
 def test_salting_spreads_a_hot_key_by_itself_and_changes_no_row(spark, skewed, monkeypatch, hot_key):
     monkeypatch.setattr(keys, "BROADCAST_LIMIT_BYTES", 0)
-    monkeypatch.setattr(keys, "ROWS_PER_SALT", 1000)
-    monkeypatch.setattr(keys, "SALTED_KEYS", 10)
     rows = skewed.withColumn("key", F.expr(f"if(key = 'hot', {hot_key}, key)"))
     dimension = rows.where("key IS DISTINCT FROM '7'").groupBy("key").agg(F.max("instant").alias("latest"))
     with settings_applied(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert busiest_share(broadcast_or_salt(rows, dimension, "key", spread_by=["id"])) < 0.1
     for how in ("left", "inner", "left_semi", "anti"):
-        salted, plain = broadcast_or_salt(rows, dimension, "key", how), rows.join(dimension, "key", how)
+        salted = broadcast_or_salt(rows, dimension, "key", spread_by=["id"], how=how)
+        plain = rows.join(dimension, "key", how)
         fingerprint = [F.count("*"), F.sum(F.hash(*salted.columns))]
         assert salted.agg(*fingerprint).first() == plain.agg(*fingerprint).first()
 
@@ -102,7 +102,6 @@ def test_salting_spreads_a_hot_key_by_itself_and_changes_no_row(spark, skewed, m
 @pytest.mark.parametrize("query", [models.dim_managers, models.fct_entries, loading.quarantine_load])
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, messy_dir, monkeypatch, query):
     monkeypatch.setattr(keys, "BROADCAST_LIMIT_BYTES", 0)
-    monkeypatch.setattr(keys, "ROWS_PER_SALT", 2)
     assert_matches_sql(query(spark, messy_dir), statement(query.__name__), messy_dir)
 
 
