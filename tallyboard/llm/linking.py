@@ -27,7 +27,7 @@ def deal_into_tiles(members: DataFrame, bucket: str, member: str) -> DataFrame:
 
 def smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Each `node` of the `src`, `dst` links, with the `smallest` id that it can reach."""
-    components = connected_components(links, scratch)
+    components = scratch.keep(connected_components(links, scratch))
     names = scratch.keep(components.groupBy("component").agg(F.min("node").alias("smallest")))
     return scratch.keep(broadcast_or_salt(components, names, "component", spread_by=["node"]).drop("component"))
 
