@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +20,9 @@ SLICES_PER_PARTITION = 4
 # Spreads even exact copies, but no later filter can pass it on its way to the scan.
 BY_INPUT_PARTITION = "spark_partition_id()"
 
+# Gives the result of `hot_keys` when a join turns out to need it.
+HotKeys = Callable[[], DataFrame]
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1
@@ -78,7 +81,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, *keys: str) -> DataFrame:
-    """The keys, null included, that would overload a task, and the number of `_ways` to split each.
+    """The keys, null included, that would overload a task, with their `_rows` and the `_ways` to split each.
 
     Each holds more than a fixed share of the rows, so there are fewer than SLICES_PER_PARTITION per
     shuffle partition, however large `rows` is. That makes the list safe to broadcast.
@@ -86,7 +89,7 @@ def hot_keys(rows: DataFrame, *keys: str) -> DataFrame:
     slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     ways = F.ceil(F.col("_rows") * slices / counts.agg(F.sum("_rows")).scalar())
-    return counts.select(*keys, ways.cast("int").alias("_ways")).where("_ways > 1")
+    return counts.select(*keys, "_rows", ways.cast("int").alias("_ways")).where("_ways > 1")
 
 
 def broadcast_or_salt(
@@ -96,19 +99,23 @@ def broadcast_or_salt(
     spread_by: Sequence[str],
     how: str = "left",
     also: str = "true",
-    hot: Callable[[], DataFrame] | None = None,
+    match_null: bool = False,
+    hot: HotKeys | None = None,
+    no_larger_than: DataFrame | None = None,
 ) -> DataFrame:
     """A `lookup` that stays balanced without adaptive execution.
 
     A dimension whose estimated size is within the limit is broadcast. Otherwise the rows of each hot
     key are spread by a hash of the expressions `spread_by`, and its dimension rows are repeated to
     match. A hash of columns lets later filters through to the scan, and gives a retried task the
-    same salts. `hot` supplies the `hot_keys` if they are known; without it `rows` is read twice.
+    same salts. `hot` supplies the `hot_keys` if they are known; without it `rows` is read twice. Spark
+    takes a join to be as large as the product of its sides, so a dimension that comes from one can be
+    sized by a frame that it is `no_larger_than`.
     """
-    if fits_broadcast(dimension):
-        return lookup(rows, F.broadcast(dimension), *keys, how=how, also=also)
+    if fits_broadcast(dimension if no_larger_than is None else no_larger_than):
+        return lookup(rows, F.broadcast(dimension), *keys, how=how, match_null=match_null, also=also)
 
-    ways = F.broadcast(hot() if hot else hot_keys(rows, *keys))
+    ways = F.broadcast((hot() if hot else hot_keys(rows, *keys)).drop("_rows"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         counted = lookup(side, ways, *keys, match_null=True).fillna(1, ["_ways"])
@@ -116,7 +123,18 @@ def broadcast_or_salt(
 
     spread = salted(rows, f"pmod(hash({', '.join(spread_by)}), _ways)")
     repeated = salted(dimension, "explode(sequence(0, _ways - 1))")
-    return lookup(spread, repeated, *keys, "_salt", how=how, also=also).drop("_salt")
+    return lookup(spread, repeated, *keys, "_salt", how=how, match_null=match_null, also=also).drop("_salt")
+
+
+def having_keys(rows: DataFrame, keys: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """The rows that equal a row of `keys` in its columns. Null is a key like any other."""
+    return broadcast_or_salt(rows, keys, *keys.columns, spread_by=spread_by, how="left_semi", match_null=True)
+
+
+def is_among(name: str, values: Collection) -> Column:
+    """Whether a column holds one of `values`, among which None stands for null."""
+    listed = F.col(name).isin([value for value in values if value is not None])
+    return listed | F.isnull(name) if None in values else listed
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

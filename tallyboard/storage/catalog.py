@@ -1,44 +1,90 @@
-"""Catalog views over the stored tables, so that any SQL client of the metastore can read them by name."""
+"""The stored tables in Spark's catalog, so that any SQL client of the metastore can read them by name."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from tallyboard.functions.text import quoted
-from tallyboard.storage.table import Table
+from tallyboard.functions.text import quoted, sql_text
+from tallyboard.storage.table import CHANGE, REMOVED, Table, Version
 
+VIEW, TABLE = "view", "table"
 
-def register(schema: str, name: str, table: Table) -> None:
-    """Point the view <schema>.<name> at the table's live rows, creating the schema if it is missing."""
-    table.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}")
-    view, query = f"{quoted(schema)}.{quoted(name)}", _live_rows_sql(table)
+
+def kind_of(spark: SparkSession, schema: str, name: str) -> str | None:
+    """Whether <schema>.<name> is a VIEW or a TABLE, or None if it does not exist."""
+    qualified = qualified_name(schema, name)
+    if not spark.catalog.tableExists(qualified):
+        return None
+    return VIEW if spark.catalog.getTable(qualified).tableType == "VIEW" else TABLE
+
+
+def qualified_name(schema: str, name: str) -> str:
+    return f"{quoted(schema)}.{quoted(name)}"
+
+
+def define_view(spark: SparkSession, schema: str, name: str, query: str) -> None:
+    """Make <schema>.<name> a lasting view of `query`, creating the schema if it is missing."""
     # CREATE OR REPLACE would drop the view first, and a reader could find it missing.
-    verb = "ALTER" if table.spark.catalog.tableExists(view) else "CREATE"
-    table.spark.sql(f"{verb} VIEW {view} AS {query}")
+    verb = "ALTER" if _make_room(spark, schema, name, keep=VIEW) else "CREATE"
+    spark.sql(f"{verb} VIEW {qualified_name(schema, name)} AS {query}")
+
+
+def register(table: Table, schema: str, name: str, as_table: bool) -> None:
+    """Point <schema>.<name> at the table's live rows.
+
+    With `as_table` it is an external table whenever the rows are one folder, as they are between jobs.
+    Otherwise it is a view, which every session follows without a REFRESH TABLE.
+    """
+    spark, live = table.spark, table.version()
+    if not as_table or len(live.folders) != 1 or live.upserts:
+        define_view(spark, schema, name, _live_rows_sql(table, live))
+        return
+    qualified, location = qualified_name(schema, name), sql_text(f"{table.path}/{live.folders[0]}")
+    columns = [(field.name, field.dataType.simpleString()) for field in StructType.fromJson(live.schema)]
+    same_shape = kind_of(spark, schema, name) == TABLE and columns == [
+        (column.name, column.dataType) for column in spark.catalog.listColumns(qualified)
+    ]
+    if _make_room(spark, schema, name, keep=TABLE if same_shape else None):
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION {location}")
+    else:
+        declared = ", ".join(f"{quoted(column)} {kind}" for column, kind in columns)
+        source = f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {location}"
+        spark.sql(f"CREATE TABLE {qualified} ({declared}) {source}")
+
+
+def _make_room(spark: SparkSession, schema: str, name: str, keep: str | None) -> bool:
+    """Drop the name's definition, but no data, unless it is of the kind to `keep`. Returns whether it stays."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}")
+    kind, qualified = kind_of(spark, schema, name), qualified_name(schema, name)
+    if kind and spark.catalog.getTable(qualified).tableType == "MANAGED":
+        raise ValueError(f"{qualified} is a managed table that holds data of its own")
+    if kind and kind != keep:
+        spark.sql(f"DROP {kind} {qualified}")
+    return kind is not None and kind == keep
 
 
-def _live_rows_sql(table: Table) -> str:
+def _live_rows_sql(table: Table, live: Version) -> str:
     """What `Table.read` returns, as SQL."""
-    live = table.version()
     fields = StructType.fromJson(live.schema)
+    columns = ", ".join(map(quoted, fields.names))
 
-    def scan(names: Sequence[str]) -> str:
-        return " UNION ALL ".join(f"SELECT * FROM parquet.{quoted(f'{table.path}/{name}')}" for name in names)
+    def scan(names: Sequence[str], selected: str) -> str:
+        return " UNION ALL ".join(f"SELECT {selected} FROM parquet.{quoted(f'{table.path}/{name}')}" for name in names)
 
-    if not live.folders:
-        nulls = (f"cast(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in fields)
-        return f"SELECT {', '.join(nulls)} WHERE false"
+    nulls = (f"cast(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in fields)
+    base = scan(live.folders, columns) or f"SELECT {', '.join(nulls)} WHERE false"
     if not live.upserts:
-        return scan(live.folders)
+        return base
     key = [quoted(name) for name in live.key]
     same_key = " AND ".join(f"base.{name} <=> upserts.{name}" for name in key)
     return f"""
-        WITH base AS ({scan(live.folders)}), upserts AS ({scan(live.upserts)})
+        WITH base AS ({base}), upserts AS ({scan(live.upserts, "*")})
         SELECT * FROM base ANTI JOIN upserts ON {same_key}
         UNION ALL
-        SELECT * EXCEPT (_version, _position)
+        SELECT {columns}
         FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(key)} ORDER BY _version DESC) AS _position
               FROM upserts)
-        WHERE _position = 1"""
+        WHERE _position = 1 AND {CHANGE} IS DISTINCT FROM '{REMOVED}'"""

@@ -35,7 +35,11 @@ class Folder:
 
     def remove_own(self, keep: Iterable[str] = ()) -> None:
         """Remove the subfolders and files that this object made, except those in `keep`."""
-        for name in self._made - set(keep):
+        self.remove_if_own(self._made - set(keep))
+
+    def remove_if_own(self, names: Iterable[str]) -> None:
+        """Remove those of the named subfolders and files that this object made."""
+        for name in self._made.intersection(names):
             self._fs.delete(self._hadoop_path(self / name), True)
             self._made.discard(name)
 
@@ -93,11 +97,11 @@ class Written:
         return self.source.sparkSession.read.schema(self.source.schema).parquet(self.path)
 
 
-def write_parquet(rows: DataFrame, path: str, measures: Mapping[str, Column]) -> Written:
-    """Write to a new folder, counting rows and taking `measures` in the same pass."""
+def write_parquet(rows: DataFrame, path: str, measures: Mapping[str, Column], by: str | None = None) -> Written:
+    """Write to a new folder, with subfolders `by` a column if one is named, and count and measure the rows."""
     observation = Observation()
     aggregates = [value.alias(name) for name, value in measures.items()]
-    rows.observe(observation, F.expr("count(*) AS _count"), *aggregates).write.parquet(path)
+    rows.observe(observation, F.expr("count(*) AS _count"), *aggregates).write.parquet(path, partitionBy=by)
     measured = dict(observation.get)
     return Written(rows, path, measured.pop("_count"), measured)
 

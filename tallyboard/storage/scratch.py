@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -48,3 +49,9 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` once, for a result that is read several times."""
         return self.write(rows).rows
+
+
+def with_working_files(spark: SparkSession, job: Callable[[Scratch], DataFrame]) -> DataFrame:
+    """Run a job that needs working files, keep its result in the shared folder, and remove the rest."""
+    with Scratch(spark) as scratch:
+        return Scratch(spark).keep(job(scratch))

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import UTC, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyboard.functions.text import quoted
-from tallyboard.operators.keys import first_per_key, lookup, stack
+from tallyboard.operators.keys import BY_INPUT_PARTITION, broadcast_if_small, first_per_key, having_keys, lookup, stack
 from tallyboard.storage.files import Folder, Written, literal_rows, write_parquet
 
 # Once this many upserts wait to be applied by readers, they are merged into one. If by then they
@@ -22,8 +23,32 @@ REWRITE_SHARE = 0.2
 # A long run, such as a stream, keeps only this many of the version files that it wrote.
 VERSION_FILES_KEPT = 50
 
+# How long a run keeps the data that it has replaced, for readers that are still at work on it.
+READER_GRACE = timedelta(hours=1)
+
+# An optional column of upserted rows. A row in which it is REMOVED deletes its key.
+CHANGE, REMOVED = "_change", "removed"
+
+PARTITION = "_partition"
+
 Notes = Mapping[str, Any]
 
+# A condition on the value that a table is partitioned by.
+PartitionFilter = Callable[[Column], Column]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Rows kept in one subfolder per value of a SQL expression, so that a reader can skip the others."""
+
+    partition_by: str
+    sort_by: str | None = None
+    """With this, each value's rows are also brought together, in few files sorted by this column."""
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn(PARTITION, F.expr(self.partition_by))
+        return rows.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, self.sort_by) if self.sort_by else rows
+
 
 @dataclass(frozen=True)
 class Version:
@@ -37,6 +62,10 @@ class Version:
     upsert_rows: int = 0
     key: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    layout: dict | None = None
+    published_at: str | None = None
+    replaced: dict[str, str] = field(default_factory=dict)
+    """The folders of earlier versions that may still exist, and when each stopped being live."""
 
     @property
     def in_use(self) -> list[str]:
@@ -50,14 +79,23 @@ def _version_file(number: int) -> str:
     return f"version-{number:010d}.json"
 
 
+def _replaced(version: Version) -> dict[str, datetime]:
+    return {name: datetime.fromisoformat(at) for name, at in version.replaced.items()}
+
+
 def _stamped(rows: DataFrame, live: Version) -> DataFrame:
-    return rows.selectExpr("*", f"{live.number + 1}L AS _version")
+    change = [] if CHANGE in rows.columns else [f"string(NULL) AS {CHANGE}"]
+    return rows.selectExpr("*", *change, f"{live.number + 1}L AS _version")
 
 
 def _latest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     return first_per_key(versions, key, [F.desc_nulls_last("_version")]).drop("_version")
 
 
+def _surviving(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    return _latest(versions, key).where(f"{CHANGE} IS DISTINCT FROM '{REMOVED}'").drop(CHANGE)
+
+
 class Table:
     """A folder of Parquet subfolders, and numbered JSON files that say which of them are live.
 
@@ -70,10 +108,18 @@ class Table:
     if it comes out null, as it does without rows, the note keeps its value.
     """
 
-    def __init__(self, spark: SparkSession, path: str, on_change: Callable[[Table], None] | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        on_change: Callable[[], object] | None = None,
+        reader_grace: timedelta = READER_GRACE,
+    ) -> None:
         self.spark = spark
         self.path = path
+        self.was_changed = False
         self._on_change = on_change
+        self._reader_grace = reader_grace
         self._folder = Folder(spark, path)
 
     def version(self) -> Version:
@@ -81,6 +127,10 @@ class Table:
         newest = self._folder.last_name("version-*.json")
         return Version(**self._folder.read_json(newest)) if newest else Version()
 
+    def versions(self) -> list[Version]:
+        """The versions that are still on record, oldest first."""
+        return [Version(**self._folder.read_json(name)) for name in self._folder.names("version-*.json")]
+
     def exists(self) -> bool:
         """Whether anything has been published."""
         return self.version().number > 0
@@ -96,23 +146,32 @@ class Table:
             return None
         return self.read().count() if live.upserts else live.folder_rows
 
-    def read(self) -> DataFrame:
-        """The live rows. The frame keeps showing this version after later changes."""
-        rows, upserts, key = self._parts()
+    def read(self, partitions: PartitionFilter | None = None) -> DataFrame:
+        """The live rows. The frame keeps showing this version until its readers' grace is over.
+
+        With `partitions`, other partitions' files are skipped. Some of their rows may still come, from
+        pending upserts or because the table has no layout, so this does not replace a filter.
+        """
+        rows, upserts, key = self._parts(self.version(), partitions)
         if upserts is None:
             return rows
-        unchanged = lookup(rows, upserts.select(*key), *key, how="anti", match_null=True)
-        return unchanged.unionByName(_latest(upserts, key))
+        unchanged = lookup(rows, broadcast_if_small(upserts.select(*key)), *key, how="anti", match_null=True)
+        return unchanged.unionByName(_surviving(upserts, key))
 
-    def read_matching(self, keys: DataFrame) -> DataFrame:
+    def read_matching(self, keys: DataFrame, partitions: PartitionFilter | None = None) -> DataFrame:
         """The live rows that match a row of `keys`, whose columns must all be part of the table's key.
 
         The files are filtered before upserts are applied, so few keys never shuffle the table.
         """
-        rows, upserts, key = self._parts()
+        rows, upserts, key = self._parts(self.version(), partitions)
         versions = rows if upserts is None else stack([rows, upserts])
-        matching = lookup(versions, keys.distinct(), *keys.columns, how="left_semi", match_null=True)
-        return matching if upserts is None else _latest(matching, key)
+        matching = having_keys(versions, keys.distinct(), spread_by=[BY_INPUT_PARTITION])
+        return matching if upserts is None else _surviving(matching, key)
+
+    def remains(self, version: Version) -> DataFrame:
+        """The rows, without upserts, that are still in storage of those that a version was published with."""
+        stored = self._folder.names("data-*")
+        return self._parts(version.but(folders=[name for name in version.folders if name in stored], upserts=[]))[0]
 
     def create(self, schema: StructType | str) -> Table:
         """Publish an empty table, unless the table exists."""
@@ -127,21 +186,30 @@ class Table:
         live = self.version()
         self._publish(live, live.but(notes={**live.notes, **notes}))
 
+    def clear(self) -> None:
+        """Remove every row, keeping the schema and the notes."""
+        live = self.version()
+        self._publish(live, live.but(folders=[], folder_rows=0, upserts=[], upsert_rows=0))
+
     def replace(
         self,
         rows: DataFrame,
         notes: Notes | None = None,
         accept: Callable[[int], bool] = lambda count: True,
+        layout: Layout | None = None,
+        at: datetime | None = None,
     ) -> int:
-        """Replace the rows and the schema, and return the number of rows written.
+        """Replace the rows, the schema and the layout, and return the number of rows written.
 
         `accept` sees that number before anything is published. It can keep the previous contents
-        by returning False or by raising.
+        by returning False or by raising. `at` stands in for the present as the time of publishing.
         """
         live = self.version()
-        name, written, notes = self._write(live, rows, notes)
+        name, written, notes = self._write(live, rows, notes, layout)
         if accept(written.count):
-            self._publish(live, Version(live.number, rows.schema.jsonValue(), [name], written.count, notes=notes))
+            folders = [name] if written.count else []
+            whole = Version(live.number, rows.schema.jsonValue(), folders, written.count, notes=notes)
+            self._publish(live, whole.but(layout=layout and asdict(layout)), at)
         return written.count
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> int:
@@ -150,7 +218,7 @@ class Table:
         if live.upserts:
             raise ValueError(f"compact {self.path} before appending: it has pending upserts")
         rows = self._conform(rows, live)
-        name, written, notes = self._write(live, rows, notes)
+        name, written, notes = self._write(live, rows, notes, live.layout and Layout(**live.layout))
         longer = live.but(
             schema=live.schema or rows.schema.jsonValue(),
             folders=[*live.folders, name] if written.count else live.folders,
@@ -161,13 +229,13 @@ class Table:
         return written.count
 
     def upsert(self, rows: DataFrame, key: Sequence[str], notes: Notes | None = None) -> int:
-        """Insert or wholly replace `rows`, which hold each key once, and return their number.
+        """Insert, wholly replace or remove `rows`, which hold each key once, and return their number.
 
         Only `rows` are written, so the cost follows the batch and not the table. Readers apply
         them over the older rows until the table is compacted. Null is a key like any other.
         """
         live = self.version()
-        if not live.folders:
+        if not live.in_use and CHANGE not in rows.columns:
             return self.append(rows, notes)
         if live.upserts and live.key != list(key):
             raise ValueError(f"{self.path} is keyed by {live.key}, not by {list(key)}")
@@ -180,51 +248,70 @@ class Table:
         return written.count
 
     def compact(self) -> None:
-        """Rewrite the live rows as one folder, which pays after a large upsert if many reads follow."""
-        self.replace(self.read())
+        """Apply any pending upserts for good, so that reading the table is a plain scan again."""
+        live = self.version()
+        if live.upserts:
+            self.replace(self.read(), layout=live.layout and Layout(**live.layout))
 
     def discard_replaced(self) -> None:
-        """Remove the data that this object wrote and that is not live.
+        """Remove the data that this object wrote and that is not live, without waiting for its readers.
 
-        Each change also does this, but spares the version that it replaces, which may still have
-        readers. Data from earlier runs is never removed; see `superseded`.
+        Each change also does this, but spares what was replaced within the readers' grace. Data from
+        earlier runs is never removed; see `superseded`.
         """
         self._tidy(self.version())
 
-    def superseded(self) -> list[str]:
-        """The data folders that are not live, for a retention job to expire while nothing writes."""
-        in_use = self.version().in_use
-        return [self._folder / name for name in self._folder.names("data-*") if name not in in_use]
+    def expire(self, replaced_by: datetime) -> None:
+        """Remove the data that this object wrote and that had been replaced by the given time."""
+        self._folder.remove_if_own(name for name, at in _replaced(self.version()).items() if at <= replaced_by)
 
-    def _parts(self) -> tuple[DataFrame, DataFrame | None, list[str]]:
-        """The live version's rows, its pending upserts if it has any, and their key."""
+    def superseded(self) -> dict[str, datetime | None]:
+        """The data folders that are not live, and when each was replaced; None if it was never published."""
         live = self.version()
-        if not live.number:
+        replaced = _replaced(live)
+        stored = self._folder.names("data-*")
+        return {self._folder / name: replaced.get(name) for name in stored if name not in live.in_use}
+
+    def _parts(
+        self, version: Version, partitions: PartitionFilter | None = None
+    ) -> tuple[DataFrame, DataFrame | None, list[str]]:
+        """A version's rows, its pending upserts if it has any, and their key."""
+        if not version.number:
             raise FileNotFoundError(f"no table has been published at {self.path}")
 
         def scan(names: Sequence[str], *extra: StructField) -> DataFrame:
-            schema = StructType([*StructType.fromJson(live.schema), *extra])
+            schema = StructType([*StructType.fromJson(version.schema), *extra])
             if not names:
                 return literal_rows(self.spark, [], schema).limit(0)
             return self.spark.read.schema(schema).parquet(*(self._folder / name for name in names))
 
-        upserts = scan(live.upserts, StructField("_version", LongType())) if live.upserts else None
-        return scan(live.folders), upserts, live.key
+        if version.layout and version.folders:
+            (value,) = scan([]).select(F.expr(version.layout["partition_by"]).alias(PARTITION)).schema
+            rows = stack(scan([name], value) for name in version.folders)
+            rows = (rows.where(partitions(F.col(PARTITION))) if partitions else rows).drop(PARTITION)
+        else:
+            rows = scan(version.folders)
+        stamps = StructField(CHANGE, StringType()), StructField("_version", LongType())
+        return rows, scan(version.upserts, *stamps) if version.upserts else None, version.key
 
     def _conform(self, rows: DataFrame, live: Version) -> DataFrame:
         """`rows` in the table's column order; an error unless names and types are the same."""
         if not live.number:
             return rows
         stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(live.schema)}
+        stored |= {CHANGE: "string"} if CHANGE in rows.columns else {}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"{self.path} holds {stored}, but the rows are {dict(rows.dtypes)}")
         return rows if rows.columns == list(stored) else rows.selectExpr(*map(quoted, stored))
 
-    def _write(self, live: Version, rows: DataFrame, notes: Notes | None) -> tuple[str, Written, dict]:
+    def _write(
+        self, live: Version, rows: DataFrame, notes: Notes | None, layout: Layout | None = None
+    ) -> tuple[str, Written, dict]:
         notes = notes or {}
         name = self._folder.new_subfolder("data")
         measures = {note: value for note, value in notes.items() if isinstance(value, Column)}
-        written = write_parquet(rows, self._folder / name, measures)
+        arranged = layout.arrange(rows) if layout else rows
+        written = write_parquet(arranged, self._folder / name, measures, by=PARTITION if layout else None)
         known = {note: value for note, value in {**notes, **written.measures}.items() if value is not None}
         return name, written, {**live.notes, **known}
 
@@ -233,17 +320,23 @@ class Table:
         if live.upsert_rows >= REWRITE_SHARE * live.folder_rows:
             self.compact()
             return
-        _, upserts, key = self._parts()
+        _, upserts, key = self._parts(live)
         name, written, _ = self._write(live, _stamped(_latest(upserts, key), live), None)
         self._publish(live, live.but(upserts=[name], upsert_rows=written.count))
 
-    def _publish(self, live: Version, changed: Version) -> None:
-        if changed != live:
-            new = changed.but(number=live.number + 1)
-            self._folder.create_json(_version_file(new.number), asdict(new))
-            if self._on_change:
-                self._on_change(self)
-            self._tidy(new, spared=live.in_use)
+    def _publish(self, live: Version, changed: Version, at: datetime | None = None) -> None:
+        if changed == live:
+            return
+        now = at or datetime.now(UTC)
+        stored = self._folder.names("data-*") if live.replaced else []
+        replaced = {name: since for name, since in live.replaced.items() if name in stored}
+        replaced |= {name: now.isoformat() for name in live.in_use if name not in changed.in_use}
+        new = changed.but(number=live.number + 1, published_at=now.isoformat(), replaced=replaced)
+        self._folder.create_json(_version_file(new.number), asdict(new))
+        self.was_changed = True
+        if self._on_change:
+            self._on_change()
+        self._tidy(new, spared=[name for name, since in _replaced(new).items() if now - since < self._reader_grace])
 
     def _tidy(self, live: Version, spared: Sequence[str] = ()) -> None:
         recent = (_version_file(live.number - age) for age in range(VERSION_FILES_KEPT))

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyboard.storage.catalog import register
+from tallyboard.session import side_by_side
+from tallyboard.storage.catalog import qualified_name, register
+from tallyboard.storage.files import Folder
 from tallyboard.storage.scratch import Scratch
-from tallyboard.storage.table import Table
+from tallyboard.storage.table import READER_GRACE, Table
 
 PRODUCTION = "prod"
 
@@ -21,10 +25,18 @@ MARTS = "marts"
 SNAPSHOTS = "snapshots"
 QUARANTINE = "quarantine"
 AUDIT = "audit"
+SCREENED = "screened"
+LIVE = "live"
+MIRROR = "mirror"
+ML = "ml"
+
+TABLE_LAYERS = (RAW, SEEDS, STAGING, MARTS, SNAPSHOTS, QUARANTINE, AUDIT, SCREENED, LIVE, MIRROR, ML)
+
+_NAME = r"[A-Za-z][A-Za-z0-9_]*"
 
 
 def _identifier(name: str) -> str:
-    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
+    if not re.fullmatch(_NAME, name):
         raise ValueError(f"{name!r} is not a name of letters, digits and underscores")
     return name
 
@@ -33,7 +45,7 @@ class Warehouse:
     """Tables at <root>/<schema>/<name>. Schemas are created with their first table.
 
     Targets can share a root: each has schemas of its own, so a trial build cannot touch production.
-    With `in_catalog`, every change to a table also updates the catalog view <schema>.<name>.
+    With `in_catalog`, every change to a table also updates <schema>.<name> in Spark's catalog.
     """
 
     def __init__(
@@ -43,18 +55,20 @@ class Warehouse:
         target: str = PRODUCTION,
         default_schema: str = "default",
         in_catalog: bool = False,
+        reader_grace: timedelta = READER_GRACE,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.target = _identifier(target)
         self.default_schema = _identifier(default_schema)
         self.in_catalog = in_catalog
+        self.reader_grace = reader_grace
         self._tables: dict[str, Table] = {}
 
     @classmethod
-    def scratch(cls, spark: SparkSession, target: str = PRODUCTION) -> Warehouse:
+    def scratch(cls, spark: SparkSession, target: str = PRODUCTION, **options: Any) -> Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, Scratch(spark).new_path(), target)
+        return cls(spark, Scratch(spark).new_path(), target, **options)
 
     def schema(self, layer: str | None) -> str:
         """The layer's name for prod and <target>_<layer> otherwise; the default without a layer."""
@@ -70,16 +84,32 @@ class Warehouse:
         """A table of this target, whether or not it exists yet."""
         path = self.path(layer, name)
         if path not in self._tables:
-            on_change = partial(register, self.schema(layer), name) if self.in_catalog else None
-            self._tables.setdefault(path, Table(self.spark, path, on_change))
+            on_change = partial(self.register, layer, name) if self.in_catalog else None
+            self._tables.setdefault(path, Table(self.spark, path, on_change, self.reader_grace))
         return self._tables[path]
 
+    def register(self, layer: str | None, name: str) -> str:
+        """Point the catalog at a table's live rows, and return its name there. Marts are listed as tables."""
+        register(self.table(layer, name), self.schema(layer), name, as_table=layer == MARTS)
+        return qualified_name(self.schema(layer), name)
+
+    def stored_tables(self) -> dict[tuple[str, str], Table]:
+        """Every table of this target that is found in storage, by layer and name."""
+        folders = {layer: Folder(self.spark, f"{self.root}/{self.schema(layer)}") for layer in TABLE_LAYERS}
+        found = ((layer, name) for layer, folder in folders.items() for name in folder.names("*"))
+        tables = {(layer, name): self.table(layer, name) for layer, name in found if re.fullmatch(_NAME, name)}
+        return {place: table for place, table in tables.items() if table.exists()}
+
     def publish_view(self, layer: str | None, name: str, rows: DataFrame) -> str:
         """Let this session's SQL read `rows` as <schema>__<name>, and return that name."""
         view = f"{self.schema(layer)}__{_identifier(name)}"
         rows.createOrReplaceTempView(view)
         return view
 
+    def compact(self) -> None:
+        """End a job that merged: apply its upserts once, so that no later reader has to."""
+        side_by_side(self.spark, Table.compact, [table for table in self._tables.values() if table.was_changed])
+
     def discard_replaced(self) -> None:
         """Remove the data that was written through this object and is not live."""
         for table in self._tables.values():

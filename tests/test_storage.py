@@ -1,12 +1,15 @@
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyboard.clock import DEFAULT_CLOCK, Clock
 from tallyboard.storage import table as table_module
+from tallyboard.storage.retention import sweep
 from tallyboard.storage.scratch import Scratch
-from tallyboard.storage.table import Table
+from tallyboard.storage.table import CHANGE, REMOVED, Layout, Table
 from tallyboard.storage.warehouse import MARTS, Warehouse
 from tests.support import breaking, frame, rows_of
 
@@ -41,10 +44,11 @@ def test_a_failed_change_leaves_rows_and_notes_as_they_were(table, pairs, change
     assert (rows_of(table.read()), table.notes()) == ([("a", 1)], {"mark": 1})
 
 
-def test_replacing_changes_the_schema_and_spares_readers_of_the_previous_version(spark, table, pairs):
+def test_replacing_changes_the_schema_and_spares_readers_of_earlier_versions(spark, table, pairs):
     table.replace(pairs(("a", 1)))
     reader = table.read()
-    table.replace(spark.range(2))
+    for count in (4, 3, 2):
+        table.replace(spark.range(count))
     assert rows_of(reader) == [("a", 1)]
     assert rows_of(Table(spark, table.path).read()) == [(0,), (1,)]
 
@@ -60,6 +64,34 @@ def test_only_data_written_in_this_run_is_discarded(spark, table, pairs):
     assert rows_of(table.read()) == [("a", 2)]
 
 
+def test_a_long_run_removes_its_replaced_data_once_the_readers_grace_is_over(table, pairs):
+    for minutes in (0, 10, 20, 75):
+        table.replace(pairs(("a", minutes)), at=DEFAULT_CLOCK.now + timedelta(minutes=minutes))
+    assert [rows_of(table.remains(version)) for version in table.versions()] == [[], [("a", 10)], [("a", 20)], [("a", 75)]]
+
+
+def test_a_sweep_lists_expired_data_of_earlier_runs_and_removes_only_that_of_its_own(spark, warehouse, pairs):
+    later = Warehouse(spark, warehouse.root, reader_grace=timedelta.max)
+    for day, run in enumerate([warehouse, later, later, later]):
+        run.table(MARTS, "pairs").replace(pairs(("a", day)), at=DEFAULT_CLOCK.now + timedelta(day))
+    table, clock = later.table(MARTS, "pairs"), Clock(DEFAULT_CLOCK.now + timedelta(4))
+    record = sweep(later, clock, grace=timedelta(2))
+    assert [table.remains(version).count() for version in table.versions()] == [1, 0, 1, 1]
+    assert [removed for _, removed in rows_of(record.read(), "replaced_at", "is_removed")] == [False, True]
+    assert record.version() == sweep(later, clock, grace=timedelta(2)).version()
+
+
+def test_a_partitioned_table_keeps_its_rows_and_layout_through_removals_and_compaction(table, pairs):
+    table.replace(pairs(("a", 1), ("b", 2), ("c", None)), layout=Layout("value % 2", sort_by="key"))
+    table.append(pairs(("d", 3)))
+    table.upsert(pairs(("a", None)).withColumn(CHANGE, F.lit(REMOVED)), ["key"])
+    table.upsert(pairs(("b", 5)), ["key"])
+    before = rows_of(table.read())
+    table.compact()
+    assert before == rows_of(table.read()) == [("b", 5), ("c", None), ("d", 3)]
+    assert rows_of(table.read(partitions=lambda odd: odd == 1)) == [("b", 5), ("d", 3)]
+
+
 def test_appending_keeps_repeats_and_earlier_files(table, pairs):
     table.append(pairs(("a", 1)))
     files = {path: path.stat().st_mtime_ns for path in Path(table.path).rglob("*.parquet")}
@@ -139,7 +171,10 @@ def test_a_catalog_view_follows_every_change(spark, tmp_path, pairs):
         lambda: table.append(pairs(("b", 1))),
         lambda: table.upsert(pairs(("a", 2), (None, 2)), ["key"]),
         lambda: table.upsert(pairs(("a", 3)), ["key"]),
+        lambda: table.upsert(pairs(("b", 0)).withColumn(CHANGE, F.lit(REMOVED)), ["key"]),
+        table.compact,
         lambda: table.replace(spark.range(2)),
+        lambda: table.replace(spark.range(3), layout=Layout("id % 2")),
     ]
     for change in changes:
         change()
