@@ -13,7 +13,7 @@ from tallyboard.models.codes import REACTIONS
 from tallyboard.models.entries import IS_PUBLISHED, with_manager
 from tallyboard.models.managers import is_recent, with_health
 from tallyboard.models.teams import team_members
-from tallyboard.operators.keys import drop_copies, lookup, stack
+from tallyboard.operators.keys import broadcast_or_salt, drop_copies, stack
 
 # A manager reaches a stage by meeting its condition and those of all stages before it.
 FUNNEL_STAGES = {
@@ -30,7 +30,7 @@ def activation_funnel(dim_managers: DataFrame, entries: DataFrame, boards: DataF
     The median is exact. Spark keeps one counter per distinct value for it, and these are days.
     """
     activations = (
-        with_manager(entries.where(IS_PUBLISHED), boards)
+        with_manager(entries.where(IS_PUBLISHED), boards, has_copies=True)
         .where("NOT is_self_entry")
         .groupBy("manager_id")
         .agg(F.expr("true AS is_activated"), F.expr("min(created_at) AS activated_at"))
@@ -160,8 +160,10 @@ def announcement_engagement(
             F.expr("min(created_at) AS first_reaction_at"),
         )
     )
+    on_boards = broadcast_or_salt(per_person, posts, "announcement_id", spread_by=["user_id"], how="inner")
+    joins = memberships.select("board_id", "user_id")
     per_post = (
-        lookup(lookup(per_person, posts, "announcement_id", how="inner"), members, "board_id", "user_id")
+        broadcast_or_salt(on_boards, members, "board_id", "user_id", spread_by=["announcement_id"], no_larger_than=joins)
         .groupBy("announcement_id")
         .agg(
             *(F.expr(f"sum({name}) AS {name}") for name in tallies),
@@ -171,7 +173,8 @@ def announcement_engagement(
     )
     team_sizes = members.groupBy("board_id").agg(F.expr("count(*) AS team_size"))
     return (
-        lookup(posts.join(per_post, "announcement_id", "left"), team_sizes, "board_id")
+        broadcast_or_salt(posts, team_sizes, "board_id", spread_by=["announcement_id"], no_larger_than=joins)
+        .join(per_post, "announcement_id", "left")
         .fillna(0, [*tallies, "team_size", "members_reacting"])
         .select(
             "announcement_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.numbers import money_total
 from tallyboard.models.managers import IS_MANAGER
 from tallyboard.operators.graph import connected_components, nearest_roots
-from tallyboard.operators.keys import lookup
+from tallyboard.operators.keys import broadcast_or_salt
 from tallyboard.storage.scratch import Scratch
 
 
@@ -17,7 +17,7 @@ def reporting_links(users: DataFrame, members: DataFrame) -> DataFrame:
     known = users.select("user_id").distinct()
     links = members.selectExpr("user_id AS src", "manager_id AS dst")
     for end in ("src", "dst"):
-        links = lookup(links, known.toDF(end), end, how="left_semi")
+        links = broadcast_or_salt(links, known.toDF(end), end, spread_by=["src", "dst"], how="left_semi")
     return links.distinct()
 
 
@@ -61,4 +61,5 @@ def account_clusters(
         F.expr("count_if(is_manager) AS account_managers"),
         money_total("mrr_amount").alias("account_mrr"),
     )
-    return lookup(people.select("user_id", "component"), accounts, "component").drop("component")
+    placed = broadcast_or_salt(people.select("user_id", "component"), accounts, "component", spread_by=["user_id"])
+    return placed.drop("component")

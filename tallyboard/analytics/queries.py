@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard.analytics import engagement, organisation, revenue, sketches, support, usage
 from tallyboard.clock import DEFAULT_CLOCK, Clock
 from tallyboard.functions.text import parse_or_null
 from tallyboard.models.entries import team_entries
-from tallyboard.models.managers import managers
+from tallyboard.models.managers import first_recent_day, managers
 from tallyboard.models.registry import Inputs, Models, read_models
 from tallyboard.models.staging import typed
 from tallyboard.models.subscriptions import subscription_history, with_mrr
@@ -16,7 +18,7 @@ from tallyboard.models.teams import team_members
 from tallyboard.operators.history import replay_history, version_at
 from tallyboard.operators.keys import drop_copies, stack
 from tallyboard.sources.tables import INSTANT, PRICE_LIST, USERS
-from tallyboard.storage.scratch import Scratch
+from tallyboard.storage.scratch import with_working_files
 from tallyboard.storage.warehouse import MARTS, Warehouse
 
 
@@ -63,8 +65,9 @@ def health_history(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_C
 
 def team_participation(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """The share of each team that published lately, and who published most."""
-    staged = read_models(spark, inputs, "stg_boards", "stg_memberships", "stg_entries")
-    return engagement.team_participation(*staged, clock.today)
+    models = Models.over(spark, inputs)
+    lately = models.entries_dated(first_recent_day(clock.today), clock.today)
+    return engagement.team_participation(*models.several("stg_boards", "stg_memberships").values(), lately, clock.today)
 
 
 def announcement_engagement(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -80,7 +83,8 @@ def usage_quota_by_quarter(spark: SparkSession, inputs: Inputs, quota: int = usa
 
 def usage_by_plan_in_force(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Feature usage by the plan that its user had at that moment."""
-    return usage.usage_by_plan(*read_models(spark, inputs, "stg_usage_events", "stg_subscriptions"))
+    staged = read_models(spark, inputs, "stg_usage_events", "stg_subscriptions")
+    return with_working_files(spark, partial(usage.usage_by_plan, *staged))
 
 
 def entry_employee_as_of(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -108,13 +112,14 @@ def support_before_churn(spark: SparkSession, inputs: Inputs) -> DataFrame:
         spark, inputs, "stg_subscriptions", PRICE_LIST, "stg_support_requests", "stg_boards", "stg_memberships"
     )
     history = subscription_history(subscriptions, pricing)
-    return support.support_before_churn(history, requests, team_members(boards, memberships), Scratch(spark))
+    members = team_members(boards, memberships)
+    return with_working_files(spark, partial(support.support_before_churn, history, requests, members))
 
 
 def reporting_chain(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each user's place in the hierarchy that arises when managers are on other managers' boards."""
     users, boards, memberships = read_models(spark, inputs, "stg_users", "stg_boards", "stg_memberships")
-    return organisation.reporting_chain(users, team_members(boards, memberships), Scratch(spark))
+    return with_working_files(spark, partial(organisation.reporting_chain, users, team_members(boards, memberships)))
 
 
 def account_clusters(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -122,7 +127,8 @@ def account_clusters(spark: SparkSession, inputs: Inputs) -> DataFrame:
     users, boards, memberships, current = read_models(
         spark, inputs, "stg_users", "stg_boards", "stg_memberships", "int_subscriptions_current"
     )
-    return organisation.account_clusters(users, team_members(boards, memberships), current, Scratch(spark))
+    members = team_members(boards, memberships)
+    return with_working_files(spark, partial(organisation.account_clusters, users, members, current))
 
 
 def approx_active_users(spark: SparkSession, inputs: Inputs) -> DataFrame:

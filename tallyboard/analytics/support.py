@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.functions.calendar import MICROS_PER_DAY, hour_number
-from tallyboard.operators.keys import lookup, stack
+from tallyboard.functions.calendar import MICROS_PER_DAY
+from tallyboard.operators.keys import broadcast_or_salt, having_keys, stack
 from tallyboard.operators.timeline import aggregate_earlier, with_next_instant
 from tallyboard.storage.scratch import Scratch
 
@@ -34,19 +34,19 @@ def support_before_churn(
         )
     )
     accounts = churns.select("manager_id").distinct()
-    people = (
-        lookup(members.select("manager_id", "user_id"), accounts, "manager_id", how="left_semi")
+    people = scratch.keep(
+        having_keys(members.select("manager_id", "user_id"), accounts, spread_by=["user_id"])
         .unionByName(accounts.selectExpr("manager_id", "manager_id AS user_id"))
         .distinct()
     )
-    steps = scratch.keep(_steps(requests, lookback_days).join(people, "user_id").drop("user_id"))
+    steps = _steps(requests, lookback_days, scratch)
+    steps = scratch.keep(broadcast_or_salt(steps, people, "user_id", spread_by=["instant"], how="inner"))
 
     # A churn event sorts before the steps of its own instant, so the window is [start, event).
     totals = aggregate_earlier(
         stack([churns, steps]),
         key="manager_id",
-        order=["instant", F.isnull("subscription_id")],
-        slices=[hour_number("instant")],
+        order=["instant", "subscription_id", "user_id"],
         aggregates={**dict.fromkeys(COUNTS, F.sum), "last_request_at": F.max},
     )
     return totals.where("subscription_id IS NOT NULL").selectExpr(
@@ -58,13 +58,13 @@ def support_before_churn(
     )
 
 
-def _steps(requests: DataFrame, lookback_days: int) -> DataFrame:
+def _steps(requests: DataFrame, lookback_days: int, scratch: Scratch) -> DataFrame:
     """How each user's requests change the counts over time.
 
     A user counts as a requester from each request until it expires or their next one takes over,
     so they count once at any instant.
     """
-    sent = (
+    sent = scratch.keep(
         requests.select("support_request_id", "user_id", "request_type", "created_at")
         .where("user_id IS NOT NULL AND created_at IS NOT NULL")
         .distinct()

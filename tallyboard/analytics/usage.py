@@ -9,6 +9,7 @@ from tallyboard.functions.calendar import period_start, utc_day
 from tallyboard.models.codes import DEFAULT_PLAN
 from tallyboard.models.subscriptions import HISTORY_ORDER
 from tallyboard.operators.timeline import as_of_join
+from tallyboard.storage.scratch import Scratch
 
 # Uses of one feature that a user is allowed per quarter.
 DEFAULT_QUOTA = 5
@@ -35,11 +36,11 @@ def quota_usage(events: DataFrame, quota: int = DEFAULT_QUOTA) -> DataFrame:
     )
 
 
-def usage_by_plan(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def usage_by_plan(events: DataFrame, subscriptions: DataFrame, scratch: Scratch) -> DataFrame:
     """Events and users per month, feature and the plan that the user had at the moment of use."""
     created_at, *tie_breaks = HISTORY_ORDER
     attributed = as_of_join(
-        events.where(IS_PLACED).select("usage_event_id", "user_id", "feature", "created_at").distinct(),
+        scratch.keep(events.where(IS_PLACED).select("usage_event_id", "user_id", "feature", "created_at").distinct()),
         subscriptions.where(IS_PLACED).select("user_id", "plan", *HISTORY_ORDER).distinct(),
         key="user_id",
         event_time="created_at",

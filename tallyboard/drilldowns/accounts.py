@@ -63,12 +63,14 @@ def demo_boards(spark: SparkSession, inputs: Inputs, email_pattern: str = DEMO_E
 
 
 def board_headcounts(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """Distinct memberships and distinct people per board; they differ where someone joined twice."""
-    return (
-        Models.over(spark, inputs)["stg_memberships"]
+    """Distinct memberships and distinct people of every board; they differ where someone joined twice."""
+    boards, memberships = read_models(spark, inputs, "stg_boards", "stg_memberships")
+    counts = (
+        memberships.where("user_id IS NOT NULL")
         .groupBy("board_id")
         .agg(F.expr("count(DISTINCT membership_id) AS memberships"), F.expr("count(DISTINCT user_id) AS people"))
     )
+    return teams.for_every_board(boards, counts)
 
 
 def team_members(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyboard.clock import DEFAULT_CLOCK, Clock
 from tallyboard.functions.calendar import utc_day
-from tallyboard.models import entries, managers
+from tallyboard.models import entries, managers, teams
 from tallyboard.models.codes import ENTRY_STATUSES
 from tallyboard.models.registry import Inputs, Models, read_models
-from tallyboard.operators.keys import drop_copies, lookup
+from tallyboard.operators.keys import BY_INPUT_PARTITION, broadcast_or_salt, drop_copies
 
 
 def _staged(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -23,7 +23,7 @@ def _enriched(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def recent_entries(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """The entries that count as recent on the run date, including any dated ahead of it."""
-    recent = _staged(spark, inputs).where(managers.is_recent(F.lit(clock.today)))
+    recent = Models.over(spark, inputs).entries_dated(managers.first_recent_day(clock.today))
     return recent.select("entry_id", "board_id", "employee_id", "entry_date").distinct()
 
 
@@ -48,7 +48,9 @@ def entry_managers(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def orphan_entries(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The entries whose board is not set or no longer exists."""
     staged, boards = read_models(spark, inputs, "stg_entries", "stg_boards")
-    return lookup(staged.select("entry_id", "board_id"), boards.select("board_id"), "board_id", how="anti").distinct()
+    known, spread_by = boards.select("board_id").distinct(), ["entry_id", BY_INPUT_PARTITION]
+    orphans = broadcast_or_salt(staged, known, "board_id", spread_by=spread_by, how="anti")
+    return orphans.select("entry_id", "board_id").distinct()
 
 
 def first_entries(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -65,7 +67,8 @@ def first_entry_flags(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def board_entry_statuses(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many of each board's entries are drafts, wait for approval and are published."""
     counts = (F.expr(f"count_if(status = '{status}') AS {status}") for status in ENTRY_STATUSES)
-    return drop_copies(_staged(spark, inputs), "entry_id").groupBy("board_id").agg(*counts)
+    staged, boards = read_models(spark, inputs, "stg_entries", "stg_boards")
+    return teams.for_every_board(boards, drop_copies(staged, "entry_id").groupBy("board_id").agg(*counts))
 
 
 def team_entry_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -75,14 +78,16 @@ def team_entry_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def team_activation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether any team entry is published, per board owner who has team entries."""
-    placed = entries.with_manager(*read_models(spark, inputs, "stg_entries", "stg_boards"))
+    placed = entries.with_manager(*read_models(spark, inputs, "stg_entries", "stg_boards"), has_copies=True)
     return managers.team_activity(placed).select("manager_id", "is_activated")
 
 
-def health_deadlines(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The days on which each active board owner turns at risk and churning, if no entry follows."""
-    placed = entries.with_manager(*read_models(spark, inputs, "stg_entries", "stg_boards"))
-    return managers.team_activity(placed).selectExpr(
+def health_deadlines(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """When each board owner who is not yet churning turns at risk and churning, if no entry follows."""
+    models = Models.over(spark, inputs)
+    recent = models.entries_dated(managers.first_recent_day(clock.today))
+    active = managers.team_activity(entries.with_manager(recent, models["stg_boards"], has_copies=True))
+    return active.selectExpr(
         "manager_id",
         f"date_add(last_entry_at, {managers.HEALTHY_DAYS + 1}) AS at_risk_on",
         f"date_add(last_entry_at, {managers.AT_RISK_DAYS + 1}) AS churning_on",

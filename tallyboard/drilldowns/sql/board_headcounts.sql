@@ -1,3 +1,3 @@
-SELECT boardId AS board_id, count(DISTINCT id) AS memberships, count(DISTINCT userId) AS people
-FROM memberships
-GROUP BY boardId
+SELECT b.id AS board_id, count(DISTINCT m.id) AS memberships, count(DISTINCT m.userId) AS people
+FROM boards b LEFT JOIN memberships m ON m.boardId = b.id AND m.userId IS NOT NULL
+GROUP BY b.id

@@ -1,2 +1,3 @@
 -- uses: int_board_team_size
-SELECT manager_id, sum(team_size)::BIGINT AS team_size FROM int_board_team_size GROUP BY manager_id
+SELECT manager_id, sum(team_size)::BIGINT AS team_size
+FROM int_board_team_size WHERE manager_id IS NOT NULL GROUP BY manager_id

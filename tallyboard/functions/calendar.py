@@ -24,20 +24,12 @@ GRAINS = {
 }
 
 
-def _whole_units(instant: str, micros_per_unit: int) -> str:
-    # div cuts towards zero, so the count starts long before any real instant and is then shifted back.
-    head_start = 10_000_000 * MICROS_PER_DAY
-    return f"(unix_micros({instant}) + {head_start}) div {micros_per_unit} - {head_start // micros_per_unit}"
-
-
 def utc_day(instant: str) -> Column:
     """The UTC calendar day of a timestamp column."""
-    return F.expr(f"date_from_unix_date(int({_whole_units(instant, MICROS_PER_DAY)}))")
-
-
-def hour_number(instant: str) -> Column:
-    """Whole hours from the epoch to a timestamp column; never falls as the timestamp rises."""
-    return F.expr(_whole_units(instant, MICROS_PER_HOUR))
+    # div cuts towards zero, so the count starts long before any real instant and is then shifted back.
+    head_start = 10_000_000
+    days = f"(unix_micros({instant}) + {head_start * MICROS_PER_DAY}) div {MICROS_PER_DAY} - {head_start}"
+    return F.expr(f"date_from_unix_date(int({days}))")
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

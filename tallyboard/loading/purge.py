@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.models.managers import IS_MANAGER
-from tallyboard.operators.keys import BY_INPUT_PARTITION, broadcast_or_salt, lookup
+from tallyboard.operators.keys import BY_INPUT_PARTITION, broadcast_or_salt, having_keys
 from tallyboard.operators.summaries import summarise_tables
 from tallyboard.session import side_by_side
 from tallyboard.sources.landed import LandedSource
 from tallyboard.sources.tables import SOURCE_TABLES
 from tallyboard.storage.files import literal_rows
+from tallyboard.storage.retention import list_replaced
 from tallyboard.storage.scratch import Scratch
 from tallyboard.storage.table import Table
 from tallyboard.storage.warehouse import AUDIT, RAW, Warehouse
@@ -44,14 +45,14 @@ def matching_accounts(users: DataFrame, email_pattern: str) -> DataFrame:
 def boards_managed_by(boards: DataFrame, users: DataFrame) -> DataFrame:
     """The raw boards that belong to a manager among the raw `users`."""
     owners = users.where(IS_MANAGER).selectExpr("id AS managerId")
-    return lookup(boards, owners, "managerId", how="left_semi")
+    return having_keys(boards, owners.distinct(), spread_by=["id"])
 
 
 def purge_accounts(warehouse: Warehouse, email_pattern: str = DEMO_EMAIL_PATTERN) -> Table:
     """Delete the matching users with their own records and their boards, and store a report.
 
     What they wrote on other managers' boards stays, and so do reactions. A table that loses
-    nothing is not rewritten.
+    nothing is not rewritten. Older folders still hold the rows; they are listed in `replaced_data`.
     """
     spark, landed = warehouse.spark, LandedSource(warehouse)
     before = side_by_side(spark, landed.read, SOURCE_TABLES)
@@ -89,4 +90,5 @@ def purge_accounts(warehouse: Warehouse, email_pattern: str = DEMO_EMAIL_PATTERN
         .selectExpr("table_name", "rows_before", "row_count AS rows_after", "ids_deleted")
     )
     warehouse.discard_replaced()
+    list_replaced(warehouse)
     return report

@@ -5,18 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyboard.functions.text import quoted
-from tallyboard.operators.keys import BY_INPUT_PARTITION, broadcast_or_salt, stack
+from tallyboard.operators.keys import BY_INPUT_PARTITION, broadcast_if_small, broadcast_or_salt, stack
 from tallyboard.quality.assertions import Assertion
 from tallyboard.quality.suite import of_kind
 from tallyboard.session import side_by_side
 from tallyboard.sources.base import FrameSource, Source
 from tallyboard.sources.tables import SOURCE_TABLES, SourceTable
 from tallyboard.storage.scratch import Scratch
-from tallyboard.storage.warehouse import QUARANTINE, Warehouse
-
-SCREENED = "screened"
+from tallyboard.storage.warehouse import QUARANTINE, SCREENED, Warehouse
 
 
 def _rules(table_name: str, check: str) -> list[Assertion]:
@@ -51,24 +49,26 @@ def screen(warehouse: Warehouse, source: Source) -> Source:
     """Replace each table's screened copy and its quarantine, and return the screened tables.
 
     A record that lacks a required value, points at a parent that was not kept or holds an unlisted
-    code loses every copy. One that is merely repeated keeps one copy. The quarantine holds each
-    such record whole, once, with its `reason` and the number of copies in `rows_quarantined`.
+    code loses every copy. One that is merely repeated keeps one copy. The quarantine holds every
+    removed row whole, with its `reason`, so both tables together are the input.
     """
     kept: dict[str, DataFrame] = {}
 
     def screen_table(name: str) -> DataFrame:
-        raw = source.read(name)
-        columns = [quoted(column) for column in raw.columns]
-        quarantine, screened = warehouse.table(QUARANTINE, name), warehouse.table(SCREENED, name)
+        raw, screened = source.read(name), warehouse.table(SCREENED, name)
         with Scratch(warehouse.spark) as scratch:
             # Once stored, the ids have a known size: if they are few, no whole row is shuffled.
             reasons = scratch.keep(_rejected_ids(raw, SOURCE_TABLES[name], kept))
-            copies = broadcast_or_salt(raw, reasons, "id", spread_by=[BY_INPUT_PARTITION], how="inner").groupBy(*columns, "reason").count()
-            removed = "count - int(reason = 'repeated_row') AS rows_quarantined"
-            quarantine.replace(copies.selectExpr(*columns, "reason", removed))
-        rejected = quarantine.read()
-        sound = broadcast_or_salt(raw, rejected.select("id"), "id", spread_by=[BY_INPUT_PARTITION], how="anti")
-        screened.replace(sound.unionByName(rejected.where("reason = 'repeated_row'").select(*columns)))
+            sound, suspects = (
+                broadcast_or_salt(raw, reasons, "id", spread_by=[BY_INPUT_PARTITION], how=how)
+                for how in ("anti", "inner")
+            )
+            # Stored numbers tell copies apart, so that one can be spared without bringing them all together.
+            numbered = scratch.keep(suspects.withColumn("_row", F.monotonically_increasing_id()))
+            repeats = numbered.where("reason = 'repeated_row'").groupBy("id")
+            spared = broadcast_if_small(repeats.agg(F.expr("min(_row) AS _row")).select("_row"))
+            warehouse.table(QUARANTINE, name).replace(numbered.join(spared, "_row", "anti").drop("_row"))
+            screened.replace(sound.unionByName(numbered.join(spared, "_row", "semi").drop("_row", "reason")))
         return screened.read()
 
     children = [name for name in SOURCE_TABLES if _rules(name, "relationships")]
@@ -79,9 +79,8 @@ def screen(warehouse: Warehouse, source: Source) -> Source:
 
 def quarantine_report(warehouse: Warehouse) -> DataFrame:
     """One row per quarantined record of any table, as the last `screen` stored it."""
-    return stack(
-        warehouse.table(QUARANTINE, name)
-        .read()
-        .selectExpr(f"'{name}' AS table_name", "id", "reason", "rows_quarantined")
+    removed = stack(
+        warehouse.table(QUARANTINE, name).read().selectExpr(f"'{name}' AS table_name", "id", "reason")
         for name in SOURCE_TABLES
     )
+    return removed.groupBy("table_name", "id", "reason").agg(F.expr("count(*) AS rows_quarantined"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard.metrics.queries import report
 from tallyboard.metrics.request import Request
+from tallyboard.models.registry import Inputs
 
 
 def _monthly(spark: SparkSession, inputs: Inputs, metric: str) -> DataFrame:

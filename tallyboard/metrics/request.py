@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.calendar import GRAINS, first_day, period_start, utc_day
 from tallyboard.functions.numbers import ratio
-from tallyboard.metrics.definitions import MANAGERS, METRICS, Mart, Ratio, ToDate, Total
-from tallyboard.operators.keys import lookup, stack
+from tallyboard.metrics.definitions import ENTRIES, MANAGERS, METRICS, Mart, Ratio, ToDate, Total
+from tallyboard.operators.keys import is_among, lookup, stack
 from tallyboard.operators.series import CALENDAR_END, CALENDAR_START, fill_gaps, to_date
+from tallyboard.storage.warehouse import MARTS, Warehouse
 
 METRIC_TIME = "metric_time"
 
@@ -41,9 +42,9 @@ class Request:
     start: date | None = None
     end: date | None = None
     where: Mapping[str, Sequence] = field(default_factory=dict)
-    """The values to keep per dimension, such as one manager's id."""
+    """The values to keep per dimension, such as one manager's id. None selects the null group."""
     fill_gaps: bool = False
-    """Whether periods without data get a row of zeros."""
+    """Whether periods without data get a row of zeros: those of the range, or else of the standard calendar."""
 
     def __post_init__(self) -> None:
         unknown = [name for name in self.metrics if name not in METRICS]
@@ -89,6 +90,16 @@ class Request:
         return list(dict.fromkeys(mart.name for mart in self.marts + [MANAGERS] * by_manager))
 
 
+def stored_marts(warehouse: Warehouse, request: Request) -> dict[str, DataFrame]:
+    """The stored marts that a request reads. Of the entry fact, only the months of its range are opened."""
+
+    def in_range(month: Column) -> Column:
+        return month.between(first_day(request.start or date.min, "month"), request.end or date.max)
+
+    months = {ENTRIES.name: in_range} if request.start or request.end else {}
+    return {name: warehouse.table(MARTS, name).read(months.get(name)) for name in request.tables}
+
+
 def _total(name: str) -> Total:
     metric = METRICS[name]
     return METRICS[metric.total] if isinstance(metric, ToDate) else metric
@@ -111,7 +122,8 @@ def answer(marts: Mapping[str, DataFrame], request: Request, run_date: date) ->
 
     totals = _summed(stack(parts), [*time, *request.by], request.inputs)
     if request.fill_gaps:
-        first, last = request.start or CALENDAR_START, request.end or CALENDAR_END
+        first = request.start or min(CALENDAR_START, request.end or CALENDAR_START)
+        last = request.end or max(CALENDAR_END, first)
         totals = fill_gaps(totals, request.by, METRIC_TIME, first, last, request.grain)
     elif not time and not request.by:
         totals = totals.fillna(0, [name for name in request.inputs if _total(name).type == "bigint"])
@@ -158,7 +170,7 @@ def _amounts(
         attributes = marts[MANAGERS.name].select("manager_id", *borrowed)
         rows = lookup(_summed(rows, list(groups), names), attributes, "manager_id")
     for name, values in request.where.items():
-        rows = rows.where(F.col(name).isin(list(values)))
+        rows = rows.where(is_among(name, values))
     return rows
 
 
@@ -169,14 +181,20 @@ def _to_date_amounts(marts: Mapping[str, DataFrame], request: Request, name: str
     if not request.grain:
         return _amounts(marts, request, [name], None, first_day(last, restarts), last)
 
-    first = request.start or min(CALENDAR_START, last)
-    since = first_day(first, restarts)
+    since = request.start and first_day(request.start, restarts)
     daily = _summed(_amounts(marts, request, [name], "day", since, last), [METRIC_TIME, *request.by], [name])
+    if not since:
+        # Before the standard calendar, only the periods that have data get their days.
+        since = first_day(min(CALENDAR_START, last), restarts)
+        opens = period_start(METRIC_TIME, restarts)
+        days = F.sequence(opens, F.date_sub(opens + F.expr(f"INTERVAL {GRAINS[restarts]}"), 1))
+        early = daily.where(F.col(METRIC_TIME) < since).select(F.explode(days).alias(METRIC_TIME), *request.by)
+        daily = _summed(stack([daily, early]), [METRIC_TIME, *request.by], [name])
     day, period = F.col(METRIC_TIME), period_start(METRIC_TIME, request.grain)
     closes_period = (day == last) | (period_start(F.date_add(day, 1), request.grain) != period)
     return (
         fill_gaps(daily, request.by, METRIC_TIME, since, last)
         .withColumn(name, to_date(name, request.by, METRIC_TIME, restarts))
-        .where((day >= first) & closes_period)
+        .where(closes_period & (day >= request.start if request.start else F.lit(True)))
         .withColumn(METRIC_TIME, period)
     )

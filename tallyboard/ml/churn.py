@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -12,56 +11,62 @@ from tallyboard.functions.calendar import utc_day
 from tallyboard.ml import logistic
 from tallyboard.models.entries import IS_PUBLISHED, team_entries
 from tallyboard.models.managers import RECENT_DAYS
-from tallyboard.operators.keys import lookup
 from tallyboard.storage.scratch import Scratch
 
 # Both the activity that makes a manager a candidate and the silence after it span this many days.
 MONTH_DAYS = RECENT_DAYS + 1
-HISTORY_DAYS = 4 * MONTH_DAYS
-TRAINING_MONTHS = 6
 
 # Aggregates over the team entries known at the cutoff; `age` is the days from entry to cutoff.
 FEATURES = {
     "days_quiet": "min(age)",
-    "last_week": "count_if(age < 7)",
-    "last_fortnight": "count_if(age < 14)",
-    "last_month": f"count_if(age < {MONTH_DAYS})",
-    "published_last_month": f"count_if(age < {MONTH_DAYS} AND {IS_PUBLISHED})",
-    "month_before": f"count_if(age >= {MONTH_DAYS} AND age < {2 * MONTH_DAYS})",
-    "older": f"count_if(age >= {2 * MONTH_DAYS})",
+    "last_week": "sum(if(age < 7, logged, 0))",
+    "last_fortnight": "sum(if(age < 14, logged, 0))",
+    "last_month": f"sum(if(age < {MONTH_DAYS}, logged, 0))",
+    "published_last_month": f"sum(if(age < {MONTH_DAYS}, published, 0))",
+    "month_before": f"sum(if(age >= {MONTH_DAYS} AND age < {2 * MONTH_DAYS}, logged, 0))",
+    "older": f"sum(if(age >= {2 * MONTH_DAYS}, logged, 0))",
 }
 
 
-def examples(managers: DataFrame, entries: DataFrame, boards: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+def examples(managers: DataFrame, entries: DataFrame, boards: DataFrame, last_cutoff: date) -> DataFrame:
     """One row per cutoff and manager who was active then, with the features and `went_quiet`.
 
-    Features use the entries created by the row's own cutoff. Outcomes of earlier cutoffs use those
-    created by the last one, so nothing later reaches the training data.
+    Cutoffs lie a whole number of `months_back` from the last one, as far as there are entries. Features
+    use all entries created by the row's own cutoff. Outcomes of earlier cutoffs use those created by
+    the last one, so nothing later reaches the training data.
     """
-    first, last = min(cutoffs), max(cutoffs)
-    relevant = F.col("entry_date").between(first - timedelta(HISTORY_DAYS), last + timedelta(MONTH_DAYS))
-    in_outcome = f"days_before < 0 AND (cutoff = DATE '{last}' OR created_on <= DATE '{last}')"
+
+    def months_back(day: str) -> str:
+        return f"int(floor(datediff(DATE '{last_cutoff}', {day}) / {MONTH_DAYS}))"
+
+    # Entries are counted per day before they are repeated for the cutoffs that they bear on.
+    daily = (
+        team_entries(entries.where(F.col("entry_date") <= last_cutoff + timedelta(MONTH_DAYS)), boards)
+        .withColumn("created_on", utc_day("created_at"))
+        .withColumn("known_on", F.expr("if(created_on < entry_date, entry_date, created_on)"))
+        .groupBy("manager_id", "entry_date", F.expr(f"greatest({months_back('known_on')}, -1) AS known_since"))
+        .agg(F.expr("count(*) AS logged"), F.expr(f"count_if({IS_PUBLISHED}) AS published"))
+        .withColumn("outcome_of", F.expr(f"{months_back('entry_date')} + 1"))
+    )
+    cutoffs = "array_union(if(known_since < 0, array(), sequence(0, known_since)), array(outcome_of))"
+    age = f"datediff(DATE '{last_cutoff}', entry_date) - months_back * {MONTH_DAYS}"
     summaries = (
-        team_entries(entries.where(relevant), boards)
-        .withColumns({"created_on": utc_day("created_at"), "cutoff": F.explode(F.lit(list(cutoffs)))})
-        .withColumn("days_before", F.datediff("cutoff", "entry_date"))
-        .where(f"days_before >= {-MONTH_DAYS} AND days_before < {HISTORY_DAYS}")
-        .withColumn("age", F.expr("if(days_before >= 0 AND created_on <= cutoff, days_before, NULL)"))
-        .groupBy("manager_id", "cutoff")
+        daily.withColumn("months_back", F.expr(f"explode({cutoffs})"))
+        .withColumn("age", F.expr(f"if(months_back <= known_since, {age}, NULL)"))
+        .groupBy("manager_id", "months_back")
         .agg(
-            F.expr(f"count_if({in_outcome}) = 0 AS went_quiet"),
+            F.expr("count_if(months_back = outcome_of AND (months_back = 0 OR known_since >= 0)) = 0 AS went_quiet"),
             *(F.expr(f"{aggregate} AS {name}") for name, aggregate in FEATURES.items()),
         )
     )
-    return lookup(summaries.where("last_month > 0"), managers.select("manager_id"), "manager_id", how="inner")
+    return summaries.where("last_month > 0").join(managers.select("manager_id"), "manager_id")
 
 
 def churn_risk(
     managers: DataFrame, entries: DataFrame, boards: DataFrame, cutoff: date, model_path: str, scratch: Scratch
 ) -> DataFrame:
-    """Train on the months before `cutoff`, save the model, and give each active manager a `risk`."""
-    cutoffs = [cutoff - timedelta(MONTH_DAYS * months) for months in range(TRAINING_MONTHS + 1)]
-    rows = scratch.keep(examples(managers, entries, boards, cutoffs))
-    logistic.fit(rows.where(F.col("cutoff") < cutoff), list(FEATURES), "went_quiet", model_path)
-    scored = logistic.score(rows.where(F.col("cutoff") == cutoff), list(FEATURES), model_path, "risk")
+    """Train on every month before `cutoff`, save the model, and give each active manager a `risk`."""
+    rows = scratch.keep(examples(managers, entries, boards, cutoff))
+    logistic.fit(rows.where("months_back > 0"), list(FEATURES), "went_quiet", model_path)
+    scored = logistic.score(rows.where("months_back = 0"), list(FEATURES), model_path, "risk")
     return scored.select("manager_id", "went_quiet", "risk")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,8 @@ from tallyboard.models.entries import team_entries
 from tallyboard.models.managers import managers
 from tallyboard.models.registry import Inputs, Models, read_models
 from tallyboard.operators.keys import drop_copies
-from tallyboard.storage.scratch import Scratch
-from tallyboard.storage.warehouse import Warehouse
-
-ML = "ml"
+from tallyboard.storage.scratch import Scratch, with_working_files
+from tallyboard.storage.warehouse import ML, Warehouse
 
 
 def churn_risk_model(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
@@ -24,7 +23,7 @@ def churn_risk_model(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT
     users, entries, boards = read_models(spark, inputs, "stg_users", "stg_entries", "stg_boards")
     cutoff = clock.today - timedelta(churn.MONTH_DAYS)
     model_path = Warehouse.scratch(spark).path(ML, "churn_risk")
-    return churn.churn_risk(managers(users), entries, boards, cutoff, model_path, Scratch(spark))
+    return with_working_files(spark, partial(churn.churn_risk, managers(users), entries, boards, cutoff, model_path))
 
 
 def conversion_propensity(
@@ -33,9 +32,13 @@ def conversion_propensity(
     """Each recent manager's likelihood of paying, judged by their first 30 days, beside the fact."""
     names = ("stg_users", "stg_boards", "stg_memberships", "stg_entries", "stg_usage_events", "dim_managers")
     users, *activity, dim_managers = read_models(spark, inputs, *names)
-    scratch, model_path = Scratch(spark), Warehouse.scratch(spark).path(ML, "conversion_propensity")
-    counts = conversion.onboarding_counts(managers(users), *activity, scratch)
-    return conversion.conversion_propensity(dim_managers, counts, scored_from, clock.today, model_path, scratch)
+    model_path = Warehouse.scratch(spark).path(ML, "conversion_propensity")
+
+    def score(scratch: Scratch) -> DataFrame:
+        counts = conversion.onboarding_counts(managers(users), *activity, scratch)
+        return conversion.conversion_propensity(dim_managers, counts, scored_from, clock.today, model_path, scratch)
+
+    return with_working_files(spark, score)
 
 
 def manager_segments(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
@@ -44,7 +47,7 @@ def manager_segments(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT
     users, team_sizes, entries, boards = read_models(spark, inputs, *names)
     measured = segments.engagement_measures(managers(users), team_sizes, team_entries(entries, boards), clock.today)
     centres = Warehouse.scratch(spark).table(ML, "segment_centres")
-    return segments.segment_managers(Scratch(spark).keep(measured), centres)
+    return with_working_files(spark, lambda scratch: segments.segment_managers(scratch.keep(measured), centres))
 
 
 def support_request_triage(

@@ -6,11 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.models.teams import with_board_manager
-from tallyboard.operators.keys import drop_copies, first_per_key
+from tallyboard.operators.keys import BY_INPUT_PARTITION, HotKeys, drop_copies, first_per_key, hot_keys
 
 IS_PUBLISHED = "status = 'published'"
 IS_TEAM_ENTRY = "manager_id IS NOT NULL AND NOT is_self_entry"
+IS_SELF_ENTRY = "coalesce(employee_id = manager_id, false)"
 
+# The order in which an employee's published entries compete for being the first; a null sorts last.
+EARLIEST = ("entry_date", "created_at", "entry_id")
+
+ENRICHED_COLUMNS = (
+    "entry_id",
+    "board_id",
+    "employee_id",
+    "created_by_user_id",
+    "manager_id",
+    "category",
+    "status",
+    "visibility",
+    "entry_date",
+    "created_at",
+    "is_self_entry",
+    "is_first_entry",
+)
 FACT_COLUMNS = (
     "entry_id",
     "board_id",
@@ -25,19 +43,22 @@ FACT_COLUMNS = (
 )
 
 
-def with_manager(entries: DataFrame, boards: DataFrame) -> DataFrame:
+def with_manager(
+    entries: DataFrame, boards: DataFrame, hot_boards: HotKeys | None = None, has_copies: bool = False
+) -> DataFrame:
     """Add the board's `manager_id`, and `is_self_entry` for entries about that manager.
 
-    An entry on an unknown board stays, without a manager.
+    An entry on an unknown board stays, without a manager. While `entries` still `has_copies`, which no
+    column tells apart, a large board is also split by input partition; filter them beforehand.
     """
-    is_self = F.expr("coalesce(employee_id = manager_id, false)")
-    return with_board_manager(entries, boards, "employee_id").withColumn("is_self_entry", is_self)
+    spread_by = ["employee_id", BY_INPUT_PARTITION] if has_copies else ["entry_id"]
+    placed = with_board_manager(entries, boards, *spread_by, hot=hot_boards)
+    return placed.withColumn("is_self_entry", F.expr(IS_SELF_ENTRY))
 
 
 def first_entries(entries: DataFrame) -> DataFrame:
     """Each employee's earliest published entry over all boards, self-entries included."""
-    earliest = [F.asc_nulls_last("entry_date"), F.asc_nulls_last("created_at"), "entry_id"]
-    return first_per_key(entries.where(IS_PUBLISHED), ["employee_id"], earliest)
+    return first_per_key(entries.where(IS_PUBLISHED), ["employee_id"], [F.asc_nulls_last(name) for name in EARLIEST])
 
 
 def with_first_flag(entries: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -48,23 +69,11 @@ def with_first_flag(entries: DataFrame, firsts: DataFrame) -> DataFrame:
     return flagged.withColumn("is_first_entry", F.expr("_first IS NOT NULL")).drop("_first")
 
 
-def int_entries_enriched(entries: DataFrame, boards: DataFrame) -> DataFrame:
+def int_entries_enriched(entries: DataFrame, boards: DataFrame, hot_boards: HotKeys | None = None) -> DataFrame:
     """One row per entry, with its board's manager and the self-entry and first-entry flags."""
-    once = drop_copies(with_manager(entries, boards), "entry_id")
-    return with_first_flag(once, first_entries(entries)).select(
-        "entry_id",
-        "board_id",
-        "employee_id",
-        "created_by_user_id",
-        "manager_id",
-        "category",
-        "status",
-        "visibility",
-        "entry_date",
-        "created_at",
-        "is_self_entry",
-        "is_first_entry",
-    )
+    # The flag is joined while the rows still lie by entry, so that only a salted board join shuffles them again.
+    flagged = with_first_flag(drop_copies(entries, "entry_id"), first_entries(entries))
+    return with_manager(flagged, boards, hot_boards or _hot_boards(entries)).select(*ENRICHED_COLUMNS)
 
 
 def fct_entries(enriched: DataFrame) -> DataFrame:
@@ -77,4 +86,9 @@ def team_entries(entries: DataFrame, boards: DataFrame) -> DataFrame:
 
     For jobs that need only some entries: a filter on `entries` applies before any shuffle.
     """
-    return drop_copies(with_manager(entries, boards).where(IS_TEAM_ENTRY), "entry_id")
+    return with_manager(drop_copies(entries, "entry_id"), boards, _hot_boards(entries)).where(IS_TEAM_ENTRY)
+
+
+def _hot_boards(entries: DataFrame) -> HotKeys:
+    """Counting copies too takes one column and no second shuffle of the entries."""
+    return lambda: hot_keys(entries, "board_id")

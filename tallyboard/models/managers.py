@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ def managers(users: DataFrame) -> DataFrame:
 
 def manager_team_sizes(team_sizes: DataFrame) -> DataFrame:
     """Each manager's boards added up, so someone on two of them counts twice."""
-    return team_sizes.groupBy("manager_id").agg(F.expr("sum(team_size) AS team_size"))
+    return team_sizes.where("manager_id IS NOT NULL").groupBy("manager_id").agg(F.expr("sum(team_size) AS team_size"))
 
 
 def team_activity(entries: DataFrame) -> DataFrame:
@@ -76,6 +76,11 @@ def dim_managers(
     )
 
 
+def first_recent_day(run_date: date) -> date:
+    """The earliest entry date that is recent on `run_date`."""
+    return run_date - timedelta(RECENT_DAYS)
+
+
 def is_recent(on: Column) -> Column:
     """Whether `entry_date` is recent on the given day. An entry dated ahead of it is."""
     return F.col("entry_date") >= F.date_sub(on, RECENT_DAYS)

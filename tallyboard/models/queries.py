@@ -108,4 +108,5 @@ def scd_users(spark: SparkSession, source_dir: str) -> DataFrame:
     source = ParquetSource(spark, source_dir)
     history = Warehouse.scratch(spark).table(SNAPSHOTS, "scd_users")
     merge_extracts(history, [source.read("users"), *daily_extracts(source.read("user_changes")).values()])
+    history.compact()
     return history.read()

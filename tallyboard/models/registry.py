@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyboard.clock import DEFAULT_CLOCK, Clock
 from tallyboard.models import entries, managers, subscriptions, teams
 from tallyboard.models.staging import stage
 from tallyboard.models.user_history import merge_snapshot, user_snapshot
+from tallyboard.operators.keys import hot_keys
 from tallyboard.operators.series import time_spine
 from tallyboard.session import side_by_side
 from tallyboard.sources.base import ParquetSource, Source
-from tallyboard.sources.tables import PRICE_LIST, SOURCE_TABLES
-from tallyboard.storage.table import Table
+from tallyboard.sources.tables import ENTRIES, PRICE_LIST, SOURCE_TABLES
+from tallyboard.storage.files import literal_rows
+from tallyboard.storage.scratch import Scratch
+from tallyboard.storage.table import Layout, Table
 from tallyboard.storage.warehouse import INTERMEDIATE, MARTS, SNAPSHOTS, STAGING, Warehouse
 
+# A date range skips the other months' files, and within a month most row groups and pages.
+BY_MONTH = Layout("trunc(entry_date, 'month')", sort_by="entry_date")
+
 
 @dataclass(frozen=True)
 class Model:
@@ -53,14 +60,13 @@ def _manager_health(models: Models, dimension: DataFrame, enriched: DataFrame) -
     today = models.clock.today
     if "int_entries_enriched" not in models.computed:
         # Copies matter only to the count of recent entries, so only those need to be shuffled.
-        recent = models["stg_entries"].where(managers.is_recent(F.lit(today)))
+        recent = models.entries_dated(managers.first_recent_day(today))
         dimension, enriched = models.manager_profiles(), entries.team_entries(recent, models["stg_boards"])
     return managers.mart_manager_health(dimension, enriched, today)
 
 
-def _replace_in_date_order(table: Table, rows: DataFrame) -> int:
-    # Sorted files let a date filter skip most row groups and pages.
-    return table.replace(rows.sortWithinPartitions("entry_date"))
+def _enriched_entries(models: Models, staged: DataFrame, boards: DataFrame) -> DataFrame:
+    return entries.int_entries_enriched(staged, boards, models.hot_boards)
 
 
 # Each wave reads only from the waves before it.
@@ -113,7 +119,7 @@ WAVES: tuple[tuple[Model, ...], ...] = (
             INTERMEDIATE,
             tags=("entries",),
             parents=("stg_entries", "stg_boards"),
-            derive=_of_parents(entries.int_entries_enriched),
+            derive=_enriched_entries,
         ),
         Model(
             "int_subscriptions_current",
@@ -159,7 +165,7 @@ WAVES: tuple[tuple[Model, ...], ...] = (
             tags=("fct", "entries"),
             parents=("int_entries_enriched",),
             derive=_of_parents(entries.fct_entries),
-            store=_replace_in_date_order,
+            store=partial(Table.replace, layout=BY_MONTH),
         ),
     ),
     (
@@ -206,6 +212,7 @@ class Models:
         self.clock = clock
         self.computed = dict(computed or {})
         self._frames = dict(self.computed)
+        self._hot_boards: DataFrame | None = None
 
     @classmethod
     def over(cls, spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> Models:
@@ -235,6 +242,26 @@ class Models:
             self._frames.update(side_by_side(self.spark, self._derive, due))
         return {name: self._frames[name] for name in names}
 
+    def entries_dated(self, start: date, end: date = date.max) -> DataFrame:
+        """The staged entries dated within a range. Raw dates sort as text, so the range reaches the scan."""
+        raw = self.source.read("entries").where(f"entryDate >= '{start}' AND entryDate <= '{end}'")
+        return stage(raw, ENTRIES, self.clock)
+
+    def hot_boards(self) -> DataFrame:
+        """The bounded list of boards with too many entries for one task, found once for all the models."""
+        if self._hot_boards is None:
+            found = hot_keys(self.source.read("entries").selectExpr("boardId AS board_id"), "board_id")
+            self._hot_boards = literal_rows(self.spark, (row.asDict() for row in found.collect()), found.schema)
+        return self._hot_boards
+
+    def keep_shared(self, names: Collection[str], scratch: Scratch) -> None:
+        """Compute once each unstored model beyond staging that is among `names` and feeds another of them."""
+        parents = {parent for name in names for parent in MODELS[name].parents}.intersection(names)
+        for wave in WAVES[1:]:
+            due = self.several(*(m.name for m in wave if m.name in parents and m.name not in self.computed))
+            for name, rows in side_by_side(self.spark, lambda name: scratch.keep(self[name]), due).items():
+                self[name] = rows
+
     def manager_profiles(self) -> DataFrame:
         """dim_managers without `entry_count`.
 
@@ -244,7 +271,7 @@ class Models:
             return self["dim_managers"].drop("entry_count")
         inputs = ("stg_users", "int_board_team_size", "stg_entries", "stg_boards", "int_subscriptions_current")
         users, team_sizes, staged_entries, boards, current = self.several(*inputs).values()
-        with_repeats = entries.with_manager(staged_entries, boards)
+        with_repeats = entries.with_manager(staged_entries, boards, self.hot_boards, has_copies=True)
         return managers.dim_managers(users, team_sizes, with_repeats, current).drop("entry_count")
 
     def store(self, name: str, warehouse: Warehouse) -> DataFrame:

@@ -18,6 +18,22 @@ class MissingColumnsError(ValueError):
     """A raw table lacks columns that staging needs."""
 
 
+def staged_columns(table: SourceTable, parse: Callable[[str, str], str] = parse_or_fail) -> list[str]:
+    """SQL for each of the table's declared columns, renamed and parsed."""
+
+    def staged(name: str, kind: str) -> str:
+        value, staged_name = name if kind == TEXT else parse(name, kind), table.staged_name(name)
+        # A needless alias can keep Spark from reusing a shuffle that two branches share.
+        return value if value == staged_name else f"{value} AS {staged_name}"
+
+    return [staged(name, kind) for name, kind in table.columns.items()]
+
+
+def load_stamp(clock: Clock) -> str:
+    """SQL for the column that every staging model ends with."""
+    return f"TIMESTAMP '{clock.now.isoformat()}' AS {LOADED_AT}"
+
+
 def _rename_and_parse(
     raw: DataFrame, table: SourceTable, parse: Callable[[str, str], str], extra: Sequence[str]
 ) -> DataFrame:
@@ -25,13 +41,7 @@ def _rename_and_parse(
     missing = [name for name in table.columns if name not in present]
     if missing:
         raise MissingColumnsError(f"raw {table.name} lacks {', '.join(missing)}")
-
-    def staged(name: str, kind: str) -> str:
-        value, staged_name = name if kind == TEXT else parse(name, kind), table.staged_name(name)
-        # A needless alias can keep Spark from reusing a shuffle that two branches share.
-        return value if value == staged_name else f"{value} AS {staged_name}"
-
-    return raw.selectExpr(*(staged(name, kind) for name, kind in table.columns.items()), *extra)
+    return raw.selectExpr(*staged_columns(table, parse), *extra)
 
 
 def typed(raw: DataFrame, table: SourceTable, *extra: str) -> DataFrame:
@@ -45,7 +55,7 @@ def typed(raw: DataFrame, table: SourceTable, *extra: str) -> DataFrame:
 
 def stage(raw: DataFrame, table: SourceTable, clock: Clock) -> DataFrame:
     """The staging model of a table: its typed rows, repeats included, stamped with the clock."""
-    return typed(raw, table, f"TIMESTAMP '{clock.now.isoformat()}' AS {LOADED_AT}")
+    return typed(raw, table, load_stamp(clock))
 
 
 def malformed(table: SourceTable) -> Column:

@@ -18,6 +18,26 @@ HISTORY_ORDER = ("created_at", "updated_at", "subscription_id")
 IS_BILLED = "status = 'active' AND NOT is_complimentary"
 IS_PAYING = f"{IS_BILLED} AND plan IN {PAID_PLANS}"
 
+# This is the only place that turns prices into revenue.
+_PRICE = "if(billing_cycle = 'annual', annual_price / 12, monthly_price)"
+MRR_AMOUNT = f"cast(if({IS_BILLED}, {_PRICE}, 0) AS {MONEY}) AS mrr_amount"
+
+# A user's current record is their greatest in these, null being least, and then the one with the least id.
+PRECEDENCE = ("status <=> 'active'", "current_period_end", "updated_at")
+
+CURRENT_COLUMNS = (
+    "user_id",
+    "subscription_id",
+    "plan AS current_plan",
+    "billing_cycle",
+    "status",
+    "is_complimentary",
+    "current_period_end",
+    "status = 'active' AS is_active",
+    f"{IS_PAYING} AS is_paying",
+    MRR_AMOUNT,
+)
+
 
 def with_prices(subscriptions: DataFrame, pricing: DataFrame) -> DataFrame:
     """Add the plan's `monthly_price` and `annual_price`, which are null if it has none."""
@@ -25,43 +45,24 @@ def with_prices(subscriptions: DataFrame, pricing: DataFrame) -> DataFrame:
 
 
 def with_mrr(subscriptions: DataFrame, pricing: DataFrame) -> DataFrame:
-    """Add `mrr_amount`. This is the only place that turns prices into revenue.
+    """Add `mrr_amount`.
 
     A record that is not billed brings 0.00. A billed one brings a twelfth of the annual price,
     rounded to cents, on the annual cycle and the monthly price on any other. A billed record
     whose plan has no price brings null, so that the quality checks see it.
     """
-    price = "if(billing_cycle = 'annual', annual_price / 12, monthly_price)"
-    return with_prices(subscriptions, pricing).selectExpr(
-        *subscriptions.columns, f"cast(if({IS_BILLED}, {price}, 0) AS {MONEY}) AS mrr_amount"
-    )
+    return with_prices(subscriptions, pricing).selectExpr(*subscriptions.columns, MRR_AMOUNT)
 
 
 def current_records(subscriptions: DataFrame) -> DataFrame:
     """Each user's current record: active if any is, then latest period end, then latest update."""
-    precedence = [
-        F.expr("status <=> 'active'").desc(),
-        F.desc_nulls_last("current_period_end"),
-        F.desc_nulls_last("updated_at"),
-        "subscription_id",
-    ]
-    return first_per_key(subscriptions, ["user_id"], precedence)
+    precedence = [F.expr(term).desc_nulls_last() for term in PRECEDENCE]
+    return first_per_key(subscriptions, ["user_id"], [*precedence, "subscription_id"])
 
 
 def describe_current(records: DataFrame, pricing: DataFrame) -> DataFrame:
     """Flag and price records that are already known to be their users' current ones."""
-    return with_mrr(records, pricing).selectExpr(
-        "user_id",
-        "subscription_id",
-        "plan AS current_plan",
-        "billing_cycle",
-        "status",
-        "is_complimentary",
-        "current_period_end",
-        "status = 'active' AS is_active",
-        f"{IS_PAYING} AS is_paying",
-        "mrr_amount",
-    )
+    return with_prices(records, pricing).selectExpr(*CURRENT_COLUMNS)
 
 
 def int_subscriptions_current(subscriptions: DataFrame, pricing: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def subscription_history(subscriptions: DataFrame, pricing: DataFrame) -> DataFr
     """
     *instants, row_id = HISTORY_ORDER
     priced = with_mrr(drop_copies(subscriptions, row_id), pricing)
-    paired = with_previous(priced, "user_id", instants, row_id, ["plan", "status", "mrr_amount"])
+    paired = with_previous(priced, "user_id", instants, row_id, ["plan", "status", "mrr_amount"], subscriptions)
     rank, previous_rank = (
         f"coalesce(array_position(array{PLANS}, {plan}), 0)" for plan in ("plan", "previous.plan")
     )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.calendar import utc_day
 from tallyboard.models.codes import DEFAULT_PLAN
-from tallyboard.operators.keys import broadcast_or_salt, drop_copies, lookup
+from tallyboard.operators.keys import HotKeys, broadcast_or_salt, drop_copies, hot_keys
 
 
 def board_managers(boards: DataFrame) -> DataFrame:
@@ -15,9 +17,14 @@ def board_managers(boards: DataFrame) -> DataFrame:
     return drop_copies(boards.select("board_id", "manager_id"), "board_id")
 
 
-def with_board_manager(rows: DataFrame, boards: DataFrame, person: str) -> DataFrame:
-    """Add the `manager_id` of each row's board, or null. A very large board is split by `person`."""
-    return broadcast_or_salt(rows, board_managers(boards), "board_id", spread_by=[person])
+def with_board_manager(rows: DataFrame, boards: DataFrame, *spread_by: str, hot: HotKeys | None = None) -> DataFrame:
+    """Add the `manager_id` of each row's board, or null. A very large board is split by `spread_by`."""
+    return broadcast_or_salt(rows, board_managers(boards), "board_id", spread_by=spread_by, hot=hot)
+
+
+def for_every_board(boards: DataFrame, counts: DataFrame) -> DataFrame:
+    """Counts by `board_id` for exactly the known boards, with zeros for one that has none."""
+    return boards.select("board_id").distinct().join(counts, "board_id", "left").fillna(0)
 
 
 def team_members(boards: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -40,7 +47,8 @@ def dim_teams(boards: DataFrame, team_sizes: DataFrame, current_subscriptions: D
     """One row per board, with its size and its manager's plan, whatever the plan's status."""
     sized = drop_copies(boards, "board_id").join(team_sizes.drop("manager_id"), "board_id", "left")
     plans = current_subscriptions.selectExpr("user_id AS manager_id", "current_plan")
-    return lookup(sized, plans, "manager_id").select(
+    hot = partial(hot_keys, boards, "manager_id")
+    return broadcast_or_salt(sized, plans, "manager_id", spread_by=["board_id"], hot=hot).select(
         "board_id",
         "manager_id",
         F.expr("name AS team_name"),

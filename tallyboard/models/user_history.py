@@ -5,12 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyboard.models.staging import LOADED_AT, typed
 from tallyboard.operators.history import advance_history, open_versions
 from tallyboard.operators.keys import drop_copies
 from tallyboard.sources.tables import USERS
-from tallyboard.storage.table import Table
+from tallyboard.storage.merging import ADDED, CHANGED, write_changes
+from tallyboard.storage.table import CHANGE, Layout, Table
+
+# Open versions lie apart from closed ones, which a merge never needs.
+LAYOUT = Layout("if(valid_to IS NULL, 'open', 'closed')")
 
 
 def user_snapshot(users: DataFrame) -> DataFrame:
@@ -24,9 +29,11 @@ def merge_snapshot(history: Table, snapshot: DataFrame) -> int:
     Only the versions that open or close are written, and replaying a snapshot writes none.
     """
     if not history.exists():
-        return history.replace(drop_copies(snapshot, "user_id"))
-    changed = advance_history(history.read_matching(snapshot.select("user_id")), snapshot, "user_id")
-    return history.upsert(changed, ["user_id", "valid_from"])
+        return history.replace(drop_copies(snapshot, "user_id"), layout=LAYOUT)
+    held = history.read_matching(snapshot.select("user_id"), partitions=lambda state: state == "open")
+    changed = advance_history(held, snapshot, "user_id")
+    labelled = changed.withColumn(CHANGE, F.expr(f"if(valid_to IS NULL, '{ADDED}', '{CHANGED}')"))
+    return write_changes(history, labelled, ["user_id", "valid_from"])
 
 
 def merge_extracts(history: Table, extracts: Iterable[DataFrame]) -> None:

@@ -6,6 +6,8 @@ plans short, and a lost executor costs part of one pass. No adjacency list is ev
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,30 +25,30 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     merges = []
     remaining = scratch.write(links.select("src", "dst"))
     while remaining.count or not merges:
-        merges.append(_merge_neighbours(remaining.rows, len(merges), scratch))
+        merges.append(scratch.keep(_merge_neighbours(remaining.rows, seed=len(merges))))
         remaining = scratch.write(_contract(remaining.rows, merges[-1]))
 
-    components = merges.pop()
-    for merge in reversed(merges):
+    components = merges[-1]
+    for following, merge in pairwise(reversed(merges)):
         later = components.toDF("component", "merged_into")
-        merged = broadcast_or_salt(merge, later, "component", spread_by=["node"])
-        components = scratch.keep(merged.selectExpr("node", "coalesce(merged_into, component) AS component"))
+        merged = broadcast_or_salt(merge, later, "component", spread_by=["node"], no_larger_than=following)
+        components = merged.selectExpr("node", "coalesce(merged_into, component) AS component")
     return components
 
 
-def _merge_neighbours(links: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
+def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
     """Each node's pick is its neighbour of lowest hash. It joins the lower of that and its pick's pick."""
 
     def ranked(name: str) -> str:
         return f"named_struct('rank', xxhash64({name}, {seed}), 'id', {name})"
 
-    picks = scratch.keep(
+    picks = (
         links.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
         .groupBy("node")
         .agg(F.expr(f"min({ranked('neighbour')}).id AS pick"))
     )
     chained = broadcast_or_salt(picks, picks.toDF("pick", "next_pick"), "pick", spread_by=["node"])
-    return scratch.keep(chained.selectExpr("node", f"least({ranked('pick')}, {ranked('next_pick')}).id AS component"))
+    return chained.selectExpr("node", f"least({ranked('pick')}, {ranked('next_pick')}).id AS component")
 
 
 def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyboard.operators.keys import drop_copies, first_per_key, lookup, stack
+from tallyboard.operators.keys import broadcast_or_salt, drop_copies, first_per_key, stack
 from tallyboard.operators.timeline import with_next_instant
 
 
@@ -77,20 +77,24 @@ def version_at(rows: DataFrame, history: DataFrame, key: str, instant: str) -> D
     most. For versions without such a bound, use `timeline.as_of_join`.
     """
     covers = f"{instant} >= coalesce(valid_from, {instant}) AND ({instant} >= valid_to) IS NOT TRUE"
-    return lookup(rows, history, key, also=covers)
+    return broadcast_or_salt(rows, history, key, spread_by=rows.columns, also=covers)
 
 
-def slot_versions(history: DataFrame, versions: DataFrame, key: str, seen_on: str) -> DataFrame:
+def slot_versions(
+    history: DataFrame, versions: DataFrame, key: str, seen_on: str, ends: DataFrame | None = None
+) -> DataFrame:
     """The versions that change when `versions`, which may be late, are put in their place in time.
 
     Of several rows for one key and `valid_from`, the one with the earliest `seen_on` wins, null
-    being the earliest. So the history is the same in whatever order the versions arrive.
+    being the earliest. So the history is the same in whatever order the versions arrive. A key's last
+    version stays open, unless `ends` gives the key an `ended_at`: it closes then, or as it starts if that is later.
     """
     known = history.withColumnRenamed("valid_to", "_stored_to").withColumn("_stored", F.lit(True))
     precedence = [F.asc_nulls_first(seen_on), F.asc_nulls_last("_stored")]
     winners = first_per_key(stack([known, versions]), [key, "valid_from"], precedence)
-    return (
-        with_next_instant(winners, key, "valid_from", "valid_to")
-        .where("_stored IS NULL OR NOT valid_to <=> _stored_to")
-        .select(*history.columns)
-    )
+    slotted = with_next_instant(winners, key, "valid_from", "valid_to", sampled=stack([known, versions]))
+    if ends is not None:
+        closing = F.expr("coalesce(valid_to, if(ended_at < valid_from, valid_from, ended_at))")
+        ended = broadcast_or_salt(slotted, ends, key, spread_by=["valid_from"])
+        slotted = ended.withColumn("valid_to", closing)
+    return slotted.where("_stored IS NULL OR NOT valid_to <=> _stored_to").select(*history.columns)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyboard.functions.calendar import first_day, period_start, periods
+from tallyboard.functions.calendar import period_start, periods
 
 CALENDAR_START = date(2020, 1, 1)
 CALENDAR_END = date(2030, 12, 31)
@@ -27,22 +27,16 @@ def fill_gaps(
 ) -> DataFrame:
     """Give each key a row for every period from `start` through `end`, with 0 for missing values.
 
-    A row outside that range is dropped, but its key still gets a full series.
+    This only adds rows: one that is undated or outside that range stays.
     """
     values = [name for name in series.columns if name not in (*keys, period)]
-    if keys:
-        # The list holds at most one point per period of the range.
-        calendar = periods(start, end, grain)
-        in_range = F.col(period).between(first_day(start, grain), end)
-        points = F.collect_list(F.when(in_range, F.struct(period, *values))).alias("_points")
-        blanks = F.transform(
-            F.array_except(calendar, f"_points.{period}"),
-            lambda day: F.struct(day.alias(period), *(F.lit(None).alias(name) for name in values)),
-        )
-        whole = series.groupBy(*keys).agg(points).select(*keys, F.inline(F.concat("_points", blanks)))
-    else:
-        spine = time_spine(series.sparkSession, start, end, grain).toDF(period)
-        whole = spine.join(series, period, "left")
+    # The list holds one point per period that has data.
+    points = F.collect_list(F.struct(period, *values)).alias("_points")
+    blanks = F.transform(
+        F.array_except(periods(start, end, grain), f"_points.{period}"),
+        lambda day: F.struct(day.alias(period), *(F.lit(None).alias(name) for name in values)),
+    )
+    whole = series.groupBy(*keys).agg(points).select(*keys, F.inline(F.concat("_points", blanks)))
     return whole.fillna(0, values).select(*series.columns)
 
 

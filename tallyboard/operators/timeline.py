@@ -1,85 +1,118 @@
 """Operators over each key's rows in time order: running aggregates, neighbours and as-of joins.
 
-A plain window would sort all rows of a key in one task. These cut each key's timeline into
-one-hour slices, work on the slices in parallel and hand a single summary row from slice to slice.
+A plain window sorts all rows of a key in one task, which is right for all but hot keys. Those are cut
+at sampled points of their whole sort order, so even a burst at one instant is split. The slices are
+worked on in parallel, and a single summary row is handed from slice to slice.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, TimestampType
 
-from tallyboard.functions.calendar import hour_number
-from tallyboard.operators.keys import stack
+from tallyboard.operators.keys import hot_keys, is_among, lookup, stack
+
+# Random cuts give uneven slices, so a hot key gets this many times as many as it needs.
+CUTS_PER_WAY = 4
 
 
 def aggregate_earlier(
     rows: DataFrame,
     key: str,
-    order: Sequence[Column | str],
-    slices: Sequence[Column],
+    order: Sequence[str],
     aggregates: Mapping[str, Callable[[str], Column]],
+    sampled: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each column in `aggregates` by its aggregate over the key's strictly earlier rows.
 
-    An aggregate must be one that can be applied to its own results: F.sum, F.max or F.min.
-    `slices`, compared in turn with nulls last, must never fall as a row moves up in `order`.
+    `order` lists SQL expressions, each ascending with nulls last. Only rows that tie on all of them
+    have to share a task. An aggregate must be one that can be applied to its own results: F.sum, F.max
+    or F.min. Hot keys are looked for now, in `sampled` if that is a cheaper frame much like `rows`.
     """
-    slice_columns = {f"_slice_{index}": value for index, value in enumerate(slices)}
-    group = [key, *slice_columns]
-    sliced = rows.withColumns({**slice_columns, "_is_row": F.lit(True)})
+    sort = [F.expr(term).asc_nulls_last() for term in order]
 
     def running(window: Window) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: aggregate(name).over(earlier) for name, aggregate in aggregates.items()}
 
+    slices = _slices_of_hot_keys(rows if sampled is None else sampled, key, order)
+    if slices is None:
+        return rows.withColumns(running(Window.partitionBy(key).orderBy(*sort)))
+
+    is_hot, number = slices
     carried_in = (
-        sliced.groupBy(*group)
+        rows.where(is_hot)
+        .groupBy(key, number.alias("_slice"))
         .agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))
-        .withColumns(running(Window.partitionBy(key).orderBy(*map(F.asc_nulls_last, slice_columns))))
-        .where(" OR ".join(f"{name} IS NOT NULL" for name in aggregates))
-        .withColumn("_is_row", F.lit(False))
+        .withColumns({**running(Window.partitionBy(key).orderBy("_slice")), "_is_row": F.lit(False)})
     )
+    sliced = rows.withColumns({"_slice": F.when(is_hot, number), "_is_row": F.lit(True)})
     return (
         stack([sliced, carried_in])
-        .withColumns(running(Window.partitionBy(*group).orderBy("_is_row", *order)))
+        .withColumns(running(Window.partitionBy(key, "_slice").orderBy("_is_row", *sort)))
         .where("_is_row")
-        .drop("_is_row", *slice_columns)
+        .drop("_is_row", "_slice")
+    )
+
+
+def _slices_of_hot_keys(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[Column, Column] | None:
+    """Whether a row's key is hot, and the number of its slice; None if no key is.
+
+    Only the cuts are collected: a few dozen per shuffle partition at most, however many rows there are.
+    """
+    types = (field.dataType for field in rows.selectExpr(*order).schema)
+    terms = [f"unix_micros({term})" if kind == TimestampType() else term for term, kind in zip(order, types)]
+    place = F.struct(F.col(key).alias("key"), _sortable(terms, []).alias("rank"))
+    drawn = (
+        lookup(rows, F.broadcast(hot_keys(rows, key)), key, how="inner", match_null=True)
+        .where(F.pmod(F.xxhash64(place), F.col("_rows")) < CUTS_PER_WAY * F.col("_ways"))
+        .select(place.alias("cut"))
     )
+    listed = drawn.agg(F.expr("to_json(sort_array(collect_set(cut)))")).first()[0]
+    keys = [cut.get("key") for cut in json.loads(listed)]
+    if not keys:
+        return None
+
+    cuts = F.from_json(F.lit(listed), ArrayType(drawn.schema[0].dataType))
+    halvings = F.lit([1 << bit for bit in reversed(range(len(keys).bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+    return is_among(key, dict.fromkeys(keys)), F.aggregate(halvings, F.lit(0), advance)
 
 
 def _sortable(order: Sequence[str], values: Sequence[str]) -> Column:
     """A struct of `values` that compares as its row does in `order`, with nulls last."""
-    ranks = [f"{name} IS NULL AS _no_{name}, {name} AS _by_{name}" for name in order]
+    ranks = [f"({term}) IS NULL AS _no_{index}, {term} AS _by_{index}" for index, term in enumerate(order)]
     return F.expr(f"struct({', '.join([*ranks, *values])})")
 
 
 def with_previous(
-    rows: DataFrame, key: str, instants: Sequence[str], row_id: str, values: Sequence[str]
+    rows: DataFrame,
+    key: str,
+    instants: Sequence[str],
+    row_id: str,
+    values: Sequence[str],
+    sampled: DataFrame | None = None,
 ) -> DataFrame:
     """Add `previous`, a struct with `values` from the key's row before; null for its first row.
 
-    Rows are ordered by the timestamp columns `instants`, nulls last, then by the unique text
-    column `row_id`. Undated rows are sliced by the first thing that does order them.
+    Rows are ordered by the timestamp columns `instants`, nulls last, then by the unique column `row_id`.
     """
-    slices, undated = [], F.lit(True)
-    for name in instants:
-        slices.append(F.when(undated, hour_number(name)))
-        undated &= F.isnull(name)
-    slices.append(F.when(undated, F.substring(row_id, 1, 3)))
-
     order = [*instants, row_id]
     own = rows.withColumn("previous", _sortable(order, values))
-    sort = [F.asc_nulls_last(name) for name in order]
-    return aggregate_earlier(own, key, sort, slices, {"previous": F.max})
+    return aggregate_earlier(own, key, order, {"previous": F.max}, sampled)
 
 
-def with_next_instant(rows: DataFrame, key: str, instant: str, name: str) -> DataFrame:
+def with_next_instant(rows: DataFrame, key: str, instant: str, name: str, sampled: DataFrame | None = None) -> DataFrame:
     """Add the key's next `instant` as `name`. Instants must be non-null and unique per key."""
     own = rows.withColumn(name, F.col(instant))
-    return aggregate_earlier(own, key, [F.desc(instant)], [-hour_number(instant)], {name: F.min})
+    return aggregate_earlier(own, key, [f"-unix_micros({instant})"], {name: F.min}, sampled)
 
 
 def as_of_join(
@@ -97,14 +130,10 @@ def as_of_join(
     `tie_breaks` wins, null being greatest. Keys and times must not be null on either side.
     Both sides are merged into one timeline, so events are never paired with every version.
     """
-    offered = versions.select(
-        key,
-        F.col(version_time).alias("_at"),
-        F.lit(False).alias("_is_event"),
-        _sortable([version_time, *tie_breaks], values).alias("in_force"),
-    )
-    asked = events.withColumns({"_at": F.col(event_time), "_is_event": F.lit(True)})
-    merged = aggregate_earlier(
-        stack([asked, offered]), key, ["_at", "_is_event"], [hour_number("_at")], {"in_force": F.max}
-    )
-    return merged.where("_is_event").drop("_at", "_is_event")
+    version = _sortable([version_time, *tie_breaks], values)
+    offered = versions.select(key, F.col(version_time), F.lit(False), F.xxhash64(version), version)
+    offered = offered.toDF(key, "_at", "_is_event", "_draw", "in_force")
+    # The order of one instant's events, or versions, changes nothing. A hash lets them be split.
+    asked = events.withColumns({"_at": F.col(event_time), "_is_event": F.lit(True), "_draw": F.xxhash64("*")})
+    merged = aggregate_earlier(stack([asked, offered]), key, ["_at", "_is_event", "_draw"], {"in_force": F.max})
+    return merged.where("_is_event").drop("_at", "_is_event", "_draw")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -136,6 +136,11 @@ def violations(models: Mapping[str, DataFrame], assertions: Sequence[Assertion])
 
 def evaluate(models: Mapping[str, DataFrame], assertions: Sequence[Assertion]) -> DataFrame:
     """One row per assertion, with its number of `failures` and whether it `passed`."""
+    # Where every counted row is a failure, only the total matters, and each task sends one number.
+    assertions = [
+        replace(each, value="NULL") if (each.violated, each.failures) == ("true", "rows") else each
+        for each in assertions
+    ]
     failures = _per_assertion(assertions, lambda each: each.failures)
     found = _violating_counts(models, assertions).selectExpr("assertion", f"{failures} AS failures")
     none = found.sparkSession.range(0, len(assertions), numPartitions=1)

@@ -14,6 +14,7 @@ from tallyboard.quality.freshness import freshness
 from tallyboard.quality.raw import profile_columns, unreadable_values
 from tallyboard.quality.suite import SUITE, of_kind
 from tallyboard.sources.tables import ENTRIES
+from tallyboard.storage.scratch import Scratch
 from tallyboard.storage.warehouse import AUDIT, Warehouse
 
 
@@ -52,9 +53,11 @@ def check_relationships(spark: SparkSession, inputs: Inputs, clock: Clock = DEFA
 
 def check_suite(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """The outcome of every declared assertion, as stored in a report table."""
-    models = Models.over(spark, inputs, clock).several(*models_of(SUITE))
+    models, names = Models.over(spark, inputs, clock), models_of(SUITE)
     report = Warehouse.scratch(spark).table(AUDIT, "assertion_results")
-    report.replace(evaluate(models, SUITE))
+    with Scratch(spark) as scratch:
+        models.keep_shared(names, scratch)
+        report.replace(evaluate(models.several(*names), SUITE))
     return report.read()
 
 

@@ -104,6 +104,20 @@ def test_gaps_are_filled_per_group(ask):
     ]
 
 
+def test_filling_gaps_keeps_undated_and_far_off_rows_and_null_can_be_selected(spark):
+    days = [(None, None), ("1999-05-05", None), ("2024-02-02", "learning"), ("2042-01-01", "learning")]
+    marts = {"fct_entries": frame(spark, "entry_date date, category string", *days)}
+    filled = rows_of(answer(marts, Request(["total_entry_count"], grain="year", fill_gaps=True), RUN_DATE))
+    assert (len(filled), sum(count for _, count in filled)) == (14, 4)
+    assert rows_of(answer(marts, Request(["total_entry_count"], where={"category": [None]}), RUN_DATE)) == [(2,)]
+
+
+def test_month_to_date_reaches_back_before_the_standard_calendar(spark):
+    marts = {"dim_managers": frame(spark, "signup_date date", ("2015-03-04",), ("2015-03-20",), ("2024-06-01",))}
+    months = rows_of(answer(marts, Request(["new_managers_mtd"], grain="month"), RUN_DATE))
+    assert [row for row in months if row[1]] == [(date(2015, 3, 1), 2), (date(2024, 6, 1), 1)]
+
+
 @pytest.mark.parametrize(
     ("metrics", "slicing", "complaint"),
     [

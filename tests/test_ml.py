@@ -1,12 +1,15 @@
 """Held-out quality of the learned models, and that they learn nothing from the future."""
 
+from datetime import date
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from tallyboard.ml import logistic, queries, segments, triage
+from tallyboard.ml import churn, logistic, queries, segments, triage
+from tallyboard.models.registry import Models
 from tallyboard.plain_sql import statement
+from tests.company import company, entry
 from tests.support import assert_matches_sql, by_key, database, frame, rows_of
 
 
@@ -37,6 +40,16 @@ def test_churn_risk_ranks_the_following_month(spark, large_dir):
     assert area_under_curve(scores.went_quiet, scores.risk) >= 0.70
 
 
+def test_churn_examples_come_from_every_earlier_month_and_count_all_older_entries(spark):
+    models = Models(spark, company(spark, entries=[entry("old", "b5", "r2", "draft", "2022-05-01")]))
+    found = churn.examples(*models.several("dim_managers", "stg_entries", "stg_boards").values(), date(2024, 5, 30))
+    assert rows_of(found, "manager_id", "months_back", "days_quiet", "last_month", "older", "went_quiet") == [
+        ("m1", 1, 28, 2, 0, True),
+        ("m4", 0, 0, 1, 1, True),
+        ("m4", 24, 16, 1, 0, True),
+    ]
+
+
 def test_churn_risk_ignores_entries_created_after_the_cutoff(spark, messy_dir, tmp_path):
     by_cutoff = "FROM entries WHERE createdAt::TIMESTAMPTZ < '2024-05-31 00:00:00Z'"
     known = altered_copy(messy_dir, tmp_path, entries=by_cutoff)

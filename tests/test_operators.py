@@ -7,7 +7,6 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tallyboard.functions.calendar import hour_number
 from tallyboard.operators.compare import differences
 from tallyboard.operators.graph import connected_components, nearest_roots
 from tallyboard.operators.keys import lookup
@@ -62,7 +61,7 @@ def test_running_sum_covers_strictly_earlier_rows(spark):
         return sum(amounts) if amounts else None
 
     records = frame(spark, "key string, instant timestamp, id int, amount bigint", *rows)
-    summed = aggregate_earlier(records, "key", ["instant", "id"], [hour_number("instant")], {"amount": F.sum})
+    summed = aggregate_earlier(records, "key", ["instant", "id"], {"amount": F.sum})
     assert by_key(summed, "id", "amount") == {row[2]: earlier_sum(row) for row in rows}
 
 
@@ -92,11 +91,12 @@ def test_the_calendar_has_every_day_once(spark):
     assert days == [date(2020, 1, 1) + timedelta(n) for n in range(4018)]
 
 
-def test_gap_filling_keeps_keys_that_have_data_only_outside_the_range(spark):
+def test_gap_filling_only_adds_rows(spark):
     january, february = date(2024, 1, 1), date(2024, 2, 1)
     series = frame(spark, "key string, month date, n bigint", (None, february, 4), ("old", date(2020, 1, 1), 9))
     filled = fill_gaps(series, ["key"], "month", date(2024, 1, 15), date(2024, 2, 3), "month")
-    assert rows_of(filled) == [("old", january, 0), ("old", february, 0), (None, january, 0), (None, february, 4)]
+    added = [("old", january, 0), ("old", february, 0), (None, january, 0)]
+    assert rows_of(filled) == [("old", date(2020, 1, 1), 9), *added, (None, february, 4)]
 
 
 def test_an_empty_table_still_gets_a_summary(spark):
