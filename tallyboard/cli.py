@@ -8,22 +8,26 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyboard.clock import Clock
 from tallyboard.functions.calendar import GRAINS
+from tallyboard.loading.change_feed import Records, read_feed
 from tallyboard.loading.ingest import ingest, load_audit
 from tallyboard.loading.landing import load_price_list
 from tallyboard.loading.purge import DEMO_EMAIL_PATTERN, purge_accounts
 from tallyboard.loading.screening import screen
 from tallyboard.metrics.definitions import METRICS
-from tallyboard.metrics.request import Request, RequestError, answer
+from tallyboard.metrics.request import Request, RequestError, answer, stored_marts
 from tallyboard.models.registry import Models
 from tallyboard.plans.build import attach, build, model_runs, open_models
-from tallyboard.plans.catch_up import catch_up_entries, catch_up_users
+from tallyboard.plans.catch_up import catch_up, catch_up_audit
 from tallyboard.plans.daily import run_daily
 from tallyboard.quality.assertions import evaluate, models_of
 from tallyboard.quality.freshness import freshness
@@ -31,13 +35,16 @@ from tallyboard.quality.suite import SUITE
 from tallyboard.reports import REPORTS
 from tallyboard.session import build_session
 from tallyboard.sources.base import ParquetSource, Source
+from tallyboard.sources.changes import CHANGE_TABLES, DELETIONS
 from tallyboard.sources.jdbc import JdbcSource
 from tallyboard.sources.json_export import JsonExportSource
 from tallyboard.sources.landed import LandedSource
 from tallyboard.sources.tables import PRICE_LIST
-from tallyboard.storage.warehouse import AUDIT, MARTS, PRODUCTION, Warehouse
+from tallyboard.storage.retention import list_replaced, sweep
+from tallyboard.storage.warehouse import AUDIT, PRODUCTION, Warehouse
 from tallyboard.streaming.jobs import STREAMS
-from tallyboard.streaming.runner import Schedule, read_arrivals
+from tallyboard.streaming.mirror import mirror_changes, read_feed_arrivals
+from tallyboard.streaming.runner import Schedule, read_arrivals, run_by_day
 
 SHOWN_ROWS = 100
 
@@ -51,6 +58,10 @@ def _source(spark: SparkSession, args: Namespace) -> Source:
     return JsonExportSource(spark, args.json_export) if args.json_export else ParquetSource(spark, args.parquet)
 
 
+def _clock(args: Namespace) -> Clock:
+    return Clock.on(args.run_date) if args.run_date else Clock.system()
+
+
 def _emit(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
@@ -76,9 +87,17 @@ def _ingest(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
 
 
 def _changes(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
-    """Apply daily extracts of changed entries or users, without a full refresh."""
-    catch_up = catch_up_entries if args.table == "entries" else catch_up_users
-    catch_up(warehouse, warehouse.spark.read.parquet(args.extracts))
+    """Apply each day's changes and deletions through the run date to the raw tables, the marts and the history."""
+    feed = read_feed(ParquetSource(warehouse.spark, args.extracts), args.tables)
+    catch_up(Records(warehouse, LandedSource(warehouse)), feed, clock.today, args.since)
+    list_replaced(warehouse)
+    _emit(catch_up_audit(warehouse).read().orderBy(F.desc("run_date"), "relation_name"), args)
+    return True
+
+
+def _sweep(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
+    """Record which replaced data has outlived its grace period, and list the folders that await deletion."""
+    _emit(sweep(warehouse, clock, timedelta(hours=args.grace_hours)).read().where("NOT is_removed"), args)
     return True
 
 
@@ -118,11 +137,10 @@ def _metrics(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
     """Report metrics from the stored marts."""
     where = defaultdict(list)
     for condition in args.where:
-        dimension, _, value = condition.partition("=")
-        where[dimension].append(value)
+        dimension, equals, value = condition.partition("=")
+        where[dimension].append(value if equals else None)
     request = Request(args.names, args.by, args.grain, args.start, args.end, where, args.fill_gaps)
-    marts = {name: warehouse.table(MARTS, name).read() for name in request.tables}
-    result = answer(marts, request, clock.today)
+    result = answer(stored_marts(warehouse, request), request, clock.today)
     _emit(result.orderBy(*result.columns), args)
     return True
 
@@ -139,8 +157,20 @@ def _stream(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
     """Keep a live table current from Parquet files of raw rows that arrive in a folder."""
     schema, start = STREAMS[args.name]
     arrivals = read_arrivals(warehouse.spark, args.arrivals, schema, args.files_per_batch)
-    models = Models(warehouse.spark, LandedSource(warehouse), clock)
-    start(arrivals, models, warehouse=warehouse, schedule=Schedule(args.every)).awaitTermination()
+
+    def start_on(day: Clock) -> StreamingQuery:
+        models = Models(warehouse.spark, LandedSource(warehouse), day)
+        return start(arrivals, models, warehouse=warehouse, schedule=Schedule(args.every))
+
+    run_by_day(start_on, warehouse, partial(_clock, args))
+    return True
+
+
+def _mirror(warehouse: Warehouse, clock: Clock, args: Namespace) -> bool:
+    """Keep the marts current from changes and deletions that arrive in a subfolder per change table."""
+    feed = read_feed_arrivals(warehouse.spark, args.arrivals, args.files_per_batch)
+    start_on = partial(mirror_changes, feed, LandedSource(warehouse), warehouse, schedule=Schedule(args.every))
+    run_by_day(start_on, warehouse, partial(_clock, args))
     return True
 
 
@@ -165,7 +195,7 @@ def _parser() -> ArgumentParser:
         sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         sub.add_argument("--warehouse", required=True, help="root folder of the stored tables")
         sub.add_argument("--target", default=PRODUCTION, help="any other than prod gets schemas of its own")
-        sub.add_argument("--catalog", action="store_true", help="keep a catalog view over each table written")
+        sub.add_argument("--catalog", action="store_true", help="also publish the tables and views in Spark's catalog")
         sub.add_argument("--run-date", type=date.fromisoformat, help="the day to treat as today")
         sub.add_argument("--output", help="write the whole result to this new folder instead of showing it")
         sub.set_defaults(run=run)
@@ -182,13 +212,24 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--resume", action="store_true", help="keep the tables that the last run finished")
         return sub
 
+    def streaming_command(run: Command) -> ArgumentParser:
+        sub = command(run)
+        sub.add_argument("--arrivals", required=True, help="the folder to watch")
+        sub.add_argument("--files-per-batch", type=int)
+        sub.add_argument("--every", help="an interval such as '1 minute'; without it, take what has arrived and stop")
+        return sub
+
     loading_command(_refresh).add_argument("--prices", help="CSV file to load the price list from first")
     loading_command(_ingest)
     command(_prices).add_argument("csv")
 
     sub = command(_changes)
-    sub.add_argument("table", choices=["entries", "users"])
-    sub.add_argument("extracts", help="Parquet file or folder with the table's columns and extract_date")
+    delivered = [*CHANGE_TABLES.values(), DELETIONS]
+    sub.add_argument("extracts", help="folder with one <table>.parquet per change table")
+    sub.add_argument("--tables", nargs="+", choices=delivered, default=delivered, help="those that are delivered")
+    sub.add_argument("--since", type=date.fromisoformat, help="the day after the full extract in the raw tables")
+
+    command(_sweep).add_argument("--grace-hours", type=float, default=48)
 
     sub = command(_build)
     sub.add_argument("--select", nargs="+", help="model names, layers or tags")
@@ -205,14 +246,11 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--grain", choices=GRAINS)
     sub.add_argument("--start", type=date.fromisoformat)
     sub.add_argument("--end", type=date.fromisoformat)
-    sub.add_argument("--where", nargs="+", default=[], metavar="DIMENSION=VALUE")
+    sub.add_argument("--where", nargs="+", default=[], metavar="DIMENSION[=VALUE]", help="without a value: null")
     sub.add_argument("--fill-gaps", action="store_true", help="give periods without data a row of zeros")
 
-    sub = command(_stream)
-    sub.add_argument("name", choices=STREAMS)
-    sub.add_argument("--arrivals", required=True, help="the folder to watch")
-    sub.add_argument("--files-per-batch", type=int)
-    sub.add_argument("--every", help="an interval such as '1 minute'; without it, take what has arrived and stop")
+    streaming_command(_stream).add_argument("name", choices=STREAMS)
+    streaming_command(_mirror)
 
     command(_report).add_argument("name", choices=REPORTS, metavar="name", help=", ".join(sorted(REPORTS)))
     command(_sql).add_argument("query")
@@ -226,9 +264,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyboard").setLevel(logging.INFO)
-    clock = Clock.on(args.run_date) if args.run_date else Clock.system()
     warehouse = Warehouse(spark or build_session(), args.warehouse, args.target, in_catalog=args.catalog)
     try:
-        return 0 if args.run(warehouse, clock, args) else 1
+        return 0 if args.run(warehouse, _clock(args), args) else 1
     except RequestError as error:
         parser.error(str(error))

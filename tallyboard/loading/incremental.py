@@ -53,6 +53,7 @@ def load_entry_changes(warehouse: Warehouse, changes: DataFrame) -> None:
             runs.append({"extract_date": extract_date, **_merge_past_mark(entries_table(warehouse), extract)})
     finally:
         warehouse.table(AUDIT, "entry_loads").append(literal_rows(warehouse.spark, runs, RUN_SCHEMA))
+    warehouse.compact()
 
 
 def _merge_past_mark(table: Table, extract: DataFrame) -> dict[str, int]:

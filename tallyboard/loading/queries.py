@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyboard.clock import DEFAULT_CLOCK, Clock
-from tallyboard.loading.entry_fact import build_fact, fact_table, update_fact
 from tallyboard.loading.incremental import entries_table, load_entries, load_entry_changes, reconcile
 from tallyboard.loading.ingest import describe_raw_layer, ingest
 from tallyboard.loading.landing import land, refresh
 from tallyboard.loading.paging import page
 from tallyboard.loading.purge import DEMO_EMAIL_PATTERN, purge_accounts
 from tallyboard.loading.screening import quarantine_report, screen
-from tallyboard.models.entries import fct_entries
-from tallyboard.models.registry import read_models
 from tallyboard.models.staging import typed, typed_without_malformed
 from tallyboard.operators.keys import drop_copies, stack
 from tallyboard.session import side_by_side
@@ -48,6 +41,7 @@ def upsert_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
     users.replace(drop_copies(source.read("users"), "id"))
     for extract in daily_extracts(source.read("user_changes")).values():
         users.upsert(drop_copies(extract.drop("extract_date"), "id"), ["id"])
+    users.compact()
     return users.read()
 
 
@@ -72,21 +66,6 @@ def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconcile(warehouse, "entries", truth, entries_table(warehouse).read(), "entry_id").read()
 
 
-def incremental_fct_entries(
-    spark: SparkSession, source_dir: str, runs_through: Sequence[date] = (date(2024, 7, 3), date.max)
-) -> DataFrame:
-    """The entry fact after a full build and updates, each with the extracts through a given day."""
-    warehouse = Warehouse.scratch(spark)
-    enriched, boards = read_models(spark, source_dir, "int_entries_enriched", "stg_boards")
-    build_fact(warehouse, enriched)
-    pending = ParquetSource(spark, source_dir).read("entry_changes")
-    for last_day in runs_through:
-        is_due = F.col("extract_date") <= last_day
-        update_fact(warehouse, pending.where(is_due), boards)
-        pending = pending.where(~is_due)
-    return fct_entries(fact_table(warehouse).read())
-
-
 def cascade_purge(spark: SparkSession, source_dir: str, email_pattern: str = DEMO_EMAIL_PATTERN) -> DataFrame:
     """Delete the matching accounts from stored copies of the source tables, and count what went."""
     source, warehouse = ParquetSource(spark, source_dir), Warehouse.scratch(spark)

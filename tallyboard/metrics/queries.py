@@ -8,16 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.clock import DEFAULT_CLOCK, Clock
-from tallyboard.functions.calendar import fiscal_quarter, fiscal_year
+from tallyboard.functions.calendar import first_day, fiscal_quarter, fiscal_year
+from tallyboard.loading.change_feed import final_records, read_feed
 from tallyboard.metrics.definitions import METRICS
-from tallyboard.metrics.request import METRIC_TIME, Request, answer
-from tallyboard.metrics.trends import last_full_weeks, monthly_comparison, running_counts_by_category, weekly_trend
+from tallyboard.metrics.request import METRIC_TIME, Request, answer, stored_marts
+from tallyboard.metrics.trends import (
+    last_full_weeks,
+    monthly_comparison,
+    restatements,
+    running_counts_by_category,
+    signups_to_date,
+    weekly_trend,
+)
 from tallyboard.models.entries import IS_PUBLISHED, team_entries, with_manager
 from tallyboard.models.managers import managers
 from tallyboard.models.registry import Inputs, Models, read_models
 from tallyboard.operators.keys import drop_copies
-from tallyboard.operators.series import roll_up
+from tallyboard.operators.series import CALENDAR_END, CALENDAR_START, roll_up
 from tallyboard.session import side_by_side
+from tallyboard.sources.base import FrameSource
+from tallyboard.sources.changes import CHANGE_TABLES
+from tallyboard.storage.scratch import Scratch, with_working_files
 from tallyboard.storage.warehouse import Warehouse
 
 ENTRY_METRICS = ("total_entry_count", "team_entries", "published_entries", "feature_adoption")
@@ -45,7 +56,8 @@ def metric_query(
     models, warehouse = Models.over(spark, inputs, clock), Warehouse.scratch(spark)
     unstored = [name for name in models.several(*request.tables) if name not in models.computed]
     side_by_side(spark, lambda name: models.store(name, warehouse), unstored)
-    return answer(models.computed, request, clock.today)
+    all_new = len(unstored) == len(request.tables)
+    return answer(stored_marts(warehouse, request) if all_new else models.computed, request, clock.today)
 
 
 def metrics_summary(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
@@ -131,7 +143,8 @@ def metrics_gap_fill(spark: SparkSession, inputs: Inputs) -> DataFrame:
     models = Models.over(spark, inputs)
     marts = models.several("stg_users", "fct_entries", "fct_subscriptions")
     marts["dim_managers"] = managers(marts["stg_users"])
-    request = Request(["total_managers", "team_entries", "mrr", "entries_per_manager"], grain="day", fill_gaps=True)
+    metrics = ["total_managers", "team_entries", "mrr", "entries_per_manager"]
+    request = Request(metrics, grain="day", start=CALENDAR_START, end=CALENDAR_END, fill_gaps=True)
     return answer(marts, request, models.clock.today).withColumnRenamed(METRIC_TIME, "date_day")
 
 
@@ -140,8 +153,32 @@ def metrics_grain_to_date(
 ) -> DataFrame:
     """Running counts of published team entries and of their employees, per day and category."""
     entries, boards = read_models(spark, inputs, "stg_entries", "stg_boards")
-    published = with_manager(entries.where(IS_PUBLISHED), boards).where("NOT is_self_entry")
-    return running_counts_by_category(drop_copies(published, "entry_id"), start, clock.today)
+    published = with_manager(drop_copies(entries.where(IS_PUBLISHED), "entry_id"), boards)
+    return running_counts_by_category(published.where("NOT is_self_entry"), start, clock.today)
+
+
+def metrics_to_date_by_grain(
+    spark: SparkSession, inputs: Inputs, start: date = date(2022, 10, 15), end: date = date(2024, 6, 26)
+) -> DataFrame:
+    """Manager sign-ups by plan for each week and month, with the month's running count on the period's last day."""
+    return signups_to_date(Models.over(spark, inputs).manager_profiles(), start, end, ["week", "month"])
+
+
+def metric_restatements(spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
+    """The monthly figures that the later extracts' records, edits and deletions move, and whether they were closed."""
+    managers_metrics = ["total_managers", "active_managers", "paying_managers", "total_team_size_metric"]
+    request = Request([*managers_metrics, *ENTRY_METRICS[1:], *SUBSCRIPTION_METRICS[:-1]], grain="month")
+    source = Models.over(spark, inputs).source
+    feed = read_feed(source)
+
+    def compare(scratch: Scratch) -> DataFrame:
+        final = side_by_side(spark, lambda name: scratch.keep(final_records(source.read(name), feed, name)), CHANGE_TABLES)
+        restated = report(spark, Models(spark, FrameSource(final, source)), request, clock)
+        moved = restatements(report(spark, inputs, request, clock), restated, METRIC_TIME)
+        was_closed = (F.col(METRIC_TIME) < first_day(clock.today, "month")).eqNullSafe(True)
+        return moved.withColumn("was_closed", was_closed).withColumnRenamed(METRIC_TIME, "month_start")
+
+    return with_working_files(spark, compare)
 
 
 def metrics_compare_periods(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -153,7 +190,7 @@ def metrics_trend_by_manager(
     spark: SparkSession, inputs: Inputs, clock: Clock = DEFAULT_CLOCK, weeks: int = 13
 ) -> DataFrame:
     """Whether each manager's team activity rose or fell over the last full weeks."""
-    users, entries, boards = read_models(spark, inputs, "stg_users", "stg_entries", "stg_boards")
+    models = Models.over(spark, inputs)
     first_monday, last_sunday = last_full_weeks(clock.today, weeks)
-    in_range = entries.where(F.col("entry_date").between(first_monday, last_sunday))
-    return weekly_trend(managers(users), team_entries(in_range, boards), first_monday, weeks)
+    in_range = team_entries(models.entries_dated(first_monday, last_sunday), models["stg_boards"])
+    return weekly_trend(managers(models["stg_users"]), in_range, first_monday, weeks)

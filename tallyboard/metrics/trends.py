@@ -6,13 +6,15 @@ its entries.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions.calendar import first_day, period_start
-from tallyboard.functions.numbers import ratio
+from tallyboard.functions.numbers import MONEY, money_total, ratio
+from tallyboard.operators.keys import stack
 from tallyboard.operators.series import fill_gaps, to_date
 
 
@@ -42,7 +44,47 @@ def running_counts_by_category(entries: DataFrame, start: date, end: date) -> Da
             to_date("entries", ["category"], "date_day", "fiscal_year").alias("entries_fytd"),
             to_date("newcomers", ["category"], "date_day", "quarter").alias("employees_qtd"),
         )
-        .where(F.col("date_day") >= start)
+        .where(F.col("date_day").between(start, end))
+    )
+
+
+def signups_to_date(signups: DataFrame, start: date, end: date, grains: Sequence[str]) -> DataFrame:
+    """Per period of each grain and plan: its sign-ups, and the month's so far on its last day within the range."""
+    first = min(first_day(start, grain) for grain in ("month", *grains))
+    daily = signups.where("signup_date IS NOT NULL").groupBy("current_plan", F.expr("signup_date AS value_date")).count()
+    day, by_plan = F.col("value_date"), ("count", ["current_plan"], "value_date")
+    periods = (
+        F.struct(
+            F.lit(grain).alias("grain"),
+            period_start(day, grain).alias("period_start"),
+            to_date(*by_plan, grain).alias("new_managers"),
+            ((day == end) | (period_start(F.date_add(day, 1), grain) > day)).alias("is_last_day"),
+        )
+        for grain in grains
+    )
+    return (
+        fill_gaps(daily, ["current_plan"], "value_date", first, end)
+        .withColumns({"periods": F.array(*periods), "new_managers_mtd": to_date(*by_plan, "month")})
+        .select("*", F.inline("periods"))
+        .where(F.col("is_last_day") & day.between(start, end))
+        .select("grain", "period_start", "current_plan", "value_date", "new_managers", "new_managers_mtd")
+    )
+
+
+def restatements(reported: DataFrame, restated: DataFrame, period: str) -> DataFrame:
+    """Each `metric` and period whose figure differs between two runs of a report. A missing one counts as 0."""
+    metrics = [name for name in reported.columns if name != period]
+
+    def figures(report: DataFrame, side: str) -> DataFrame:
+        amounts = report.selectExpr(period, *(f"cast({name} AS {MONEY}) AS {name}" for name in metrics))
+        return amounts.unpivot(period, metrics, "metric", side)
+
+    return (
+        stack([figures(reported, "reported"), figures(restated, "restated")])
+        .groupBy("metric", period)
+        .agg(*(money_total(side).alias(side) for side in ("reported", "restated")))
+        .where("reported != restated")
+        .withColumn("difference", F.expr(f"cast(restated - reported AS {MONEY})"))
     )
 
 

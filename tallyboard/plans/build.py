@@ -9,14 +9,17 @@ from dataclasses import asdict, dataclass
 
 from tallyboard.clock import Clock
 from tallyboard.models.registry import MODELS, WAVES, Models, select_models
+from tallyboard.models.views import view_sql
 from tallyboard.quality.assertions import Assertion, evaluate, models_of, row_count
 from tallyboard.quality.suite import SUITE
 from tallyboard.session import side_by_side
 from tallyboard.sources.base import Source
+from tallyboard.sources.landed import LandedSource
+from tallyboard.storage.catalog import define_view, qualified_name
 from tallyboard.storage.files import literal_rows
 from tallyboard.storage.scratch import Scratch
 from tallyboard.storage.table import Table
-from tallyboard.storage.warehouse import AUDIT, INTERMEDIATE, Warehouse
+from tallyboard.storage.warehouse import AUDIT, INTERMEDIATE, RAW, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -86,13 +89,15 @@ def build(
 
     In a `gated` build, a model that fails an assertion is still published for inspection, but
     everything below it is skipped and keeps its previous contents. Other branches go on. Otherwise
-    failures are only recorded. Tables that are not selected are read as they are stored.
+    failures are only recorded. Tables that are not selected are read as they are stored. In a
+    warehouse that is in the catalog, the views are published there too, over its raw tables.
     """
     selected = set(MODELS) if select is None else select_models(select)
     models = open_models(warehouse, source, clock, rebuilt=selected)
     outcomes: dict[str, Outcome] = {}
     results: list[dict] = []
     blocked: set[str] = set()
+    listed: dict[str, str] = {}
 
     def test(names: Sequence[str]) -> None:
         skipped = {name for name, outcome in outcomes.items() if outcome.status == "skipped"}
@@ -109,12 +114,15 @@ def build(
             outcomes.update({name: Outcome(name, "skipped") for name in names if name in blocked})
             due = [name for name in names if name not in blocked]
             side_by_side(warehouse.spark, lambda name: _publish(warehouse, models, name, selected, scratch), due)
+            if warehouse.in_catalog:
+                _publish_in_catalog(warehouse, due, clock, listed)
             if gated:
                 test(due)
         if not gated:
             test([name for name in MODELS if name in selected])
 
     run = _record(warehouse, {name: outcomes[name] for name in MODELS if name in selected}, results)
+    warehouse.compact()
     log.info("build %d: models by status %s", run.run_no, dict(Counter(each.status for each in outcomes.values())))
     return run
 
@@ -127,6 +135,26 @@ def _publish(warehouse: Warehouse, models: Models, name: str, selected: set[str]
         models[name] = scratch.keep(models[name])
 
 
+def _publish_in_catalog(warehouse: Warehouse, names: Sequence[str], clock: Clock, listed: dict[str, str]) -> None:
+    """Define the named models in the catalog after whatever they read. `listed` has those that already are."""
+
+    def named(name: str) -> str:
+        if name not in listed:
+            model = MODELS.get(name)
+            if model and not model.store:
+                schema = warehouse.schema(model.layer)
+                define_view(warehouse.spark, schema, name, view_sql(name, named, clock))
+                listed[name] = qualified_name(schema, name)
+            elif model:
+                listed[name] = warehouse.register(model.layer, name)
+            else:
+                listed[name] = LandedSource(warehouse).holder_of(name).register(RAW, name)
+        return listed[name]
+
+    for name in names:
+        named(name)
+
+
 def _test(
     models: Models, names: Sequence[str], assertions: Sequence[Assertion]
 ) -> tuple[dict[str, Outcome], list[dict]]:

@@ -1,31 +1,77 @@
-"""Catching up from the daily change extracts between two full refreshes."""
+"""The daily run without a full reload: each day's changes and deletions, carried through to the marts."""
 
 from __future__ import annotations
 
+import logging
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyboard.loading.entry_fact import build_fact, is_updatable, update_fact
-from tallyboard.loading.incremental import entries_table, load_entries, load_entry_changes
-from tallyboard.models.registry import Models
+from tallyboard.clock import Clock
+from tallyboard.loading.change_feed import Records, changes_of
 from tallyboard.models.user_history import merge_extracts
-from tallyboard.sources.changes import daily_extracts
-from tallyboard.sources.landed import LandedSource
-from tallyboard.storage.warehouse import SNAPSHOTS, Warehouse
+from tallyboard.plans.daily import control_totals
+from tallyboard.plans.mart_updates import MART_NAMES, build_missing_marts, update_marts
+from tallyboard.sources.changes import CHANGE_TABLES
+from tallyboard.storage.files import literal_rows
+from tallyboard.storage.merging import movements
+from tallyboard.storage.table import Table
+from tallyboard.storage.warehouse import AUDIT, MARTS, SNAPSHOTS, Warehouse
+
+log = logging.getLogger(__name__)
+
+MOVEMENTS_SCHEMA = "rows_added bigint, rows_removed bigint, rows_changed bigint"
+AUDIT_SCHEMA = f"run_date date, relation_name string, row_count bigint, {MOVEMENTS_SCHEMA}, control_total decimal(18,2)"
 
 
-def catch_up_entries(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Apply entry extracts to the typed entries and the entry fact, which start from the raw tables."""
-    models = Models(warehouse.spark, LandedSource(warehouse))
-    if not entries_table(warehouse).exists():
-        load_entries(warehouse, models.source.read("entries"))
-    load_entry_changes(warehouse, changes)
-    if not is_updatable(warehouse):
-        build_fact(warehouse, models["int_entries_enriched"])
-    update_fact(warehouse, changes, models["stg_boards"])
+def catch_up_audit(warehouse: Warehouse) -> Table:
+    """The table with one row per applied day and relation."""
+    return warehouse.table(AUDIT, "catch_up").create(AUDIT_SCHEMA)
 
 
-def catch_up_users(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Apply user extracts to the user history, which starts from the raw users."""
+def catch_up(records: Records, feed: DataFrame, through: date, since: date | None = None) -> None:
+    """Apply, oldest first, every day up to `through` that has not been applied yet.
+
+    Days before `since`, which a full extract already covers, are passed over. Whatever is not stored
+    yet is first built as of the day before. A day counts as applied once its audit rows are published. Every step
+    before that can be repeated, so a restart loses and doubles nothing.
+    """
+    warehouse = records.warehouse
+    applied = catch_up_audit(warehouse).notes().get("applied_through")
+    if applied:
+        since = max(since or date.min, date.fromisoformat(applied) + timedelta(days=1))
+    since = since or feed.agg(F.min("extract_date")).first()[0] or through
     history = warehouse.table(SNAPSHOTS, "scd_users")
-    start = [] if history.exists() else [LandedSource(warehouse).read("users")]
-    merge_extracts(history, [*start, *daily_extracts(changes).values()])
+    records.store(CHANGE_TABLES)
+    build_missing_marts(records, Clock.on(since - timedelta(days=1)))
+    if not history.exists():
+        merge_extracts(history, [records.read("users")])
+
+    relations = {name: records.table(name) for name in CHANGE_TABLES}
+    relations |= {name: warehouse.table(MARTS, name) for name in MART_NAMES} | {"scd_users": history}
+    for offset in range((through - since).days + 1):
+        day = since + timedelta(offset)
+        _apply_day(records, feed.where(F.col("extract_date") == day), day, relations)
+    warehouse.compact()
+
+
+def _apply_day(records: Records, extracts: DataFrame, day: date, relations: dict[str, Table]) -> None:
+    audit, clock = catch_up_audit(records.warehouse), Clock.on(day)
+    if audit.notes().get("started") != day.isoformat():
+        audit.annotate({"started": day.isoformat(), "before": {name: movements(t) for name, t in relations.items()}})
+
+    records.merge(extracts, clock)
+    merge_extracts(relations["scd_users"], [changes_of(extracts, "users")])
+    update_marts(records, clock)
+
+    before = audit.notes()["before"]
+    moved = (
+        {"table_name": name} | {kind: count - before[name][kind] for kind, count in movements(table).items()}
+        for name, table in relations.items()
+    )
+    totals = control_totals({name: table.read() for name, table in relations.items()})
+    report = literal_rows(audit.spark, moved, f"table_name string, {MOVEMENTS_SCHEMA}").join(totals, "table_name")
+    dated = report.withColumnRenamed("table_name", "relation_name").withColumn("run_date", F.lit(day))
+    audit.append(dated, {"applied_through": day.isoformat()})
+    log.info("applied the extracts of %s", day)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tallyboard.plans.build import build, model_runs
 from tallyboard.sources.base import Source
 from tallyboard.sources.landed import LandedSource
 from tallyboard.sources.tables import PRICE_LIST
+from tallyboard.storage.retention import list_replaced
 from tallyboard.storage.warehouse import MARTS, RAW, SEEDS, Warehouse
 
 # The column of each mart whose sum is reported, so that two runs can be compared at a glance.
@@ -40,21 +43,23 @@ def run_daily(
         refresh(warehouse.table(SEEDS, PRICE_LIST), prices)
     build_no = build(warehouse, LandedSource(warehouse), clock, gated=False).run_no
     warehouse.discard_replaced()
+    list_replaced(warehouse)
 
     raw = load_audit(warehouse).read().where(f"run_no = {load_no}")
     built = model_runs(warehouse).read().where(f"run_no = {build_no}")
     relations = built.select("layer", "model", "row_count", "failed_checks").unionByName(
         raw.selectExpr(f"'{RAW}' AS layer", "table_name AS model", "live_rows AS row_count", "0L AS failed_checks")
     )
-    return relations.join(_control_totals(warehouse), "model", "left").selectExpr(
+    totals = control_totals({name: warehouse.table(MARTS, name).read() for name in CONTROL_TOTALS})
+    return relations.join(totals.selectExpr("table_name AS model", "control_total"), "model", "left").selectExpr(
         "layer", "model AS relation_name", "row_count", "failed_checks", "control_total"
     )
 
 
-def _control_totals(warehouse: Warehouse) -> DataFrame:
+def control_totals(relations: Mapping[str, DataFrame]) -> DataFrame:
+    """Each relation's `table_name`, `row_count` and, for a mart, `control_total`."""
     amounts = {
-        name: warehouse.table(MARTS, name).read().selectExpr(f"cast({amount} AS {MONEY}) AS amount")
-        for name, amount in CONTROL_TOTALS.items()
+        name: rows.selectExpr(f"cast({CONTROL_TOTALS.get(name, 'NULL')} AS {MONEY}) AS amount")
+        for name, rows in relations.items()
     }
-    totals = summarise_tables(amounts, F.expr(f"cast(sum(amount) AS {MONEY}) AS control_total"))
-    return totals.selectExpr("table_name AS model", "control_total")
+    return summarise_tables(amounts, F.expr(f"cast(sum(amount) AS {MONEY}) AS control_total"))

@@ -2,20 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.clock import DEFAULT_CLOCK, Clock
-from tallyboard.loading.landing import refresh
+from tallyboard.loading.change_feed import Records, final_records, read_feed
+from tallyboard.loading.ingest import ingest
+from tallyboard.loading.landing import land, refresh
 from tallyboard.models.entries import IS_PUBLISHED
+from tallyboard.models.registry import BY_MONTH, MODELS, Models
 from tallyboard.models.staging import malformed
+from tallyboard.operators.keys import stack
+from tallyboard.operators.summaries import summarise_tables
 from tallyboard.plans.build import build
+from tallyboard.plans.catch_up import catch_up, catch_up_audit
 from tallyboard.plans.daily import run_daily
+from tallyboard.plans.mart_updates import HEALTH, build_missing_marts, update_marts
 from tallyboard.quality.suite import of_kind
+from tallyboard.session import side_by_side
 from tallyboard.sources.base import FrameSource, ParquetSource
-from tallyboard.sources.changes import latest_changes
+from tallyboard.sources.changes import CHANGE_TABLES, latest_changes
+from tallyboard.sources.landed import LandedSource
 from tallyboard.sources.tables import ENTRIES, PRICE_LIST
-from tallyboard.storage.warehouse import MARTS, PRODUCTION, RAW, Warehouse
+from tallyboard.storage.catalog import kind_of, qualified_name
+from tallyboard.storage.files import literal_rows
+from tallyboard.storage.retention import sweep, version_report
+from tallyboard.storage.scratch import Scratch
+from tallyboard.storage.warehouse import MARTS, PRODUCTION, RAW, SEEDS, Warehouse
+
+# The days on which the saved queries below apply the week's extracts.
+RUN_DATES = (date(2024, 7, 3), date(2024, 7, 7))
 
 
 def daily_refresh(
@@ -61,3 +80,105 @@ def selective_build(
         "coalesce(logged, 0) AS fact_entry_count",
         "coalesce(published, 0) AS fact_published_count",
     )
+
+
+def daily_catch_up(
+    spark: SparkSession, source_dir: str, through: date = RUN_DATES[-1], clock: Clock = DEFAULT_CLOCK
+) -> DataFrame:
+    """What moved in the raw tables, the marts and the user history on each day after the full extract."""
+    source, warehouse = ParquetSource(spark, source_dir), Warehouse.scratch(spark)
+    catch_up(Records(warehouse, source), read_feed(source), through, since=clock.today + timedelta(days=1))
+    return catch_up_audit(warehouse).read()
+
+
+def _updates(
+    warehouse: Warehouse, source_dir: str, marts: Sequence[str], tables: Sequence[str], run_dates: Sequence[date]
+) -> Iterator[date]:
+    """Build the marts, then update them from the tables' changes through each run date, and yield it."""
+    source = ParquetSource(warehouse.spark, source_dir)
+    records, pending = Records(warehouse, source), read_feed(source, [CHANGE_TABLES[name] for name in tables])
+    build_missing_marts(records, DEFAULT_CLOCK, marts)
+    for run_date in run_dates:
+        is_due = F.col("extract_date") <= run_date
+        records.merge(pending.where(is_due), Clock.on(run_date))
+        update_marts(records, Clock.on(run_date))
+        pending = pending.where(~is_due)
+        yield run_date
+    warehouse.compact()
+
+
+def incremental_fct_entries(
+    spark: SparkSession, source_dir: str, runs_through: Sequence[date] = (RUN_DATES[0], date.max)
+) -> DataFrame:
+    """The entry fact after a full build and updates, each with the extracts through a given day."""
+    warehouse = Warehouse.scratch(spark)
+    list(_updates(warehouse, source_dir, ["fct_entries"], ["entries"], runs_through))
+    return warehouse.table(MARTS, "fct_entries").read()
+
+
+def incremental_dim_managers(spark: SparkSession, source_dir: str, run_dates: Sequence[date] = RUN_DATES) -> DataFrame:
+    """Both manager marts as they are stored after each update from the five change tables."""
+    warehouse, marts = Warehouse.scratch(spark), ["dim_managers", HEALTH]
+
+    def stored_on(run_date: date) -> DataFrame:
+        dimension, health = (warehouse.table(MARTS, name).read() for name in marts)
+        both = dimension.join(health.drop("last_entry_at", "team_size", "current_plan"), "manager_id", "full")
+        return Scratch(spark).keep(both.select(F.lit(run_date).alias("run_date"), "*"))
+
+    return stack(map(stored_on, _updates(warehouse, source_dir, marts, list(CHANGE_TABLES), run_dates)))
+
+
+def catalog_publish(
+    spark: SparkSession, source_dir: str, target: str = PRODUCTION, clock: Clock = DEFAULT_CLOCK
+) -> DataFrame:
+    """What another session sees of each published model, before and after three raw tables are refreshed."""
+    source, warehouse = ParquetSource(spark, source_dir), Warehouse.scratch(spark, target, in_catalog=True)
+    schemas = {name: warehouse.schema(m.layer) for name, m in MODELS.items() if m.layer == MARTS or not m.store}
+
+    def counts() -> dict[str, int]:
+        reader = spark.newSession()
+        tables = {name: reader.sql(f"SELECT * FROM {qualified_name(schema, name)}") for name, schema in schemas.items()}
+        return dict(summarise_tables(tables).collect())
+
+    ingest(warehouse, source, clock)
+    refresh(warehouse.table(SEEDS, PRICE_LIST), source.read(PRICE_LIST))
+    build(warehouse, LandedSource(warehouse), clock, [*schemas, PRICE_LIST], gated=False, assertions=())
+    before = counts()
+
+    def reload(name: str) -> None:
+        latest = final_records(source.read(name), read_feed(source, [CHANGE_TABLES[name]]), name)
+        refresh(warehouse.table(RAW, name), land(latest, clock.now))
+
+    side_by_side(spark, reload, ["boards", "entries", "subscriptions"])
+    after, reader = counts(), spark.newSession()
+    rows = (
+        {"schema_name": schema, "model": name, "kind": kind_of(reader, schema, name)}
+        | {"rows_before": before[name], "rows_after": after[name]}
+        for name, schema in schemas.items()
+    )
+    return literal_rows(spark, rows, "schema_name string, model string, kind string, rows_before long, rows_after long")
+
+
+def retention_sweep(
+    spark: SparkSession,
+    source_dir: str,
+    days: int = 4,
+    graces: Sequence[timedelta] = (timedelta(hours=48), timedelta(0)),
+    clock: Clock = DEFAULT_CLOCK,
+) -> DataFrame:
+    """The versions of three tables that were refreshed daily, after each sweep on the day that follows."""
+    source, warehouse = ParquetSource(spark, source_dir), Warehouse.scratch(spark, reader_grace=timedelta.max)
+    raw = {name: warehouse.table(RAW, name) for name in ("users", "entries")}
+    fact, feed = warehouse.table(MARTS, "fct_entries"), read_feed(source, [CHANGE_TABLES[name] for name in raw])
+    for day in (Clock(clock.now + timedelta(offset)) for offset in range(days)):
+        so_far = feed.where(F.col("extract_date") <= day.today)
+        for name, table in raw.items():
+            table.replace(final_records(source.read(name), so_far, name), at=day.now)
+        fact.replace(Models(spark, Records(warehouse, source), day)["fct_entries"], layout=BY_MONTH, at=day.now)
+
+    swept_at, reports = Clock(clock.now + timedelta(days)), []
+    for number, grace in enumerate(graces, 1):
+        sweep(warehouse, swept_at, grace)
+        report = version_report({**raw, "fct_entries": fact}, swept_at, grace)
+        reports.append(Scratch(spark).keep(report.select(F.lit(number).alias("sweep_no"), "*")))
+    return stack(reports)

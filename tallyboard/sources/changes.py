@@ -9,6 +9,19 @@ from pyspark.sql import functions as F
 
 from tallyboard.operators.keys import first_per_key
 
+# Each table that the daily extracts cover, and the change table that they deliver it in.
+CHANGE_TABLES = {
+    "users": "user_changes",
+    "boards": "board_changes",
+    "memberships": "membership_changes",
+    "entries": "entry_changes",
+    "subscriptions": "subscription_changes",
+}
+
+# The records of any of those tables that an extract found deleted.
+DELETIONS = "deletions"
+DELETIONS_SCHEMA = "id string, table_name string, deleted_at string, extract_date date"
+
 
 def daily_extracts(changes: DataFrame) -> dict[date, DataFrame]:
     """The rows of each extract, oldest first. Only the list of dates is collected."""

@@ -21,7 +21,13 @@ class LandedSource(Source):
     warehouse: Warehouse
 
     def read(self, table: str) -> DataFrame:
-        layer = SEEDS if table == PRICE_LIST else RAW
-        own = self.warehouse.table(layer, table)
-        production = Warehouse(self.warehouse.spark, self.warehouse.root)
-        return (own if own.exists() else production.table(layer, table)).read()
+        return self.holder_of(table).table(_layer(table), table).read()
+
+    def holder_of(self, table: str) -> Warehouse:
+        """The target whose copy of a table is read."""
+        is_own = self.warehouse.table(_layer(table), table).exists()
+        return self.warehouse if is_own else Warehouse(self.warehouse.spark, self.warehouse.root)
+
+
+def _layer(table: str) -> str:
+    return SEEDS if table == PRICE_LIST else RAW

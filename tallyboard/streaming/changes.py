@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyboard.loading.incremental import quarantine_malformed
 from tallyboard.models.staging import typed, typed_without_malformed
 from tallyboard.operators.history import slot_versions
-from tallyboard.operators.keys import drop_copies, first_per_key
+from tallyboard.operators.keys import drop_copies, first_per_key, stack
 from tallyboard.sources.tables import ENTRIES, USERS
 from tallyboard.storage.table import Table
-from tallyboard.storage.warehouse import Warehouse
-from tallyboard.streaming.runner import LIVE, Schedule, for_each_batch
+from tallyboard.storage.warehouse import LIVE, Warehouse
+from tallyboard.streaming.runner import Schedule, for_each_batch
 
 # Stored rows remember the extract they came from. Those of the full extract have none, and are oldest.
 FROM_FULL_EXTRACT = "date(NULL) AS extract_date"
@@ -72,13 +72,20 @@ def track_user_history(
 
     Unlike the daily snapshot, this gives an update that arrives late a version of its own.
     """
-    table = user_history_table(warehouse)
+    table = start_user_history(user_history_table(warehouse), raw_users)
+    return for_each_batch(raw_changes, lambda rows, _: add_user_versions(table, rows), warehouse, "user_history", schedule)
+
+
+def start_user_history(table: Table, raw_users: DataFrame) -> Table:
+    """A history table, filled from the full extract if it is new."""
     if not table.exists():
         first_versions = drop_copies(_versions(raw_users.selectExpr("*", FROM_FULL_EXTRACT)), "user_id")
         table.replace(first_versions.selectExpr("*", "timestamp(NULL) AS valid_to"))
+    return table
 
-    def apply(changes: DataFrame, batch_id: int) -> None:
-        held = table.read_matching(changes.select("user_id"))
-        table.upsert(slot_versions(held, changes, "user_id", "extract_date"), ["user_id", "valid_from"])
 
-    return for_each_batch(_versions(raw_changes), apply, warehouse, "user_history", schedule)
+def add_user_versions(table: Table, raw_changes: DataFrame, ends: DataFrame | None = None) -> None:
+    """Slot changes into the history. `ends` lists further users to look at, with their `ended_at` if deleted."""
+    versions = _versions(raw_changes)
+    held = table.read_matching(stack(rows.select("user_id") for rows in (versions, ends) if rows is not None))
+    table.upsert(slot_versions(held, versions, "user_id", "extract_date", ends), ["user_id", "valid_from"])

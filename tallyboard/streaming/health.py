@@ -11,11 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyboard.models.entries import IS_TEAM_ENTRY, with_manager
 from tallyboard.models.managers import is_recent, managers, with_health
 from tallyboard.models.staging import typed
-from tallyboard.operators.keys import lookup
+from tallyboard.models.teams import board_managers
 from tallyboard.sources.tables import ENTRIES
+from tallyboard.storage.scratch import Scratch
 from tallyboard.storage.table import Table
-from tallyboard.storage.warehouse import Warehouse
-from tallyboard.streaming.runner import LIVE, Schedule, batch_note, for_each_batch, has_batch
+from tallyboard.storage.warehouse import LIVE, Warehouse
+from tallyboard.streaming.runner import Schedule, batch_note, for_each_batch, has_batch, last_batch
 
 # Each batch appends its own counts. They are added together once there are this many sets of them.
 MAX_APPENDED_BATCHES = 24
@@ -36,32 +37,37 @@ def track_manager_health(
 ) -> StreamingQuery:
     """Rate every manager on `run_date`, then re-rate those whose teams log entries in each batch.
 
-    `users` and `boards` are staged and static. Ratings come from stored counts per manager and
-    day, so a restart with a later run date needs no entry to be read again.
+    `users` and `boards` are staged, and read once. The first ratings come from stored counts per manager
+    and day, so a restart with a later run date needs no entry to be read again. A batch only adds to
+    the ratings of its own managers.
     """
-    health = health_table(warehouse)
+    health, teams = health_table(warehouse), warehouse.table(LIVE, "board_managers")
     daily = warehouse.table(LIVE, "team_entries_by_day").create("manager_id string, entry_date date, count bigint")
-    manager_ids = managers(users).select("manager_id")
-    health.replace(_rate(manager_ids, daily.read(), run_date))
+    teams.replace(board_managers(boards))
+    rated = managers(users).select("manager_id").join(_activity(daily.read(), run_date), "manager_id", "left")
+    health.replace(with_health(rated.fillna(0, ["entries_30d"]), F.lit(run_date)), batch_note(last_batch(daily)))
 
     def apply(entries: DataFrame, batch_id: int) -> None:
-        by_teams = with_manager(entries, boards).where(IS_TEAM_ENTRY)
+        counts = with_manager(entries, teams.read()).where(IS_TEAM_ENTRY).groupBy("manager_id", "entry_date").count()
         if not has_batch(daily, batch_id):
-            daily.append(by_teams.groupBy("manager_id", "entry_date").count(), batch_note(batch_id))
+            daily.append(counts, batch_note(batch_id))
         if len(daily.version().folders) >= MAX_APPENDED_BATCHES:
             daily.replace(daily.read().groupBy("manager_id", "entry_date").agg(F.expr("sum(count) AS count")))
-        touched = manager_ids.join(by_teams.select("manager_id").distinct(), "manager_id")
-        their_days = lookup(daily.read(), touched, "manager_id", how="left_semi")
-        health.upsert(_rate(touched, their_days, run_date), ["manager_id"])
+        if not has_batch(health, batch_id):
+            added = _activity(counts, run_date).toDF("manager_id", "latest", "more")
+            with Scratch(warehouse.spark) as scratch:
+                added = scratch.keep(added)
+                activity = health.read_matching(added.select("manager_id")).join(added, "manager_id").selectExpr(
+                    "manager_id", "greatest(last_entry_at, latest) AS last_entry_at", "entries_30d + more AS entries_30d"
+                )
+                health.upsert(with_health(activity, F.lit(run_date)), ["manager_id"], batch_note(batch_id))
 
     entries = typed(raw_entries, ENTRIES).select("entry_id", "board_id", "employee_id", "entry_date")
     return for_each_batch(entries.dropDuplicates(["entry_id"]), apply, warehouse, "manager_health", schedule)
 
 
-def _rate(manager_ids: DataFrame, daily: DataFrame, run_date: date) -> DataFrame:
-    today = F.lit(run_date)
-    activity = daily.groupBy("manager_id").agg(
+def _activity(daily: DataFrame, run_date: date) -> DataFrame:
+    return daily.groupBy("manager_id").agg(
         F.expr("max(entry_date) AS last_entry_at"),
-        F.sum(F.when(is_recent(today), F.col("count"))).alias("entries_30d"),
+        F.sum(F.when(is_recent(F.lit(run_date)), F.col("count")).otherwise(0)).alias("entries_30d"),
     )
-    return with_health(manager_ids.join(activity, "manager_id", "left").fillna(0, ["entries_30d"]), today)

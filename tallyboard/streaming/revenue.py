@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyboard.functions.numbers import money_total
 from tallyboard.models.staging import typed
 from tallyboard.models.subscriptions import current_records, describe_current
+from tallyboard.operators.keys import stack
 from tallyboard.sources.tables import SUBSCRIPTIONS
 from tallyboard.storage.table import Table
-from tallyboard.storage.warehouse import Warehouse
-from tallyboard.streaming.runner import LIVE, Schedule, for_each_batch
+from tallyboard.storage.warehouse import LIVE, Warehouse
+from tallyboard.streaming.runner import Schedule, batch_note, for_each_batch, has_batch, last_batch
 
 # What is needed to rank a user's records and to price the best one.
 RECORD_COLUMNS = (
@@ -38,24 +39,36 @@ def track_current_mrr(
 ) -> StreamingQuery:
     """Keep each user's current record, and after every batch the totals per plan.
 
-    Picking the best of the stored record and the new ones gives the same answer when repeated, and
-    the totals are summed afresh from the records, so they cannot drift.
+    The totals are summed from all records when the stream starts, at the prices of that moment. After
+    that a batch adds only what its own subscribers change, once, under its id.
     """
     records = typed(raw_subscriptions.where("user_id IS NOT NULL"), SUBSCRIPTIONS).select(*RECORD_COLUMNS)
     current = warehouse.table(LIVE, "current_subscriptions").create(records.schema)
     totals = plan_totals_table(warehouse)
+    totals.replace(_added_up(_shares(current.read(), pricing, 1)), batch_note(last_batch(current)))
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
         held = current.read_matching(arrived.select("user_id"))
-        current.upsert(current_records(arrived.unionByName(held)), ["user_id"])
-        totals.replace(
-            describe_current(current.read(), pricing)
-            .groupBy("current_plan")
-            .agg(
-                F.expr("count(*) AS subscribers"),
-                F.expr("count_if(is_paying) AS paying_subscribers"),
-                money_total("mrr_amount").alias("current_mrr"),
-            )
-        )
+        best = current_records(arrived.unionByName(held))
+        # The totals go first: once the records are merged, what they replaced can no longer be taken off.
+        if not has_batch(totals, batch_id):
+            moves = stack([totals.read(), _shares(best, pricing, 1), _shares(held, pricing, -1)])
+            totals.replace(_added_up(moves), batch_note(batch_id))
+        current.upsert(best, ["user_id"], batch_note(batch_id))
 
     return for_each_batch(records, apply, warehouse, "current_mrr", schedule)
+
+
+def _shares(records: DataFrame, pricing: DataFrame, sign: int) -> DataFrame:
+    return describe_current(records, pricing).selectExpr(
+        "current_plan",
+        f"{sign}L AS subscribers",
+        f"if(is_paying, {sign}L, 0L) AS paying_subscribers",
+        f"{sign} * mrr_amount AS current_mrr",
+    )
+
+
+def _added_up(shares: DataFrame) -> DataFrame:
+    counts = (F.expr(f"sum({name}) AS {name}") for name in ("subscribers", "paying_subscribers"))
+    totals = shares.groupBy("current_plan").agg(*counts, money_total("current_mrr").alias("current_mrr"))
+    return totals.where("subscribers > 0")

@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyboard.clock import Clock
 from tallyboard.session import settings_applied
 from tallyboard.storage.scratch import Scratch
 from tallyboard.storage.table import Table
 from tallyboard.storage.warehouse import Warehouse
 
-# The layers for tables that streams maintain, and for the streams' saved progress.
-LIVE = "live"
+# The layer for the streams' saved progress.
 PROGRESS = "progress"
 
+# How often a running stream is checked for the turn of the day.
+POLL_SECONDS = 60
+
 # The ids seen so far grow with the data, so they are kept on the executors' disks and not their
 # heaps, each batch saves only what it changed, and adding an id does not look it up a second time.
 STATE_SETTINGS = {
@@ -40,7 +43,7 @@ class Schedule:
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with a declared schema."""
     reader = spark.readStream.schema(schema)
@@ -73,9 +76,32 @@ def for_each_batch(
     return start(stream.writeStream.foreachBatch(handle), warehouse, name, schedule)
 
 
+def run_by_day(
+    start_on: Callable[[Clock], StreamingQuery], warehouse: Warehouse, now: Callable[[], Clock] = Clock.system
+) -> None:
+    """Run a stream until it ends, and then compact what it has merged.
+
+    Whenever the day turns, the stream is stopped and started again from its saved progress. Ratings
+    then age and static inputs are read afresh, even if nothing arrives.
+    """
+    while True:
+        clock = now()
+        query = start_on(clock)
+        while now().today == clock.today:
+            if query.awaitTermination(POLL_SECONDS):
+                warehouse.compact()
+                return
+        query.stop()
+
+
+def last_batch(table: Table) -> int:
+    """The id of the last batch in a table that is written with `batch_note`, or -1."""
+    return table.notes().get("batch_id", -1)
+
+
 def has_batch(table: Table, batch_id: int) -> bool:
     """Whether a table that is written with `batch_note` already holds this batch."""
-    return table.notes().get("batch_id", -1) >= batch_id
+    return last_batch(table) >= batch_id
 
 
 def batch_note(batch_id: int) -> dict[str, int]:

@@ -12,8 +12,8 @@ from tallyboard.models.staging import typed
 from tallyboard.operators.keys import first_per_key, stack
 from tallyboard.sources.tables import USAGE_EVENTS
 from tallyboard.storage.table import Table
-from tallyboard.storage.warehouse import Warehouse
-from tallyboard.streaming.runner import LIVE, Schedule, batch_note, for_each_batch, has_batch, start
+from tallyboard.storage.warehouse import LIVE, Warehouse
+from tallyboard.streaming.runner import Schedule, batch_note, for_each_batch, has_batch, start
 
 METERED_FEATURE = "ai_summary"
 

@@ -15,6 +15,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tallyboard.sources.changes import CHANGE_TABLES, DELETIONS
 from tallyboard.sources.tables import DATE, FLAG, INSTANT, SOURCE_TABLES
 
 SIZES = {
@@ -105,8 +106,9 @@ def write_messy_tables(folder: Path, seed: int) -> str:
     for name in SIZES:
         write(name, [record(name, row_id) for row_id in ids[name]])
 
-    for name, table in (("user_changes", "users"), ("entry_changes", "entries")):
-        edited = ids[table][: len(ids[table]) // 4] + [new_id() for _ in range(10)]
+    edited_ids = {}
+    for table in ("users", "entries", "boards", "memberships", "subscriptions"):
+        edited = edited_ids[table] = ids[table][: len(ids[table]) // 4] + [new_id() for _ in range(10)]
         rows = []
         for day in range(1, 6):
             for row_id in rng.sample(edited, len(edited) // 2):
@@ -116,7 +118,15 @@ def write_messy_tables(folder: Path, seed: int) -> str:
                 if table == "entries" and rng.random() < 0.15:
                     row[rng.choice(["entryDate", "createdAt", "updatedAt"])] = rng.choice(MALFORMED)
                 rows.append(row)
-        write(name, rows)
+        write(CHANGE_TABLES[table], rows)
+
+    deletions = [
+        {"id": row_id, "table_name": table, "deleted_at": f"2024-07-0{day}T01:00:00+05:30", "extract_date": date(2024, 7, day)}
+        for table, edited in edited_ids.items()
+        for day in range(1, 6)
+        for row_id in rng.sample([*edited, *ids[table][-5:], "gone"], len(edited) // 8)
+    ]
+    write(DELETIONS, deletions)
 
     def money(*amounts: str) -> pa.Array:
         return pa.array(map(Decimal, amounts), pa.decimal128(18, 2))

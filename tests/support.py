@@ -86,9 +86,9 @@ def database(source_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, source_dir: str) -> None:
-    """The result has the names, types and rows that DuckDB gets from `sql`."""
-    connection = database(source_dir)
+def assert_matches_sql(result: DataFrame, sql: str, tables: str | duckdb.DuckDBPyConnection) -> None:
+    """The result has the names, types and rows that DuckDB gets from `sql` over a folder or a connection."""
+    connection = database(tables) if isinstance(tables, str) else tables
     relation = connection.sql(sql)
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
     assert result.dtypes == list(zip(relation.columns, types))

@@ -8,7 +8,7 @@ from tallyboard.sources.tables import ENTRIES, USERS
 from tallyboard.storage.files import literal_rows
 from tallyboard.streaming.jobs import STREAMS
 from tests.company import company_rows, entry, midnight
-from tests.support import raw, rows_of
+from tests.support import by_key, raw, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -78,18 +78,22 @@ def test_a_trial_target_builds_from_productions_raw_tables_with_its_own_prices(r
     assert totals == [[(4,)], [(Decimal("30.83"),)]]
 
 
-def test_changes_reach_the_metrics_and_the_history_without_a_refresh(spark, run, folder, tmp_path):
+def test_changes_reach_the_marts_and_the_history_and_a_later_build_undoes_nothing(spark, run, tmp_path):
+    day = {"extract_date": "2024-07-01"}
     extracts = {
-        "entries": raw(spark, ENTRIES, entry("e9", "b6", "r1", "draft", "2024-07-01", extract_date="2024-07-01")),
-        "users": raw(spark, USERS, {"id": "r1", "updatedAt": midnight("2024-07-01"), "extract_date": "2024-07-01"}),
+        "entry_changes": raw(spark, ENTRIES, entry("e9", "b6", "r1", "draft", "2024-07-01", **day)),
+        "user_changes": raw(spark, USERS, {"id": "r1", "updatedAt": midnight("2024-07-01")} | day),
     }
     for name, rows in extracts.items():
-        rows.write.parquet(str(tmp_path / name))
-        arguments = [name, str(tmp_path / name), "--warehouse", str(folder / "warehouse"), "--target", "ahead"]
-        assert main(["changes", *arguments], spark) == 0
-    assert rows_of(run("metrics", "team_entries", "--target", "ahead")[1]) == [(8,)]
-    versions = run("sql", "SELECT count(*) FROM ahead_snapshots__scd_users", "--target", "ahead")[1]
-    assert rows_of(versions) == [(10,)]
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    code, audit = run("changes", str(tmp_path), "--tables", *extracts, "--target", "ahead", run_date="2024-07-01")
+    moved = by_key(audit, "relation_name", "row_count", "rows_added", "rows_changed")
+    assert (code, moved["scd_users"], moved["fct_entries"], moved["dim_managers"]) == (0, (10, 1, 1), (9, 1, 0), (5, 0, 1))
+    assert run("build", "--select", "entries", "--target", "ahead")[0] == 0
+    assert [rows_of(run("metrics", "team_entries", "--target", target)[1]) for target in ("ahead", "prod")] == [[(8,)], [(7,)]]
+
+    code, due = run("sweep", "--grace-hours", "0", "--target", "ahead", run_date="2999-01-01")
+    assert code == 0 and ("marts", "fct_entries") in rows_of(due, "layer", "table_name")
 
 
 def test_freshness_fails_once_two_loads_are_missed(run):

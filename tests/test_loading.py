@@ -4,7 +4,6 @@ import pytest
 
 from tallyboard.clock import DEFAULT_CLOCK
 from tallyboard.loading.drift import drift_audit, load_reporting_drift
-from tallyboard.loading.entry_fact import build_fact, fact_table, update_fact
 from tallyboard.loading.incremental import entries_table, load_entries, load_entry_changes, reconcile
 from tallyboard.loading.ingest import ingest, load_audit
 from tallyboard.loading.landing import audited_refresh, refresh
@@ -17,8 +16,9 @@ from tallyboard.quality.assertions import evaluate
 from tallyboard.quality.suite import SUITE
 from tallyboard.sources.base import FrameSource, ParquetSource
 from tallyboard.sources.tables import ENTRIES, SOURCE_TABLES, USERS
+from tallyboard.storage.retention import replaced_data
 from tallyboard.storage.warehouse import AUDIT, QUARANTINE, RAW, Warehouse
-from tests.company import company, company_rows, entry, midnight
+from tests.company import company, company_rows, midnight
 from tests.support import assert_matches_sql, breaking, by_key, frame, raw, rows_of
 
 
@@ -122,20 +122,6 @@ def test_reconciliation_records_both_row_counts(spark, warehouse):
     assert rows_of(warehouse.table(AUDIT, "things_reconciliations").read()) == [(2, 1, False, 1)]
 
 
-def test_a_fact_update_writes_only_changed_entries_and_moved_flags(spark, warehouse):
-    models = Models(spark, company(spark))
-    build_fact(warehouse, models["int_entries_enriched"])
-    changes = raw(
-        spark,
-        ENTRIES,
-        entry("e2", "b1", "r1", "draft", "2024-04-01", extract_date="2024-07-01"),
-        entry("e9", "b3", "r2", "published", "2024-01-01", extract_date="2024-07-01"),
-    )
-    assert [update_fact(warehouse, changes, models["stg_boards"]) for _ in range(2)] == [4, 2]
-    firsts = by_key(fact_table(warehouse).read().where("is_first_entry"), "entry_id", "manager_id")
-    assert firsts == {"e3": "m1", "e4": "m1", "e6": "m3", "e9": "m2"}
-
-
 def test_a_purge_that_stopped_midway_can_be_rerun(spark, warehouse, monkeypatch):
     ingest(warehouse, company(spark), DEFAULT_CLOCK)
     before = stored_ids(warehouse)
@@ -159,6 +145,8 @@ def test_a_purge_that_stopped_midway_can_be_rerun(spark, warehouse, monkeypatch)
         "subscriptions": {"s1", "s2"},
         "usage_events": {"v1"},
     }
+    still_holding = {name for (name,) in rows_of(replaced_data(restarted).read().where("layer = 'raw'"), "table_name")}
+    assert still_holding == {name for name in before if before[name] != after[name]}
     assert rows_of(purge_accounts(restarted, "m1@%").read(), "ids_deleted") == [(0,)] * 9
 
 
@@ -169,6 +157,7 @@ def test_screened_tables_pass_the_staging_assertions_and_lose_no_row(spark, ware
     staging = [assertion for assertion in SUITE if assertion.model.startswith("stg_")]
     assert rows_of(evaluate(Models(spark, kept), staging), "passed") == [(True,)] * 33
     removed = dict(quarantine_report(warehouse).groupBy("table_name").sum("rows_quarantined").collect())
+    assert removed == {name: warehouse.table(QUARANTINE, name).row_count() for name in SOURCE_TABLES}
     assert all(kept.read(name).count() + removed[name] == source.read(name).count() for name in SOURCE_TABLES)
 
 

@@ -1,23 +1,32 @@
 """The properties of the physical plans that decide whether a job survives large, skewed input."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyboard.analytics import queries as analytics
+from tallyboard.drilldowns import activity
 from tallyboard.loading import queries as loading
 from tallyboard.metrics import queries as metrics
+from tallyboard.metrics.request import Request, answer, stored_marts
+from tallyboard.models import entries, registry
 from tallyboard.models import queries as models
 from tallyboard.models.registry import Models
+from tallyboard.models.user_history import merge_extracts
 from tallyboard.operators import keys
 from tallyboard.operators.keys import broadcast_or_salt, lookup
 from tallyboard.operators.timeline import as_of_join, with_previous
 from tallyboard.plain_sql import statement
 from tallyboard.quality import queries as quality
 from tallyboard.session import settings_applied
-from tallyboard.storage.warehouse import RAW
-from tests.support import assert_matches_sql, final_plan
+from tallyboard.sources.base import FrameSource, ParquetSource
+from tallyboard.sources.tables import BOARDS, ENTRIES
+from tallyboard.storage import scratch, table
+from tallyboard.storage.files import write_parquet
+from tallyboard.storage.warehouse import RAW, SNAPSHOTS
+from tests.support import assert_matches_sql, final_plan, raw
 
 ROWS = 60_000
 
@@ -64,14 +73,21 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(skewed):
     assert busiest_share(lookup(skewed, dimension, "key")) < 0.1
 
 
-@pytest.mark.parametrize("instant", ["instant", "timestamp(NULL)"])
-def test_a_hot_keys_history_is_spread_over_tasks_even_if_undated(skewed, instant):
+@pytest.mark.parametrize("instant", ["instant", "timestamp(NULL)", "timestamp_seconds(7)"])
+def test_a_hot_keys_history_is_spread_over_tasks_even_if_undated_or_at_one_instant(skewed, instant):
     rows = skewed.withColumn("instant", F.expr(instant))
     assert busiest_share(with_previous(rows, "key", ["instant"], "id", ["id"])) < 0.1
 
 
-def test_an_as_of_join_that_is_hot_on_both_sides_is_spread_and_pairs_nothing(skewed):
-    joined = as_of_join(skewed, skewed.toDF("version", "key", "since"), "key", "instant", "since", ["version"])
+def test_without_a_hot_key_the_previous_row_takes_one_scan_and_one_shuffle(skewed):
+    plan = planned(with_previous(skewed.where("key != 'hot'"), "key", ["instant"], "id", ["id"]))
+    assert (plan.count("Range ("), plan.count("Exchange")) == (1, 1)
+
+
+@pytest.mark.parametrize("instant", ["instant", "timestamp_seconds(7)"])
+def test_an_as_of_join_that_is_hot_on_both_sides_is_spread_and_pairs_nothing(skewed, instant):
+    rows = skewed.withColumn("instant", F.expr(instant))
+    joined = as_of_join(rows, rows.toDF("version", "key", "since"), "key", "instant", "since", ["version"])
     assert "Join" not in planned(joined)
     assert busiest_share(joined) < 0.1
 
@@ -106,10 +122,10 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, m
 
 
 def test_reading_a_few_keys_does_not_shuffle_the_table(spark, warehouse):
-    table = warehouse.table(RAW, "numbers")
-    table.replace(spark.range(ROWS))
-    table.upsert(spark.range(10), ["id"])
-    plan = final_plan(table.read_matching(spark.range(3)))
+    numbers = warehouse.table(RAW, "numbers")
+    numbers.replace(spark.range(ROWS))
+    numbers.upsert(spark.range(10), ["id"])
+    plan = final_plan(numbers.read_matching(spark.range(3)))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
@@ -149,10 +165,7 @@ def test_salting_keeps_unread_columns_out_of_the_scan(spark, small_dir, monkeypa
     monkeypatch.setattr(keys, "BROADCAST_LIMIT_BYTES", 0)
     with settings_applied(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = planned(models.int_entries_enriched(spark, small_dir).select("entry_id", "manager_id"))
-    assert set(re.findall(r"entries\.parquet.*ReadSchema: (.*)", plan)) == {
-        "struct<boardId:string>",
-        "struct<id:string,boardId:string,employeeId:string>",
-    }
+    assert re.findall(r"entries\.parquet.*ReadSchema: (.*)", plan) == ["struct<id:string,boardId:string>"]
 
 
 def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, small_dir):
@@ -165,3 +178,82 @@ def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, small_d
     }
     assert "EqualTo(role,manager)" in health
     assert set(re.findall(r"(\w+)\.parquet", plans)) == {"users", "subscriptions", "plan_pricing"}
+
+
+@pytest.fixture
+def long_plans(spark):
+    with settings_applied(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch, long_plans):
+    """The plan of everything that is written to a table or to a working file."""
+    plans = []
+
+    def recording(rows, *args, **options):
+        plans.append(planned(rows))
+        return write_parquet(rows, *args, **options)
+
+    for module in (table, scratch):
+        monkeypatch.setattr(module, "write_parquet", recording)
+    return plans
+
+
+def test_filters_pass_through_the_salted_board_join(spark, small_dir, monkeypatch, long_plans):
+    monkeypatch.setattr(keys, "BROADCAST_LIMIT_BYTES", 0)
+    frames = Models.over(spark, small_dir)
+    placed = entries.with_manager(frames["stg_entries"], frames["stg_boards"], frames.hot_boards)
+    assert "EqualTo(status,draft)" in planned(placed.where("status = 'draft'"))
+    assert "EqualTo(id,e1)" in planned(frames["int_entries_enriched"].where("entry_id = 'e1'"))
+
+
+def test_hot_boards_are_found_once_for_all_models(spark, small_dir, monkeypatch, long_plans):
+    searches = []
+    monkeypatch.setattr(keys, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(registry, "hot_keys", lambda *args: searches.append(args) or keys.hot_keys(*args))
+    frames = Models.over(spark, small_dir).several("dim_managers", "fct_entries", "mart_manager_health")
+    assert len(searches) == 1
+    assert planned(frames["dim_managers"]).count("entries.parquet") == 1
+
+
+@pytest.mark.parametrize(("row_id", "board"), [("id", "key"), ("id", "nullif(key, 'hot')"), ("if(key = 'hot', key, id)", "key")])
+def test_a_hot_board_a_null_board_and_a_mass_of_copies_are_all_spread(spark, skewed, monkeypatch, row_id, board):
+    monkeypatch.setattr(keys, "BROADCAST_LIMIT_BYTES", 0)
+    others = (f"string(NULL) AS {name}" for name in list(ENTRIES.columns)[2:])
+    logged = skewed.selectExpr(f"{row_id} AS id", f"{board} AS boardId", *others)
+    frames = Models(spark, FrameSource({"entries": logged, "boards": raw(spark, BOARDS, {"id": "hot", "managerId": "m"})}))
+    with settings_applied(spark, {"spark.sql.adaptive.enabled": "false"}):
+        enriched = frames["int_entries_enriched"]
+        sizes = enriched.groupBy(F.spark_partition_id()).agg(*every_column(enriched)).collect()
+        assert max(row["count"] for row in sizes) < 0.1 * ROWS
+        with_copies = entries.with_manager(frames["stg_entries"], frames["stg_boards"], frames.hot_boards, has_copies=True)
+        assert busiest_share(with_copies) < 0.15
+
+
+@pytest.mark.parametrize("job", [loading.upsert_by_key, models.scd_users])
+def test_a_table_is_read_without_a_shuffle_once_its_job_has_ended(spark, messy_dir, job):
+    assert not re.search("Exchange|Join", planned(job(spark, messy_dir)))
+
+
+def test_a_history_merge_reads_only_open_versions(spark, warehouse, messy_dir, written_plans):
+    merge_extracts(warehouse.table(SNAPSHOTS, "scd_users"), [ParquetSource(spark, messy_dir).read("users")] * 2)
+    assert re.search(r"PartitionFilters: \[.*_partition#\d+ = open", written_plans[-1])
+
+
+@pytest.mark.parametrize("query", [activity.recent_entries, metrics.metrics_trend_by_manager, analytics.team_participation])
+def test_a_date_range_reaches_the_scan_of_raw_entries(spark, small_dir, long_plans, query):
+    assert "GreaterThanOrEqual(entryDate,2024-" in planned(query(spark, small_dir))
+
+
+def test_a_date_range_skips_the_other_months_of_the_stored_fact(spark, warehouse, messy_dir, long_plans):
+    Models.over(spark, messy_dir).store("fct_entries", warehouse)
+    request = Request(["team_entries"], start=date(2024, 5, 31))
+    plan = planned(answer(stored_marts(warehouse, request), request, date(2024, 6, 30)))
+    assert re.search(r"PartitionFilters: \[.*_partition#\d+ >= 2024-05-01", plan)
+
+
+def test_the_check_suite_derives_the_enriched_entries_once(spark, small_dir, written_plans):
+    quality.check_suite(spark, small_dir)
+    for_staging_tests, for_rows, for_first_entries = 1, 1, 1
+    assert "".join(written_plans).count("entries.parquet") == for_staging_tests + for_rows + for_first_entries

@@ -2,18 +2,19 @@
 
 import random
 from datetime import date
+from threading import current_thread, main_thread
 
 import pyarrow.parquet as pq
 import pytest
 
-from tallyboard.clock import DEFAULT_CLOCK
+from tallyboard.clock import DEFAULT_CLOCK, Clock
 from tallyboard.models.registry import Models, read_models
 from tallyboard.plain_sql import statement
 from tallyboard.sources.base import ParquetSource
 from tallyboard.sources.tables import ENTRIES, PRICE_LIST, SUBSCRIPTIONS, USAGE_EVENTS, USERS
 from tallyboard.storage.table import Table
 from tallyboard.storage.warehouse import QUARANTINE, Warehouse
-from tallyboard.streaming import changes, health, revenue, usage
+from tallyboard.streaming import changes, health, revenue, runner, usage
 from tallyboard.streaming.runner import Schedule, read_arrivals
 from tests.company import company
 from tests.support import assert_matches_sql, by_key, database, raw, rows_of, utc
@@ -53,7 +54,7 @@ def feed(spark, warehouse, messy_dir, tmp_path, monkeypatch):
 def stopping(publish, table_name):
     def publish_and_stop(table, *args, **kwargs):
         publish(table, *args, **kwargs)
-        if table.path.endswith(f"/{table_name}"):
+        if table.path.endswith(f"/{table_name}") and current_thread() is not main_thread():
             raise InterruptedError("stopped on purpose")
 
     return publish_and_stop
@@ -140,9 +141,38 @@ def test_a_restart_on_a_later_day_rates_managers_anew_without_new_entries(spark,
     assert statuses_on(date(2024, 7, 1)) == ["at_risk", "at_risk", "churning", "churning", "churning"]
 
 
-def test_revenue_counts_each_subscriber_once(spark, feed, warehouse, messy_dir):
+def test_a_running_stream_ages_its_managers_when_the_day_turns(spark, warehouse, tmp_path, monkeypatch):
+    users, boards = Models(spark, company(spark)).several("stg_users", "stg_boards").values()
+    company(spark).read("entries").write.parquet(landing := str(tmp_path / "landing"))
+    monkeypatch.setattr(runner, "POLL_SECONDS", 0.1)
+    days = iter([date(2024, 6, 30)] * 2)
+
+    def start_on(clock):
+        schedule = Schedule("1 second", ONCE.settings) if clock.today == date(2024, 6, 30) else ONCE
+        stream = read_arrivals(spark, landing, ENTRIES.raw_schema)
+        query = health.track_manager_health(stream, users, boards, warehouse, clock.today, schedule)
+        query.processAllAvailable()
+        return query
+
+    runner.run_by_day(start_on, warehouse, lambda: Clock.on(next(days, date(2024, 7, 1))))
+    ratings = health.health_table(warehouse)
+    assert by_key(ratings.read(), "manager_id", "health_status")["m1"] == "at_risk"
+    assert not ratings.version().upserts
+
+
+@pytest.mark.parametrize("stop_after", ["current_subscriptions", "current_mrr"])
+def test_revenue_counts_each_subscriber_once(spark, feed, warehouse, messy_dir, stop_after):
     def job(rows, to):
         return revenue.track_current_mrr(rows, ParquetSource(spark, messy_dir).read(PRICE_LIST), to)
 
-    feed("subscriptions", SUBSCRIPTIONS.raw_schema, job, stop_after="current_subscriptions")
+    feed("subscriptions", SUBSCRIPTIONS.raw_schema, job, stop_after)
     assert_matches_sql(revenue.plan_totals_table(warehouse).read(), statement("current_plan_totals"), messy_dir)
+
+
+def test_a_revenue_batch_reads_only_its_own_subscribers(spark, feed, messy_dir, monkeypatch):
+    whole_reads, read = [], Table.read
+    monkeypatch.setattr(Table, "read", lambda table: whole_reads.append(table.path.rpartition("/")[2]) or read(table))
+    prices = ParquetSource(spark, messy_dir).read(PRICE_LIST)
+    feed("subscriptions", SUBSCRIPTIONS.raw_schema, lambda rows, to: revenue.track_current_mrr(rows, prices, to))
+    starts = 2
+    assert whole_reads.count("current_subscriptions") == starts
