@@ -61,9 +61,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written to the cluster's shared folder and read from there, so a lost executor costs
     part of one stage. It is removed once the next one is complete.
     """
-    docs, spent = queries.read_table(spark, sf_dir, "documents"), Scratch(spark)
+    docs, inputs = queries.read_table(spark, sf_dir, "documents"), Scratch(spark)
     for _, stage in STAGES:
-        with spent:
-            spent = Scratch(spark)
-            docs = spent.keep(stage(spark, docs, sf_dir))
+        outputs = Scratch(spark)
+        with inputs:
+            docs = outputs.keep(stage(spark, docs, sf_dir))
+        inputs = outputs
     return docs

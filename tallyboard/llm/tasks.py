@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import io
+import os
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -19,33 +21,44 @@ from pyspark.sql.types import StructType
 
 from tallyboard.llm.arrays import chunks, run_offsets
 from tallyboard.storage.files import Folder
-from tallyboard.storage.scratch import Scratch
+from tallyboard.storage.scratch import shared_folder
 
 # Text is worked on in pieces of this size. The arrays made from one take up to twenty times as much.
 PIECE_BYTES = 4 * 1024 * 1024
 
+# The most that the JVM hands over at once, unless the session says otherwise. No result depends on it.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 15 * 1024 * 1024
+
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 
+def _prepare(spark: SparkSession) -> None:
+    _ship_package(spark.sparkContext)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 @cache
 def _ship_package(context: SparkContext) -> None:
-    """Send this package to the executors, once, so that it need not be installed there."""
+    """Let the executors import this package, so that it need not be installed there."""
     spark, package, archive = SparkSession.active(), Path(__file__).parents[1], io.BytesIO()
-    if not package.is_dir():
-        return  # It runs from an archive, which spark-submit has already sent.
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as files:
-        for path in package.rglob("*.py"):
-            files.writestr(path.relative_to(package.parent).as_posix(), path.read_bytes())
-    folder = Folder(spark, Scratch(spark).new_path())
-    folder.create("tallyboard-code.zip", archive.getvalue())
-    context.addPyFile(folder / "tallyboard-code.zip")
+    if context.master.startswith("local"):
+        known = context.environment.get("PYTHONPATH")
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [str(package.parent), known]))
+    elif package.is_dir():  # Otherwise it runs from an archive, which spark-submit has already sent.
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as files:
+            for path in package.rglob("*.py"):
+                files.writestr(path.relative_to(package.parent).as_posix(), path.read_bytes())
+        folder, name = Folder(spark, shared_folder(spark)), f"tallyboard-{uuid4().hex}.zip"
+        folder.create(name, archive.getvalue())
+        context.addPyFile(folder / name)
 
 
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Run `function` on each partition. It yields lists of columns in the order of `schema`."""
-    _ship_package(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     result_type = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +98,7 @@ def map_groups(
 
 def map_column(column: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """Apply `function` to pieces of a text, binary or array column. Other columns stay in the JVM."""
-    _ship_package(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
 
     def run(values: pa.Array) -> pa.Array:
         results = [function(values[start:stop]) for start, stop in pieces(values)]
