@@ -134,11 +134,9 @@ def near_duplicate_vectors(
         result = broadcast_or_salt(vectors, copied, "label", "vector", spread_by=["vec_id"])
         result = result.selectExpr("vec_id", "coalesce(node, vec_id) AS node", "coalesce(copies, 1) AS copies")
         result = relabel(broadcast_or_salt(result, totals, "node", spread_by=["vec_id"]), "node", groups, "vec_id")
-        return Scratch(spark).keep(
-            result.selectExpr(
-                "vec_id", "coalesce(n_links, 0) + copies - 1 AS n_links", "node AS component_id", "vec_id = node AS kept"
-            )
-        )
+        n_links = "coalesce(n_links, 0) + copies - 1 AS n_links"
+        result = result.selectExpr("vec_id", n_links, "node AS component_id", "vec_id = node AS kept")
+        return Scratch(spark).keep(result)
 
 
 def _tiles(distinct: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:

@@ -126,7 +126,7 @@ def _deadline(block: str, weight: str, period: int) -> str:
 
 def _lanes(records: DataFrame, weights: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     """The sources that have both weight and documents, numbered from 0 as `lane`, and the schedule's period."""
-    summed = weights.groupBy(F.col("source").cast("string").alias("source")).agg(F.expr("bigint(sum(weight)) AS weight"))
+    summed = weights.groupBy(F.expr("string(source) AS source")).agg(F.expr("bigint(sum(weight)) AS weight"))
     sizes = records.groupBy("source").agg(F.count("*").alias("documents"))
     present = lookup(sizes, summed.where("weight > 0"), "source", how="inner", match_null=True)
     stored = scratch.write(present, period=F.sum("weight"))

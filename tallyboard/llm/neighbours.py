@@ -134,8 +134,8 @@ def build_index(
         def lay_out(rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
             for piece in _in_segments(rows[start:stop] for start, stop in pairwise(bounds)):
                 columns = shared.value.vectors(piece["id"], piece["vector"]).columns.ravel()
-                stored = (as_lists(values, [len(values)]) for values in (piece["id"], columns, piece["vector"].flatten()))
-                yield [piece["shard"][:1], piece["list"][:1], *stored]
+                stored = piece["id"], columns, piece["vector"].flatten()
+                yield [piece["shard"][:1], piece["list"][:1], *(as_lists(flat, [len(flat)]) for flat in stored)]
 
         placed = map_batches(listed, place, f"{listed.schema.toDDL()}, shard long")
         schema = f"shard long, list int, ids array<long>, columns array<float>, vector {dict(vectors.dtypes)['vector']}"
@@ -250,11 +250,13 @@ def _scan(
             task = rows[start:stop]
             asked, segments = task[: task["list"].null_count], task[task["list"].null_count :]
             if asked.num_rows:
-                yield _scan_shard(shared.value.vectors(asked["id"], asked["vector"]), asked["lists"], segments, search, tests)
+                rotated = shared.value.vectors(asked["id"], asked["vector"])
+                yield _scan_shard(rotated, asked["lists"], segments, search, tests)
 
     visits = scratch.keep(map_batches(queries, address, f"{queries.schema.toDDL()}, shard long, lists array<int>"))
     loads = scratch.keep(visits.groupBy("shard").agg(F.expr(f"ceil(count(*) / {QUERIES_PER_TASK}) AS ways")))
-    visits = broadcast_or_salt(visits, loads, "shard", spread_by=["id"]).withColumn("turn", F.expr("pmod(xxhash64(id), ways)"))
+    visits = broadcast_or_salt(visits, loads, "shard", spread_by=["id"])
+    visits = visits.withColumn("turn", F.expr("pmod(xxhash64(id), ways)"))
     copies = index.segments.join(broadcast_if_small(loads), "shard").selectExpr(
         "*", "ids[0] AS id", "explode(sequence(0L, ways - 1)) AS turn"
     )

@@ -72,8 +72,8 @@ def suffix_tree_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, source_dir, "documents"), _in_fold(0, 10)
     model = fit_suffix_tree(docs.where(~held_out))
     train_tokens = F.lit(int(model.tree.totals[0])).cast("long").alias("train_tokens")
-    scores = score_documents(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = score_documents(docs, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def embedding_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

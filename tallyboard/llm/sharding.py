@@ -71,7 +71,8 @@ def write_shuffled_shards(
         # Rows arrive in any order, so the shuffle starts from the order of their keys.
         by_key = F.expr("sort_array(transform(items, (item, arrival) -> struct(item.key, item.copy, arrival)))")
         order = fisher_yates(F.size("items"), F.xxhash64(F.lit(seed), "bucket"))
-        shuffled = _let(by_key, lambda ranked: F.transform(order, lambda i: F.col("items")[ranked[i]["arrival"]]["record"]))
+        items = F.col("items")
+        shuffled = _let(by_key["arrival"], lambda arrivals: F.transform(order, lambda i: items[arrivals[i]]["record"]))
         placed = gathered.select("start", F.posexplode_outer(shuffled).alias("place", "record"))
 
         shard = f"(start + place) * {shards} DIV {max(rows, 1)}"

@@ -164,7 +164,7 @@ def _search(
     exhaustive: bool,
     scratch: Scratch,
 ) -> Written:
-    """Verified links between components that share a bucket: enough to connect all that are linked, or the likeliest."""
+    """Verified links between components that share a bucket: enough to connect them all, or the likeliest."""
     tiles = deal_into_tiles(members.join(signatures, "doc_id"), "bucket", "doc_id")
     requests = scratch.keep((_every_candidate if exhaustive else _likeliest_candidates)(tiles, similarity))
     wanted = scratch.keep(requests.select("doc_id").distinct())

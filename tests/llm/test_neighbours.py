@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyboard.llm.dimension_scan import Vectors, distance_tests, survivors
 from tallyboard.llm.neighbours import Search, build_index, measure_recall, nearest_neighbours
@@ -24,7 +25,8 @@ def test_each_test_is_exceeded_as_rarely_as_its_significance_says():
 
 
 def test_most_candidates_are_abandoned_early_and_the_near_ones_survive():
-    queries, candidates, floors, tests = units(100, 1), units(2000, 2), np.full(100, 0.35), distance_tests(64, 16, 0.001)
+    queries, candidates = units(100, 1), units(2000, 2)
+    floors, tests = np.full(100, 0.35), distance_tests(64, 16, 0.001)
     assert len(survivors(queries, candidates, floors, tests[:3])[0]) < 0.15 * 100 * 2000
     near = set(zip(*np.nonzero(queries.originals @ candidates.originals.T >= 0.35)))
     assert len(near & set(zip(*survivors(queries, candidates, floors, tests)))) >= 0.99 * len(near) > 100
@@ -49,7 +51,7 @@ def test_recall_against_brute_force_with_uneven_lengths_and_a_crowded_list(spark
     recall = len(truth & {(query, other) for query, _, other, _ in rows}) / len(truth)
     assert recall >= 0.9
     assert measure_recall(index, queries, found, search) == pytest.approx(recall, abs=0.03)
-    shard_sizes = [size for _, size in index.segments.selectExpr("shard", "size(ids) AS n").groupBy("shard").sum("n").collect()]
+    shard_sizes = [size for _, size in index.segments.groupBy("shard").agg(F.sum(F.size("ids"))).collect()]
     assert sum(shard_sizes) == 2100 and max(shard_sizes) < 400
 
 

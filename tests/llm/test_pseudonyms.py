@@ -91,7 +91,7 @@ def test_what_fails_validation_or_is_not_asked_for_is_left_alone():
 
 def test_a_table_is_rewritten_to_the_end_of_each_text_and_restored(spark):
     everything = " ".join(value for _, value in VALUES)
-    rows = [*enumerate([*ODD_TEXTS, "7" * 20_000, f"{ODD_TEXTS[-1]} {everything}"]), (None, everything), (None, everything)]
+    rows = [*enumerate([*ODD_TEXTS, "7" * 20_000, f"{ODD_TEXTS[-1]} {everything}"]), *[(None, everything)] * 2]
     hidden = pseudonymize(documents(spark, rows), KEY)
     *clean, long, first, second = rows_of(hidden.selectExpr("doc_id", "text", "pii.kind", "key"))
     assert clean == [(*row, [], "theirs") for row in rows[:-3]]

@@ -38,7 +38,8 @@ def test_every_piece_and_random_strings_of_pieces(model, library):
 
 
 def test_runs_whose_merges_tie(model, library):
-    texts = [f"{edge}{unit * count}{edge}" for unit in (*" ▁a-=*\r", "ab") for count in range(70) for edge in ("", "the")]
+    units = (*" ▁a-=*\r", "ab")
+    texts = [f"{edge}{unit * count}{edge}" for unit in units for count in range(70) for edge in ("", "the")]
     assert encoded(model, texts) == library.encode(texts)
 
 
@@ -50,7 +51,8 @@ def test_any_text(model, library, texts):
 
 def test_any_ids_decode_alike_with_controls_unknowns_and_broken_bytes(model, library):
     rng = random.Random(6)
-    likely = [0, 1, 2, *library.encode("  a \U0002a6a5"), *(library.piece_to_id(f"<0x{b:02X}>") for b in b" \xe2\x96\x81\xff")]
+    likely = [0, 1, 2, *library.encode("  a \U0002a6a5")]
+    likely += [library.piece_to_id(f"<0x{byte:02X}>") for byte in b" \xe2\x96\x81\xff"]
     ids = [rng.choices(rng.choice([likely, range(400)]), k=rng.randrange(8)) for _ in range(5000)]
     decoded = model.decode(np.array(sum(ids, [])), offsets_of(list(map(len, ids))))
     assert decoded == [library.decode(row) for row in ids]
@@ -60,7 +62,8 @@ def test_any_ids_decode_alike_with_controls_unknowns_and_broken_bytes(model, lib
 def test_a_table_of_odd_rows_makes_the_round_trip(spark, model, library, packed):
     rows = [*enumerate(ODD_TEXTS), (None, "twice"), (None, "twice")]
     found = decode_pieces(encode_pieces(documents(spark, rows), model, packed=packed), model)
-    for (_, text), (_, ids, decoded, other) in zip(rows, rows_of(found, "doc_id", "ids", "decoded", "key"), strict=True):
+    results = rows_of(found, "doc_id", "ids", "decoded", "key")
+    for (_, text), (_, ids, decoded, other) in zip(rows, results, strict=True):
         expected = library.encode(text or "", add_bos=True, add_eos=True)
         assert ids == (struct.pack(f"<{len(expected)}I", *expected) if packed else expected)
         assert (decoded, other) == (text or "", "theirs")
@@ -68,5 +71,6 @@ def test_a_table_of_odd_rows_makes_the_round_trip(spark, model, library, packed)
 
 def test_missing_and_impossible_ids_and_an_empty_table(spark, model, library):
     rows = table(spark, "n int, ids array<int>", enumerate([None, [], [None], [-5], [10**6]]))
-    assert [text for _, text in rows_of(decode_pieces(rows, model), "n", "decoded")] == ["", "", *[library.decode([0])] * 3]
+    decoded = [text for _, text in rows_of(decode_pieces(rows, model), "n", "decoded")]
+    assert decoded == ["", "", *[library.decode([0])] * 3]
     assert decode_pieces(encode_pieces(documents(spark, []), model), model).collect() == []

@@ -17,11 +17,17 @@ from tests.support import final_plan, rows_of
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END = 2
 
-ROWS = [(None, "no id"), *enumerate(ODD_TEXTS), *((n, prose(random.Random(n), 40)) for n in range(10, 400)), *[(900, "twice")] * 2]
+ROWS = [
+    (None, "no id"),
+    *enumerate(ODD_TEXTS),
+    *((n, prose(random.Random(n), 40)) for n in range(10, 400)),
+    *[(900, "twice")] * 2,
+]
 
 
 def library_ids(name, texts):
-    encodings = Tokenizer.from_file(tokenizer_file(name)).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [encoding.ids for encoding in encodings]
 
 
@@ -75,7 +81,8 @@ def test_the_files_have_the_encoding_row_groups_and_page_indexes_asked_for(store
 def test_selective_reads(spark, store, expected):
     stream = [token for *_, ids in expected for token in ids]
     for start, stop in ((len(stream) - 9000, len(stream) + 5), (5, 6), (len(stream), len(stream) + 1)):
-        assert [token for _, ids in rows_of(store.span(start, stop), "start", "ids") for token in ids] == stream[start:stop]
+        found = rows_of(store.span(start, stop), "start", "ids")
+        assert [token for _, ids in found for token in ids] == stream[start:stop]
     with settings_applied(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(store.documents().where("doc_id = 77").select("start"))
     assert "EqualTo(doc_id,77)" in plan and "ids:array" not in plan

@@ -26,7 +26,8 @@ def examples(rng, count):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [*examples(random.Random(9), 500), (None, 1), (" ", 0), ("unlabelled", None), ("mislabelled", 7)]
-    return fit_toxicity(with_clashing_columns(table(spark, SCHEMA, rows * 2)), Training(sample_documents=150, steps=100))
+    labelled = with_clashing_columns(table(spark, SCHEMA, rows * 2))
+    return fit_toxicity(labelled, Training(sample_documents=150, steps=100))
 
 
 def test_gradients_match_finite_differences():
