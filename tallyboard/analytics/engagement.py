@@ -163,7 +163,7 @@ def announcement_engagement(
     on_boards = broadcast_or_salt(per_person, posts, "announcement_id", spread_by=["user_id"], how="inner")
     joins = memberships.select("board_id", "user_id")
     per_post = (
-        broadcast_or_salt(on_boards, members, "board_id", "user_id", spread_by=["announcement_id"], no_larger_than=joins)
+        broadcast_or_salt(on_boards, members, *joins.columns, spread_by=["announcement_id"], no_larger_than=joins)
         .groupBy("announcement_id")
         .agg(
             *(F.expr(f"sum({name}) AS {name}") for name in tallies),

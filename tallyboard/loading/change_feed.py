@@ -48,8 +48,8 @@ def as_feed(extracts: Mapping[str, DataFrame]) -> DataFrame:
     def labelled(name: str, rows: DataFrame) -> DataFrame:
         if name == DELETIONS:
             return rows.select(*RECORD, "extract_date", "deleted_at")
-        label = f"'{tables[name]}' AS table_name"
-        return rows.selectExpr(label, *SOURCE_TABLES[tables[name]].columns, "extract_date", "string(NULL) AS deleted_at")
+        label, columns = f"'{tables[name]}' AS table_name", SOURCE_TABLES[tables[name]].columns
+        return rows.selectExpr(label, *columns, "extract_date", "string(NULL) AS deleted_at")
 
     feed = stack(labelled(name, rows) for name, rows in extracts.items())
     absent = {column for table in CHANGE_TABLES for column in SOURCE_TABLES[table].columns} - set(feed.columns)
@@ -123,7 +123,8 @@ class Records(Source):
         quarantine_malformed(self.warehouse, changes_of(feed, ENTRIES.name))
         with Scratch(spark) as scratch:
             seen = self.ledger.read_matching(feed.select(*RECORD)).select(*RECORD, _precedence().alias("_seen"))
-            later = _last_words(feed).join(seen, RECORD, "left").where(F.isnull("_seen") | (_precedence() > F.col("_seen")))
+            is_later = F.isnull("_seen") | (_precedence() > F.col("_seen"))
+            later = _last_words(feed).join(seen, RECORD, "left").where(is_later)
             counts = {name: F.count_if(F.col("table_name") == name) for name in CHANGE_TABLES}
             news = scratch.write(later.drop("_seen"), **counts)
             names = [name for name in CHANGE_TABLES if news.measures[name]]
@@ -144,7 +145,8 @@ class Records(Source):
         """A column that the extracts do not deliver is null in a changed row, but for the load stamp."""
         table = self.table(name)
         others = {column: kind for column, kind in table.read().dtypes if column not in SOURCE_TABLES[name].columns}
-        filled = {column: F.lit(clock.now if column == LOADED_AT else None).cast(kind) for column, kind in others.items()}
+        known = {LOADED_AT: clock.now}
+        filled = {column: F.lit(known.get(column)).cast(kind) for column, kind in others.items()}
         fresh = changes_of(news, name).drop("extract_date").withColumns(filled)
         synchronise(table, fresh, "id", _ids(news, name), ignoring=list(others))
 

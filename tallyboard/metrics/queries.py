@@ -170,9 +170,10 @@ def metric_restatements(spark: SparkSession, inputs: Inputs, clock: Clock = DEFA
     request = Request([*managers_metrics, *ENTRY_METRICS[1:], *SUBSCRIPTION_METRICS[:-1]], grain="month")
     source = Models.over(spark, inputs).source
     feed = read_feed(source)
+    records = {name: final_records(source.read(name), feed, name) for name in CHANGE_TABLES}
 
     def compare(scratch: Scratch) -> DataFrame:
-        final = side_by_side(spark, lambda name: scratch.keep(final_records(source.read(name), feed, name)), CHANGE_TABLES)
+        final = side_by_side(spark, lambda name: scratch.keep(records[name]), records)
         restated = report(spark, Models(spark, FrameSource(final, source)), request, clock)
         moved = restatements(report(spark, inputs, request, clock), restated, METRIC_TIME)
         was_closed = (F.col(METRIC_TIME) < first_day(clock.today, "month")).eqNullSafe(True)

@@ -51,7 +51,8 @@ def running_counts_by_category(entries: DataFrame, start: date, end: date) -> Da
 def signups_to_date(signups: DataFrame, start: date, end: date, grains: Sequence[str]) -> DataFrame:
     """Per period of each grain and plan: its sign-ups, and the month's so far on its last day within the range."""
     first = min(first_day(start, grain) for grain in ("month", *grains))
-    daily = signups.where("signup_date IS NOT NULL").groupBy("current_plan", F.expr("signup_date AS value_date")).count()
+    dated = signups.where("signup_date IS NOT NULL")
+    daily = dated.groupBy("current_plan", F.expr("signup_date AS value_date")).count()
     day, by_plan = F.col("value_date"), ("count", ["current_plan"], "value_date")
     periods = (
         F.struct(

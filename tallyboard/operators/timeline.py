@@ -109,7 +109,9 @@ def with_previous(
     return aggregate_earlier(own, key, order, {"previous": F.max}, sampled)
 
 
-def with_next_instant(rows: DataFrame, key: str, instant: str, name: str, sampled: DataFrame | None = None) -> DataFrame:
+def with_next_instant(
+    rows: DataFrame, key: str, instant: str, name: str, sampled: DataFrame | None = None
+) -> DataFrame:
     """Add the key's next `instant` as `name`. Instants must be non-null and unique per key."""
     own = rows.withColumn(name, F.col(instant))
     return aggregate_earlier(own, key, [f"-unix_micros({instant})"], {name: F.min}, sampled)

@@ -95,8 +95,9 @@ class _Update:
     def fct_entries(self) -> int:
         """Redoes the changed entries, those on boards with a new manager, and their employees' old and new first."""
         owners = (F.expr(f"max(if({side}, user_id, NULL))") for side in ("is_new", "NOT is_new"))
-        handed_over = self.touched.where("table_name = 'boards'").groupBy("board_id").agg(F.equal_null(*owners).alias("same"))
-        moved = self._staged("entries", handed_over.where("NOT same").select("board_id"))
+        boards = self.touched.where("table_name = 'boards'").groupBy("board_id")
+        handed_over = boards.agg(F.equal_null(*owners).alias("same_owner")).where("NOT same_owner")
+        moved = self._staged("entries", handed_over.select("board_id"))
         changed = self.touched.where("table_name = 'entries'").select("id", "user_id")
         redone = self._keys(moved.select("entry_id", "employee_id"), changed)
 
@@ -112,7 +113,8 @@ class _Update:
         """Every manager ages, so all are rated again: from the updated dimension and the last month's entries."""
         dimension, today = self.mart("dim_managers"), self.models.clock.today
         profiles = dimension.read() if dimension.exists() else self.models.manager_profiles()
-        recent = entries.team_entries(self.models.entries_dated(managers.first_recent_day(today)), self.models["stg_boards"])
+        lately = self.models.entries_dated(managers.first_recent_day(today))
+        recent = entries.team_entries(lately, self.models["stg_boards"])
         return synchronise(self.mart(HEALTH), managers.mart_manager_health(profiles, recent, today), "manager_id")
 
     def _ties(self, column: str, *tables: str) -> DataFrame:

@@ -237,6 +237,8 @@ class Table:
         live = self.version()
         if not live.in_use and CHANGE not in rows.columns:
             return self.append(rows, notes)
+        if not live.number:
+            live = self.create(rows.drop(CHANGE).schema).version()
         if live.upserts and live.key != list(key):
             raise ValueError(f"{self.path} is keyed by {live.key}, not by {list(key)}")
         name, written, notes = self._write(live, _stamped(self._conform(rows, live), live), notes)

@@ -94,11 +94,10 @@ class Warehouse:
         return qualified_name(self.schema(layer), name)
 
     def stored_tables(self) -> dict[tuple[str, str], Table]:
-        """Every table of this target that is found in storage, by layer and name."""
+        """Every table of this target that has a folder in storage, by layer and name."""
         folders = {layer: Folder(self.spark, f"{self.root}/{self.schema(layer)}") for layer in TABLE_LAYERS}
         found = ((layer, name) for layer, folder in folders.items() for name in folder.names("*"))
-        tables = {(layer, name): self.table(layer, name) for layer, name in found if re.fullmatch(_NAME, name)}
-        return {place: table for place, table in tables.items() if table.exists()}
+        return {(layer, name): self.table(layer, name) for layer, name in found if re.fullmatch(_NAME, name)}
 
     def publish_view(self, layer: str | None, name: str, rows: DataFrame) -> str:
         """Let this session's SQL read `rows` as <schema>__<name>, and return that name."""

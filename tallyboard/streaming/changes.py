@@ -73,7 +73,11 @@ def track_user_history(
     Unlike the daily snapshot, this gives an update that arrives late a version of its own.
     """
     table = start_user_history(user_history_table(warehouse), raw_users)
-    return for_each_batch(raw_changes, lambda rows, _: add_user_versions(table, rows), warehouse, "user_history", schedule)
+
+    def apply(changes: DataFrame, batch_id: int) -> None:
+        add_user_versions(table, changes)
+
+    return for_each_batch(raw_changes, apply, warehouse, "user_history", schedule)
 
 
 def start_user_history(table: Table, raw_users: DataFrame) -> Table:

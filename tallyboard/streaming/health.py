@@ -54,13 +54,12 @@ def track_manager_health(
         if len(daily.version().folders) >= MAX_APPENDED_BATCHES:
             daily.replace(daily.read().groupBy("manager_id", "entry_date").agg(F.expr("sum(count) AS count")))
         if not has_batch(health, batch_id):
-            added = _activity(counts, run_date).toDF("manager_id", "latest", "more")
             with Scratch(warehouse.spark) as scratch:
-                added = scratch.keep(added)
-                activity = health.read_matching(added.select("manager_id")).join(added, "manager_id").selectExpr(
-                    "manager_id", "greatest(last_entry_at, latest) AS last_entry_at", "entries_30d + more AS entries_30d"
-                )
-                health.upsert(with_health(activity, F.lit(run_date)), ["manager_id"], batch_note(batch_id))
+                added = scratch.keep(_activity(counts, run_date).toDF("manager_id", "latest", "more"))
+                held = health.read_matching(added.select("manager_id")).join(added, "manager_id")
+                combined = ["greatest(last_entry_at, latest) AS last_entry_at", "entries_30d + more AS entries_30d"]
+                rerated = with_health(held.selectExpr("manager_id", *combined), F.lit(run_date))
+                health.upsert(rerated, ["manager_id"], batch_note(batch_id))
 
     entries = typed(raw_entries, ENTRIES).select("entry_id", "board_id", "employee_id", "entry_date")
     return for_each_batch(entries.dropDuplicates(["entry_id"]), apply, warehouse, "manager_health", schedule)

@@ -76,6 +76,7 @@ def user_footprints(warehouse: Warehouse, user_ids: DataFrame) -> DataFrame:
         "max(if(is_first_entry, entry_id, NULL)) AS first_entry_id",
         "count(board_id) AS teams",
         f"cast(coalesce(sum(mrr_amount), 0) AS {MONEY}) AS mrr",
-        *(f"max({name}) AS {name}" for name in ("current_plan", "team_size", "entry_count", "health_status", "is_asked")),
+        *(f"max({name}) AS {name}" for name in ("current_plan", "team_size", "entry_count", "health_status")),
+        "bool_or(is_asked) AS is_asked",
     ]
     return stack(traces).groupBy("user_id").agg(*map(F.expr, measures)).where("is_asked").drop("is_asked")

@@ -121,9 +121,9 @@ def write_messy_tables(folder: Path, seed: int) -> str:
         write(CHANGE_TABLES[table], rows)
 
     deletions = [
-        {"id": row_id, "table_name": table, "deleted_at": f"2024-07-0{day}T01:00:00+05:30", "extract_date": date(2024, 7, day)}
+        {"id": row_id, "table_name": table, "deleted_at": f"{day}T01:00:00+05:30", "extract_date": day}
         for table, edited in edited_ids.items()
-        for day in range(1, 6)
+        for day in (date(2024, 7, number) for number in range(1, 6))
         for row_id in rng.sample([*edited, *ids[table][-5:], "gone"], len(edited) // 8)
     ]
     write(DELETIONS, deletions)

@@ -41,7 +41,8 @@ def known_on(source_dir, day):
     """The full extract, with the daily ones up to a day of July."""
     connection = database(source_dir)
     for name in (*CHANGE_TABLES.values(), DELETIONS):
-        connection.execute(f"CREATE OR REPLACE VIEW {name} AS FROM '{source_dir}/{name}.parquet' WHERE extract_date <= '{july(day)}'")
+        so_far = f"FROM '{source_dir}/{name}.parquet' WHERE extract_date <= '{july(day)}'"
+        connection.execute(f"CREATE OR REPLACE VIEW {name} AS {so_far}")
     return connection
 
 
@@ -77,7 +78,8 @@ def expected_audit(source_dir, days):
         after |= {name: keyed(connection, mart_on(name, day)) for name in MART_NAMES}
         after["scd_users"] = keyed(known_on(source_dir, day), statement("scd_users"), key=-3)
         for name, old in before.items():
-            new, total = after[name], f"SELECT sum({CONTROLS[name]}) FROM ({mart_on(name, day)})" if name in CONTROLS else None
+            new = after[name]
+            total = f"SELECT sum({CONTROLS[name]}) FROM ({mart_on(name, day)})" if name in CONTROLS else None
             changed = sum(old[key] != new[key] for key in old.keys() & new.keys())
             moved = len(new.keys() - old.keys()), len(old.keys() - new.keys()), changed
             yield july(day), name, len(new), *moved, total and connection.sql(total).fetchall()[0][0]
@@ -138,7 +140,8 @@ def test_a_fact_update_writes_only_what_moved_and_an_older_extract_changes_nothi
     assert [apply(rows) for rows in (newer, newer, older)] == [{"fct_entries": 4}, {}, {}]
     fact = warehouse.table(MARTS, "fct_entries").read()
     assert tuple(fact.columns) == FACT_COLUMNS
-    assert by_key(fact.where("is_first_entry"), "entry_id", "manager_id") == {"e3": "m1", "e4": "m1", "e6": "m3", "e9": "m2"}
+    firsts = by_key(fact.where("is_first_entry"), "entry_id", "manager_id")
+    assert firsts == {"e3": "m1", "e4": "m1", "e6": "m3", "e9": "m2"}
 
 
 def test_the_manager_marts_equal_a_rebuild_after_each_update(spark, messy_dir):
@@ -187,7 +190,7 @@ def test_restatements_are_the_monthly_figures_that_differ(spark, messy_dir):
     }
 
 
-def test_the_mirror_ends_like_a_rebuild_whatever_the_order_and_the_stops(spark, warehouse, messy_dir, tmp_path, monkeypatch):
+def test_the_mirror_ends_like_a_rebuild_despite_disorder_and_stops(spark, warehouse, messy_dir, tmp_path, monkeypatch):
     source, landing = ParquetSource(spark, messy_dir), tmp_path / "landing"
 
     def deliver(half):
@@ -232,8 +235,10 @@ def test_the_mirror_ends_like_a_rebuild_whatever_the_order_and_the_stops(spark,
 
 
 def test_published_views_follow_the_raw_tables_in_another_session_and_marts_stay(spark, messy_dir):
-    report = by_key(queries.catalog_publish(spark, messy_dir, "shown"), "model", "schema_name", "kind", "rows_before", "rows_after")
-    before, after = database(messy_dir), records_on(messy_dir, 7, ["boards", "entries", "subscriptions"], deleting=False)
+    published = queries.catalog_publish(spark, messy_dir, target="shown")
+    report = by_key(published, "model", "schema_name", "kind", "rows_before", "rows_after")
+    before = database(messy_dir)
+    after = records_on(messy_dir, 7, ["boards", "entries", "subscriptions"], deleting=False)
     assert len(report) == 17
     for model, (schema, *seen) in report.items():
         old, new = (len(connection.sql(statement(model)).fetchall()) for connection in (before, after))

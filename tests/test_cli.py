@@ -88,9 +88,11 @@ def test_changes_reach_the_marts_and_the_history_and_a_later_build_undoes_nothin
         rows.write.parquet(str(tmp_path / f"{name}.parquet"))
     code, audit = run("changes", str(tmp_path), "--tables", *extracts, "--target", "ahead", run_date="2024-07-01")
     moved = by_key(audit, "relation_name", "row_count", "rows_added", "rows_changed")
-    assert (code, moved["scd_users"], moved["fct_entries"], moved["dim_managers"]) == (0, (10, 1, 1), (9, 1, 0), (5, 0, 1))
+    assert code == 0
+    assert [moved[name] for name in ("scd_users", "fct_entries", "dim_managers")] == [(10, 1, 1), (9, 1, 0), (5, 0, 1)]
     assert run("build", "--select", "entries", "--target", "ahead")[0] == 0
-    assert [rows_of(run("metrics", "team_entries", "--target", target)[1]) for target in ("ahead", "prod")] == [[(8,)], [(7,)]]
+    totals = [rows_of(run("metrics", "team_entries", "--target", target)[1]) for target in ("ahead", "prod")]
+    assert totals == [[(8,)], [(7,)]]
 
     code, due = run("sweep", "--grace-hours", "0", "--target", "ahead", run_date="2999-01-01")
     assert code == 0 and ("marts", "fct_entries") in rows_of(due, "layer", "table_name")

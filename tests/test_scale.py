@@ -217,17 +217,21 @@ def test_hot_boards_are_found_once_for_all_models(spark, small_dir, monkeypatch,
     assert planned(frames["dim_managers"]).count("entries.parquet") == 1
 
 
-@pytest.mark.parametrize(("row_id", "board"), [("id", "key"), ("id", "nullif(key, 'hot')"), ("if(key = 'hot', key, id)", "key")])
+@pytest.mark.parametrize(
+    ("row_id", "board"), [("id", "key"), ("id", "nullif(key, 'hot')"), ("if(key = 'hot', key, id)", "key")]
+)
 def test_a_hot_board_a_null_board_and_a_mass_of_copies_are_all_spread(spark, skewed, monkeypatch, row_id, board):
     monkeypatch.setattr(keys, "BROADCAST_LIMIT_BYTES", 0)
     others = (f"string(NULL) AS {name}" for name in list(ENTRIES.columns)[2:])
     logged = skewed.selectExpr(f"{row_id} AS id", f"{board} AS boardId", *others)
-    frames = Models(spark, FrameSource({"entries": logged, "boards": raw(spark, BOARDS, {"id": "hot", "managerId": "m"})}))
+    boards = raw(spark, BOARDS, {"id": "hot", "managerId": "m"})
+    frames = Models(spark, FrameSource({"entries": logged, "boards": boards}))
     with settings_applied(spark, {"spark.sql.adaptive.enabled": "false"}):
         enriched = frames["int_entries_enriched"]
         sizes = enriched.groupBy(F.spark_partition_id()).agg(*every_column(enriched)).collect()
         assert max(row["count"] for row in sizes) < 0.1 * ROWS
-        with_copies = entries.with_manager(frames["stg_entries"], frames["stg_boards"], frames.hot_boards, has_copies=True)
+        staged = frames.several("stg_entries", "stg_boards").values()
+        with_copies = entries.with_manager(*staged, frames.hot_boards, has_copies=True)
         assert busiest_share(with_copies) < 0.15
 
 
@@ -241,7 +245,9 @@ def test_a_history_merge_reads_only_open_versions(spark, warehouse, messy_dir, w
     assert re.search(r"PartitionFilters: \[.*_partition#\d+ = open", written_plans[-1])
 
 
-@pytest.mark.parametrize("query", [activity.recent_entries, metrics.metrics_trend_by_manager, analytics.team_participation])
+@pytest.mark.parametrize(
+    "query", [activity.recent_entries, metrics.metrics_trend_by_manager, analytics.team_participation]
+)
 def test_a_date_range_reaches_the_scan_of_raw_entries(spark, small_dir, long_plans, query):
     assert "GreaterThanOrEqual(entryDate,2024-" in planned(query(spark, small_dir))
 

@@ -67,7 +67,8 @@ def test_only_data_written_in_this_run_is_discarded(spark, table, pairs):
 def test_a_long_run_removes_its_replaced_data_once_the_readers_grace_is_over(table, pairs):
     for minutes in (0, 10, 20, 75):
         table.replace(pairs(("a", minutes)), at=DEFAULT_CLOCK.now + timedelta(minutes=minutes))
-    assert [rows_of(table.remains(version)) for version in table.versions()] == [[], [("a", 10)], [("a", 20)], [("a", 75)]]
+    left = [rows_of(table.remains(version)) for version in table.versions()]
+    assert left == [[], [("a", 10)], [("a", 20)], [("a", 75)]]
 
 
 def test_a_sweep_lists_expired_data_of_earlier_runs_and_removes_only_that_of_its_own(spark, warehouse, pairs):
