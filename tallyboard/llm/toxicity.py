@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.llm import recurrent
@@ -124,11 +124,10 @@ def fit_toxicity(
     Rows with another label, or a text that is null or has no words, are left out, and equal rows count
     once. Unless both labels occur, the model gives every text the one label that it saw, or else 0.
     """
-    sample, prior = _training_sample(labelled, training, text_col, label_col)
-    labels = sample["label"].to_numpy()
+    words, labels, prior = _training_sample(labelled, training, text_col, label_col)
     if len(set(labels)) < 2:
         return ToxicityModel(training, {}, [], prior)
-    words = split_words(pc.ascii_lower(sample["text"].combine_chunks()))
+    pa.default_memory_pool().release_unused()
     return ToxicityModel(training, *_train(words, labels, training), prior)
 
 
@@ -153,29 +152,31 @@ def _scores(docs: DataFrame, model: ToxicityModel, text_col: str) -> Column:
     return map_column(text_or_empty(text_col), lambda texts: pa.array(shared.value.score(texts)), "double")
 
 
-def _training_sample(labelled: DataFrame, training: Training, text_col: str, label_col: str) -> tuple[pa.Table, float]:
-    """The sample, which is chosen on hashes and sizes before any text moves, and the share of toxic rows."""
+def _training_sample(
+    labelled: DataFrame, training: Training, text_col: str, label_col: str
+) -> tuple[Words, np.ndarray, float]:
+    """The sample's words and labels, and the toxic share of all rows. It is chosen before any text moves."""
     examples = (
         labelled.select(text_or_empty(text_col).alias("text"), column(label_col).try_cast("int").alias("label"))
         .where(r"label IN (0, 1) AND text RLIKE r'\S'")
         .withColumn("draw", F.xxhash64(F.lit(training.seed), "text"))
     )
     with Scratch(labelled.sparkSession) as scratch:
-        distinct = examples.select("label", "draw", F.octet_length("text").alias("size")).distinct()
+        distinct = examples.select("label", "draw", F.expr("bigint(octet_length(text)) AS size")).distinct()
         listed = scratch.write(distinct, toxic=F.count_if(F.col("label") == 1))
         toxic = listed.measures["toxic"]
         # Hashes are uniform, so this leaves about twice the rows wanted, however many there are.
         expected_rank = f"(draw / pow(2, 64) + 0.5) * if(label = 1, {toxic}, {listed.count - toxic})"
-        in_turn = Window.partitionBy("label").orderBy("draw")
-        chosen = (
-            listed.rows.where(f"{expected_rank} <= {2 * training.sample_documents + 100}")
-            .where(f"size <= {training.sample_bytes}")
-            .withColumns({"rank": F.row_number().over(in_turn), "bytes": F.sum("size").over(in_turn)})
-            .where(f"rank <= {training.sample_documents} AND bytes <= {training.sample_bytes}")
-        )
-        fetched = examples.join(F.broadcast(chosen.select("label", "draw")), ["label", "draw"], "left_semi")
-        sample = drop_copies(fetched, "label", "draw").toArrow()
-    return sample.sort_by([("draw", "ascending"), ("label", "ascending")]), toxic / max(listed.count, 1)
+        nearly_due = f"{expected_rank} <= {2 * training.sample_documents + 100} AND size <= {training.sample_bytes}"
+        drawn = listed.rows.where(nearly_due).toArrow().sort_by("draw")
+
+    in_turn = drawn.to_pandas().groupby("label")["size"]
+    fits = (in_turn.cumcount() < training.sample_documents) & (in_turn.cumsum() <= training.sample_bytes)
+    chosen = labelled.sparkSession.createDataFrame(drawn.filter(fits.to_numpy(bool)).select(["label", "draw"]))
+    fetched = drop_copies(examples.join(F.broadcast(chosen), ["label", "draw"], "left_semi"), "label", "draw")
+    sample = fetched.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
+    words = split_words(pc.ascii_lower(sample["text"]).combine_chunks())
+    return words, sample["label"].to_numpy(), toxic / max(listed.count, 1)
 
 
 def _train(words: Words, labels: np.ndarray, training: Training) -> tuple[recurrent.Weights, list[FeatureTable]]:
@@ -217,10 +218,9 @@ def _folds_and_sightings(words: Words, labels: np.ndarray) -> tuple[np.ndarray,
 
     The fold follows from the least hash among a document's pairs of words, so near copies mostly share one.
     """
-    hashes, size = words.hashes()[words.codes], len(words.vocabulary)
-    folds = np.minimum.reduceat(mix(hashes * 3 + np.roll(hashes, 1)), offsets_of(words.lengths)[:-1]) % FOLDS
-    folds = folds.astype(np.int64)
-    held = np.sort(owners(words.lengths) * size + words.codes)
-    texts, codes = np.divmod(held[run_offsets(held)[:-1]], size)
-    sightings = np.bincount((2 * folds + labels)[texts] * size + codes, minlength=2 * FOLDS * size)
-    return folds, sightings.astype(np.int32).reshape(FOLDS, 2, size)
+    hashes, folds = words.hashes(), []
+    sightings = np.zeros((FOLDS, 2, len(hashes)), np.int32)
+    for codes, label in zip(np.split(words.codes, np.cumsum(words.lengths)[:-1]), labels):
+        folds.append(int(mix(hashes[codes] * 3 + np.roll(hashes[codes], 1)).min()) % FOLDS)
+        sightings[folds[-1], label, codes] += 1  # An index that repeats still adds only once.
+    return np.array(folds), sightings

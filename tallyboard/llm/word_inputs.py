@@ -1,6 +1,6 @@
 """What the toxicity network is told about a word: by the whole word, and by its characters.
 
-A word is seen in four views: itself, its beginnings, its endings and its runs of four bytes. Each view
+A word is seen in four views: itself, its beginnings, its endings and its inner runs of bytes. Each view
 gives the mean of its features' learned vectors, and the strongest evidence among them. A feature's
 evidence is its smoothed log odds of standing in a toxic document, which lets the network pick out a
 rare slur after a few hundred examples instead of millions.
@@ -8,7 +8,6 @@ rare slur after a few hundred examples instead of millions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,38 +15,52 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyboard.llm.arrays import mix, offsets_of, owners, spans
+from tallyboard.llm.arrays import mix, offsets_of, run_offsets, spans
+from tallyboard.llm.tasks import pieces
 from tallyboard.llm.words import utf8_bytes
 
 VIEWS = 4
 VECTOR_SIZE = 2
 FEATURES = VIEWS * (1 + VECTOR_SIZE)
 
+# Shorter fragments are shared by too many harmless words that the training sample may lack.
+MIN_AFFIX_BYTES = 4
+RUN_BYTES = 5
+
+VIEW_PIECE_BYTES = 128 * 1024
+
 # A feature gives no evidence until it has been seen this often, and starts as if this many documents had been neutral.
 MIN_SIGHTINGS = 2
 PRIOR_DOCUMENTS = 10
 
 
-def views(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def views(words: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each view, the hashed features of all words and how many each word has, which is at least one.
 
-    Case and the punctuation around a word are ignored.
+    Case and the punctuation around a word are ignored. A word too short for a fragment stands in for it.
     """
+    parts = [_views(words[start:stop]) for start, stop in pieces(words, VIEW_PIECE_BYTES)] or [_views(words)]
+    return [tuple(map(np.concatenate, zip(*view))) for view in zip(*parts)]
+
+
+def _views(words: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     bare = pc.replace_substring_regex(pc.utf8_lower(words), r"^[^\pL\pN]+|[^\pL\pN]+$", "")
     data, offsets = utf8_bytes(pc.if_else(pc.equal(bare, ""), " ", bare))
     data, lengths = data.astype(np.uint64), np.diff(offsets)
-    from_start = spans(0, lengths).view(np.uint64)
-    to_end = np.repeat(lengths, lengths).astype(np.uint64) - from_start
-
-    sums = np.append(np.uint64(0), np.cumsum(mix(data + ((from_start + 1) << 8))))
-    beginnings = sums[1:] - np.repeat(sums[offsets[:-1]], lengths)
-    yield beginnings[offsets[1:] - 1], np.ones(len(lengths), np.int64)
-    yield beginnings, lengths
-
-    sums = np.append(np.uint64(0), np.cumsum(mix(data + (to_end << 8))))
-    yield np.repeat(sums[offsets[1:]], lengths) - sums[:-1], lengths
-
-    yield mix(sum((np.roll(data, -ahead) * (to_end > ahead)) << (8 * ahead) for ahead in range(4))), lengths
+    before = spans(0, lengths).view(np.uint64)
+    after = np.repeat(lengths - 1, lengths).astype(np.uint64) - before
+
+    onward, backward = (np.append(np.uint64(0), np.cumsum(mix(data + ((at + 1) << 8)))) for at in (before, after))
+    beginnings = onward[1:] - np.repeat(onward[offsets[:-1]], lengths)
+    endings = np.repeat(backward[offsets[1:]], lengths) - backward[:-1]
+    runs = mix(sum((np.roll(data, -ahead) * (after >= ahead)) << (8 * ahead) for ahead in range(RUN_BYTES)))
+    affixes = np.maximum(lengths - MIN_AFFIX_BYTES, 0) + 1
+    return [
+        (beginnings[after == 0], np.ones_like(lengths)),
+        (beginnings[(before + 1 >= MIN_AFFIX_BYTES) | (after == 0)], affixes),
+        (endings[(after + 1 >= MIN_AFFIX_BYTES) | (before == 0)], affixes),
+        (runs[(after + 1 >= RUN_BYTES) | (before == 0)], np.maximum(lengths - RUN_BYTES, 0) + 1),
+    ]
 
 
 @dataclass(frozen=True)
@@ -84,11 +97,9 @@ class TrainingView:
 
     def __init__(self, features: np.ndarray, counts: np.ndarray, sightings: np.ndarray) -> None:
         """`sightings` (folds, 2, words) is the number of clean and of toxic documents that hold each word."""
-        codes, keys = pd.factorize(features)
-        words = owners(counts)
-        common = np.bincount(codes, sightings.sum(axis=(0, 1))[words]) >= MIN_SIGHTINGS
-        unknown = np.count_nonzero(common)
-        self._rows = np.where(common, np.cumsum(common) - 1, unknown).astype(np.int32)[codes]
+        keys = pd.Index(_common(features, np.repeat(np.minimum(sightings.sum(axis=(0, 1)), MIN_SIGHTINGS), counts)))
+        unknown = len(keys)
+        self._rows = keys.get_indexer(features).astype(np.int32) % (unknown + 1)
         self._counts, self._starts = counts, offsets_of(counts)[:-1]
 
         seen = np.zeros((*sightings.shape[:2], unknown + 1), np.float32)
@@ -98,9 +109,9 @@ class TrainingView:
             seen[fold, label, :-1] = np.bincount(rows, np.repeat(sightings[fold, label, held], sizes), unknown + 1)[:-1]
         in_all = seen.sum(axis=0)
         share = float((in_all[1].sum() + 1) / (in_all.sum() + 2))
-        self._evidence_without = [_evidence(*(in_all - in_fold), share) for in_fold in seen]
+        self._evidence_without = [_evidence(*(in_all - in_fold), share).astype(np.float16) for in_fold in seen]
         vectors = np.zeros((unknown + 1, VECTOR_SIZE), np.float32)
-        self.table = FeatureTable(pd.Index(keys[common]), _evidence(*in_all, share), vectors)
+        self.table = FeatureTable(keys, _evidence(*in_all, share), vectors)
 
     def describe(self, words: np.ndarray, fold: int) -> np.ndarray:
         """This view's inputs for words of the vocabulary, as a document of that fold sees them."""
@@ -117,6 +128,14 @@ class TrainingView:
         return self._rows[spans(self._starts[words], self._counts[words])], self._counts[words]
 
 
+def _common(features: np.ndarray, sightings: np.ndarray) -> np.ndarray:
+    """The distinct features whose sightings add up to MIN_SIGHTINGS."""
+    sighted = np.repeat(features, sightings)
+    sighted.sort()
+    offsets = run_offsets(sighted)
+    return sighted[offsets[:-1][np.diff(offsets) >= MIN_SIGHTINGS]]
+
+
 def _evidence(clean: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.ndarray:
     odds = (1 + toxic / (PRIOR_DOCUMENTS * toxic_share)) / (1 + clean / (PRIOR_DOCUMENTS * (1 - toxic_share)))
     return np.where(clean + toxic >= MIN_SIGHTINGS, np.log(odds), 0)
