@@ -6,8 +6,6 @@ of two, and windows come last, so that every operation works on long contiguous
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 
 Weights = dict[str, np.ndarray]
@@ -61,17 +59,14 @@ def forward(weights: Weights, inputs: np.ndarray, mask: np.ndarray, trace: list
     return pooled + weights["offset"]
 
 
-def forward_and_back(
-    weights: Weights, inputs: np.ndarray, mask: np.ndarray, slope_of: Callable[[np.ndarray], np.ndarray]
-) -> tuple[Weights, np.ndarray]:
-    """The gradients of a loss for the weights and the inputs. `slope_of` gives its derivative at the logits."""
-    hidden, trace = weights["state"].shape[2], []
-    slopes = slope_of(forward(weights, inputs, mask, trace))
-    by_output = trace.pop() * slopes
+def backward(weights: Weights, trace: list, slopes: np.ndarray) -> tuple[Weights, np.ndarray]:
+    """A loss's gradients for the weights and the inputs, from `forward`'s trace and its `slopes` at the logits."""
+    hidden, steps = weights["state"].shape[2], len(trace) - 1
+    by_output = trace[-1] * slopes
     gradients = {name: np.zeros_like(values) for name, values in weights.items()}
     gradients["offset"] += slopes.sum()
-    by_input, by_state = np.zeros_like(inputs), 0
-    for step in reversed(range(len(inputs))):
+    by_input, by_state = np.zeros((steps, weights["input"].shape[2], len(slopes)), slopes.dtype), 0
+    for step in reversed(range(steps)):
         given, before, gates, recalled, candidate, state = trace[step]
         update, reset, by_heads = gates[:, :hidden], gates[:, hidden:], by_output[[step, -1 - step]]
         by_state = by_state + weights["heads"].mT @ by_heads
@@ -83,9 +78,9 @@ def forward_and_back(
         gradients["input"] += by_driven @ given.mT
         gradients["state"] += by_recalled @ before.mT
         gradients["bias"] += by_driven.sum(axis=2, keepdims=True)
-        onward, backward = weights["input"].mT @ by_driven
-        by_input[step] += onward
-        by_input[-1 - step] += backward
+        from_front, from_back = weights["input"].mT @ by_driven
+        by_input[step] += from_front
+        by_input[-1 - step] += from_back
         by_state = by_state * update + weights["state"].mT @ by_recalled
     return gradients, by_input
 

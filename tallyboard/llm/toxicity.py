@@ -1,8 +1,9 @@
 """Scoring documents for toxicity with a recurrent network over words and their characters.
 
-A text is cut into overlapping windows, the network scores every one, and the document gets the score
-of its worst. So a toxic passage counts the same in a short text and in a long one. The network is
-trained on a bounded sample of labelled documents, and broadcast to score the corpus in one scan.
+A text is cut into overlapping windows, the network scores every one, and the document's score is a
+learned blend of its worst few. So the length of a text does not dilute a toxic passage, and the labels
+decide how much one stray word weighs. The network is trained on a bounded sample of labelled
+documents, and broadcast to score the corpus in one scan.
 """
 
 from __future__ import annotations
@@ -28,6 +29,12 @@ from tallyboard.storage.scratch import Scratch
 FOLDS = 8
 WINDOWS_AT_ONCE = 1024
 
+# The share of toxic documents in a training batch. Clean ones vary more, and the misleading ones are rare.
+TOXIC_IN_BATCH = 0.3
+
+# The weights that training starts from for a text's worst window, its second worst and so on.
+INITIAL_BLEND = (0.6, 0.2, 0.2)
+
 
 @dataclass(frozen=True)
 class Training:
@@ -41,7 +48,7 @@ class Training:
     sample_bytes: int = 10 * 1024 * 1024
     """The most text of each label. Texts are fetched whole or not at all."""
     steps: int = 200
-    batch_documents: int = 24
+    batch_documents: int = 32
     learning_rate: float = 0.03
     vector_rate: float = 0.5
     seed: int = 0
@@ -83,6 +90,12 @@ class Windows:
             logits[chosen] = recurrent.forward(weights, table.take(words, axis=0).mT, words >= 0)
         return logits
 
+    def worst(self, logits: np.ndarray) -> np.ndarray:
+        """The worst few windows of each text that has any, worst first. A short text repeats its last."""
+        offsets = run_offsets(self.texts)
+        places = np.minimum(offsets[:-1, None] + np.arange(len(INITIAL_BLEND)), offsets[1:, None] - 1)
+        return np.lexsort((-logits, self.texts))[places]
+
 
 def _with_padding(described: np.ndarray) -> np.ndarray:
     return np.vstack([described, np.zeros(FEATURES, np.float32)])
@@ -110,10 +123,13 @@ class ToxicityModel:
 
         described = self.cache.get(words.vocabulary, compute).flatten().to_numpy().reshape(-1, FEATURES)
         windows = Windows.over(words.lengths, self.training.window, self.training.stride)
-        worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, windows.texts, windows.logits(self.weights, described, words.codes))
-        # The network was trained on as many toxic documents as clean ones.
-        return recurrent.sigmoid(worst + math.log(self.prior / (1 - self.prior)))
+        logits, blended = windows.logits(self.weights, described, words.codes), np.full(len(texts), -np.inf)
+        blended[words.lengths > 0] = logits[windows.worst(logits)] @ self.weights["blend"]
+        return recurrent.sigmoid(blended + _log_odds(self.prior) - _log_odds(TOXIC_IN_BATCH))
+
+
+def _log_odds(share: float) -> float:
+    return math.log(share / (1 - share))
 
 
 def fit_toxicity(
@@ -180,13 +196,14 @@ def _training_sample(
 
 
 def _train(words: Words, labels: np.ndarray, training: Training) -> tuple[recurrent.Weights, list[FeatureTable]]:
-    """Labels belong to documents, so each step learns from the worst window of each document, as scoring does."""
+    """Labels belong to documents, so each step learns from the worst windows of each document, as scoring does."""
     random = np.random.default_rng(training.seed)
     folds, sightings = _folds_and_sightings(words, labels)
     training_views = [TrainingView(features, counts, sightings) for features, counts in views(words.vocabulary)]
     weights = recurrent.initial_weights(FEATURES, training.hidden, random)
+    weights["blend"] = np.array(INITIAL_BLEND, np.float32)
     optimizer, starts = recurrent.Adam(weights), offsets_of(words.lengths)
-    chances = 1 / np.bincount(labels)[labels]
+    chances = ([1 - TOXIC_IN_BATCH, TOXIC_IN_BATCH] / np.bincount(labels))[labels]
 
     for step in range(training.steps):
         fold = random.choice(folds, p=chances / chances.sum())
@@ -196,23 +213,28 @@ def _train(words: Words, labels: np.ndarray, training: Training) -> tuple[recurr
         described = np.hstack([view.describe(used, fold) for view in training_views])
 
         windows = Windows.over(words.lengths[batch], training.window, training.stride)
-        by_score = np.lexsort((-windows.logits(weights, described, codes), windows.texts))
-        worst = windows.words(by_score[run_offsets(windows.texts)[:-1]], codes)
-        targets = labels[batch].astype(np.float32)
-        gradients, by_input = recurrent.forward_and_back(
-            weights,
-            _with_padding(described)[worst].mT,
-            worst >= 0,
-            lambda logits, targets=targets: (recurrent.sigmoid(logits) - targets) / len(targets),
-        )
+        worst = windows.words(windows.worst(windows.logits(weights, described, codes)).ravel(), codes)
+        gradients, by_input = _gradients(weights, _with_padding(described)[worst].mT, worst >= 0, labels[batch])
 
         pace = min(1, 2 * (1 - step / training.steps))
         optimizer.step(gradients, training.learning_rate * pace)
+        weights["blend"].clip(min=0, out=weights["blend"])
         for view, by_view in zip(training_views, np.hsplit(by_input.mT[worst >= 0], VIEWS)):
             view.learn(used[worst[worst >= 0]], by_view, training.vector_rate * pace)
     return weights, [view.table for view in training_views]
 
 
+def _gradients(
+    weights: recurrent.Weights, inputs: np.ndarray, mask: np.ndarray, labels: np.ndarray
+) -> tuple[recurrent.Weights, np.ndarray]:
+    """Of the documents' mean log loss, given each one's worst windows in turn."""
+    trace: list = []
+    logits = recurrent.forward(weights, inputs, mask, trace).reshape(len(labels), -1)
+    slopes = (recurrent.sigmoid(logits @ weights["blend"]) - labels.astype(np.float32)) / len(labels)
+    gradients, by_input = recurrent.backward(weights, trace, np.outer(slopes, weights["blend"]).ravel())
+    return gradients | {"blend": slopes @ logits}, by_input
+
+
 def _folds_and_sightings(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each document's fold, and how many documents of each fold and label hold each word.
 

@@ -2,7 +2,7 @@
 
 A word is seen in four views: itself, its beginnings, its endings and its inner runs of bytes. Each view
 gives the mean of its features' learned vectors, and the strongest evidence among them. A feature's
-evidence is its smoothed log odds of standing in a toxic document, which lets the network pick out a
+evidence grows with its smoothed odds of standing in a toxic document, which lets the network pick out a
 rare slur after a few hundred examples instead of millions.
 """
 
@@ -138,4 +138,5 @@ def _common(features: np.ndarray, sightings: np.ndarray) -> np.ndarray:
 
 def _evidence(clean: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.ndarray:
     odds = (1 + toxic / (PRIOR_DOCUMENTS * toxic_share)) / (1 + clean / (PRIOR_DOCUMENTS * (1 - toxic_share)))
-    return np.where(clean + toxic >= MIN_SIGHTINGS, np.log(odds), 0)
+    # Squaring sets strong evidence off from the small odds that chance gives to some word of every text.
+    return np.where(clean + toxic >= MIN_SIGHTINGS, np.square(np.log(odds).clip(min=0) / 2), 0)

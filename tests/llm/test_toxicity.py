@@ -35,7 +35,8 @@ def test_gradients_match_finite_differences():
     weights = {name: values.astype(float) for name, values in recurrent.initial_weights(3, 2, rng).items()}
     inputs, slopes = rng.standard_normal((5, 3, 4)), rng.standard_normal(4)
     mask = np.arange(5)[:, None] < [5, 3, 1, 4]
-    gradients, by_input = recurrent.forward_and_back(weights, inputs, mask, lambda logits: slopes)
+    recurrent.forward(weights, inputs, mask, trace := [])
+    gradients, by_input = recurrent.backward(weights, trace, slopes)
     for values, gradient in [*((weights[name], gradients[name]) for name in weights), (inputs, by_input)]:
         direction, before = 1e-7 * rng.standard_normal(values.shape), recurrent.forward(weights, inputs, mask)
         values += direction
