@@ -24,7 +24,8 @@ def movements(table: Table) -> dict[str, int]:
 def write_changes(table: Table, labelled: DataFrame, key: Sequence[str]) -> int:
     """Upsert rows whose CHANGE says how they move. They are counted in the step that publishes them."""
     so_far = movements(table)
-    counts = {f"rows_{kind}": F.count_if(F.col(CHANGE) == kind) + so_far[f"rows_{kind}"] for kind in MOVEMENTS}
+    # A sum over no rows is null, which leaves its note, and so an unchanged table, as it is.
+    counts = {f"rows_{kind}": F.sum(F.when(F.col(CHANGE) == kind, 1)) + so_far[f"rows_{kind}"] for kind in MOVEMENTS}
     return table.upsert(labelled, key, counts)
 
 
