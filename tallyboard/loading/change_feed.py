@@ -29,7 +29,7 @@ from tallyboard.storage.warehouse import AUDIT, RAW, Warehouse
 
 RECORD = ["table_name", "id"]
 LEDGER_SCHEMA = "table_name string, id string, extract_date date, deleted_at string"
-TOUCHED_SCHEMA = "table_name string, id string, board_id string, user_id string, is_new boolean"
+TOUCHED_SCHEMA = "table_name string, id string, board_id string, user_id string"
 
 # The board and the user through which a record of each table bears on the marts.
 TIES = {
@@ -131,15 +131,16 @@ class Records(Source):
             if not names:
                 return
             self.store(names)
-            self.touched.append(stack(side_by_side(spark, lambda name: self._ties(news.rows, name), names).values()))
+            ties = side_by_side(spark, lambda name: self._ties(news.rows, name), names)
+            self.touched.append(stack(ties.values()).distinct())
             side_by_side(spark, lambda name: self._apply(news.rows, name, clock), names)
             self.ledger.upsert(news.rows.select(*RECORD, "extract_date", "deleted_at"), RECORD)
 
     def _ties(self, news: DataFrame, name: str) -> DataFrame:
         board, user = TIES[name]
         ties = [f"'{name}' AS table_name", "id", f"string({board}) AS board_id", f"{user} AS user_id"]
-        before = self.table(name).read_matching(_ids(news, name)).selectExpr(*ties, "false AS is_new").distinct()
-        return before.union(changes_of(news, name).selectExpr(*ties, "true AS is_new"))
+        before = self.table(name).read_matching(_ids(news, name))
+        return before.selectExpr(*ties).union(changes_of(news, name).selectExpr(*ties))
 
     def _apply(self, news: DataFrame, name: str, clock: Clock) -> None:
         """A column that the extracts do not deliver is null in a changed row, but for the load stamp."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 from datetime import date, timedelta
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from tallyboard.loading.change_feed import Records, changes_of
 from tallyboard.models.user_history import merge_extracts
 from tallyboard.plans.daily import control_totals
 from tallyboard.plans.mart_updates import MART_NAMES, build_missing_marts, update_marts
+from tallyboard.session import side_by_side
 from tallyboard.sources.changes import CHANGE_TABLES
 from tallyboard.storage.files import literal_rows
 from tallyboard.storage.merging import movements
@@ -61,8 +64,8 @@ def _apply_day(records: Records, extracts: DataFrame, day: date, relations: dict
     if audit.notes().get("started") != day.isoformat():
         audit.annotate({"started": day.isoformat(), "before": {name: movements(t) for name, t in relations.items()}})
 
-    records.merge(extracts, clock)
-    merge_extracts(relations["scd_users"], [changes_of(extracts, "users")])
+    to_history = partial(merge_extracts, relations["scd_users"], [changes_of(extracts, "users")])
+    side_by_side(audit.spark, call, [partial(records.merge, extracts, clock), to_history])
     update_marts(records, clock)
 
     before = audit.notes()["before"]

@@ -94,19 +94,19 @@ class _Update:
 
     def fct_entries(self) -> int:
         """Redoes the changed entries, those on boards with a new manager, and their employees' old and new first."""
-        owners = (F.expr(f"max(if({side}, user_id, NULL))") for side in ("is_new", "NOT is_new"))
-        boards = self.touched.where("table_name = 'boards'").groupBy("board_id")
-        handed_over = boards.agg(F.equal_null(*owners).alias("same_owner")).where("NOT same_owner")
-        moved = self._staged("entries", handed_over.select("board_id"))
+        fact, boards = self.mart("fct_entries"), self.models["stg_boards"]
+        stored = having_keys(fact.read(), self._ties("board_id", "boards"), spread_by=["entry_id"])
+        placed = teams.with_board_manager(stored.withColumnRenamed("manager_id", "stored_manager"), boards, "entry_id")
+        moved = placed.where("NOT stored_manager <=> manager_id")
         changed = self.touched.where("table_name = 'entries'").select("id", "user_id")
         redone = self._keys(moved.select("entry_id", "employee_id"), changed)
 
-        fact, employees = self.mart("fct_entries"), redone.select("employee_id").distinct()
+        employees = redone.select("employee_id").distinct()
         firsts = self._keys(entries.first_entries(self._staged("entries", employees)).select("entry_id"))
         former_firsts = having_keys(fact.read().where("is_first_entry"), employees, spread_by=["entry_id"])
         scope = self._keys(firsts, redone.select("entry_id"), former_firsts.select("entry_id"))
         flagged = entries.with_first_flag(drop_copies(self._staged("entries", scope), "entry_id"), firsts)
-        fresh = entries.fct_entries(entries.with_manager(flagged, self.models["stg_boards"]))
+        fresh = entries.fct_entries(entries.with_manager(flagged, boards))
         return synchronise(fact, fresh, "entry_id", scope)
 
     def mart_manager_health(self) -> int:

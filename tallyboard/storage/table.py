@@ -92,8 +92,8 @@ def _latest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     return first_per_key(versions, key, [F.desc_nulls_last("_version")]).drop("_version")
 
 
-def _surviving(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    return _latest(versions, key).where(f"{CHANGE} IS DISTINCT FROM '{REMOVED}'").drop(CHANGE)
+def _surviving(latest: DataFrame) -> DataFrame:
+    return latest.where(f"{CHANGE} IS DISTINCT FROM '{REMOVED}'").drop(CHANGE, "_version")
 
 
 class Table:
@@ -152,11 +152,12 @@ class Table:
         With `partitions`, other partitions' files are skipped. Some of their rows may still come, from
         pending upserts or because the table has no layout, so this does not replace a filter.
         """
-        rows, upserts, key = self._parts(self.version(), partitions)
+        live = self.version()
+        rows, upserts, key = self._parts(live, partitions)
         if upserts is None:
             return rows
         unchanged = lookup(rows, broadcast_if_small(upserts.select(*key)), *key, how="anti", match_null=True)
-        return unchanged.unionByName(_surviving(upserts, key))
+        return unchanged.unionByName(_surviving(_latest(upserts, key) if len(live.upserts) > 1 else upserts))
 
     def read_matching(self, keys: DataFrame, partitions: PartitionFilter | None = None) -> DataFrame:
         """The live rows that match a row of `keys`, whose columns must all be part of the table's key.
@@ -166,7 +167,7 @@ class Table:
         rows, upserts, key = self._parts(self.version(), partitions)
         versions = rows if upserts is None else stack([rows, upserts])
         matching = having_keys(versions, keys.distinct(), spread_by=[BY_INPUT_PARTITION])
-        return matching if upserts is None else _surviving(matching, key)
+        return matching if upserts is None else _surviving(_latest(matching, key))
 
     def remains(self, version: Version) -> DataFrame:
         """The rows, without upserts, that are still in storage of those that a version was published with."""
