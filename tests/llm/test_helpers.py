@@ -1,9 +1,13 @@
+import subprocess
+import sys
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from tallyboard.llm import rows
+from tallyboard.llm import rows, tasks
 from tallyboard.llm.arrays import chunks, pack, unpack
 from tallyboard.llm.words import WordCache, split_words
 from tallyboard.storage.scratch import Scratch
@@ -52,3 +56,10 @@ def test_rows_that_share_a_key_or_lack_one_are_told_apart(spark):
     with Scratch(spark) as scratch:
         apart = rows.tell_apart(keyed, "key", scratch)
         assert apart.agg(F.count("*"), F.count_distinct(F.struct("key", "copy"))).first() == (900, 900)
+
+
+def test_remote_executors_are_sent_an_archive_that_the_package_can_be_imported_from(spark):
+    sent = []
+    tasks._ship_package.__wrapped__(SimpleNamespace(master="yarn", addPyFile=sent.append))
+    program = "import sys; sys.path.insert(0, sys.argv[1]); import tallyboard.llm.feistel as m; print(m.__file__)"
+    assert subprocess.check_output([sys.executable, "-c", program, *sent], text=True).startswith(sent[0])
