@@ -89,9 +89,14 @@ class ContextTree:
             rows.append(np.where(self.depths[rows[-1]] > depth, self.parents[rows[-1]], rows[-1]))
         return np.stack(rows[::-1])
 
+    def abbreviated(self, symbols: np.ndarray) -> np.ndarray:
+        """Tokens as the shards know them: a frequent one by the number of its own context, which packs far smaller."""
+        own = self._index.get_indexer(longer_context(0, symbols))
+        return np.where(own >= 0, own.astype(np.uint64), symbols)
+
     def context_of(self, symbols: np.ndarray) -> np.ndarray:
-        """The context that consists of each token alone, or -1 for a token too rare to have one."""
-        return self._index.get_indexer(longer_context(0, symbols))
+        """The context that consists of each abbreviated token alone, or -1 for a token too rare to have one."""
+        return np.where(symbols < len(self.keys), symbols.view(np.int64), -1)
 
     def states(self, tokens: Tokens) -> np.ndarray:
         """For each token, the longest retained context that the tokens before it end with."""

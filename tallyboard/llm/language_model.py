@@ -171,7 +171,7 @@ class _Pairs:
     def of(cls, tokens: Tokens, tree: ContextTree) -> _Pairs:
         size = len(tree.keys)
         pairs, of_token = np.unique(tokens.codes.astype(np.int64) * size + tree.states(tokens), return_inverse=True)
-        states, symbols = pairs % size, tokens.symbols[pairs // size]
+        states, symbols = pairs % size, tree.abbreviated(tokens.symbols)[pairs // size]
         shards = tree.shard_of(states, symbols)
         order, places = np.argsort(narrowed(shards), kind="stable"), np.empty_like(pairs)
         places[order] = np.arange(len(order))
