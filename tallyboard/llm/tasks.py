@@ -24,7 +24,7 @@ from tallyboard.storage.files import Folder
 from tallyboard.storage.scratch import shared_folder
 
 # Text is worked on in pieces of this size. The arrays made from one take up to twenty times as much.
-PIECE_BYTES = 4 * 1024 * 1024
+PIECE_BYTES = 2 * 1024 * 1024
 
 # The most that the JVM hands over at once, unless the session says otherwise. No result depends on it.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 15 * 1024 * 1024
@@ -38,6 +38,11 @@ def _prepare(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def _release_memory() -> None:
+    """Arrow holds on to what it has freed, where NumPy cannot use it, for as long as the worker lives."""
+    pa.default_memory_pool().release_unused()
+
+
 @cache
 def _ship_package(context: SparkContext) -> None:
     """Let the executors import this package, so that it need not be installed there."""
@@ -64,6 +69,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=result_type)
+            _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -101,7 +107,10 @@ def map_column(column: Column, function: Callable[[pa.Array], pa.Array], result_
     _prepare(SparkSession.active())
 
     def run(values: pa.Array) -> pa.Array:
-        results = [function(values[start:stop]) for start, stop in pieces(values)]
+        results = []
+        for start, stop in pieces(values):
+            results.append(function(values[start:stop]))
+            _release_memory()
         return pa.concat_arrays(results or [function(values)])
 
     return F.arrow_udf(run, result_type)(column)

@@ -28,6 +28,7 @@ from tallyboard.storage.scratch import Scratch
 
 FOLDS = 8
 WINDOWS_AT_ONCE = 1024
+CACHE_BYTES = 24 * 1024 * 1024
 
 # The share of toxic documents in a training batch. Clean ones vary more, and the misleading ones are rare.
 TOXIC_IN_BATCH = 0.3
@@ -110,7 +111,7 @@ class ToxicityModel:
     tables: list[FeatureTable]
     prior: float
     """The share of toxic documents among all the labelled ones."""
-    cache: WordCache = field(default_factory=WordCache, repr=False)
+    cache: WordCache = field(default_factory=lambda: WordCache(CACHE_BYTES), repr=False)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic."""
