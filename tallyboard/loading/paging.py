@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.operators.keys import drop_copies
+from tallyboard.storage.scratch import Scratch
+
+# One task passes over at most this many keys. A deeper offset is first narrowed down by counting.
+MAX_SKIPPED_KEYS = 100_000
+
+# Each step of narrowing splits the remaining keys at this many of them.
+CUTS = 127
 
 
 def page(rows: DataFrame, key: str, size: int, offset: int = 0, after: str | None = None) -> DataFrame:
     """`size` rows in key order, each key once, skipping `offset` of those whose key is above `after`.
 
-    The work grows with the offset, so walk through a whole table by passing each page's last key
-    as the next one's `after`.
+    A deep offset costs a shuffle of all keys, so walk through a whole table by passing each page's
+    last key as the next one's `after`.
     """
     if size < 0 or offset < 0:
         raise ValueError("size and offset must not be negative")
     if after is not None:
         rows = rows.where(F.col(key) > after)
+    if offset > MAX_SKIPPED_KEYS:
+        rows, offset = _seek(rows, key, offset)
 
     # Taking the lowest keys needs no shuffle. Unless most of them are copies, they show where the
     # page ends, and only the rows up to there need deduplicating. Otherwise all rows are.
@@ -27,3 +38,36 @@ def page(rows: DataFrame, key: str, size: int, offset: int = 0, after: str | Non
     if distinct_keys >= needed > 0:
         rows = rows.where(F.col(key) <= bound)
     return drop_copies(rows, key).orderBy(key).offset(offset).limit(size)
+
+
+def _seek(rows: DataFrame, key: str, offset: int) -> tuple[DataFrame, int]:
+    """Trade most of an offset for a lower bound on the key, which reaches the scan.
+
+    The keys are split at a few random ones and counted by range, and then those of the range that
+    holds the offset are. Only the cuts and their counts are collected.
+    """
+    keys = rows.select(F.col(key).alias("key")).distinct()
+    with Scratch(rows.sparkSession) as scratch:
+        while offset > MAX_SKIPPED_KEYS:
+            keys = scratch.keep(keys)
+            drawn = keys.where("key IS NOT NULL").orderBy(F.xxhash64("key")).limit(CUTS)
+            cuts = drawn.agg(F.sort_array(F.collect_list("key"))).first()[0]
+            ranged = keys.withColumn("range", _cuts_passed(cuts))
+            for number, count in sorted(ranged.groupBy("range").count().collect()):
+                if offset < count:
+                    break
+                offset -= count
+            else:
+                return rows.limit(0), 0
+            keys = ranged.where(f"range = {number}").drop("range")
+            rows = rows.where(F.col(key) >= cuts[number - 1]) if number else rows
+    return rows, offset
+
+
+def _cuts_passed(cuts: Sequence, earlier: int = 0) -> Column:
+    """How many of the sorted `cuts` are at or below `key`, by binary search. A null key passes none."""
+    if not cuts:
+        return F.lit(earlier)
+    middle = len(cuts) // 2
+    above, below = _cuts_passed(cuts[middle + 1 :], earlier + middle + 1), _cuts_passed(cuts[:middle], earlier)
+    return F.when(F.col("key") >= cuts[middle], above).otherwise(below)

@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pytest
@@ -19,7 +20,7 @@ from tallyboard.sources.tables import ENTRIES, SOURCE_TABLES, USERS
 from tallyboard.storage.retention import replaced_data
 from tallyboard.storage.warehouse import AUDIT, QUARANTINE, RAW, Warehouse
 from tests.company import company, company_rows, midnight
-from tests.support import assert_matches_sql, breaking, by_key, frame, raw, rows_of
+from tests.support import assert_matches_sql, breaking, by_key, final_plan, frame, raw, rows_of
 
 
 def stored_ids(warehouse):
@@ -168,3 +169,13 @@ def test_pages_neither_overlap_nor_miss_a_row(spark, copies):
     pages = [[row.id for row in page(rows, "id", 4, offset).collect()] for offset in (0, 4, 8)]
     assert pages == [keys[:4], keys[4:8], keys[8:]]
     assert [row.id for row in page(rows, "id", 4, after=keys[3]).collect()] == keys[4:8]
+
+
+@pytest.mark.parametrize("offset", [11, 250, 498, 501])
+def test_a_deep_page_is_found_without_one_task_passing_over_the_keys_before_it(spark, monkeypatch, offset):
+    monkeypatch.setattr("tallyboard.loading.paging.MAX_SKIPPED_KEYS", 10)
+    monkeypatch.setattr("tallyboard.loading.paging.CUTS", 7)
+    keys = [None, *sorted(f"é{number}" if number % 2 else str(number) for number in range(500))]
+    found = page(frame(spark, "id string", *[(key,) for key in keys * 2]).repartition(3), "id", 5, offset)
+    assert [row.id for row in found.collect()] == keys[offset : offset + 5]
+    assert all(int(limit) <= 15 for limit in re.findall(r"limit=(\d+)", final_plan(found)))
