@@ -4,7 +4,8 @@ Each source's documents are shuffled and cut into blocks. Block j of a source wi
 in slot floor(j / w) and is due before slot ceil((j + 1) / w). Every slot goes to the released block
 with the earliest deadline, so after any number t of slots each source has had w * t blocks, give or
 take less than one. Weights are whole numbers, so the schedule repeats after their sum: one period is
-worked out, and every block finds its slot from that by arithmetic.
+worked out, and every block finds its slot from that by arithmetic. Sources too rare for a slot of their
+own in a period are scheduled together, so there can be any number of them.
 """
 
 from __future__ import annotations
@@ -15,24 +16,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyboard.llm.rows import as_records, column, from_records, tell_apart
-from tallyboard.operators.keys import lookup
+from tallyboard.operators.keys import broadcast_or_salt, lookup
 from tallyboard.session import shuffle_partitions
 from tallyboard.storage.files import literal_rows
 from tallyboard.storage.scratch import Scratch
 
-# The most that the weights may add up to. It bounds the schedule and the list of sources, which are broadcast.
+# The most that the weights may add up to. It bounds the schedule and the list of lanes, which are broadcast.
 MAX_PERIOD = 10_000
 
 # Every source is cut into this many ranges of its random order per shuffle partition, to be numbered in parallel.
 CELLS_PER_PARTITION = 4
 
+_LANE_KEY = ("is_rare", "name")
+
+# How many slots of a period some sources take together.
+_SLOTS = "bigint(sum(floor(weight)) + ceil(sum(if(is_rare, weight, 0))))"
+
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5, source_col: str = "source") -> DataFrame:
     """A `weight` for each `source` that damps the large ones without needing any document twice.
 
     A source's target is its share of the corpus when sizes are raised to `exponent`, or all of its
     documents if that is less. Null is a source like any other. A source too small to fill one slot in
-    MAX_PERIOD gets the weight 0.
+    MAX_PERIOD gets the fraction of one that it fills; all other weights are whole numbers.
     """
     sizes = docs.groupBy(column(source_col).cast("string").alias("source")).agg(F.count("*").alias("size"))
     damped = F.pow("size", exponent)
@@ -40,7 +46,8 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5, source_col: str = "
     targets = sizes.select("source", F.least("size", F.round(damped * scale).cast("long")).alias("target"))
     targets = Scratch(docs.sparkSession).keep(targets)
     periods = targets.agg(F.ceil(F.sum("target") / MAX_PERIOD)).scalar()
-    return targets.select("source", F.floor(F.col("target") / periods).alias("weight"))
+    slots = targets.select("source", (F.col("target").cast("decimal(20, 0)") / periods).alias("slots"))
+    return slots.selectExpr("source", "if(slots < 1, floor(slots, 12), floor(slots)) AS weight")
 
 
 def pfair_mix(
@@ -61,6 +68,10 @@ def pfair_mix(
     - `position`: its place in the order of training, with gaps only after a source's last, short block;
     - `in_mix`: false from the first slot whose source has run out, as the shares hold only until then.
 
+    In a frame, weights below 1 are allowed. Their sources are shuffled together and scheduled as one, whose
+    weight is their sum rounded up and whose share is the `target_share` of each. If they run out before
+    the others, their slots stay empty and the mix goes on.
+
     A source without a positive weight is not in the mix, and its other new columns are null. A source
     without documents is left out of the sum. Null is a source like any other, and equal deadlines go to
     the source that sorts first. Rows that share an id, or have none, count as separate documents. Texts
@@ -76,7 +87,8 @@ def pfair_mix(
         weights = literal_rows(spark, listed, "source string, weight long")
 
     records = as_records(docs, key=column(id_col), source=column(source_col).cast("string"))
-    lanes, period = _lanes(records, weights, scratch)
+    sources, period = _weighted_sources(records, weights, scratch)
+    lanes = scratch.keep(_lanes(sources))
     schedule = scratch.keep(earliest_deadline_first(lanes, period))
 
     def with_slot(blocks: DataFrame) -> DataFrame:
@@ -85,9 +97,14 @@ def pfair_mix(
         return placed.withColumn("slot", F.expr(f"block DIV weight * {period} + slot"))
 
     first_missing = lanes.withColumn("block", F.expr(f"(documents + {block_size - 1}) DIV {block_size}"))
-    horizon = with_slot(first_missing).agg(F.min("slot")).first()[0] or 0
+    horizon = with_slot(first_missing).agg(F.expr("min(struct(is_rare, slot)).slot")).first()[0] or 0
 
-    weighted = lookup(tell_apart(records, "key", scratch), F.broadcast(lanes), "source", match_null=True)
+    named = sources.select("source", *_LANE_KEY)
+    lane_of = lookup(named, F.broadcast(lanes), *_LANE_KEY, match_null=True).select("source", "lane", "weight")
+    apart = tell_apart(records, "key", scratch)
+    weighted = broadcast_or_salt(
+        apart, lane_of, "source", spread_by=["key", "copy"], match_null=True, no_larger_than=sources
+    )
     ranked = _with_random_rank(weighted.fillna(-1, ["lane"]), seed)
     return from_records(
         with_slot(ranked.withColumn("block", F.expr(f"if(lane < 0, NULL, rank DIV {block_size})"))),
@@ -124,17 +141,24 @@ def _deadline(block: str, weight: str, period: int) -> str:
     return f"(({block} + 1) * {period}L + {weight} - 1) DIV {weight}"
 
 
-def _lanes(records: DataFrame, weights: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
-    """The sources that have both weight and documents, numbered from 0 as `lane`, and the schedule's period."""
-    summed = weights.groupBy(F.expr("string(source) AS source")).agg(F.expr("bigint(sum(weight)) AS weight"))
+def _weighted_sources(records: DataFrame, weights: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The sources that have both weight and documents, each with the key of its lane, and the schedule's period."""
+    summed = weights.groupBy(F.expr("string(source) AS source")).agg(F.sum("weight").alias("weight"))
     sizes = records.groupBy("source").agg(F.count("*").alias("documents"))
     present = lookup(sizes, summed.where("weight > 0"), "source", how="inner", match_null=True)
-    stored = scratch.write(present, period=F.sum("weight"))
+    keyed = present.selectExpr("*", "weight < 1 AS is_rare", "if(weight < 1, NULL, source) AS name")
+    stored = scratch.write(keyed, period=F.expr(_SLOTS))
     period = stored.measures["period"] or 1
     if period > MAX_PERIOD:
         raise ValueError(f"the weights add up to {period}; scale them to at most {MAX_PERIOD}")
-    listed = stored.rows.agg(F.expr("sort_array(collect_list(struct(source, weight, documents))) AS sources"))
-    return scratch.keep(listed.selectExpr("posexplode(sources) AS (lane, item)").select("lane", "item.*")), period
+    return stored.rows, period
+
+
+def _lanes(sources: DataFrame) -> DataFrame:
+    """One `lane` for each source, numbered from 0, and a last one for all the rare ones."""
+    lanes = sources.groupBy(*_LANE_KEY).agg(F.expr(_SLOTS).alias("weight"), F.sum("documents").alias("documents"))
+    listed = lanes.agg(F.sort_array(F.collect_list(F.struct(*lanes.columns))).alias("lanes"))
+    return listed.selectExpr("posexplode(lanes) AS (lane, item)").select("lane", "item.*")
 
 
 def earliest_deadline_first(lanes: DataFrame, period: int) -> DataFrame:

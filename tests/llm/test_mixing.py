@@ -1,10 +1,12 @@
 import math
 from collections import Counter
 from fractions import Fraction
+from itertools import accumulate
 
 import pytest
 
 from tallyboard.llm.mixing import MAX_PERIOD, mixed_documents, pfair_mix, tempered_weights
+from tallyboard.operators import keys
 from tallyboard.session import settings_applied
 from tests.llm.samples import table, with_clashing_columns
 from tests.support import by_key, final_plan, rows_of
@@ -64,6 +66,26 @@ def test_tempered_weights_trim_large_sources_and_take_small_ones_whole(spark):
     assert 0.99 * MAX_PERIOD < sum(by_key(tempered_weights(many), "source", "weight").values()) <= MAX_PERIOD
 
 
+@pytest.mark.parametrize("broadcast_limit", [keys.BROADCAST_LIMIT_BYTES, 0])
+def test_more_sources_than_slots_stay_in_the_mix(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(keys, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    docs = spark.range(3 * MAX_PERIOD).selectExpr("id AS doc_id", "if(id % 3 = 0, NULL, string(id)) AS source")
+    rows = pfair_mix(docs, tempered_weights(docs, exponent=1), block_size=1).collect()
+    mix = sorted((row.slot, row.source) for row in rows if row.in_mix)
+    share = next(row.target_share for row in rows if row.source is None)
+    served = accumulate(source is None for _, source in mix)
+    assert sorted(row.doc_id for row in rows) == list(range(3 * MAX_PERIOD))
+    assert all(row.in_mix for row in rows if row.source is not None)
+    assert all(abs(count - share * (slot + 1)) < 1 for (slot, _), count in zip(mix, served))
+
+
+def test_a_rare_source_that_runs_out_does_not_end_the_mix(spark):
+    docs = table(spark, SCHEMA, enumerate(["web"] * 12 + [None]))
+    weights = table(spark, "source string, weight double", [("web", 3.0), (None, 0.25)])
+    assert rows_of(mixed_documents(docs, weights, block_size=1), "doc_id") == rows_of(docs, "doc_id")
+    assert rows_of(mixed_documents(docs.where("source IS NULL"), weights), "doc_id") == [(12,)]
+
+
 def test_repeated_rows_and_rows_without_an_id_get_places_of_their_own(spark):
     docs = table(spark, SCHEMA, [(1, "a"), (1, "a"), (None, "b"), (None, "b")])
     assert rows_of(pfair_mix(docs, {"a": 1, "b": 1}, 1), "position", "source") == list(enumerate("abab"))
