@@ -21,7 +21,7 @@ from tallyboard.llm.mixing import pfair_mix, tempered_weights
 from tallyboard.llm.neighbours import build_index, nearest_neighbours
 from tallyboard.llm.pseudonyms import pseudonymize
 from tallyboard.llm.rows import text_or_empty
-from tallyboard.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from tallyboard.llm.sentence_pieces import PieceModel, round_trip_pieces
 from tallyboard.llm.sharding import write_shuffled_shards
 from tallyboard.llm.tasks import map_column
 from tallyboard.llm.text_dedup import near_duplicates
@@ -111,7 +111,7 @@ def piece_digests(spark: SparkSession, source_dir: str, tokenizer_dir: str | Non
     """Each document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
     model = PieceModel(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    return decode_pieces(encode_pieces(docs, model, packed=True), model).selectExpr(
+    return round_trip_pieces(docs, model).selectExpr(
         "doc_id",
         "length(ids) DIV 4 AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",

@@ -78,6 +78,12 @@ class PieceModel:
         words = Words(encoded.dictionary, encoded.indices.to_numpy(), np.diff(np.searchsorted(starts, offsets)))
         return words.expand(self._cache.get(words.vocabulary, self._encode_words))
 
+    def encode_marked(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As `encode`, with each text's ids between the begin and end ids."""
+        ids, lengths = self.encode(texts)
+        markers = np.tile([self.begin_id, self.end_id], len(lengths))
+        return np.insert(ids, np.repeat(offsets_of(lengths), 2)[1:-1], markers), lengths + 2
+
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """The text of each stretch of `ids`. An id outside the vocabulary reads as the unknown piece."""
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
@@ -104,6 +110,10 @@ def _lenient_text(data: bytes) -> str:
         return _ESCAPED_BYTE.sub("�", "".join(stretches))
 
 
+def _packed(ids: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    return cut_bytes(ids.astype("<u4"), 4 * offsets_of(lengths))
+
+
 def encode_pieces(
     docs: DataFrame,
     model: PieceModel,
@@ -121,11 +131,8 @@ def encode_pieces(
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(texts: pa.Array) -> pa.Array:
-        ids, lengths = shared.value.encode(texts)
-        if add_markers:
-            markers = np.tile([shared.value.begin_id, shared.value.end_id], len(lengths))
-            ids, lengths = np.insert(ids, np.repeat(offsets_of(lengths), 2)[1:-1], markers), lengths + 2
-        return cut_bytes(ids.astype("<u4"), 4 * offsets_of(lengths)) if packed else as_lists(ids, lengths)
+        ids, lengths = shared.value.encode_marked(texts) if add_markers else shared.value.encode(texts)
+        return _packed(ids, lengths) if packed else as_lists(ids, lengths)
 
     return docs.withColumn(ids_col, map_column(text_or_empty(text_col), encode, "binary" if packed else "array<int>"))
 
@@ -149,3 +156,22 @@ def decode_pieces(rows: DataFrame, model: PieceModel, ids_col: str = "ids", text
         return pa.array(shared.value.decode(ids, offsets), pa.string())
 
     return rows.withColumn(text_col, map_column(column(ids_col), decode, "string"))
+
+
+def round_trip_pieces(
+    docs: DataFrame, model: PieceModel, text_col: str = "text", ids_col: str = "ids", decoded_col: str = "decoded"
+) -> DataFrame:
+    """Add each text's packed ids, with begin and end ids, and the text that is decoded from them.
+
+    The result is that of `encode_pieces` followed by `decode_pieces`, for odd rows too. Where both
+    columns of that chain are read, Spark encodes every text twice; this encodes it once.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids, lengths = shared.value.encode_marked(texts)
+        decoded = pa.array(shared.value.decode(ids, offsets_of(lengths)), pa.string())
+        return pa.StructArray.from_arrays([_packed(ids, lengths), decoded], ["ids", "decoded"])
+
+    result = map_column(text_or_empty(text_col), there_and_back, "struct<ids: binary, decoded: string>")
+    return docs.withColumns({ids_col: result["ids"], decoded_col: result["decoded"]})

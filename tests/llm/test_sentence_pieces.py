@@ -12,9 +12,9 @@ from sentencepiece import SentencePieceProcessor
 
 from tallyboard.llm.arrays import as_lists, offsets_of
 from tallyboard.llm.queries import PIECE_MODEL, tokenizer_file
-from tallyboard.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from tallyboard.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces, round_trip_pieces
 from tests.llm.samples import ODD_TEXTS, documents, table
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +69,14 @@ def test_a_table_of_odd_rows_makes_the_round_trip(spark, model, library, packed)
         assert (decoded, other) == (text or "", "theirs")
 
 
+def test_the_round_trip_equals_encoding_and_decoding_but_encodes_once(spark, model):
+    docs = documents(spark, [*enumerate(ODD_TEXTS), (None, "twice"), (None, "twice")])
+    found = round_trip_pieces(docs, model)
+    assert found.collect() == decode_pieces(encode_pieces(docs, model, packed=True), model).collect()
+    assert final_plan(found).count("run(") == 1
+    assert round_trip_pieces(documents(spark, []), model).collect() == []
+
+
 def test_missing_and_impossible_ids_and_an_empty_table(spark, model, library):
     rows = table(spark, "n int, ids array<int>", enumerate([None, [], [None], [-5], [10**6]]))
     decoded = [text for _, text in rows_of(decode_pieces(rows, model), "n", "decoded")]
