@@ -18,7 +18,17 @@ from tallyboard.llm.feistel import Feistel
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 MONTHS = "January February March April May June July August September October November December".split()
-_MONTH = "(?:" + "|".join(f"{name[:3]}(?:{name[3:]})?" for name in MONTHS) + ")"
+_MONTH = "(?i:" + "|".join(f"{name[:3]}(?:{name[3:]})?" for name in MONTHS) + ")"
+
+# The English endings of the days of a month. All other days take "th".
+DAY_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+_ENDING = r"(?<=\d)(?:st|nd|rd|th)"
+_DAY = rf"\d\d?(?:{_ENDING})?"
+_DATE_FIELD = r"\d+|[A-Za-z]{3,}"
+
+# The small letters of Latin-1 that have a capital there, and all its letters beyond ASCII as ranges of a pattern.
+ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
+LATIN_LETTERS = "À-ÖØ-öø-ÿ"
 
 # The area numbers that a US social security number can have.
 SSN_AREAS = [area for area in range(1, 900) if area != 666]
@@ -109,13 +119,17 @@ def _ip_address(text: str, cipher: Feistel) -> str | None:
 
 
 def _date(text: str, cipher: Feistel) -> str | None:
-    """With slashes the month is taken to come first, unless only the other order gives a date."""
-    fields = re.findall(r"\w+", text)
-    month_first = fields[0].isalpha() or "/" in text and int(fields[0]) <= 12
+    """With slashes or dashes the month is taken to come first, unless only the other order gives a date.
+
+    Such a pseudonym keeps the day first only if it would be read that way, so it always stands for one date.
+    """
+    fields = re.findall(_DATE_FIELD, text)
+    either_order = re.fullmatch(r"(?:\d\d?[/-]){2}\d{4}", text)
+    month_first = fields[0].isalpha() or either_order and int(fields[0]) <= 12
     order = "ymd" if len(_digits(fields[0])) == 4 else "mdy" if month_first else "dmy"
     written = dict(zip(order, fields))
     named = written["m"].isalpha()
-    month = [name[:3] for name in MONTHS].index(written["m"][:3]) + 1 if named else int(written["m"])
+    month = [name[:3] for name in MONTHS].index(written["m"][:3].title()) + 1 if named else int(written["m"])
     try:
         day = date(int(written["y"]), month, int(written["d"])).toordinal()
     except ValueError:
@@ -123,33 +137,52 @@ def _date(text: str, cipher: Feistel) -> str | None:
     if not FIRST_DAY <= day <= LAST_DAY:
         return None
     new = date.fromordinal(FIRST_DAY + cipher.permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date"))
-    name = MONTHS[new.month - 1] if written["m"] in MONTHS else MONTHS[new.month - 1][:3]
+    if either_order and new.day <= 12:
+        order = "mdy"
     spelled = {
         "y": str(new.year),
-        "m": name if named else str(new.month).zfill(len(written["m"])),
-        "d": str(new.day).zfill(1 if named else len(written["d"])),
+        "m": _month_name(new.month, like=written["m"]) if named else str(new.month).zfill(len(written["m"])),
+        "d": str(new.day).zfill(1 if " " in text else len(written["d"])),
     }
-    return _refill(text, [spelled[field] for field in order], r"\w+")
+    refilled = _refill(text, [spelled[field] for field in order], _DATE_FIELD)
+    return re.sub(_ENDING, DAY_ENDINGS.get(new.day, "th"), refilled)
+
+
+def _month_name(month: int, like: str) -> str:
+    """A month's name, shortened and capitalized like another."""
+    name = MONTHS[month - 1] if like.title() in MONTHS else MONTHS[month - 1][:3]
+    return name.upper() if like.isupper() else name.lower() if like.islower() else name
 
 
 def _email(text: str, cipher: Feistel) -> str:
     """Keeps the domain and the pattern of capitals. Addresses that differ only in case stay linked."""
     name, _, domain = text.partition("@")
-    new = cipher.permute_symbols(name.lower(), [digits, ascii_lowercase], f"email {domain.lower()}")
+    new = cipher.permute_symbols(name.lower(), [digits, ascii_lowercase, ACCENTED], f"email {domain.lower()}")
     return "".join(symbol.upper() if old.isupper() else symbol for old, symbol in zip(name, new)) + "@" + domain
 
 
 def _number(*forms: str) -> str:
-    """A pattern for forms that must not be part of a longer dotted or dashed number."""
-    return rf"(?<!\d[.\-/])(?:{'|'.join(forms)})(?![.\-]\d)"
+    """A pattern for forms that may open a range, but must not be part of a longer dotted or dashed number."""
+    value = f"(?:{'|'.join(forms)})"
+    return rf"(?<!\d[.\-/]){value}(?:(?![.\-]\d)|(?=-{value}(?![.\-]?\d)))"
 
 
 # Where two kinds match at one place, the first that is valid wins.
 KINDS = {
-    "email": Kind(r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    "email": Kind(
+        rf"[A-Za-z0-9{LATIN_LETTERS}][\w{LATIN_LETTERS}.%+-]{{0,63}}+"
+        r"@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
+        _email,
+    ),
     "iban": Kind(r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)", _iban),
     "card": Kind(
-        _number(r"[2-6]\d{12,18}", r"[2-6]\d{3}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}"),
+        _number(
+            r"[2-6]\d{12,18}",
+            r"[7-9]\d{15}",
+            r"1\d{14}",  # Airline cards. With 13, 16 or 19 digits it would be a Unix time.
+            r"[2-9]\d{3}(?:[ -]\d{4}){3}",
+            r"3\d{3}[ -]\d{6}[ -]\d{4,5}",
+        ),
         _card,
     ),
     "ssn": Kind(_number(r"\d{3}-\d\d-\d{4}"), _ssn),
@@ -157,9 +190,9 @@ KINDS = {
     "date": Kind(
         _number(
             r"\d{4}(?:-\d\d-|/\d\d/)\d\d",
-            r"\d\d?(?:/\d\d?/|\.\d\d?\.)\d{4}",
-            rf"{_MONTH} \d\d?, \d{{4}}",
-            rf"\d\d? {_MONTH} \d{{4}}",
+            r"\d\d?(?:/\d\d?/|-\d\d?-|\.\d\d?\.)\d{4}",
+            rf"{_MONTH}\.? {_DAY},? \d{{4}}",
+            rf"{_DAY}(?: {_MONTH},? |-{_MONTH}-)\d{{4}}",
         ),
         _date,
     ),

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyboard.llm.feistel import Feistel
-from tallyboard.llm.personal_data import KINDS
+from tallyboard.llm.personal_data import KINDS, LATIN_LETTERS
 from tallyboard.llm.rows import column
 from tallyboard.llm.tasks import map_column
 
@@ -29,9 +29,13 @@ _BEFORE, _AFTER = "(?<![A-Za-z0-9])", r"(?:(?![A-Za-z0-9])|(?=T\d\d:))"
 
 # Every value has one of these characters within its first _REACH, so only the text around them is searched.
 _ANCHOR, _REACH = re.compile("[0-9@]"), 65
-_OPENING = re.compile(_BEFORE + "[A-Za-z0-9+(]")
+_OPENING = re.compile(f"{_BEFORE}[A-Za-z0-9{LATIN_LETTERS}+(]")
+
+# No pattern reads more characters than this.
+_LONGEST = 1024
 
 Span = tuple[str, int, int]
+Finding = tuple[str, int, int, str]
 
 
 class Pseudonymizer:
@@ -54,18 +58,27 @@ class Pseudonymizer:
             copied = stop
         return "".join([*parts, text[copied:]]), spans
 
-    def _find(self, text: str) -> Iterator[tuple[str, int, int, str]]:
+    def _find(self, text: str) -> Iterator[Finding]:
         searched = 0
         while anchor := _ANCHOR.search(text, searched):
             openings = _OPENING.finditer(text, max(searched, anchor.start() - _REACH), anchor.end())
+            starts = (opening.start() for opening in openings if self._any.match(text, opening.start()))
+            found = next(filter(None, (self._valid_at(text, start) for start in starts)), None)
             searched = anchor.end()
-            for opening in openings:
-                if self._any.match(text, opening.start()) and (found := self._valid_at(text, opening.start())):
-                    searched = found[2]
-                    yield found
-                    break
+            while found:
+                yield found
+                searched = found[2]
+                found = self._joined_after(text, searched)
+
+    def _joined_after(self, text: str, stop: int) -> Finding | None:
+        """The other end of a range. It is matched on its own, as in place it looks like part of a longer number."""
+        start = stop + 1
+        if text.startswith(("-", "/"), stop) and (found := self._valid_at(text[start : start + _LONGEST], 0)):
+            kind, _, length, pseudonym = found
+            return kind, start, start + length, pseudonym
+        return None
 
-    def _valid_at(self, text: str, start: int) -> tuple[str, int, int, str] | None:
+    def _valid_at(self, text: str, start: int) -> Finding | None:
         for kind, pattern in self._patterns.items():
             match = pattern.match(text, start)
             if match and (pseudonym := KINDS[kind].pseudonym(match[0], self._cipher)):
@@ -83,9 +96,10 @@ def pseudonymize(
 ) -> DataFrame:
     """Replace the valid values of the given `kinds` in each whole text, or with `restore` turn them back.
 
-    Card numbers and IBANs get valid check digits, dates stay dates and addresses stay addresses. What
-    fails validation, such as a card number with a wrong check digit, is left alone. Restoring gives
-    back every value; a date that was not written with fixed widths and order may be spelled differently.
+    Card numbers and IBANs get valid check digits, dates stay dates and addresses stay addresses. Both
+    ends of a range joined by a dash or slash are replaced. What fails validation, such as a card number
+    with a wrong check digit, is left alone. Restoring gives back every value; a date that was not
+    written with fixed widths and order may be spelled differently.
 
     `spans_col`, unless None, lists the `kind`, `start` and `stop` of each pseudonym in characters of
     the new text, and replaces a column of that name. A null text stays null and has no spans. Rows are

@@ -17,6 +17,8 @@ VALUES = [
     ("card", "4111111111111111"),
     ("card", "4111 1111 1111 1111"),
     ("card", "3782-822463-10005"),
+    ("card", "9792 0000 0000 0011"),
+    ("card", "122000000000003"),
     ("iban", "GB82WEST12345698765432"),
     ("iban", "DE89 3704 0044 0532 0130 00"),
     ("ssn", "078-05-1120"),
@@ -27,12 +29,15 @@ VALUES = [
     ("date", "1984-02-29"),
     ("date", "29.02.1984"),
     ("date", "02/29/1984"),
+    ("date", "02-29-1984"),
+    ("date", "28-FEB-1984"),
     ("email", "Pat.Doe84@mail3.example.com"),
 ]
 
 LOOK_ALIKES = (
     "card 4111111111111112, iban GB83WEST12345698765432, ssn 666-05-1120, host 192.0.2.256, version 1.2.3.4.5, "
-    "2023-02-29, 1066-10-14, pi 3.4111111111111111, id a4111111111111111, 2.0, 12345, @handle and user@localhost"
+    "2023-02-29, 1066-10-14, pi 3.4111111111111111, id a4111111111111111, 2.0, 12345, @handle and user@localhost, "
+    "part 7-1984-02-29, part 1984-02-29-7, build 192.0.2.55-3, at 1700000000004 ms"
 )
 
 
@@ -82,6 +87,41 @@ def test_one_value_stays_linked_however_it_is_written():
     assert rewritten("1984-02-29T10:30:00Z") == rewritten("1984-02-29") + "T10:30:00Z"
 
 
+@pytest.mark.parametrize("joiner", ["-", "/"])
+@pytest.mark.parametrize(
+    "ends",
+    [
+        ("1984-02-29", "1985-03-01"),
+        ("29.02.1984", "01.03.1985"),
+        ("192.0.2.1", "192.0.2.99"),
+        ("136-555-0147", "136-555-0148"),
+    ],
+)
+def test_both_ends_of_a_range_are_replaced(ends, joiner):
+    hidden = rewritten(joiner.join(ends))
+    assert hidden == joiner.join(map(rewritten, ends))
+    assert rewritten(hidden, restore=True) == joiner.join(ends)
+
+
+def test_a_date_with_the_day_first_is_not_turned_into_one_that_reads_differently():
+    for day in range(13, 32):
+        assert rewritten(rewritten(f"{day}/01/1984"), restore=True) in (f"{day}/01/1984", f"01/{day}/1984")
+
+
+def test_an_ordinal_day_gets_the_ending_of_its_new_number():
+    endings = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
+    for year in range(1900, 2100):
+        new = date.fromisoformat(rewritten(f"{year}-03-01"))
+        assert rewritten(f"March 1st, {year}") == f"{new:%B} {new.day}{endings.get(new.day, 'th')}, {new.year}"
+
+
+def test_a_mailbox_with_accents_is_replaced_whole():
+    address = "Émile.josé@example.com"
+    hidden, spans = Pseudonymizer(KEY).rewrite(address)
+    assert spans == [("email", 0, len(address))] and "mile" not in hidden and "jos" not in hidden
+    assert rewritten(hidden, restore=True) == address
+
+
 def test_what_fails_validation_or_is_not_asked_for_is_left_alone():
     assert rewritten(LOOK_ALIKES) == LOOK_ALIKES
     assert rewritten("1984-02-29", kinds=["card"]) == "1984-02-29"
