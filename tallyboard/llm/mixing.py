@@ -5,7 +5,8 @@ in slot floor(j / w) and is due before slot ceil((j + 1) / w). Every slot goes t
 with the earliest deadline, so after any number t of slots each source has had w * t blocks, give or
 take less than one. Weights are whole numbers, so the schedule repeats after their sum: one period is
 worked out, and every block finds its slot from that by arithmetic. Sources too rare for a slot of their
-own in a period are scheduled together, so there can be any number of them.
+own in a period are scheduled together, so there can be any number of them. Where sources have targets,
+the weights only set their pace, so rounding a weight costs no document.
 """
 
 from __future__ import annotations
@@ -34,20 +35,26 @@ _SLOTS = "bigint(sum(floor(weight)) + ceil(sum(if(is_rare, weight, 0))))"
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5, source_col: str = "source") -> DataFrame:
-    """A `weight` for each `source` that damps the large ones without needing any document twice.
+    """A `weight` and a `target` for each `source` that damp the large ones without needing any document twice.
 
     A source's target is its share of the corpus when sizes are raised to `exponent`, or all of its
     documents if that is less. Null is a source like any other. A source too small to fill one slot in
-    MAX_PERIOD gets the fraction of one that it fills; all other weights are whole numbers.
+    MAX_PERIOD weighs the fraction of one that it fills. All other weights are rounded up to whole numbers,
+    so no source falls behind its target.
     """
     sizes = docs.groupBy(column(source_col).cast("string").alias("source")).agg(F.count("*").alias("size"))
     damped = F.pow("size", exponent)
     scale = sizes.agg(F.sum("size") / F.sum(damped)).scalar()
     targets = sizes.select("source", F.least("size", F.round(damped * scale).cast("long")).alias("target"))
-    targets = Scratch(docs.sparkSession).keep(targets)
-    periods = targets.agg(F.ceil(F.sum("target") / MAX_PERIOD)).scalar()
-    slots = targets.select("source", (F.col("target").cast("decimal(20, 0)") / periods).alias("slots"))
-    return slots.selectExpr("source", "if(slots < 1, floor(slots, 12), floor(slots)) AS weight")
+    stored = Scratch(docs.sparkSession).write(targets, total=F.sum("target"))
+    total = stored.measures["total"] or 1
+    is_rare = f"target * {MAX_PERIOD} < {total}"
+    # Rounding up adds less than a slot to each weight, and never lifts half of a weight above the whole.
+    room = max(MAX_PERIOD - stored.rows.where(f"NOT {is_rare}").count(), MAX_PERIOD // 2)
+    shared_out = total if total <= MAX_PERIOD else room
+    slots = f"cast(target * {shared_out} AS decimal(20, 0)) / cast({total} AS decimal(20, 0))"
+    weight = f"if({is_rare}, floor({slots}, 12), ceil({slots})) AS weight"
+    return stored.rows.selectExpr("source", weight, "target")
 
 
 def pfair_mix(
@@ -72,6 +79,10 @@ def pfair_mix(
     weight is their sum rounded up and whose share is the `target_share` of each. If they run out before
     the others, their slots stay empty and the mix goes on.
 
+    A frame may also give each source a `target`. Then `in_mix` is true for exactly that many of its documents,
+    or for all if it has fewer or the target is null. A source keeps its share of the slots until it has given
+    them; its later slots hold nothing that is in the mix, and the other sources go on.
+
     A source without a positive weight is not in the mix, and its other new columns are null. A source
     without documents is left out of the sum. Null is a source like any other, and equal deadlines go to
     the source that sorts first. Rows that share an id, or have none, count as separate documents. Texts
@@ -96,16 +107,21 @@ def pfair_mix(
         placed = turns.join(F.broadcast(schedule), ["lane", "turn"], "left")
         return placed.withColumn("slot", F.expr(f"block DIV weight * {period} + slot"))
 
-    first_missing = lanes.withColumn("block", F.expr(f"(documents + {block_size - 1}) DIV {block_size}"))
-    horizon = with_slot(first_missing).agg(F.expr("min(struct(is_rare, slot)).slot")).first()[0] or 0
+    if "target" in weights.columns:
+        in_mix = "rank < lane_target"
+    else:
+        first_missing = lanes.withColumn("block", F.expr(f"(documents + {block_size - 1}) DIV {block_size}"))
+        horizon = with_slot(first_missing).agg(F.expr("min(struct(is_rare, slot)).slot")).first()[0] or 0
+        in_mix = f"slot < {horizon}"
 
-    named = sources.select("source", *_LANE_KEY)
-    lane_of = lookup(named, F.broadcast(lanes), *_LANE_KEY, match_null=True).select("source", "lane", "weight")
+    named = sources.select("source", "rare_target", *_LANE_KEY)
+    lane_of = lookup(named, F.broadcast(lanes), *_LANE_KEY, match_null=True)
+    lane_of = lane_of.select("source", "rare_target", "lane", "weight", "lane_target")
     apart = tell_apart(records, "key", scratch)
     weighted = broadcast_or_salt(
         apart, lane_of, "source", spread_by=["key", "copy"], match_null=True, no_larger_than=sources
     )
-    ranked = _with_random_rank(weighted.fillna(-1, ["lane"]), seed)
+    ranked = _with_random_rank(_with_surplus(weighted.fillna(-1, ["lane"]), sources, seed), "lane", seed)
     return from_records(
         with_slot(ranked.withColumn("block", F.expr(f"if(lane < 0, NULL, rank DIV {block_size})"))),
         {
@@ -115,7 +131,7 @@ def pfair_mix(
             "deadline": F.expr(_deadline("block", "weight", period)),
             "slot": F.col("slot"),
             "position": F.expr(f"slot * {block_size} + rank % {block_size}"),
-            "in_mix": F.expr(f"coalesce(slot < {horizon}, false)"),
+            "in_mix": F.expr(f"coalesce({in_mix}, false)"),
         },
     )
 
@@ -142,11 +158,16 @@ def _deadline(block: str, weight: str, period: int) -> str:
 
 
 def _weighted_sources(records: DataFrame, weights: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
-    """The sources that have both weight and documents, each with the key of its lane, and the schedule's period."""
-    summed = weights.groupBy(F.expr("string(source) AS source")).agg(F.sum("weight").alias("weight"))
+    """The sources that have both weight and documents, each with the key of its lane, and the schedule's period.
+
+    `rare_target` is the target of a rare source that has documents beyond it, and null for all others.
+    """
+    target = F.sum("target" if "target" in weights.columns else F.lit(None)).cast("long").alias("target")
+    summed = weights.groupBy(F.expr("string(source) AS source")).agg(F.sum("weight").alias("weight"), target)
     sizes = records.groupBy("source").agg(F.count("*").alias("documents"))
     present = lookup(sizes, summed.where("weight > 0"), "source", how="inner", match_null=True)
     keyed = present.selectExpr("*", "weight < 1 AS is_rare", "if(weight < 1, NULL, source) AS name")
+    keyed = keyed.withColumn("rare_target", F.expr("if(is_rare AND target < documents, target, NULL)"))
     stored = scratch.write(keyed, period=F.expr(_SLOTS))
     period = stored.measures["period"] or 1
     if period > MAX_PERIOD:
@@ -156,7 +177,11 @@ def _weighted_sources(records: DataFrame, weights: DataFrame, scratch: Scratch)
 
 def _lanes(sources: DataFrame) -> DataFrame:
     """One `lane` for each source, numbered from 0, and a last one for all the rare ones."""
-    lanes = sources.groupBy(*_LANE_KEY).agg(F.expr(_SLOTS).alias("weight"), F.sum("documents").alias("documents"))
+    lanes = sources.groupBy(*_LANE_KEY).agg(
+        F.expr(_SLOTS).alias("weight"),
+        F.sum("documents").alias("documents"),
+        F.sum(F.least("target", "documents")).alias("lane_target"),
+    )
     listed = lanes.agg(F.sort_array(F.collect_list(F.struct(*lanes.columns))).alias("lanes"))
     return listed.selectExpr("posexplode(lanes) AS (lane, item)").select("lane", "item.*")
 
@@ -180,12 +205,27 @@ def earliest_deadline_first(lanes: DataFrame, period: int) -> DataFrame:
     return slots.withColumn("turn", F.row_number().over(Window.partitionBy("lane").orderBy("slot")) - 1)
 
 
-def _with_random_rank(records: DataFrame, seed: int) -> DataFrame:
-    """Add `rank`, each row's place from 0 in a seeded random order of its lane, without sorting a lane in one task."""
+def _with_surplus(records: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Add `surplus`: whether a row is beyond a rare source's target, and must not take another's place in the lane."""
+    records = records.withColumn("surplus", F.lit(False))
+    if sources.where("rare_target IS NOT NULL").isEmpty():
+        return records
+    # Within a struct, the null source joins like any other.
+    trimmed = records.where("rare_target IS NOT NULL").withColumn("origin", F.struct("source"))
+    # Chosen by another draw than the lane's, or the chosen rows would crowd the lane's start.
+    marked = _with_random_rank(trimmed, "origin", ~seed).withColumn("surplus", F.expr("rank >= rare_target"))
+    return records.where("rare_target IS NULL").unionByName(marked.select(*records.columns))
+
+
+def _with_random_rank(records: DataFrame, group: str, seed: int) -> DataFrame:
+    """Add `rank`, each row's place from 0 in a seeded random order of its `group`, with the `surplus` rows last.
+
+    No group is sorted in one task.
+    """
     bits = (CELLS_PER_PARTITION * shuffle_partitions(records.sparkSession)).bit_length()
     drawn = records.withColumn("draw", F.expr(f"xxhash64({seed}L, 'mix', key, copy)"))
-    drawn = drawn.withColumn("cell", F.shiftright("draw", 64 - bits))
-    before = F.sum("count").over(Window.partitionBy("lane").orderBy("cell")) - F.col("count")
-    starts = drawn.groupBy("lane", "cell").count().select("lane", "cell", before.alias("start"))
-    within = F.row_number().over(Window.partitionBy("lane", "cell").orderBy("draw", "key", "copy")) - 1
-    return drawn.join(starts, ["lane", "cell"]).withColumn("rank", F.col("start") + within)
+    drawn = drawn.withColumn("cell", F.expr(f"shiftright(draw, {64 - bits}) + if(surplus, {1 << bits}, 0)"))
+    before = F.sum("count").over(Window.partitionBy(group).orderBy("cell")) - F.col("count")
+    starts = drawn.groupBy(group, "cell").count().select(group, "cell", before.alias("start"))
+    within = F.row_number().over(Window.partitionBy(group, "cell").orderBy("draw", "key", "copy")) - 1
+    return drawn.join(starts, [group, "cell"]).withColumn("rank", F.col("start") + within)

@@ -79,6 +79,39 @@ def test_more_sources_than_slots_stay_in_the_mix(spark, monkeypatch, broadcast_l
     assert all(abs(count - share * (slot + 1)) < 1 for (slot, _), count in zip(mix, served))
 
 
+def sized_sources(spark, sizes):
+    listed = table(spark, "source string, size int", sizes.items())
+    numbered = listed.selectExpr("source", "explode(sequence(1, size)) AS number")
+    return numbered.selectExpr("xxhash64(source, number) AS doc_id", "source")
+
+
+def plain_targets(sizes):
+    scale = sum(sizes.values()) / sum(map(math.sqrt, sizes.values()))
+    return {source: min(size, round(math.sqrt(size) * scale)) for source, size in sizes.items()}
+
+
+def test_every_source_of_a_long_tail_gives_exactly_its_target(spark):
+    sizes = {f"site-{rank}": 30_000 // rank**2 + 1 for rank in range(1, 200)}
+    docs = sized_sources(spark, sizes)
+    rows = pfair_mix(docs, tempered_weights(docs)).collect()
+    assert Counter(row.source for row in rows if row.in_mix) == plain_targets(sizes)
+    assert len({row.position for row in rows}) == len(rows) == sum(sizes.values())
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+
+def test_a_trimmed_rare_source_takes_no_places_from_the_whole_ones(spark):
+    sizes = {f"site-{number}": 1 for number in range(3 * MAX_PERIOD)} | {None: 9, "blog": 8, "web": 400}
+    docs = sized_sources(spark, sizes)
+    mixed = mixed_documents(docs, tempered_weights(docs))
+    assert Counter(row.source for row in mixed.collect()) == plain_targets(sizes)
+
+
+def test_weights_that_are_rounded_up_still_fit_one_period(spark):
+    docs = spark.range(18_000).selectExpr("string(id DIV 3) AS source")
+    weights = by_key(tempered_weights(docs), "source", "weight").values()
+    assert min(weights) >= 1 and sum(weights) <= MAX_PERIOD
+
+
 def test_a_rare_source_that_runs_out_does_not_end_the_mix(spark):
     docs = table(spark, SCHEMA, enumerate(["web"] * 12 + [None]))
     weights = table(spark, "source string, weight double", [("web", 3.0), (None, 0.25)])
