@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyboard.clock import Clock
 from tallyboard.loading.incremental import quarantine_malformed
 from tallyboard.models.staging import LOADED_AT, malformed
-from tallyboard.operators.keys import drop_copies, first_per_key, stack
+from tallyboard.operators.keys import drop_copies, first_per_key, small_broadcasts, stack
 from tallyboard.session import side_by_side
 from tallyboard.sources.base import Source
 from tallyboard.sources.changes import CHANGE_TABLES, DELETIONS
@@ -121,7 +121,7 @@ class Records(Source):
         """Apply the rows of a feed that are later than what each record has seen, and quarantine malformed ones."""
         spark = self.warehouse.spark
         quarantine_malformed(self.warehouse, changes_of(feed, ENTRIES.name))
-        with Scratch(spark) as scratch:
+        with small_broadcasts(spark), Scratch(spark) as scratch:
             seen = self.ledger.read_matching(feed.select(*RECORD)).select(*RECORD, _precedence().alias("_seen"))
             is_later = F.isnull("_seen") | (_precedence() > F.col("_seen"))
             later = _last_words(feed).join(seen, RECORD, "left").where(is_later)

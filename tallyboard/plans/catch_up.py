@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyboard.clock import Clock
 from tallyboard.loading.change_feed import Records, changes_of
 from tallyboard.models.user_history import merge_extracts
+from tallyboard.operators.keys import small_broadcasts, stack
 from tallyboard.plans.daily import control_totals
 from tallyboard.plans.mart_updates import MART_NAMES, build_missing_marts, update_marts
 from tallyboard.session import side_by_side
@@ -53,9 +54,10 @@ def catch_up(records: Records, feed: DataFrame, through: date, since: date | Non
 
     relations = {name: records.table(name) for name in CHANGE_TABLES}
     relations |= {name: warehouse.table(MARTS, name) for name in MART_NAMES} | {"scd_users": history}
-    for offset in range((through - since).days + 1):
-        day = since + timedelta(offset)
-        _apply_day(records, feed.where(F.col("extract_date") == day), day, relations)
+    with small_broadcasts(warehouse.spark):
+        for offset in range((through - since).days + 1):
+            day = since + timedelta(offset)
+            _apply_day(records, feed.where(F.col("extract_date") == day), day, relations)
     warehouse.compact()
 
 
@@ -73,7 +75,8 @@ def _apply_day(records: Records, extracts: DataFrame, day: date, relations: dict
         {"table_name": name} | {kind: count - before[name][kind] for kind, count in movements(table).items()}
         for name, table in relations.items()
     )
-    totals = control_totals({name: table.read() for name, table in relations.items()})
+    # A task reports the metrics of its whole stage to the driver, so each table gets a stage of its own.
+    totals = stack(control_totals({name: table.read()}) for name, table in relations.items())
     report = literal_rows(audit.spark, moved, f"table_name string, {MOVEMENTS_SCHEMA}").join(totals, "table_name")
     dated = report.withColumnRenamed("table_name", "relation_name").withColumn("run_date", F.lit(day))
     audit.append(dated, {"applied_through": day.isoformat()})

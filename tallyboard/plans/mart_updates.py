@@ -17,9 +17,10 @@ from tallyboard.clock import Clock
 from tallyboard.loading.change_feed import Records
 from tallyboard.models import entries, managers, subscriptions, teams
 from tallyboard.models.registry import MODELS, WAVES, Models
-from tallyboard.operators.keys import drop_copies, having_keys, stack
+from tallyboard.operators.keys import drop_copies, small_broadcasts, stack
+from tallyboard.operators.sifting import with_keys
 from tallyboard.session import side_by_side
-from tallyboard.sources.tables import PRICE_LIST, SOURCE_TABLES
+from tallyboard.sources.tables import PRICE_LIST
 from tallyboard.storage.merging import synchronise
 from tallyboard.storage.scratch import Scratch
 from tallyboard.storage.table import Table
@@ -41,7 +42,7 @@ def build_missing_marts(records: Records, clock: Clock, names: Collection[str] =
 def update_marts(records: Records, clock: Clock) -> dict[str, int]:
     """Carry the touched records into every stored mart, and return the number of rows that moved in each."""
     warehouse, moved = records.warehouse, {}
-    with Scratch(warehouse.spark) as scratch:
+    with small_broadcasts(warehouse.spark), Scratch(warehouse.spark) as scratch:
         update = _Update(warehouse, Models(warehouse.spark, records, clock), records.touched.read(), scratch)
         stored = [name for name in MART_NAMES if update.mart(name).exists()]
         if records.touched.row_count():
@@ -95,7 +96,7 @@ class _Update:
     def fct_entries(self) -> int:
         """Redoes the changed entries, those on boards with a new manager, and their employees' old and new first."""
         fact, boards = self.mart("fct_entries"), self.models["stg_boards"]
-        stored = having_keys(fact.read(), self._ties("board_id", "boards"), spread_by=["entry_id"])
+        stored = with_keys(fact.read(), self._ties("board_id", "boards"))
         placed = teams.with_board_manager(stored.withColumnRenamed("manager_id", "stored_manager"), boards, "entry_id")
         moved = placed.where("NOT stored_manager <=> manager_id")
         changed = self.touched.where("table_name = 'entries'").select("id", "user_id")
@@ -103,7 +104,7 @@ class _Update:
 
         employees = redone.select("employee_id").distinct()
         firsts = self._keys(entries.first_entries(self._staged("entries", employees)).select("entry_id"))
-        former_firsts = having_keys(fact.read().where("is_first_entry"), employees, spread_by=["entry_id"])
+        former_firsts = with_keys(fact.read().where("is_first_entry"), employees)
         scope = self._keys(firsts, redone.select("entry_id"), former_firsts.select("entry_id"))
         flagged = entries.with_first_flag(drop_copies(self._staged("entries", scope), "entry_id"), firsts)
         fresh = entries.fct_entries(entries.with_manager(flagged, boards))
@@ -125,7 +126,7 @@ class _Update:
         return self.scratch.keep(stack(rows.toDF(*first.columns) for rows in (first, *more)).distinct())
 
     def _staged(self, table: str, keys: DataFrame) -> DataFrame:
-        return having_keys(self.models[f"stg_{table}"], keys, spread_by=[SOURCE_TABLES[table].key])
+        return with_keys(self.models[f"stg_{table}"], keys)
 
     def _team_sizes(self, boards: DataFrame) -> DataFrame:
         return teams.int_board_team_size(boards, self._staged("memberships", boards.select("board_id")))
