@@ -6,6 +6,7 @@ import pytest
 
 from tallyboard.operators import keys, sifting
 from tallyboard.storage.warehouse import RAW
+from tallyboard.streaming.runner import Schedule, for_each_batch, read_arrivals
 from tests.support import frame, rows_of
 
 
@@ -47,3 +48,14 @@ def test_small_broadcasts_end_with_their_block(spark):
     with keys.small_broadcasts(spark):
         assert not keys.fits_broadcast(ids) and not broadcast_columns(ids.join(ids, "id"))
     assert keys.fits_broadcast(ids) and broadcast_columns(ids.join(ids, "id"))
+
+
+def test_a_stream_does_not_broadcast_its_batches(spark, warehouse, tmp_path):
+    landing, broadcasts = str(tmp_path / "landing"), []
+    many_ids(spark, 20_000).write.parquet(landing)
+
+    def apply(batch, batch_id):
+        broadcasts.append(broadcast_columns(batch.join(keys.broadcast_if_small(batch), "id")))
+
+    for_each_batch(read_arrivals(spark, landing, "id string"), apply, warehouse, "ids", Schedule()).awaitTermination()
+    assert broadcasts == [set()]
