@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tallyboard.clock import Clock
 from tallyboard.loading.incremental import quarantine_malformed
 from tallyboard.models.staging import LOADED_AT, malformed
-from tallyboard.operators.keys import drop_copies, first_per_key, small_broadcasts, stack
+from tallyboard.operators.keys import first_per_key, small_broadcasts, stack
+from tallyboard.operators.sifting import once_per_key
 from tallyboard.session import side_by_side
 from tallyboard.sources.base import Source
 from tallyboard.sources.changes import CHANGE_TABLES, DELETIONS
@@ -80,7 +81,7 @@ def _last_words(feed: DataFrame) -> DataFrame:
 def final_records(rows: DataFrame, feed: DataFrame, table: str) -> DataFrame:
     """What a table's full extract comes to once the whole feed is applied, without storing anything."""
     last = _last_words(feed.where(f"table_name = '{table}'"))
-    unchanged = drop_copies(rows, "id").join(last.select("id"), "id", "anti")
+    unchanged = once_per_key(rows, "id", leaving_out=last)
     return unchanged.select(*SOURCE_TABLES[table].columns).union(changes_of(last, table).drop("extract_date"))
 
 
@@ -96,6 +97,9 @@ class Records(Source):
         stored = self.table(table)
         return stored.read() if stored.exists() else self.origin.read(table)
 
+    def has_copies(self, table: str) -> bool:
+        return self.table(table).version().unique_by != ["id"]
+
     def table(self, name: str) -> Table:
         return self.warehouse.table(self.layer, name)
 
@@ -113,7 +117,7 @@ class Records(Source):
         """Copy those of the tables that are not stored yet from the origin, once per id."""
 
         def copy(name: str) -> None:
-            self.table(name).replace(drop_copies(self.origin.read(name), "id"))
+            self.table(name).replace(once_per_key(self.origin.read(name), "id"), unique_by=["id"])
 
         side_by_side(self.warehouse.spark, copy, [name for name in names if not self.table(name).exists()])
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.models.teams import with_board_manager
 from tallyboard.operators.keys import BY_INPUT_PARTITION, HotKeys, drop_copies, first_per_key, hot_keys
+from tallyboard.operators.sifting import capacity_within, sift
 
 IS_PUBLISHED = "status = 'published'"
 IS_TEAM_ENTRY = "manager_id IS NOT NULL AND NOT is_self_entry"
@@ -69,10 +70,18 @@ def with_first_flag(entries: DataFrame, firsts: DataFrame) -> DataFrame:
     return flagged.withColumn("is_first_entry", F.expr("_first IS NOT NULL")).drop("_first")
 
 
-def int_entries_enriched(entries: DataFrame, boards: DataFrame, hot_boards: HotKeys | None = None) -> DataFrame:
+def int_entries_enriched(
+    entries: DataFrame, boards: DataFrame, hot_boards: HotKeys | None = None, has_copies: bool = True
+) -> DataFrame:
     """One row per entry, with its board's manager and the self-entry and first-entry flags."""
-    # The flag is joined while the rows still lie by entry, so that only a salted board join shuffles them again.
-    flagged = with_first_flag(drop_copies(entries, "entry_id"), first_entries(entries))
+    firsts = first_entries(entries)
+    if has_copies:
+        # The flag is joined while the rows still lie by entry, so that only a salted board join shuffles them again.
+        flagged = with_first_flag(drop_copies(entries, "entry_id"), firsts)
+    else:
+        near, rest = sift(entries, firsts.select("entry_id"), capacity_within(entries))
+        flagged = with_first_flag(near.hint("merge"), firsts)
+        flagged = flagged.unionByName(rest.withColumn("is_first_entry", F.lit(False)))
     return with_manager(flagged, boards, hot_boards or _hot_boards(entries)).select(*ENRICHED_COLUMNS)
 
 

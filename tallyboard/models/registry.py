@@ -66,7 +66,7 @@ def _manager_health(models: Models, dimension: DataFrame, enriched: DataFrame) -
 
 
 def _enriched_entries(models: Models, staged: DataFrame, boards: DataFrame) -> DataFrame:
-    return entries.int_entries_enriched(staged, boards, models.hot_boards)
+    return entries.int_entries_enriched(staged, boards, models.hot_boards, models.source.has_copies("entries"))
 
 
 # Each wave reads only from the waves before it.

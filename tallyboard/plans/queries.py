@@ -173,7 +173,7 @@ def retention_sweep(
     for day in (Clock(clock.now + timedelta(offset)) for offset in range(days)):
         so_far = feed.where(F.col("extract_date") <= day.today)
         for name, table in raw.items():
-            table.replace(final_records(source.read(name), so_far, name), at=day.now)
+            table.replace(final_records(source.read(name), so_far, name), at=day.now, unique_by=["id"])
         fact.replace(Models(spark, Records(warehouse, source), day)["fct_entries"], layout=BY_MONTH, at=day.now)
 
     swept_at, reports = Clock(clock.now + timedelta(days)), []

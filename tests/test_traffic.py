@@ -4,10 +4,14 @@ import re
 
 import pytest
 
+from tallyboard.loading.change_feed import Records, as_feed, final_records
 from tallyboard.operators import keys, sifting
+from tallyboard.session import settings_applied
+from tallyboard.sources.tables import USERS
 from tallyboard.storage.warehouse import RAW
 from tallyboard.streaming.runner import Schedule, for_each_batch, read_arrivals
-from tests.support import frame, rows_of
+from tests.company import company
+from tests.support import frame, raw, rows_of
 
 
 def broadcast_columns(rows):
@@ -59,3 +63,36 @@ def test_a_stream_does_not_broadcast_its_batches(spark, warehouse, tmp_path):
 
     for_each_batch(read_arrivals(spark, landing, "id string"), apply, warehouse, "ids", Schedule()).awaitTermination()
     assert broadcasts == [set()]
+
+
+def shuffled_bytes(node):
+    """What the shuffles of a plan that has run without adaptive execution took in."""
+    own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_bytes(node.children().apply(n)) for n in range(node.children().size()))
+
+
+def test_records_that_neither_repeat_nor_change_are_not_shuffled(spark):
+    others = (f"repeat(id, 2) AS {name}" for name in list(USERS.columns)[1:])
+    users = many_ids(spark, 5000).union(many_ids(spark, 50)).selectExpr("id", *others)
+    ids = [row.id for row in many_ids(spark, 5000).collect()]
+    changes = ({"id": name, "role": "manager", "extract_date": "2024-07-01"} for name in (ids[0], ids[-1], "new"))
+    with settings_applied(spark, {"spark.sql.adaptive.enabled": "false"}):
+        final = final_records(users, as_feed({"user_changes": raw(spark, USERS, *changes)}), "users")
+        found = final.collect()
+    assert sorted(row.id for row in found) == sorted([*ids, "new"])
+    assert {row.id for row in found if row.role == "manager"} == {ids[0], ids[-1], "new"}
+    size = sum(len(value or "") for row in found for value in row)
+    assert 0 < shuffled_bytes(final._jdf.queryExecution().executedPlan()) < size / 5
+
+
+@pytest.mark.parametrize("change", ["append", "replace", "upsert"])
+def test_stored_records_count_as_free_of_copies_until_a_change_could_add_one(spark, warehouse, change):
+    records = Records(warehouse, company(spark))
+    assert records.has_copies("boards")
+    records.store(["boards"])
+    table, again = records.table("boards"), records.origin.read("boards").where("id = 'b1'")
+    table.upsert(again, ["id"])
+    table.compact()
+    assert not records.has_copies("boards")
+    getattr(table, change)(again, *([["name"]] if change == "upsert" else []))
+    assert records.has_copies("boards")
