@@ -90,12 +90,15 @@ def fct_entries(enriched: DataFrame) -> DataFrame:
     return enriched.select(*FACT_COLUMNS)
 
 
-def team_entries(entries: DataFrame, boards: DataFrame) -> DataFrame:
+def team_entries(
+    entries: DataFrame, boards: DataFrame, hot_boards: HotKeys | None = None, has_copies: bool = True
+) -> DataFrame:
     """Each staged entry once, if it is on a manager's board and is not about that manager.
 
     For jobs that need only some entries: a filter on `entries` applies before any shuffle.
     """
-    return with_manager(drop_copies(entries, "entry_id"), boards, _hot_boards(entries)).where(IS_TEAM_ENTRY)
+    once = drop_copies(entries, "entry_id") if has_copies else entries
+    return with_manager(once, boards, hot_boards or _hot_boards(entries)).where(IS_TEAM_ENTRY)
 
 
 def _hot_boards(entries: DataFrame) -> HotKeys:

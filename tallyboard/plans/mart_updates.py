@@ -18,7 +18,7 @@ from tallyboard.loading.change_feed import Records
 from tallyboard.models import entries, managers, subscriptions, teams
 from tallyboard.models.registry import MODELS, WAVES, Models
 from tallyboard.operators.keys import drop_copies, small_broadcasts, stack
-from tallyboard.operators.sifting import with_keys
+from tallyboard.operators.sifting import near_keys, with_keys
 from tallyboard.session import side_by_side
 from tallyboard.sources.tables import PRICE_LIST
 from tallyboard.storage.merging import synchronise
@@ -34,9 +34,10 @@ def build_missing_marts(records: Records, clock: Clock, names: Collection[str] =
     """Build in full those of the marts that the warehouse does not have yet."""
     warehouse = records.warehouse
     models = Models(warehouse.spark, records, clock)
-    for wave in WAVES:
-        due = models.several(*(m.name for m in wave if m.name in names and not warehouse.table(MARTS, m.name).exists()))
-        side_by_side(warehouse.spark, lambda name: models.store(name, warehouse), due)
+    with small_broadcasts(warehouse.spark):
+        for wave in WAVES:
+            due = (m.name for m in wave if m.name in names and not warehouse.table(MARTS, m.name).exists())
+            side_by_side(warehouse.spark, lambda name: models.store(name, warehouse), models.several(*due))
 
 
 def update_marts(records: Records, clock: Clock) -> dict[str, int]:
@@ -88,7 +89,7 @@ class _Update:
         fresh = managers.dim_managers(
             self._staged("users", scope.toDF("user_id")),
             self._team_sizes(boards),
-            entries.team_entries(self._staged("entries", boards.select("board_id")), boards),
+            self._team_entries(self._nearby("entries", boards.select("board_id")), boards),
             self._plans(scope),
         )
         return synchronise(self.mart("dim_managers"), fresh, "manager_id", scope)
@@ -115,7 +116,7 @@ class _Update:
         dimension, today = self.mart("dim_managers"), self.models.clock.today
         profiles = dimension.read() if dimension.exists() else self.models.manager_profiles()
         lately = self.models.entries_dated(managers.first_recent_day(today))
-        recent = entries.team_entries(lately, self.models["stg_boards"])
+        recent = self._team_entries(lately, self.models["stg_boards"])
         return synchronise(self.mart(HEALTH), managers.mart_manager_health(profiles, recent, today), "manager_id")
 
     def _ties(self, column: str, *tables: str) -> DataFrame:
@@ -128,9 +129,16 @@ class _Update:
     def _staged(self, table: str, keys: DataFrame) -> DataFrame:
         return with_keys(self.models[f"stg_{table}"], keys)
 
+    def _nearby(self, table: str, keys: DataFrame) -> DataFrame:
+        """`_staged` without a shuffle, for a next step that is not misled by the rows of a few other keys."""
+        return near_keys(self.models[f"stg_{table}"], keys)
+
+    def _team_entries(self, staged: DataFrame, boards: DataFrame) -> DataFrame:
+        return entries.team_entries(staged, boards, self.models.hot_boards, self.models.source.has_copies("entries"))
+
     def _team_sizes(self, boards: DataFrame) -> DataFrame:
-        return teams.int_board_team_size(boards, self._staged("memberships", boards.select("board_id")))
+        return teams.int_board_team_size(boards, self._nearby("memberships", boards.select("board_id")))
 
     def _plans(self, manager_ids: DataFrame) -> DataFrame:
-        theirs = self._staged("subscriptions", manager_ids.toDF("user_id"))
+        theirs = self._nearby("subscriptions", manager_ids.toDF("user_id"))
         return subscriptions.int_subscriptions_current(theirs, self.models[PRICE_LIST])

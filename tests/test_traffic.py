@@ -1,17 +1,22 @@
 """What merges and updates send through the driver and through shuffles. All rows are made up for the tests."""
 
 import re
+from datetime import date
 
 import pytest
 
-from tallyboard.loading.change_feed import Records, as_feed, final_records
+from tallyboard.clock import DEFAULT_CLOCK, Clock
+from tallyboard.loading.change_feed import Records, as_feed, final_records, read_feed
 from tallyboard.operators import keys, sifting
+from tallyboard.plans.mart_updates import HEALTH, build_missing_marts, update_marts
 from tallyboard.session import settings_applied
+from tallyboard.sources.base import ParquetSource
 from tallyboard.sources.tables import USERS
-from tallyboard.storage.warehouse import RAW
+from tallyboard.storage.warehouse import MARTS, RAW
 from tallyboard.streaming.runner import Schedule, for_each_batch, read_arrivals
 from tests.company import company
-from tests.support import frame, raw, rows_of
+from tests.support import assert_matches_sql, frame, raw, rows_of
+from tests.test_catch_up import mart_on, records_on
 
 
 def broadcast_columns(rows):
@@ -96,3 +101,40 @@ def test_stored_records_count_as_free_of_copies_until_a_change_could_add_one(spa
     assert not records.has_copies("boards")
     getattr(table, change)(again, *([["name"]] if change == "upsert" else []))
     assert records.has_copies("boards")
+
+
+@pytest.fixture
+def broadcast_sides(monkeypatch):
+    """The columns of each side that is chosen for a broadcast, while every batch counts as large."""
+    sides, fits = [], keys.fits_broadcast
+
+    def recording(rows):
+        if fitting := fits(rows):
+            sides.append(rows.columns)
+        return fitting
+
+    monkeypatch.setattr(keys, "fits_broadcast", recording)
+    monkeypatch.setattr(keys, "SMALL_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(sifting, "FEW_KEYS", 0)
+    monkeypatch.setattr(sifting, "UNCOUNTED_BYTES", 0)
+    # An overfull filter lets many rows of other keys through.
+    monkeypatch.setattr(sifting, "MAX_BLOCKS", 1)
+    monkeypatch.setattr(sifting, "WORDS_PER_BLOCK", 1)
+    return sides
+
+
+def assert_update_equals_rebuild(records, marts):
+    clock, source_dir = Clock.on(date(2024, 7, 1)), records.origin.folder
+    build_missing_marts(records, DEFAULT_CLOCK, marts)
+    records.merge(read_feed(records.origin).where(f"extract_date <= '{clock.today}'"), clock)
+    update_marts(records, clock)
+    for name in marts:
+        assert_matches_sql(records.warehouse.table(MARTS, name).read(), mart_on(name, 1), records_on(source_dir, 1))
+
+
+def test_the_manager_marts_are_built_and_updated_without_broadcasting_a_table(
+    spark, warehouse, messy_dir, broadcast_sides
+):
+    records = Records(warehouse, ParquetSource(spark, messy_dir))
+    assert_update_equals_rebuild(records, ["dim_managers", "dim_teams", HEALTH])
+    assert broadcast_sides == []
