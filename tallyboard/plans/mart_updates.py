@@ -96,19 +96,20 @@ class _Update:
 
     def fct_entries(self) -> int:
         """Redoes the changed entries, those on boards with a new manager, and their employees' old and new first."""
-        fact, boards = self.mart("fct_entries"), self.models["stg_boards"]
+        fact, boards, hot = self.mart("fct_entries"), self.models["stg_boards"], self.models.hot_boards
         stored = with_keys(fact.read(), self._ties("board_id", "boards"))
-        placed = teams.with_board_manager(stored.withColumnRenamed("manager_id", "stored_manager"), boards, "entry_id")
+        stored = stored.withColumnRenamed("manager_id", "stored_manager")
+        placed = teams.with_board_manager(stored, boards, "entry_id", hot=hot)
         moved = placed.where("NOT stored_manager <=> manager_id")
         changed = self.touched.where("table_name = 'entries'").select("id", "user_id")
         redone = self._keys(moved.select("entry_id", "employee_id"), changed)
 
         employees = redone.select("employee_id").distinct()
-        firsts = self._keys(entries.first_entries(self._staged("entries", employees)).select("entry_id"))
+        firsts = self._keys(entries.first_entries(self._nearby("entries", employees)).select("entry_id"))
         former_firsts = with_keys(fact.read().where("is_first_entry"), employees)
         scope = self._keys(firsts, redone.select("entry_id"), former_firsts.select("entry_id"))
         flagged = entries.with_first_flag(drop_copies(self._staged("entries", scope), "entry_id"), firsts)
-        fresh = entries.fct_entries(entries.with_manager(flagged, boards))
+        fresh = entries.fct_entries(entries.with_manager(flagged, boards, hot))
         return synchronise(fact, fresh, "entry_id", scope)
 
     def mart_manager_health(self) -> int:

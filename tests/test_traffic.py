@@ -138,3 +138,13 @@ def test_the_manager_marts_are_built_and_updated_without_broadcasting_a_table(
     records = Records(warehouse, ParquetSource(spark, messy_dir))
     assert_update_equals_rebuild(records, ["dim_managers", "dim_teams", HEALTH])
     assert broadcast_sides == []
+
+
+def test_the_entry_fact_is_built_and_updated_without_broadcasting_a_table(
+    spark, warehouse, messy_dir, broadcast_sides, monkeypatch
+):
+    monkeypatch.setattr(keys, "hot_keys", lambda *_: pytest.fail("a join looked for the hot boards again"))
+    records = Records(warehouse, ParquetSource(spark, messy_dir))
+    records.store(["entries"])
+    assert_update_equals_rebuild(records, ["fct_entries"])
+    assert broadcast_sides == []
